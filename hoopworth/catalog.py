@@ -4,6 +4,7 @@ from hoopworth.models import archetypes, fair_salary, forecast, name_matching
 from hoopworth.plans import (
     cards,
     cleaning,
+    database,
     estimates,
     history,
     ingest,
@@ -47,13 +48,14 @@ JOBS = {
         quality.namesakes_lost_to_totals,
         quality.per_36_consistency,
         metrics.player_metrics,
-        metrics.database_transform,
         metrics.metrics_from_raw_rows,
         metrics.all_time_value_rank,
         metrics.qualification_sweep,
         refresh.daily_refresh,
         refresh.daily_refresh_restart,
         refresh.refresh_rank_moves,
+        database.database_transform,
+        database.database_export,
         linkage.name_keys,
         linkage.unmatched_names_report,
         linkage.link_fanout_audit,

@@ -15,7 +15,9 @@ from hoopworth.session import in_parallel
 from hoopworth.sources.inputs import read_input
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
-ARCHETYPE_MODEL = TableSpec("archetype_model", "means array<double>, spreads array<double>, centres array<array<double>>")
+ARCHETYPE_MODEL = TableSpec(
+    "archetype_model", "means array<double>, spreads array<double>, centres array<array<double>>"
+)
 # k-means finds a local optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
 
@@ -35,6 +37,9 @@ class Archetypes(NamedTuple):
         vectors = profiles.select(array_to_vector(scaling.vector()).alias("features"))
         starts = (partial(KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit, vectors) for seed in SEEDS)
         best = min(in_parallel(profiles.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+        if len(best.clusterCenters()) < k:
+            # Among very few different profiles, the usual two steps of seeding can overlook some.
+            best = KMeans(k=k, seed=SEEDS[0], initSteps=2 * k).fit(vectors)
         return cls(scaling, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     @classmethod
@@ -53,7 +58,9 @@ class Archetypes(NamedTuple):
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``archetype``, the number of the nearest centre."""
         squares = ", ".join(
-            " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)) for centre in self.centres
+            " + ".join(
+                f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)
+            ) for centre in self.centres
         )
         return (
             profiles.withColumn("vector", self.scaling.vector())

@@ -27,7 +27,9 @@ def score_salaries(players: DataFrame, model: LinearModel) -> DataFrame:
 
 def fair_salary_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit relative log pay to minutes and production over all leagues, and estimate everyone's fair salary."""
-    players = materialize(with_pay_level(paid_players(spark, data_dir)))
-    model = LinearModel.least_squares(players.withColumn("premium", F.expr("ln(salary) - pay_level")), FEATURES, "premium")
+    players = materialize(with_pay_level(paid_players(spark, data_dir, warehouse_dir)))
+    model = LinearModel.least_squares(
+        players.withColumn("premium", F.expr("ln(salary) - pay_level")), FEATURES, "premium"
+    )
     model.save(Warehouse(spark, warehouse_dir), MODEL_TABLE)
     return score_salaries(players, model)

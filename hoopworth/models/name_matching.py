@@ -34,8 +34,9 @@ _FEATURES = {
         left(stats_letters, 1) = left(contract_letters, 1)
         AND try_element_at(stats_words, -1) = try_element_at(contract_words, -1)""",
     "words_contained": """
-        least(size(stats_words), size(contract_words)) > 0
-        AND least(size(array_except(stats_words, contract_words)), size(array_except(contract_words, stats_words))) = 0""",
+        stats_letters != '' AND contract_letters != ''
+        AND (size(array_except(stats_words, contract_words)) = 0
+             OR size(array_except(contract_words, stats_words)) = 0)""",
     "empty_keys_differ": "stats_key = '' AND contract_key = '' AND lower(stats_name) != lower(contract_name)",
 }
 # Until both verdicts have been seen, equal name keys give a score of 0.9 and others 0.1.
@@ -48,7 +49,9 @@ def with_features(pairs: DataFrame) -> DataFrame:
     for side in ("stats", "contract"):
         rows = (
             rows.withColumn(f"{side}_key", name_key(F.col(f"{side}_name")))
-            .withColumn(f"{side}_words", F.regexp_extract_all(F.translate(f"{side}_key", ".'", ""), F.lit("[a-z0-9]+"), 0))
+            .withColumn(
+                f"{side}_words", F.regexp_extract_all(F.translate(f"{side}_key", ".'", ""), F.lit("[a-z0-9]+"), 0)
+            )
             .withColumn(f"{side}_letters", F.array_join(f"{side}_words", ""))
         )
     edits = F.expr(f"coalesce(nullif(levenshtein(stats_letters, contract_letters, {_FAR}), -1), {_FAR})")

@@ -5,7 +5,7 @@ minutes share a band, so the work grows with the number of distinct minutes, not
 number of pairs of players.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import without_noise
@@ -20,6 +20,7 @@ DEFAULT_DELTA = 3
 
 _BUCKET_MINUTES = 2
 _OUTERMOST_BUCKET = 1e9
+_SALARY_BRACKETS = 128
 
 
 def in_band() -> Column:
@@ -52,20 +53,64 @@ def bands_around(players: DataFrame, delta: int) -> DataFrame:
 
 
 def band_pay(players: Groups, delta: int = DEFAULT_DELTA) -> DataFrame:
-    """Add to each player the size, exact median salary and mean win shares of the player's band."""
+    """Add to each player the ``band_size``, exact ``median_salary`` and ``mean_ws`` of the player's band."""
+    players = players.map(lambda rows: materialize(rows.select(*PLAYER, "min", "salary", "ws")))
+    bands = players.map(
+        lambda rows: _pay_by_sliding(rows, delta), lambda _: _pay_by_narrowing(players.only_large(), delta)
+    )
+    found = splittable_join(players.rows, bands.rows.withColumnRenamed("centre", "min"), [*LEAGUE_SEASON, "min"])
+    return found.withColumn("mean_ws", without_noise(F.expr("band_ws / band_size"))).drop("band_ws")
 
-    def members(rows: DataFrame) -> DataFrame:
-        alike = rows.groupBy(*LEAGUE_SEASON, "min", "salary").agg(F.count("*").alias("n"), F.sum("ws").alias("ws"))
-        return band_join(bands_around(rows, delta), alike)
 
-    players = players.map(lambda rows: materialize(rows.select(*PLAYER, "min", "salary", "ws")))
-    bands = (
-        players.map(members)
-        .within("centre")
-        .medians("salary", "n", F.sum("n").alias("band_size"), without_noise(F.expr("sum(ws) / sum(n)")).alias("mean_ws"))
-        .withColumnsRenamed({"centre": "min", "median": "median_salary"})
+def _pay_by_sliding(players: DataFrame, delta: int) -> DataFrame:
+    """For league-seasons known to fit a task: slide a window over their distinct minutes."""
+    band = Window.partitionBy(*LEAGUE_SEASON).orderBy("centre").rangeBetween(-delta, delta)
+    return (
+        players.groupBy(*LEAGUE_SEASON, F.col("min").alias("centre"))
+        .agg(F.collect_list("salary").alias("pay"), F.sum("ws").alias("ws"))
+        .withColumns({"pay": F.sort_array(F.flatten(F.collect_list("pay").over(band))), "ws": F.sum("ws").over(band)})
+        .selectExpr(
+            *LEAGUE_SEASON,
+            "centre",
+            "bigint(size(pay)) AS band_size",
+            "ws AS band_ws",
+            "(pay[(size(pay) - 1) div 2] + pay[size(pay) div 2]) / 2 AS median_salary",
+        )
+    )
+
+
+def _pay_by_narrowing(players: Groups, delta: int) -> DataFrame:
+    """For league-seasons of any size: count which salary bracket holds a band's middle, and sort only that."""
+    band = [*LEAGUE_SEASON, "centre"]
+    bracketed = materialize(
+        players.with_position("place", ["salary"])
+        .with_size("league_size")
+        .rows.selectExpr(
+            *LEAGUE_SEASON, "min", "salary", "ws", f"place * {_SALARY_BRACKETS} div league_size AS bracket"
+        )
+    )
+    counts = bracketed.groupBy(*LEAGUE_SEASON, "min", "bracket").agg(F.count("*").alias("n"), F.sum("ws").alias("ws"))
+    middles = (
+        band_join(bands_around(bracketed, delta), counts)
+        .groupBy(*band, "delta", "bracket")
+        .agg(F.sum("n").alias("n"), F.sum("ws").alias("band_ws"))
+        .withColumns(
+            {
+                "n_before": F.sum("n").over(Window.partitionBy(*band).orderBy("bracket")) - F.col("n"),
+                "band_size": F.sum("n").over(Window.partitionBy(*band)),
+                "band_ws": F.sum("band_ws").over(Window.partitionBy(*band)),
+            }
+        )
+        .where("band_size BETWEEN 2 * n_before AND 2 * (n_before + n)")
+    )
+    contenders = splittable_join(bracketed, middles, [*LEAGUE_SEASON, "bracket"]).where(in_band())
+    return (
+        Groups.of(contenders, [*band, "bracket"])
+        .with_position("place", ["salary"])
+        .rows.where("2 * (n_before + place) BETWEEN band_size AND band_size + 2")
+        .groupBy(*band, "band_size")
+        .agg(F.max("band_ws").alias("band_ws"), F.avg("salary").alias("median_salary"))
     )
-    return splittable_join(players.rows, bands, [*LEAGUE_SEASON, "min"])
 
 
 def cheaper_alternatives(players: Groups, n: int = 3, delta: int = DEFAULT_DELTA) -> DataFrame:
@@ -82,7 +127,7 @@ def cheaper_alternatives(players: Groups, n: int = 3, delta: int = DEFAULT_DELTA
         in_bands = band_join(bands_around(rows, delta), contenders).select(*LEAGUE_SEASON, "centre", "ws", "offer")
         return union_all([in_bands, rows.selectExpr(*PLAYER, "min AS centre", "ws", "salary")])
 
-    sweep = offers.map(sweep_rows).within("centre")
+    sweep = offers.map(sweep_rows).within("centre").remeasured()
     order = [F.desc("ws"), F.asc_nulls_last("offer")]
     places = [f"best_{place}" for place in range(n)]
     # When an offer meets the holder of a place, the worse of the two competes for the next place.
@@ -91,7 +136,9 @@ def cheaper_alternatives(players: Groups, n: int = 3, delta: int = DEFAULT_DELTA
         sweep = sweep.with_preceding(place, "min", contender, order)
         contender = F.when(F.col("offer").isNotNull() & F.col(place).isNotNull(), F.greatest("offer", place))
 
-    found = sweep.rows.where("offer IS NULL").select(*PLAYER, "salary", F.posexplode(F.array(*places)).alias("place", "offer"))
+    found = sweep.rows.where("offer IS NULL").select(
+        *PLAYER, "salary", F.posexplode(F.array(*places)).alias("place", "offer")
+    )
     details = offers.rows.selectExpr(
         *LEAGUE_SEASON, "offer", "player AS alternative", "salary AS alternative_salary", "ws AS alternative_ws"
     )

@@ -21,7 +21,7 @@ def frontier_layers(players: Groups, n_layers: int) -> DataFrame:
         # Among equal win shares each dearer salary lies at least one layer deeper.
         return top_rows(rows.select(*point).distinct(), [*players.keys, "ws"], ["salary"], n_layers)
 
-    points = players.map(contenders).with_columns(layer=F.lit(None).cast("int"))
+    points = players.map(contenders).remeasured().with_columns(layer=F.lit(None).cast("int"))
     for layer in range(1, n_layers + 1):
         points = points.with_preceding(
             "best_so_far", "max", F.expr("if(layer IS NULL, ws, NULL)"), ["salary", F.desc("ws")]

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopworth.operators.relational import broadcast_if_small, union_all
@@ -52,8 +52,12 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Compute ``rows`` once and measure their groups."""
+        return cls.of_stored(*materialize_counted(rows), keys)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, n_rows: int, keys: Sequence[str]) -> Self:
+        """Measure the groups of counted rows that are cheap to read again."""
         limit = group_row_limit(rows.sparkSession)
-        rows, n_rows = materialize_counted(rows)
         if n_rows > limit:
             sizes = rows.groupBy(*keys).count()
             oversized, n_oversized = materialize_counted(sizes.where(F.col("count") > limit).select(*keys))
@@ -81,10 +85,22 @@ class Groups:
             large=None if self.large is None else (for_large or step)(self.large),
         )
 
+    def only_large(self) -> Self:
+        """The groups that do not fit one task."""
+        return replace(self, small=None)
+
     def within(self, *columns: str) -> Self:
         """Divide the groups further. The parts of a small group need no new count."""
         return replace(self, keys=(*self.keys, *columns))
 
+    def remeasured(self) -> Self:
+        """Count the large groups again, which pays off after they were thinned or divided."""
+        if self.large is None:
+            return self
+        again = self.of(self.large, self.keys)
+        small = again.small if self.small is None else self.small.unionByName(again.small)
+        return replace(self, small=small, large=again.large)
+
     def regrouped(self, keys: Sequence[str]) -> Self:
         """Undo :meth:`within`. ``keys`` must include those by which the groups were measured."""
         return replace(self, keys=tuple(keys))
@@ -150,15 +166,14 @@ class Groups:
         """Rank each of ``values`` in ascending order; see :func:`tie_rank`."""
         return self.with_spans(**values).with_columns(**{name: tie_rank(name) for name in values})
 
-    def medians(self, value: str, weight: str, *more: Column) -> DataFrame:
-        """One row per group with the exact weighted ``median`` and any further aggregates."""
-        rows = self.with_spans(weight, _span=F.col(value)).with_totals(_size=F.sum(weight)).rows
-        lower = F.expr(f"min({value}) FILTER (WHERE 2 * _span.through >= _size)")
-        upper = F.expr(f"min({value}) FILTER (WHERE 2 * _span.through > _size)")
-        return rows.groupBy(*self.keys).agg(((lower + upper) / 2).alias("median"), *more)
+    def with_median(self, name: str, value: str) -> Self:
+        """Give every row its group's exact median of ``value``: the mean of the one or two middle rows."""
+        middle = F.expr(f"if(2 * _place BETWEEN _size AND _size + 2, {value}, NULL)")
+        numbered = self.with_position("_place", [value]).with_size("_size")
+        return numbered.with_totals(**{name: F.avg(middle)}).map(lambda rows: rows.drop("_place", "_size"))
 
 
-def _earlier(keys: Sequence[str], order: Order):
+def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -201,5 +216,5 @@ def _spans_in_blocks(rows: DataFrame, keys: Sequence[str], weight: Column, value
     span = "named_struct('before', coalesce(_before, 0), 'through', coalesce(_before, 0) + _tied) AS _found"
     for which, name in enumerate(values):
         found = spans.where(f"_which = {which}").selectExpr(*keys, f"_value AS {name}", span)
-        rows = rows.join(found, [*keys, name]).drop(name).withColumnRenamed("_found", name)
+        rows = rows.join(found, [name, *keys]).drop(name).withColumnRenamed("_found", name)
     return rows

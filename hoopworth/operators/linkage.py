@@ -68,7 +68,7 @@ def link_contracts(
     minutes = with_name_key(minutes.where(is_qualified(min_minutes)), "player_name").select(*on, "min")
 
     # The two narrow tables meet first, so the wide one is shuffled only once.
-    linked = splittable_join(advanced, salaries.join(minutes, on), on).drop("name_key")
+    linked = splittable_join(advanced, splittable_join(salaries, minutes, on), on).drop("name_key")
     if strict:
         complaint = F.concat(F.lit("qualified player without a value ratio: "), F.col("player"))
         linked = linked.withColumn(
@@ -92,8 +92,12 @@ def with_ratios(linked: DataFrame) -> DataFrame:
 def linked_names(sources: Sources) -> DataFrame:
     """The distinct players of :func:`link_contracts`, found without multiplying any rows."""
     paid = with_name_key(sources.salaries.where(is_paid())).selectExpr(*LINK_KEY, "true AS paid")
-    qualified = with_name_key(sources.minutes.where(is_qualified()), "player_name").selectExpr(*LINK_KEY, "false AS paid")
-    eligible = paid.union(qualified).groupBy(*LINK_KEY).agg(F.expr("min(paid) != max(paid) AS has_both")).where("has_both")
+    qualified = with_name_key(
+        sources.minutes.where(is_qualified()), "player_name"
+    ).selectExpr(*LINK_KEY, "false AS paid")
+    eligible = paid.union(qualified).groupBy(*LINK_KEY).agg(
+        F.expr("min(paid) != max(paid) AS has_both")
+    ).where("has_both")
     rated = with_name_key(sources.advanced.where(is_rated()))
     return splittable_join(rated, eligible, LINK_KEY, "left_semi").select(*LEAGUE_SEASON, "player").distinct()
 

@@ -33,10 +33,16 @@ def link_one_to_one(sources: Sources) -> DataFrame:
 
     salaries = sources.salaries.where(is_paid()).selectExpr(*PLAYER, "'salary' AS figure", "salary AS value")
     minutes = sources.minutes.withColumnRenamed("player_name", "player").where(is_finite(F.col("min")))
-    offers = with_name_key(salaries.unionByName(minutes.selectExpr(*PLAYER, "'min' AS figure", "min AS value")).distinct())
-    claims = people.select(*LINK_KEY, "player", "player_id", "ws", "person", F.explode(F.lit(list(_MATCH_LABELS))).alias("figure"))
+    offers = with_name_key(
+        salaries.unionByName(minutes.selectExpr(*PLAYER, "'min' AS figure", "min AS value")).distinct()
+    )
+    claims = people.select(
+        *LINK_KEY, "player", "player_id", "ws", "person", F.explode(F.lit(list(_MATCH_LABELS))).alias("figure")
+    )
 
-    parties = Groups.of(union_all([claims, offers]).withColumn("is_claim", F.expr("person IS NOT NULL")), [*LINK_KEY, "figure"])
+    parties = Groups.of(
+        union_all([claims, offers]).withColumn("is_claim", F.expr("person IS NOT NULL")), [*LINK_KEY, "figure"]
+    )
     by_name = _queue(parties.within("player"), "exact_name").map(materialize)
     left_over = by_name.map(lambda rows: rows.where("match IS NULL AND name_key != ''").select(*parties.rows.columns))
     by_key = _queue(left_over.regrouped(parties.keys), "name_key")
@@ -44,7 +50,10 @@ def link_one_to_one(sources: Sources) -> DataFrame:
 
     found = []
     for figure, label in _MATCH_LABELS.items():
-        found += [f"max(value) FILTER (WHERE figure = '{figure}') AS {figure}", f"max(match) FILTER (WHERE figure = '{figure}') AS {label}"]
+        found += [
+            f"max(value) FILTER (WHERE figure = '{figure}') AS {figure}",
+            f"max(match) FILTER (WHERE figure = '{figure}') AS {label}",
+        ]
     linked = people.join(matches.groupBy("person").agg(*map(F.expr, found)), "person")
     return with_ratios(linked.where(is_rated() & is_paid() & is_qualified()))
 
@@ -57,9 +66,14 @@ def _queue(parties: Groups, label: str) -> Groups:
              WHEN n_claims + n_offers = 2 THEN '{label}'
              ELSE 'by_order' END"""
     counted = parties.with_totals(n_claims=F.count("person"), n_offers=F.count("value"))
-    return counted.within("is_claim").with_position("place", order).regrouped(parties.keys).with_columns(match=F.expr(match))
+    queued = counted.within("is_claim").with_position("place", order)
+    return queued.regrouped(parties.keys).with_columns(match=F.expr(match))
 
 
 def _pairs(queued: Groups) -> DataFrame:
-    facing = queued.rows.where("match IS NOT NULL").groupBy(*queued.keys, "place", "match")
-    return facing.agg(F.max("person").alias("person"), F.max("value").alias("value")).select("person", "figure", "value", "match")
+    return (
+        queued.rows.where("match IS NOT NULL")
+        .groupBy(*queued.keys, "place", "match")
+        .agg(F.max("person").alias("person"), F.max("value").alias("value"))
+        .select("person", "figure", "value", "match")
+    )

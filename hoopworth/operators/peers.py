@@ -22,12 +22,15 @@ from hoopworth.operators.ranking import LEAD_ORDER, RATIOS, lead_rows, with_valu
 from hoopworth.operators.relational import ascending, splittable_join, union_all
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.scratch import materialize
-from hoopworth.session import task_count
+from hoopworth.session import group_row_limit, task_count
 
 LOCAL_RANKS = ("local_vorp_rank", "local_ws_rank", "local_value_rank")
 SELECTION = (*PLAYER, "delta")
 
 _BAND = (*LEAGUE_SEASON, "centre", "delta")
+_POINT = (*_BAND, *RATIOS)
+# As narrow Arrow columns, a task can hold this many times the group row limit.
+_IN_MEMORY_FACTOR = 4
 # A league-season whose rows times selections exceed this is shared among several tasks.
 _WORK_PER_TASK = 50_000_000
 _SEQUENCE_STEP = 1_024
@@ -41,11 +44,17 @@ def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     ``carried`` columns of the lead row, then ``delta``, ``group_size`` and the three local ranks.
     """
     columns = [*PLAYER, "min", *RATIOS, *carried]
-    standings = ranking.map(
-        lambda rows: _standings_in_memory(rows, columns, task_count(rows.sparkSession, ranking.n_rows)),
-        lambda rows: _standings_by_joins(rows, columns),
+    sized = ranking.with_totals(
+        league_rows=F.count("*"), n_wanted=F.sum(F.array_size("deltas")), reach=F.max(F.array_max("deltas"))
+    ).map(lambda rows: rows.where("n_wanted > 0"))
+    spark = sized.rows.sparkSession
+    fits = F.col("league_rows") <= _IN_MEMORY_FACTOR * group_row_limit(spark)
+    parts = [_standings_in_memory(sized.rows.where(fits), columns, task_count(spark, ranking.n_rows))]
+    if sized.large is not None and not sized.large.where(~fits).isEmpty():
+        parts.append(_standings_by_joins(sized.large.where(~fits), columns))
+    return union_all(parts).selectExpr(
+        *columns, "delta", "group_size", *(f"int({name}) AS {name}" for name in LOCAL_RANKS)
     )
-    return standings.rows.selectExpr(*columns, "delta", "group_size", *(f"int({name}) AS {name}" for name in LOCAL_RANKS))
 
 
 def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
@@ -63,11 +72,11 @@ def peer_groups(ranking: Groups, selections: DataFrame) -> Groups:
     def members(rows: DataFrame) -> DataFrame:
         rows = materialize(rows)
         anchors = splittable_join(selections, lead_rows(rows).selectExpr(*PLAYER, "min AS centre"), PLAYER)
-        own = anchors.join(rows, list(PLAYER)).withColumn("anchor", F.col("player"))
+        own = splittable_join(rows, anchors, PLAYER).withColumn("anchor", F.col("player"))
         others = band_join(anchors.withColumnRenamed("player", "anchor"), rows).where("player != anchor")
         return own.unionByName(others)
 
-    return with_value_ranks(ranking.map(members).within("anchor", "delta"), LOCAL_RANKS)
+    return with_value_ranks(ranking.map(members).within("anchor", "delta").remeasured(), LOCAL_RANKS)
 
 
 def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_tasks: int) -> DataFrame:
@@ -76,26 +85,15 @@ def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_tasks: int)
     A busy league-season is cut into shares by its anchors' minutes. A share receives the rows
     within reach of its bands, and its anchors' strays.
     """
-    league = Window.partitionBy(*LEAGUE_SEASON)
     own = Window.partitionBy(*PLAYER).orderBy(*ascending(*LEAD_ORDER))
-    in_reach = F.sequence(*(minute_bucket(F.expr(edge)) for edge in ("min - reach", "min + reach")))
+    is_busy = F.expr(f"league_rows * n_wanted > {_WORK_PER_TASK}")
+    # The margin covers rounding at the edges of a band.
+    in_reach = F.sequence(*(minute_bucket(F.expr(edge)) for edge in ("min - reach - 0.01", "min + reach + 0.01")))
     shares = (
-        rows.withColumns(
-            {
-                "deltas": F.when(F.row_number().over(own) == 1, F.col("deltas")),
-                "home": minute_bucket(F.first("min").over(own)),
-            }
-        )
-        .withColumns(
-            {
-                "work": F.count("*").over(league) * F.sum(F.array_size("deltas")).over(league),
-                "reach": F.max(F.array_max("deltas")).over(league) + 0.01,
-            }
-        )
-        .where("work > 0")
-        .withColumn("is_shared", F.col("work") > _WORK_PER_TASK)
-        .withColumn("share", F.explode_outer(F.when(F.col("is_shared"), F.array_union(in_reach, F.array("home")))))
-        .selectExpr(*columns, "share", "if(share IS NULL OR share = home, deltas, NULL) AS deltas")
+        rows.withColumn("home", minute_bucket(F.first("min").over(own)))
+        .withColumn("is_lead", F.row_number().over(own) == 1)
+        .withColumn("share", F.explode_outer(F.when(is_busy, F.array_union(in_reach, F.array("home")))))
+        .selectExpr(*columns, "share", "if(is_lead AND coalesce(share, home) = home, deltas, NULL) AS deltas")
     )
 
     def rank_share(share: pa.Table) -> pa.Table:
@@ -109,68 +107,80 @@ def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_tasks: int)
 
 def _standings_by_joins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For league-seasons of any size: no task holds a whole league, band or player."""
-    rows = materialize(rows)
     anchors = materialize(lead_rows(rows).selectExpr(*columns, "min AS centre", "explode(deltas) AS delta"))
     strays = materialize(
-        anchors.select(*SELECTION, "centre")
-        .join(rows.select(*PLAYER, "min", *RATIOS), list(PLAYER))
+        splittable_join(rows.select(*PLAYER, "min", *RATIOS), anchors.select(*SELECTION, "centre"), PLAYER)
         .where(~in_band())
         .groupBy(*SELECTION, "centre", *RATIOS)
         .agg(F.count("*").alias("n_strays"))
     )
     points = materialize(_ranked_band_points(rows, anchors, strays))
-    rivals = (
-        Groups.of(_close_rivals(anchors, strays, points), SELECTION)
-        .with_spans("n_strays", vorp_shift=-F.col("vorp_per_dollar"), ws_shift=-F.col("ws_per_dollar"))
-        .with_columns(vorp_rank=tie_rank("vorp_span", "vorp_shift"), ws_rank=tie_rank("ws_span", "ws_shift"))
-        .with_spans("n", rival_span=F.expr("vorp_rank + ws_rank"))
-        .with_columns(rank_among_rivals=tie_rank("rival_span"))
+    slack = strays.groupBy(*SELECTION).agg(F.expr("2 * sum(n_strays) AS slack"))
+    located = materialize(
+        splittable_join(splittable_join(anchors, points.where("is_sought"), _POINT), slack, SELECTION, "left")
     )
-    figures = (
-        "max(band_size) + sum(n_strays) AS group_size",
-        "max(vorp_rank) FILTER (WHERE is_anchor) AS local_vorp_rank",
-        "max(ws_rank) FILTER (WHERE is_anchor) AS local_ws_rank",
-        "min(n_ahead) + max(rank_among_rivals) FILTER (WHERE is_anchor) AS local_value_rank",
+
+    in_band_ranks = {name: tie_rank(span) for name, span in zip(LOCAL_RANKS, ("vorp_span", "ws_span", "sum_span"))}
+    plain = located.where("slack IS NULL").withColumns({"group_size": F.col("band_size"), **in_band_ranks})
+    straying = located.where("slack IS NOT NULL")
+    return union_all(
+        [plain, straying.join(_rank_among_rivals(_close_rivals(straying, strays, points)), list(SELECTION))]
     )
-    return anchors.drop("centre").join(rivals.rows.groupBy(*SELECTION).agg(*map(F.expr, figures)), list(SELECTION))
 
 
 def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame) -> DataFrame:
-    """Rank the distinct pairs of ratios in each band. Strays are located too, but weigh nothing."""
+    """Rank the distinct pairs of ratios in each band. Strays are located too, but weigh nothing.
+
+    ``is_sought`` marks the few points at which an anchor or a stray can stand.
+    """
     alike = rows.groupBy(*LEAGUE_SEASON, "min", *RATIOS).agg(F.count("*").alias("n"))
-    members = band_join(anchors.select(*_BAND).distinct(), alike).drop("min")
-    points = members.unionByName(strays.selectExpr(*_BAND, *RATIOS, "0 AS n"))
+    members = band_join(anchors.select(*_BAND).distinct(), alike).selectExpr(*_POINT, "n", "min = centre AS is_sought")
+    points = (
+        members.unionByName(strays.selectExpr(*_POINT, "0 AS n", "true AS is_sought"))
+        .groupBy(*_POINT)
+        .agg(F.sum("n").alias("n"), F.bool_or("is_sought").alias("is_sought"))
+    )
     return (
-        Groups.of(points.groupBy(*_BAND, *RATIOS).agg(F.sum("n").alias("n")), _BAND)
+        Groups.of(points, _BAND)
         .with_spans("n", vorp_span=-F.col("vorp_per_dollar"), ws_span=-F.col("ws_per_dollar"))
         .with_columns(rank_sum=tie_rank("vorp_span") + tie_rank("ws_span"))
         .with_spans("n", sum_span=F.col("rank_sum"))
         .with_totals(band_size=F.sum("n"))
-        .rows.withColumn("n_ahead", F.col("sum_span.before"))
-        .drop("sum_span")
+        .rows
     )
 
 
 def _close_rivals(anchors: DataFrame, strays: DataFrame, points: DataFrame) -> DataFrame:
     """Per selection, its strays and the band's points that the strays could move past the anchor."""
-    point = [*_BAND, *RATIOS]
-    slack = strays.groupBy(*SELECTION).agg(F.expr("2 * sum(n_strays) AS slack"))
     # Two explodes keep each array short, however many strays a player has.
-    close_sums = (
-        anchors.select(*SELECTION, "centre", *RATIOS)
-        .join(points.select(*point, "rank_sum"), point)
-        .join(slack, list(SELECTION), "left")
-        .fillna(0, ["slack"])
-        .selectExpr("*", f"explode(sequence(rank_sum - slack, rank_sum + slack, {_SEQUENCE_STEP})) AS first_sum")
-        .selectExpr(
-            *SELECTION,
-            "centre",
-            "struct(vorp_per_dollar, ws_per_dollar) AS own",
-            f"explode(sequence(first_sum, least(first_sum + {_SEQUENCE_STEP - 1}, rank_sum + slack))) AS rank_sum",
-        )
+    close_sums = anchors.selectExpr(
+        "*", f"explode(sequence(rank_sum - slack, rank_sum + slack, {_SEQUENCE_STEP})) AS first_sum"
+    ).selectExpr(
+        *SELECTION,
+        "centre",
+        "struct(vorp_per_dollar, ws_per_dollar) AS own",
+        f"explode(sequence(first_sum, least(first_sum + {_SEQUENCE_STEP - 1}, rank_sum + slack))) AS rank_sum",
     )
-    close = close_sums.join(points.hint("merge"), [*_BAND, "rank_sum"]).withColumns(
+    close = close_sums.join(points.hint("merge"), ["rank_sum", *_BAND]).withColumns(
         {"is_anchor": F.expr("own = struct(vorp_per_dollar, ws_per_dollar)"), "n_strays": F.lit(0)}
     )
-    located_strays = strays.join(points.drop("n", "n_ahead"), point).withColumn("n", F.col("n_strays"))
-    return union_all([close.drop("own"), located_strays])
+    located_strays = splittable_join(strays, points.where("is_sought").drop("n", "sum_span"), _POINT)
+    return union_all([close.drop("own"), located_strays.withColumn("n", F.col("n_strays"))])
+
+
+def _rank_among_rivals(rivals: DataFrame) -> DataFrame:
+    """Let the strays join each selection's rivals. Whoever was ahead of all rivals stays ahead."""
+    ranked = (
+        Groups.of(rivals, SELECTION)
+        .with_spans("n_strays", vorp_shift=-F.col("vorp_per_dollar"), ws_shift=-F.col("ws_per_dollar"))
+        .with_columns(vorp_rank=tie_rank("vorp_span", "vorp_shift"), ws_rank=tie_rank("ws_span", "ws_shift"))
+        .with_spans("n", rival_span=F.expr("vorp_rank + ws_rank"))
+        .with_columns(rank_among_rivals=tie_rank("rival_span"))
+    )
+    figures = (
+        "max(band_size) + sum(n_strays) AS group_size",
+        "max(vorp_rank) FILTER (WHERE is_anchor) AS local_vorp_rank",
+        "max(ws_rank) FILTER (WHERE is_anchor) AS local_ws_rank",
+        "min(sum_span.before) + max(rank_among_rivals) FILTER (WHERE is_anchor) AS local_value_rank",
+    )
+    return ranked.rows.groupBy(*SELECTION).agg(*map(F.expr, figures))

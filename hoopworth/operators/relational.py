@@ -24,7 +24,8 @@ def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Colu
 
     Spark applies such a limit before the shuffle too, so each task sends at most ``n`` rows per key.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark's sort is fast only where the first column tells rows apart, which a league id rarely does.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {n:d}")
 
 
@@ -38,11 +39,13 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
     just aggregated or joined by the same keys skips its shuffle, and then all rows of a hot key
-    meet in one task. Joining on the keys as one struct gives each side a shuffle of its own.
+    meet in one task. Joining on the keys as one struct gives each side a shuffle of its own,
+    and the struct's hash gives the sort a first column that tells rows apart.
     """
-    key = F.struct(*keys)
-    other = other.select(key.alias("_key"), *(name for name in other.columns if name not in keys))
-    return rows.join(other, key == F.col("_key"), how).drop("_key")
+    key = f"struct({', '.join(keys)})"
+    other = other.selectExpr(f"{key} AS _key", *(name for name in other.columns if name not in keys))
+    matches = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key")
+    return rows.join(other, matches, how).drop("_key")
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = 256) -> DataFrame:

@@ -27,12 +27,16 @@ def best_rosters(candidates: Groups, roster_size: int, tolerance: float) -> Data
     keys = list(candidates.keys)
     top_grade = math.ceil(roster_size / tolerance)
     affordable = candidates.map(lambda rows: rows.where("salary <= budget")).with_totals(best_ws=F.max("ws")).rows
-    graded = affordable.selectExpr(*keys, "budget", "player", "salary", "ws", f"int(ws / best_ws * {top_grade}) AS grade")
+    graded = affordable.selectExpr(
+        *keys, "budget", "player", "salary", "ws", f"int(ws / best_ws * {top_grade}) AS grade"
+    )
     shortlist = top_rows(graded, [*keys, "grade"], ["salary", F.desc("ws"), "player"], roster_size)
 
     def solve(group: pa.Table) -> pa.Table:
         group = group.sort_by([("salary", "ascending"), ("ws", "descending"), ("player", "ascending")])
-        picks = pick_roster(group["grade"].to_numpy(), group["salary"].to_numpy(), group["budget"][0].as_py(), roster_size)
+        picks = pick_roster(
+            group["grade"].to_numpy(), group["salary"].to_numpy(), group["budget"][0].as_py(), roster_size
+        )
         roster = group.take(picks).to_pydict()
         return (
             group.select([*keys, "budget"])

@@ -31,7 +31,7 @@ def near_keys(probes: DataFrame, candidates: DataFrame, keys: Sequence[str]) ->
     """Every pair of a probe's ``name_key`` and a ``candidate`` with equal ``keys``, and their ``distance``."""
     # Size estimates ignore the explode, so an automatic broadcast could be far too large.
     met = _signatures(probes, keys, "name_key", _EDITED).join(
-        _signatures(candidates, keys, "candidate", _UNEDITED).hint("merge"), [*keys, "signature"]
+        _signatures(candidates, keys, "candidate", _UNEDITED).hint("merge"), ["signature", *keys]
     )
     distance = F.levenshtein("name_key", "candidate", MAX_DISTANCE)
     return met.drop("signature").distinct().withColumn("distance", distance).where("distance >= 0")
@@ -49,5 +49,7 @@ def _signatures(rows: DataFrame, keys: Sequence[str], text: str, shapes: Sequenc
         rows.selectExpr(*keys, text, f"inline(array({shape_table})) AS (first, second, first_growth, second_growth)")
         .withColumn("size", F.expr(f"length({text}) - first_growth - second_growth"))
         .where("size >= 0")
-        .selectExpr(*keys, text, f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature")
+        .selectExpr(
+            *keys, text, f"xxhash64({', '.join([*keys, head, middle, tail])}, size, first, second) AS signature"
+        )
     )

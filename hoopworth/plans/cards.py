@@ -19,13 +19,13 @@ from hoopworth.operators.cards import (
     with_rank_labels,
 )
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.linkage import linked_names
 from hoopworth.operators.peers import SELECTION, peer_standings, with_selected_deltas
 from hoopworth.operators.ranking import LEAGUE_RANKS, RATIOS, lead_rows
 from hoopworth.operators.relational import ascending
-from hoopworth.plans.metrics import ranked_players, stored_ranking
+from hoopworth.plans.metrics import ranked_names, ranked_players, stored_ranking
 from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON, PLAYER
-from hoopworth.sources.inputs import read_input, stored_sources
+from hoopworth.sources.inputs import read_input
+from hoopworth.sources.stored import stored_box
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 _REQUEST_COLUMNS = """
@@ -40,36 +40,45 @@ CARD_ANSWERS = TableSpec(
 )
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every league-season in order of contract value, with position and league percentile."""
     order = ascending("overall_value_rank", "player", "salary", "min", "player_id")
-    rows = stored_ranking(spark, data_dir).with_size("league_size").with_position("position", order).rows
+    rows = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size").with_position("position", order).rows
     return rows.selectExpr(
-        *LEAGUE_SEASON, "int(position) AS position", "player", "player_id", "salary", "min", "overall_value_rank", "league_size"
+        *LEAGUE_SEASON,
+        "int(position) AS position",
+        "player",
+        "player_id",
+        "salary",
+        "min",
+        "overall_value_rank",
+        "league_size",
     ).withColumn("league_percentile", league_percentile())
 
 
-def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_directory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The players who can be selected in each league-season, in code-point order."""
-    names = Groups.of(linked_names(stored_sources(spark, data_dir)), LEAGUE_SEASON)
+    names = Groups.of(ranked_names(spark, data_dir, warehouse_dir), LEAGUE_SEASON)
     return names.with_position("position", ["player"]).rows.selectExpr(*PLAYER, "int(position) AS position")
 
 
-def box_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every ranked player's box statistics in all three modes, and where there are none."""
-    return box_cards(linked_names(stored_sources(spark, data_dir)), read_input(spark, data_dir, "stored_box"))
+    return box_cards(ranked_names(spark, data_dir, warehouse_dir), stored_box(spark, data_dir, warehouse_dir))
 
 
-def advanced_card(spark: SparkSession, data_dir: str, headshot_template: str = HEADSHOT_TEMPLATE) -> DataFrame:
+def advanced_card(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, headshot_template: str = HEADSHOT_TEMPLATE
+) -> DataFrame:
     """Every ranked player's advanced statistics, with the address of the portrait."""
-    players = rounded(ranked_players(spark, data_dir).rows, ADVANCED_DIGITS, *ADVANCED_FIGURES)
+    players = rounded(ranked_players(spark, data_dir, warehouse_dir).rows, ADVANCED_DIGITS, *ADVANCED_FIGURES)
     portrait = headshot_url(F.col("player_id"), headshot_template).alias("headshot_url")
     return players.select(*PLAYER, portrait, "per", "bpm", "vorp", "ws")
 
 
-def contract_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every ranked player's salary, production per dollar and three league ranks."""
-    players = stored_ranking(spark, data_dir).with_size("league_size").map(lead_rows).rows
+    players = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size").map(lead_rows).rows
     return with_rank_labels(with_contract_value(players)).select(*PLAYER, "salary_label", *RATIOS, *RANK_LABELS)
 
 
@@ -81,7 +90,9 @@ def answer_card_requests(
     Cards are built once per distinct selection, however often a player is asked for.
     """
     requests = read_input(spark, data_dir, "card_requests")
-    ranking = with_selected_deltas(stored_ranking(spark, data_dir).with_size("league_size"), selections_of(requests))
+    ranking = with_selected_deltas(
+        stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size"), selections_of(requests)
+    )
     standings = peer_standings(ranking, ["player_id", "salary", *LEAGUE_RANKS, "league_size"])
     labelled = with_peer_labels(with_rank_labels(with_contract_value(standings))).select(
         *SELECTION,
@@ -90,7 +101,7 @@ def answer_card_requests(
         "overall_rank_label",
         *PEER_LABELS,
     )
-    cards = box_cards(labelled, read_input(spark, data_dir, "stored_box"))
+    cards = box_cards(labelled, stored_box(spark, data_dir, warehouse_dir))
 
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse[CARD_ANSWERS].overwrite(answer_requests(check_requests(requests.distinct()), cards))

@@ -19,7 +19,8 @@ from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 QUARANTINED_ROWS = TableSpec(
     "quarantined_rows",
-    "source string, row_id bigint, league_id bigint, season int, player string, reason string, cells map<string,string>",
+    """source string, row_id bigint, league_id bigint, season int, player string, reason string,
+    cells map<string,string>""",
 )
 
 _NOT_A_PLAYER = f"WHEN player IS NULL OR player = '' THEN 'no_name' WHEN player = '{HEADER_NAME}' THEN 'header_row'"
@@ -83,4 +84,6 @@ def _with_first_listing(contracts: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_listings"))
         .where("n_listings > 1")
     )
-    return splittable_join(contracts.withColumn("amount", parse_money(F.col("salary"))), repeated, [*PLAYER, "amount"], "left")
+    return splittable_join(
+        contracts.withColumn("amount", parse_money(F.col("salary"))), repeated, [*PLAYER, "amount"], "left"
+    )

@@ -35,7 +35,9 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people appear in each season, and in all seasons up to it."""
-    ids = union_all(read_input(spark, data_dir, name).select("season", "player_id") for name in ("raw_advanced", "stored_advanced"))
+    ids = union_all(
+        read_input(spark, data_dir, name).select("season", "player_id") for name in ("raw_advanced", "stored_advanced")
+    )
     seasons = (
         ids.where("player_id != ''")
         .groupBy("season")
@@ -51,19 +53,23 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_value_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_percentile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Where each player's win shares per dollar stand among all leagues of the season, within half a point."""
     n_steps = 2**_SEARCH_DEPTH
-    players = materialize(ranked_players(spark, data_dir).rows.select(*PLAYER, "ws_per_dollar"))
+    players = materialize(ranked_players(spark, data_dir, warehouse_dir).rows.select(*PLAYER, "ws_per_dollar"))
     shares = ", ".join(f"{step / n_steps}D" for step in range(1, n_steps))
-    cuts = players.groupBy("season").agg(F.expr(f"percentile_approx(ws_per_dollar, array({shares}), {QUANTILE_ACCURACY}) AS cuts"))
+    cuts = players.groupBy("season").agg(
+        F.expr(f"percentile_approx(ws_per_dollar, array({shares}), {QUANTILE_ACCURACY}) AS cuts")
+    )
 
     # A binary search for the number of cuts at or below the ratio.
     located = players.join(broadcast_if_small(*materialize_counted(cuts), row_bytes=16 * n_steps), "season")
     located = located.withColumn("passed", F.lit(0))
     for depth in reversed(range(_SEARCH_DEPTH)):
         stride = 2**depth
-        located = located.withColumn("passed", F.expr(f"if(cuts[passed + {stride - 1}] <= ws_per_dollar, passed + {stride}, passed)"))
+        located = located.withColumn(
+            "passed", F.expr(f"if(cuts[passed + {stride - 1}] <= ws_per_dollar, passed + {stride}, passed)")
+        )
     return located.selectExpr(*PLAYER, "ws_per_dollar", f"(passed + 0.5D) * 100 / {n_steps} AS percentile")
 
 

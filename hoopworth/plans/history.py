@@ -73,7 +73,9 @@ def daily_rank_backfill(
     # An address has one row per day here, so the calendar bounds this window.
     next_day = F.lead("day").over(Window.partitionBy(*PAGE_ADDRESS).orderBy("day"))
     spans = pages.select("page_id", *LEAGUE_SEASON, "day", next_day.alias("next_day"))
-    in_force = splittable_join(spans, days, LEAGUE_SEASON).where("as_of >= day AND (as_of < next_day OR next_day IS NULL)")
+    in_force = splittable_join(spans, days, LEAGUE_SEASON).where(
+        "as_of >= day AND (as_of < next_day OR next_day IS NULL)"
+    )
     standing = pages.join(materialize(in_force.select("page_id", "as_of")), "page_id")
 
     keys = RANK_HISTORY.slice_keys
@@ -93,5 +95,7 @@ def contract_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = [*LEAGUE_SEASON, "pay_season"]
     return clean_contracts(amounts, keys).groupBy(*keys).agg(
-        F.count_distinct("player").alias("n_players"), F.sum("salary").alias("committed"), F.max("salary").alias("largest")
+        F.count_distinct("player").alias("n_players"), F.sum("salary").alias("committed"), F.max("salary").alias(
+            "largest"
+        )
     )

@@ -19,7 +19,7 @@ from hoopworth.plans.pages import read_parsed_pages
 from hoopworth.schemas import BOX_MODES, LEAGUE_SEASON
 from hoopworth.scratch import materialize
 from hoopworth.session import in_parallel
-from hoopworth.sources.inputs import read_input
+from hoopworth.sources.inputs import has_input, read_input
 from hoopworth.sources.pages import (
     advanced_page_rows,
     box_page_rows,
@@ -84,11 +84,12 @@ def sift_pages(
 
 
 def seed_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[TableSpec] = tuple(STORED_COPIES)) -> None:
-    """Start each table that the warehouse lacks as a copy of the stored one."""
+    """Start each table that the warehouse lacks as a copy of the stored one, if there is a stored one."""
 
     def seed(table: TableSpec) -> None:
-        if not warehouse[table].exists():
-            warehouse[table].overwrite(finite_figures(read_input(warehouse.spark, data_dir, STORED_COPIES[table])))
+        stored = STORED_COPIES[table]
+        if not warehouse[table].exists() and has_input(warehouse.spark, data_dir, stored):
+            warehouse[table].overwrite(finite_figures(read_input(warehouse.spark, data_dir, stored)))
 
     in_parallel(warehouse.spark, *(partial(seed, table) for table in tables))
 

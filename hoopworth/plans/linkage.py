@@ -11,7 +11,8 @@ from hoopworth.operators.relational import splittable_join, union_all
 from hoopworth.operators.similar_names import near_keys
 from hoopworth.schemas import LEAGUE_SEASON
 from hoopworth.scratch import materialize
-from hoopworth.sources.inputs import STORED_SOURCES, read_input, stored_sources
+from hoopworth.sources.inputs import STORED_SOURCES, read_input
+from hoopworth.sources.stored import stored_sources
 
 
 def _stored_names(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
@@ -29,15 +30,15 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_names(spark, data_dir, STORED_SOURCES).drop(*LEAGUE_SEASON)
 
 
-def unmatched_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_names_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many players of each league-season find no salary or no minutes, and the first twenty of each."""
-    return unmatched_names(stored_sources(spark, data_dir))
+    return unmatched_names(stored_sources(spark, data_dir, warehouse_dir))
 
 
-def link_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_fanout_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The name keys that match many to many, so that players are ranked twice or get each other's salary."""
     return (
-        key_census(stored_sources(spark, data_dir))
+        key_census(stored_sources(spark, data_dir, warehouse_dir))
         .selectExpr(
             *LINK_KEY,
             "advanced_rows",
@@ -51,7 +52,7 @@ def link_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many rows each league-season has after each step from stored statistics to the ranking."""
     steps = (
         "sum(advanced_rows) AS advanced_rows",
@@ -61,11 +62,11 @@ def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(rated_rows * paid_rows * qualified_rows) AS ranked",
         "sum(if(paid_rows > 0 AND qualified_rows > 0, rated_players, 0)) AS ranked_players",
     )
-    census = key_census(stored_sources(spark, data_dir))
+    census = key_census(stored_sources(spark, data_dir, warehouse_dir))
     return census.where("advanced_rows > 0").groupBy(*LEAGUE_SEASON).agg(*map(F.expr, steps))
 
 
-def unlinked_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlinked_payroll(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How much salary never reaches the ranking, and why."""
     outcome = """
         CASE WHEN advanced_rows = 0 THEN 'no_stats'
@@ -77,7 +78,7 @@ def unlinked_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
         stack(2, {outcome}, paid_rows, payroll, 'no_salary', salary_rows - paid_rows, 0D)
         AS (outcome, n_contracts, amount)"""
     return (
-        key_census(stored_sources(spark, data_dir))
+        key_census(stored_sources(spark, data_dir, warehouse_dir))
         .selectExpr(*LEAGUE_SEASON, paid_and_unpaid)
         .where("n_contracts > 0")
         .groupBy(*LEAGUE_SEASON, "outcome")
@@ -91,7 +92,10 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
         _stored_names(spark, data_dir, ("stored_advanced", "stored_salaries"))
         .where("name_key != ''")
         .groupBy(*LINK_KEY)
-        .agg(F.expr("any(source = 'stored_advanced') AS has_stats"), F.expr("any(source = 'stored_salaries') AS has_salary"))
+        .agg(
+            F.expr("any(source = 'stored_advanced') AS has_stats"),
+            F.expr("any(source = 'stored_salaries') AS has_salary"),
+        )
         .where("has_stats != has_salary")
     )
     unmatched = one_sided.where("has_stats")
@@ -105,9 +109,9 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metrics_with_reviewed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_with_reviewed_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank again after giving players without a salary the contracts that were confirmed for them by hand."""
-    sources = stored_sources(spark, data_dir)
+    sources = stored_sources(spark, data_dir, warehouse_dir)
     salaries = materialize(with_name_key(sources.salaries).select(*LINK_KEY, "salary"))
     confirmed = (
         read_input(spark, data_dir, "match_reviews")
@@ -128,10 +132,10 @@ def metrics_with_reviewed_matches(spark: SparkSession, data_dir: str) -> DataFra
     return rank_contracts(linked).rows.select(*METRIC_COLUMNS, "by_review")
 
 
-def resolve_ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_ambiguous_links(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A ranking in which nobody appears twice and no salary or minutes row is used twice.
 
     ``salary_match`` and ``minutes_match`` say how each row was found; see :mod:`hoopworth.operators.namesakes`.
     """
-    ranked = rank_contracts(link_one_to_one(stored_sources(spark, data_dir)))
+    ranked = rank_contracts(link_one_to_one(stored_sources(spark, data_dir, warehouse_dir)))
     return ranked.rows.select(*METRIC_COLUMNS, "salary_match", "minutes_match")

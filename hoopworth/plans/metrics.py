@@ -1,44 +1,51 @@
 """The value ranking, and variations on its inputs and its population."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-from uuid import uuid4
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.linkage import Sources, link_contracts, unmatched_names
+from hoopworth.operators.linkage import Sources, link_contracts, linked_names, unmatched_names
 from hoopworth.operators.ranking import RATIOS, best_ranks, compute_metrics, lead_rows, rank_contracts, with_value_ranks
 from hoopworth.plans.cleaning import clean_advanced_rows, clean_contract_rows, clean_minutes_rows
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
-from hoopworth.scratch import is_local
 from hoopworth.session import in_parallel
-from hoopworth.sources.database import Database
-from hoopworth.sources.inputs import read_input, stored_sources
-from hoopworth.sources.tables import PLAYER_METRICS, SOURCE_TABLES, STORED_COPIES, UNMATCHED_NAMES
+from hoopworth.sources.stored import published, stored_sources
+from hoopworth.sources.tables import PLAYER_METRICS, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import Warehouse
 
 SWEPT_THRESHOLDS = (0, 5, 10, 15, 20, 25)
 ALL_TIME_RANKS = ("all_time_vorp_rank", "all_time_ws_rank", "all_time_value_rank")
 
 
-def stored_ranking(spark: SparkSession, data_dir: str) -> Groups:
-    """The ranked rows of the stored tables, by league-season. Cards and reports start here."""
-    return rank_contracts(link_contracts(stored_sources(spark, data_dir)))
+def stored_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
+    """The published ranking by league-season, or else one made from the stored tables. Cards and reports start here."""
+    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS)) is not None:
+        return Groups.of_stored(metrics.drop("updated_at"), metrics.count(), LEAGUE_SEASON)
+    return rank_contracts(link_contracts(stored_sources(spark, data_dir, warehouse_dir)))
 
 
-def ranked_players(spark: SparkSession, data_dir: str) -> Groups:
+def ranked_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The distinct players of :func:`stored_ranking`, without computing any rank."""
+    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS)) is not None:
+        return metrics.select(*PLAYER).distinct()
+    return linked_names(stored_sources(spark, data_dir, warehouse_dir))
+
+
+def ranked_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
     """The lead row of every ranked player."""
-    return stored_ranking(spark, data_dir).map(lead_rows)
+    return stored_ranking(spark, data_dir, warehouse_dir).map(lead_rows)
 
 
-def paid_players(spark: SparkSession, data_dir: str) -> Groups:
+def paid_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
     """The lead rows whose salary is positive."""
-    return ranked_players(spark, data_dir).map(lambda rows: rows.where("salary > 0"))
+    return ranked_players(spark, data_dir, warehouse_dir).map(lambda rows: rows.where("salary > 0"))
 
 
-def publish_metrics(warehouse: Warehouse, sources: Sources, strict: bool = False, run_id: str | None = None) -> dict[str, int]:
+def publish_metrics(
+    warehouse: Warehouse, sources: Sources, strict: bool = False, run_id: str | None = None
+) -> dict[str, int]:
     """Replace the unmatched names report and the ranking. Returns the rows written per table."""
     counts = in_parallel(
         warehouse.spark,
@@ -48,55 +55,37 @@ def publish_metrics(warehouse: Warehouse, sources: Sources, strict: bool = False
     return dict(zip([UNMATCHED_NAMES.name, PLAYER_METRICS.name], counts))
 
 
-def player_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
+def player_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Link statistics, salaries and minutes by name, rank by production per dollar, and publish the result.
 
     With ``strict``, a qualified player without a ratio fails the job instead of being left out.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    publish_metrics(warehouse, stored_sources(spark, data_dir), strict)
+    publish_metrics(warehouse, stored_sources(spark, data_dir, warehouse_dir), strict)
     return warehouse[PLAYER_METRICS].read().drop("updated_at")
 
 
-def database_transform(
-    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Rank the three source tables of a SQL database and replace the rows of its ``player_metrics``.
-
-    A source table that the database lacks is first copied from the stored one. Without a JDBC
-    ``url``, a local session uses an in-memory Derby database that only its own process sees.
-    """
-    if url is None and not is_local(spark):
-        raise ValueError("give the url of a database that all executors can reach")
-    database = Database(spark, url or f"jdbc:derby:memory:hoopworth_{uuid4().hex};create=true", properties)
-
-    def source(table) -> DataFrame:
-        if not database.has_table(table):
-            database.replace(table, read_input(spark, data_dir, STORED_COPIES[table]))
-        return database.read(table)
-
-    sources = Sources(*in_parallel(spark, *(partial(source, table) for table in SOURCE_TABLES)))
-    database.replace(PLAYER_METRICS, compute_metrics(sources))
-    return database.read(PLAYER_METRICS).drop("updated_at")
-
-
 def metrics_from_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, link and rank extracted rows in one job, without any stored table."""
     cleaned = (clean(spark, data_dir) for clean in (clean_advanced_rows, clean_contract_rows, clean_minutes_rows))
     return compute_metrics(Sources(*cleaned))
 
 
-def all_time_value_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_time_value_rank(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the qualified contracts of all leagues and seasons as one population."""
     columns = [*PLAYER, "salary", "min", *RATIOS]
-    everyone = Groups.whole(link_contracts(stored_sources(spark, data_dir)).select(*columns))
+    everyone = Groups.whole(link_contracts(stored_sources(spark, data_dir, warehouse_dir)).select(*columns))
     ranked = with_value_ranks(everyone, ALL_TIME_RANKS, "bigint")
     return ranked.rows.selectExpr(*columns, *ALL_TIME_RANKS, f"{everyone.n_rows}L AS population")
 
 
-def qualification_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:
+def qualification_sweep(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, thresholds: Sequence[int] = SWEPT_THRESHOLDS
+) -> DataFrame:
     """Each player's best rank under several minimums of minutes. The tables are linked only once."""
-    linked = link_contracts(stored_sources(spark, data_dir), min_minutes=min(thresholds))
+    linked = link_contracts(stored_sources(spark, data_dir, warehouse_dir), min_minutes=min(thresholds))
 
     def per_threshold(rows: DataFrame) -> DataFrame:
         return rows.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds))))).where("min >= threshold")

@@ -1,6 +1,6 @@
 """Following people across seasons and leagues: two graph computations."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import finite_figures, is_finite, without_noise
@@ -20,7 +20,7 @@ def rated_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_figures(first_rows(rows, ["player_id", "season"], ["id"]))
 
 
-def seasons_away(offset: int):
+def seasons_away(offset: int) -> WindowSpec:
     """A window on :func:`rated_seasons` that holds only the same player's row ``offset`` seasons later."""
     return Window.partitionBy("player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(offset, offset)
 
@@ -72,4 +72,6 @@ def league_strength(spark: SparkSession, data_dir: str, iterations: int = STRENG
         strengths = improved(links.join(others.hint("shuffle_hash"), "other"))
 
     leagues = read_input(spark, data_dir, "stored_advanced").select("league_id").distinct()
-    return leagues.join(strengths, "league_id", "left").fillna(0).withColumn("strength", without_noise(F.col("strength")))
+    return leagues.join(strengths, "league_id", "left").fillna(0).withColumn(
+        "strength", without_noise(F.col("strength"))
+    )

@@ -39,9 +39,11 @@ def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections_of(read_input(spark, data_dir, "card_requests"))
 
 
-def peer_summary(spark: SparkSession, data_dir: str, delta: int = DEFAULT_DELTA) -> DataFrame:
+def peer_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delta: int = DEFAULT_DELTA
+) -> DataFrame:
     """Every player's ranks among the peers who play similar minutes, with group and league percentiles."""
-    ranking = stored_ranking(spark, data_dir).with_size("league_size")
+    ranking = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size")
     return peer_standings(_for_everyone(ranking, [delta]), ["overall_value_rank", "league_size"]).select(
         *PLAYER,
         "min",
@@ -53,24 +55,30 @@ def peer_summary(spark: SparkSession, data_dir: str, delta: int = DEFAULT_DELTA)
     )
 
 
-def peer_band_sweep(spark: SparkSession, data_dir: str, deltas: Sequence[int] = tuple(DELTAS)) -> DataFrame:
+def peer_band_sweep(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deltas: Sequence[int] = tuple(DELTAS)
+) -> DataFrame:
     """Every player's standing among peers for each width of the minutes band, so that a slider needs no job."""
-    standings = peer_standings(_for_everyone(stored_ranking(spark, data_dir), deltas))
+    standings = peer_standings(_for_everyone(stored_ranking(spark, data_dir, warehouse_dir), deltas))
     return standings.select(*SELECTION, "group_size", "local_value_rank", group_percentile().alias("group_percentile"))
 
 
-def peer_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The formatted comparison line of every requested player and minutes band."""
-    ranking = with_selected_deltas(stored_ranking(spark, data_dir).with_size("league_size"), _selections(spark, data_dir))
+    ranking = with_selected_deltas(
+        stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size"), _selections(spark, data_dir)
+    )
     standings = peer_standings(ranking, ["salary", *_SHOWN_FIGURES, "overall_value_rank", "league_size"])
     lines = with_peer_labels(with_contract_value(rounded(standings, ADVANCED_DIGITS, *_SHOWN_FIGURES)))
     return lines.select(*SELECTION, "min", "salary_label", *_SHOWN_FIGURES, *RATIOS, *PEER_LABELS)
 
 
-def peer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole ranked peer group of every requested player and minutes band, with the player marked."""
-    groups = peer_groups(stored_ranking(spark, data_dir), _selections(spark, data_dir))
-    members = groups.with_position("position", ascending("local_value_rank", "player", "salary", "min", *_SHOWN_FIGURES))
+    groups = peer_groups(stored_ranking(spark, data_dir, warehouse_dir), _selections(spark, data_dir))
+    members = groups.with_position(
+        "position", ascending("local_value_rank", "player", "salary", "min", *_SHOWN_FIGURES)
+    )
     return (
         rounded(members.rows, ADVANCED_DIGITS, "salary", "min", *_SHOWN_FIGURES)
         .withColumn("salary_label", money_label(F.col("salary")))
@@ -90,13 +98,17 @@ def peer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cheaper_better_peers(spark: SparkSession, data_dir: str, delta: int = DEFAULT_DELTA) -> DataFrame:
+def cheaper_better_peers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delta: int = DEFAULT_DELTA
+) -> DataFrame:
     """For every player, up to three peers who produce at least as many win shares for less money."""
-    return cheaper_alternatives(paid_players(spark, data_dir), delta=delta)
+    return cheaper_alternatives(paid_players(spark, data_dir, warehouse_dir), delta=delta)
 
 
-def peer_salary_gap(spark: SparkSession, data_dir: str, delta: int = DEFAULT_DELTA) -> DataFrame:
+def peer_salary_gap(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delta: int = DEFAULT_DELTA
+) -> DataFrame:
     """Every player's pay and win shares beside the median pay and mean win shares of the player's band."""
     gap = without_noise(F.expr("salary - median_salary")).alias("salary_gap")
-    players = band_pay(ranked_players(spark, data_dir), delta)
+    players = band_pay(ranked_players(spark, data_dir, warehouse_dir), delta)
     return players.select(*PLAYER, "min", "salary", "ws", "band_size", "median_salary", "mean_ws", gap)

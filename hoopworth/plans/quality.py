@@ -11,7 +11,8 @@ from hoopworth.plans.cleaning import clean_box_rows
 from hoopworth.plans.ingest import load_names
 from hoopworth.schemas import ADVANCED_FIGURES, BOX_HEADERS, BOX_MODES, LEAGUE_SEASON, PLAYER, SUMMARY_NAME
 from hoopworth.sources.inputs import read_input
-from hoopworth.sources.tables import SOURCE_TABLES, STORED_COPIES
+from hoopworth.sources.stored import stored_box, stored_table
+from hoopworth.sources.tables import SOURCE_TABLES
 
 NUMERIC_CELLS = {"raw_advanced": ADVANCED_FIGURES, "raw_contracts": ("salary",), "raw_box": tuple(BOX_HEADERS)}
 LOAD_NAMES = (*(table.name for table in SOURCE_TABLES), *BOX_MODES)
@@ -50,17 +51,18 @@ def cell_coercion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("source", "column_name", "season").agg(*map(F.expr, figures))
 
 
-def stored_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_snapshot_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check each league-season's six loads for no rows, rows of an earlier day, and repeated names."""
-    box = read_input(spark, data_dir, "stored_box")
+    box = stored_box(spark, data_dir, warehouse_dir)
     # A row of another mode belongs to no load, but shows that its league-season exists.
     known_mode = F.when(F.col("mode").isin(*BOX_MODES), F.col("mode"))
     parts = [box.select(known_mode.alias("load_name"), *PLAYER, "updated_at")]
     for table in SOURCE_TABLES:
-        stored = read_input(spark, data_dir, STORED_COPIES[table])
+        stored = stored_table(spark, data_dir, warehouse_dir, table)
         parts.append(load_names(table, stored, f"{table.required} AS player", "updated_at"))
 
-    figures = "struct(sum(n_rows) AS n_rows, count_if(n_rows > 1) AS n_repeated_names, max(loaded_at) AS loaded_at) AS load"
+    figures = """
+        struct(sum(n_rows) AS n_rows, count_if(n_rows > 1) AS n_repeated_names, max(loaded_at) AS loaded_at) AS load"""
     leagues = (
         union_all(parts)
         .groupBy(*PLAYER, "load_name")
@@ -68,7 +70,11 @@ def stored_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*LEAGUE_SEASON, "load_name")
         .agg(F.expr(figures))
         .groupBy(*LEAGUE_SEASON)
-        .agg(F.expr("map_from_entries(collect_list(struct(load_name, load)) FILTER (WHERE load_name IS NOT NULL)) AS loads"))
+        .agg(
+            F.expr(
+                "map_from_entries(collect_list(struct(load_name, load)) FILTER (WHERE load_name IS NOT NULL)) AS loads"
+            )
+        )
     )
     loads = leagues.withColumn("load_name", F.explode(F.lit(list(LOAD_NAMES)))).selectExpr(
         *LEAGUE_SEASON,
@@ -95,7 +101,9 @@ def traded_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PLAYER)
         .agg(F.count("*").alias("club_rows"), F.count("ws").alias("readable_rows"), total("ws").alias("clubs_ws"))
     )
-    totals = rows.where(is_total_row()).withColumn("stated_clubs", F.regexp_extract("team", TOTAL_TEAM, 1).try_cast("int"))
+    totals = rows.where(is_total_row()).withColumn(
+        "stated_clubs", F.regexp_extract("team", TOTAL_TEAM, 1).try_cast("int")
+    )
     status = f"""
         CASE WHEN club_rows != stated_clubs THEN 'count_differs'
              WHEN ws IS NULL OR readable_rows < club_rows THEN 'unreadable'
@@ -126,7 +134,10 @@ def per_36_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean_box_rows(spark, data_dir).where(F.col("mode").isin(*BOX_MODES) & (F.col("player") != SUMMARY_NAME))
     figures = {"min": ("min", "per_game"), **{f"pts_{mode}": ("pts", mode) for mode in BOX_MODES}}
     side_by_side = rows.groupBy(*PLAYER).agg(
-        *(F.expr(f"min_by({figure}, if(mode = '{mode}', row_id, NULL)) AS {name}") for name, (figure, mode) in figures.items())
+        *(
+            F.expr(f"min_by({figure}, if(mode = '{mode}', row_id, NULL)) AS {name}")
+            for name, (figure, mode) in figures.items()
+        )
     )
     implied = F.expr(f"if(min >= {PER_36_MIN_MINUTES}, try_divide(pts_per_game * 36, min), NULL)")
     return side_by_side.withColumn("implied_pts_per_36", finite(implied)).withColumn(

@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 from hoopworth.operators.linkage import Sources, link_contracts
 from hoopworth.operators.ranking import rank_contracts
 from hoopworth.operators.relational import splittable_join, union_all
-from hoopworth.plans.ingest import (
-    LOADED_FROM,
-    load_tables,
-    rows_by_load,
-    rows_from_pages,
-    seed_tables,
-    sift_pages,
-)
+from hoopworth.plans.ingest import LOADED_FROM, load_tables, rows_by_load, rows_from_pages, seed_tables, sift_pages
 from hoopworth.plans.metrics import publish_metrics
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER, RANKING_KINDS
 from hoopworth.scratch import materialize
 from hoopworth.session import in_parallel
-from hoopworth.sources.inputs import read_input
 from hoopworth.sources.pages import usable
-from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, SOURCE_TABLES, STORED_COPIES
+from hoopworth.sources.stored import stored_table
+from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, SOURCE_TABLES
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,14 +81,14 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str
     return union_all([before, at_stop, after]).groupBy("load_name", *LEAGUE_SEASON).agg(*counts)
 
 
-def refresh_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_rank_moves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Who would enter, leave, rise or fall in the ranking through a refresh. Nothing is published."""
     pages = usable(sift_pages(spark, data_dir, RANKING_KINDS))
     fetched = materialize(pages.groupBy(*LEAGUE_SEASON).agg(F.collect_set("kind").alias("kinds")))
 
     def both_sides(table: TableSpec) -> DataFrame:
         (kind,) = LOADED_FROM[table]
-        stored = splittable_join(read_input(spark, data_dir, STORED_COPIES[table]), fetched, LEAGUE_SEASON)
+        stored = splittable_join(stored_table(spark, data_dir, warehouse_dir, table), fetched, LEAGUE_SEASON)
         sides = f"if(array_contains(kinds, '{kind}'), array('before'), array('before', 'after'))"
         loaded = rows_from_pages(table, pages).withColumn("side", F.lit("after"))
         return union_all([stored.selectExpr("*", f"explode({sides}) AS side"), loaded])
@@ -103,7 +96,9 @@ def refresh_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both rankings are one computation, with the side as one more key.
     keys = [*LEAGUE_SEASON, "side"]
     ranked = rank_contracts(link_contracts(Sources(*map(both_sides, SOURCE_TABLES)), keys), keys).rows
-    ranks = (F.expr(f"min(overall_value_rank) FILTER (WHERE side = '{side}') AS rank_{side}") for side in ("before", "after"))
+    ranks = (
+        F.expr(f"min(overall_value_rank) FILTER (WHERE side = '{side}') AS rank_{side}") for side in ("before", "after")
+    )
     movement = """
         CASE WHEN rank_before IS NULL THEN 'entered'
              WHEN rank_after IS NULL THEN 'left'

@@ -8,13 +8,13 @@ from hoopworth.operators.cards import box_cards
 from hoopworth.operators.cleaning import is_total_row, names_a_player, readable_contracts
 from hoopworth.operators.frontier import frontier_layers
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.linkage import linked_names
-from hoopworth.operators.relational import ascending, first_rows, splittable_join, top_rows, union_all
+from hoopworth.operators.relational import ascending, first_rows, top_rows, union_all
 from hoopworth.operators.roster import best_rosters
-from hoopworth.plans.metrics import paid_players, ranked_players, stored_ranking
+from hoopworth.plans.metrics import paid_players, ranked_names, ranked_players, stored_ranking
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER, SUMMARY_NAME
 from hoopworth.scratch import materialize
-from hoopworth.sources.inputs import read_input, stored_sources
+from hoopworth.sources.inputs import read_input
+from hoopworth.sources.stored import stored_box
 
 LEADER_STATS = ("pts", "reb", "ast")
 # Playing time in minutes per game.
@@ -23,26 +23,25 @@ TIER = "CASE WHEN min < 20 THEN 'bench' WHEN min < 30 THEN 'rotation' ELSE 'star
 MIN_PRICED_WS = 0.001
 
 
-def season_best_and_worst_contracts(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+def season_best_and_worst_contracts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 25
+) -> DataFrame:
     """Each season's best and worst contracts by win shares per dollar, across all leagues."""
-    sides = paid_players(spark, data_dir).rows.withColumn("side", F.explode(F.lit(["best", "worst"])))
+    sides = paid_players(spark, data_dir, warehouse_dir).rows.withColumn("side", F.explode(F.lit(["best", "worst"])))
     order = [F.expr("if(side = 'best', -ws_per_dollar, ws_per_dollar)"), "league_id", "player"]
     listed = top_rows(sides, ["season", "side"], order, n)
     return listed.select("season", "side", "position", "league_id", "player", "salary", "ws", "ws_per_dollar")
 
 
-def box_stat_leaders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def box_stat_leaders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 5) -> DataFrame:
     """The leaders in points, rebounds and assists among ranked players. Tied players are all in or all out."""
-    box = read_input(spark, data_dir, "stored_box")
-
-    def figures(players: DataFrame) -> DataFrame:
-        cards = box_cards(players, box).unpivot([*PLAYER, "mode"], list(LEADER_STATS), "stat", "stat_value")
-        return cards.where("stat_value IS NOT NULL")
-
-    players = Groups.of(linked_names(stored_sources(spark, data_dir)), LEAGUE_SEASON)
-    ranked = players.map(figures).within("mode", "stat").with_tie_ranks(stat_rank=-F.col("stat_value"))
-    leaders = ranked.rows.where(F.col("stat_rank") <= n)
-    return leaders.selectExpr(*ranked.keys, "player", "stat_value", "int(stat_rank) AS stat_rank")
+    cards = box_cards(ranked_names(spark, data_dir, warehouse_dir), stored_box(spark, data_dir, warehouse_dir))
+    figures = cards.unpivot([*PLAYER, "mode"], list(LEADER_STATS), "stat", "stat_value").where("stat_value IS NOT NULL")
+    keys, order = [*LEAGUE_SEASON, "mode", "stat"], F.desc("stat_value")
+    # A tie that reaches past position 2n has a mean position beyond n, so later rows cannot matter.
+    contenders = top_rows(figures, keys, [order], 2 * n + 1)
+    stat_rank = F.floor(F.avg("position").over(Window.partitionBy(*keys, "stat_value"))).cast("int")
+    return contenders.select(*keys, "player", "stat_value", stat_rank.alias("stat_rank")).where(f"stat_rank <= {n:d}")
 
 
 def team_payroll_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +69,10 @@ def team_payroll_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What a win share costs by season, league and playing time, with subtotals."""
     return (
-        ranked_players(spark, data_dir)
+        ranked_players(spark, data_dir, warehouse_dir)
         .rows.withColumn("tier", F.expr(TIER))
         .groupBy("season", "league_id", "tier")
         .agg(F.count("*").alias("n_players"), *(F.sum(name).alias(name) for name in ("salary", "ws", "vorp")))
@@ -90,18 +89,21 @@ def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _seasons_by_id(spark: SparkSession, data_dir: str, *tie_breakers: str) -> DataFrame:
+def _seasons_by_id(ranking: Groups, *tie_breakers: str) -> DataFrame:
     """The best ranked row of each ``player_id`` in each league-season."""
     order = ascending("overall_value_rank", "salary", *tie_breakers)
-    ranking = stored_ranking(spark, data_dir)
-    return ranking.map(lambda rows: first_rows(rows.where("player_id != ''"), [*LEAGUE_SEASON, "player_id"], order)).rows
+    return ranking.map(
+        lambda rows: first_rows(rows.where("player_id != ''"), [*LEAGUE_SEASON, "player_id"], order)
+    ).rows
 
 
-def season_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_rank_moves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How each player's value rank and salary moved since the season before, in the same league."""
-    season_before = Window.partitionBy("league_id", "player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(-1, -1)
+    season_before = Window.partitionBy("league_id", "player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(
+        -1, -1
+    )
     return (
-        _seasons_by_id(spark, data_dir, "player")
+        _seasons_by_id(stored_ranking(spark, data_dir, warehouse_dir), "player")
         .select(
             *LEAGUE_SEASON,
             "player_id",
@@ -115,10 +117,10 @@ def season_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def career_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_value(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each player's pay and production, totalled over all qualified seasons and leagues."""
     return (
-        _seasons_by_id(spark, data_dir, "vorp", "ws")
+        _seasons_by_id(stored_ranking(spark, data_dir, warehouse_dir), "vorp", "ws")
         .groupBy("player_id")
         .agg(
             F.min("season").alias("first_season"),
@@ -134,16 +136,22 @@ def career_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_frontier_layers(spark: SparkSession, data_dir: str, n_layers: int = 5) -> DataFrame:
+def value_frontier_layers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_layers: int = 5
+) -> DataFrame:
     """The best tiers of contracts, each holding the players whom nobody left beats on both pay and win shares."""
-    players = paid_players(spark, data_dir).map(lambda rows: materialize(rows.select(*PLAYER, "salary", "ws")))
+    players = paid_players(spark, data_dir, warehouse_dir).map(
+        lambda rows: materialize(rows.select(*PLAYER, "salary", "ws"))
+    )
     return frontier_layers(players, n_layers)
 
 
-def best_roster_under_budget(spark: SparkSession, data_dir: str, roster_size: int = 10, tolerance: float = 0.08) -> DataFrame:
+def best_roster_under_budget(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, roster_size: int = 10, tolerance: float = 0.08
+) -> DataFrame:
     """For each league-season, a roster with nearly the most win shares that as many median salaries can buy."""
-    candidates = paid_players(spark, data_dir).map(
-        lambda rows: materialize(rows.where("ws > 0").selectExpr(*PLAYER, "salary", "ws", "1 AS n"))
+    candidates = paid_players(spark, data_dir, warehouse_dir).map(
+        lambda rows: rows.where("ws > 0").select(*PLAYER, "salary", "ws")
     )
-    budgets = candidates.medians("salary", "n").selectExpr(*LEAGUE_SEASON, f"{roster_size:d} * median AS budget")
-    return best_rosters(candidates.map(lambda rows: splittable_join(rows, budgets, LEAGUE_SEASON)), roster_size, tolerance)
+    budgeted = candidates.with_median("median", "salary").with_columns(budget=roster_size * F.col("median"))
+    return best_rosters(budgeted, roster_size, tolerance)

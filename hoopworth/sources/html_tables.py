@@ -13,17 +13,22 @@ from html import unescape
 Element = tuple[str, str, list]
 
 # Cell texts that stand for a missing value.
-MISSING = frozenset({"", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"})
+MISSING = dict.fromkeys(["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"])
 
 _TEXT = r"[^<]*+(?:<(?=[^a-z!?/])[^<]*+)*+"
+# Most of a page is cells like <td>12.5</td>. A run of them is kept as one td element whose
+# attributes are _RUN and whose children are the cells' texts, which more than halves the work.
+_PLAIN_CELL = r"(?-i:td>[!-%'-;=-~]*+(?:</td>|(?=<td>)))"
+_RUN = "run"
 # One piece of markup and the text after it. An element that holds only text is a single token.
 _TOKEN = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    rf"""<(?: ({_PLAIN_CELL} (?:<{_PLAIN_CELL})*)
+            | !--.*?(?:-->|\Z)
+            | (script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)
             | ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >
             | /([a-z][^\s/>]*+) [^>]*+ >
             | [a-z!?/][^>]*+ >? )
-         ({_TEXT}) (?: (</\2>) ({_TEXT}) )?""",
+         ({_TEXT}) (?: (</\3>) ({_TEXT}) )?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -38,6 +43,7 @@ _TABLE_PARENTS = {
     "tr": (*_SECTIONS, "table"),
     **dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ("table",)),
 }
+_USUAL_NESTING = {("tbody", "tr"), ("tr", "th"), ("tr", "td"), ("td", "a")}
 # Other start tags, and the unclosed element that each of them ends.
 _ENDS = {"li": "li", "option": "option", "p": "p", "div": "p", "table": "p"}
 # The HTML standard's limits.
@@ -93,12 +99,15 @@ def header_rows(html: str) -> tuple[list[str | None], list[list[str | None]]] |
 
 
 def _parse(html: str, keep_hidden: bool) -> Element:
-    root = ("", "", [])
+    root = ("#page", "", [])
     path = [root]
-    for _, tag, attributes, end_tag, text, closed, tail in _TOKEN.findall(html):
-        if tag:
+    for run, _, tag, attributes, end_tag, text, closed, tail in _TOKEN.findall(html):
+        if run:
+            _make_room(path, "td")
+            path[-1][2].append(("td", _RUN, run[len("td>") :].replace("</td>", "").split("<td>")))
+        elif tag:
             tag = tag.lower()
-            if path[-1][0] != "tr" or tag not in ("td", "th"):
+            if (path[-1][0], tag) not in _USUAL_NESTING:
                 _make_room(path, tag)
             if tag not in _VOID:
                 element = (tag, attributes, [_decode(text) if "&" in text else text])
@@ -107,10 +116,12 @@ def _parse(html: str, keep_hidden: bool) -> Element:
                 if not closed:
                     path.append(element)
                 text = tail
+        elif end_tag == path[-1][0]:
+            path.pop()
         elif end_tag:
             _close(path, end_tag.lower())
         if text:
-            path[-1][2].append(_decode(text))
+            path[-1][2].append(_decode(text) if "&" in text else text)
     return root
 
 
@@ -189,7 +200,7 @@ def _cell_value(cell: Element) -> str | None:
     text = _text(cell).strip()
     if "  " in text or not text.isprintable():
         text = _SPACES.sub(" ", text)
-    return None if text in MISSING else text
+    return MISSING.get(text, text)
 
 
 def _span(attributes: dict[str, str], name: str) -> int:
@@ -197,6 +208,11 @@ def _span(attributes: dict[str, str], name: str) -> int:
     return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
 
 
+def _single_cells(cells: list[Element]) -> Iterator[Element]:
+    for cell in cells:
+        yield from (("td", "", [text]) for text in cell[2]) if cell[1] == _RUN else [cell]
+
+
 def _grid(rows: list[list[Element]]) -> list[list[str | None]]:
     """Lay out the cell values of one section, repeating those that span columns or rows."""
     grid = []
@@ -204,18 +220,19 @@ def _grid(rows: list[list[Element]]) -> list[list[str | None]]:
     for row_no, cells in enumerate(rows):
         taken = from_above.pop(row_no, {})
         values = []
-        for cell in cells:
-            while taken and len(values) in taken:
+        for cell in _single_cells(cells) if taken else cells:
+            while len(values) in taken:
                 values.append(taken[len(values)])
-            value = _cell_value(cell)
-            if not cell[1] or "span" not in cell[1].lower():
-                values.append(value)
-                continue
-            attributes = _attributes(cell[1])
-            columns = range(len(values), len(values) + _span(attributes, "colspan"))
-            values += [value] * len(columns)
-            for below in range(row_no + 1, min(row_no + _span(attributes, "rowspan"), len(rows))):
-                from_above.setdefault(below, {}).update(dict.fromkeys(columns, value))
+            if cell[1] == _RUN:
+                values += map(MISSING.get, cell[2], cell[2])
+            elif "span" not in cell[1].lower():
+                values.append(_cell_value(cell))
+            else:
+                value, attributes = _cell_value(cell), _attributes(cell[1])
+                columns = range(len(values), len(values) + _span(attributes, "colspan"))
+                values += [value] * len(columns)
+                for below in range(row_no + 1, min(row_no + _span(attributes, "rowspan"), len(rows))):
+                    from_above.setdefault(below, {}).update(dict.fromkeys(columns, value))
         if taken:
             values += [taken.get(column) for column in range(len(values), max(taken) + 1)]
         grid.append(values)

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopworth.operators.linkage import Sources
 from hoopworth.schemas import INPUT_SCHEMAS
+from hoopworth.storage import Folder
 
 STORED_SOURCES = ("stored_advanced", "stored_salaries", "stored_minutes")
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists."""
+    return Folder(spark, data_dir).contains(f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -15,11 +20,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow an input table as its files arrive."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default a stream skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def stored_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """The statistics, salaries and minutes that earlier loads left."""
-    return Sources(*(read_input(spark, data_dir, name) for name in STORED_SOURCES))

@@ -119,10 +119,8 @@ def unusable(parsed: DataFrame) -> DataFrame:
 
 def attribute_cells(parsed: DataFrame) -> DataFrame:
     """One row per cell of advanced pages."""
-    return (
-        parsed.selectExpr("page_id", "posexplode(attribute_rows) AS (row_index, row)")
-        .selectExpr("page_id", "row_index + 1 AS row_no", "inline(row.cells)", "row.is_header_row")
-    )
+    rows = parsed.selectExpr("page_id", "posexplode(attribute_rows) AS (row_index, row)")
+    return rows.selectExpr("page_id", "row_index + 1 AS row_no", "inline(row.cells)", "row.is_header_row")
 
 
 def header_cells(parsed: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -174,7 +172,9 @@ def contract_page_rows(parsed: DataFrame, keys: Sequence[str] = LEAGUE_SEASON) -
     return _pick_columns(parsed.where("kind = 'contracts'"), keys, headers)
 
 
-def box_page_rows(parsed: DataFrame, keys: Sequence[str] = LEAGUE_SEASON, modes: Sequence[str] = BOX_MODES) -> DataFrame:
+def box_page_rows(
+    parsed: DataFrame, keys: Sequence[str] = LEAGUE_SEASON, modes: Sequence[str] = BOX_MODES
+) -> DataFrame:
     """The rows of box pages as cell text, with the kind of page as ``mode``."""
     team = F.expr("if(array_contains(headers, 'Tm'), 'Tm', 'Team')")
     pages = parsed.where(F.col("kind").isin(*modes)).withColumn("mode", F.col("kind"))

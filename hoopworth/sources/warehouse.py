@@ -116,7 +116,9 @@ class Table:
             if load["slices"]
         ]
         if replaced:
-            older = older.join(union_all(replaced), F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti")
+            older = older.join(
+                union_all(replaced), F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti"
+            )
         return newest.unionByName(older.drop("_load"))
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> int:

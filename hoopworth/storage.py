@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def contains(self, name: str) -> bool:
+        """Whether a file or folder of that name lies here."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the file that sorts last among those matching ``pattern``, if any."""
         matches = self._files.globStatus(self._new_path(self._path, pattern))

@@ -22,7 +22,9 @@ def stream_ingest_box_stats(
 ) -> DataFrame:
     """Keep ``box_stats`` current as fetched pages arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return _follow_pages(warehouse, data_dir, pace, BOX_MODES, BOX_STATS, lambda pages: rows_from_pages(BOX_STATS, pages))
+    return _follow_pages(
+        warehouse, data_dir, pace, BOX_MODES, BOX_STATS, lambda pages: rows_from_pages(BOX_STATS, pages)
+    )
 
 
 def stream_refresh_metrics(
@@ -31,7 +33,9 @@ def stream_refresh_metrics(
     """Rank a league-season again whenever one of its pages arrives."""
     warehouse = Warehouse(spark, warehouse_dir)
     return _follow_pages(
-        warehouse, data_dir, pace, RANKING_KINDS, PLAYER_METRICS, lambda pages: compute_metrics(sources_from_pages(pages))
+        warehouse, data_dir, pace, RANKING_KINDS, PLAYER_METRICS, lambda pages: compute_metrics(
+            sources_from_pages(pages)
+        )
     )
 
 
@@ -57,7 +61,9 @@ def _follow_pages(
     def take_in(arrived: DataFrame, run_id: str) -> None:
         known = in_slices(held.read().drop("updated_at"), arrived).withColumn("is_new", F.lit(False))
         newest_first = [*map(F.desc, FETCH_ORDER), "is_new"]
-        current = materialize(first_rows(known.unionByName(arrived.withColumn("is_new", F.lit(True))), PAGE_ADDRESS, newest_first))
+        current = materialize(
+            first_rows(known.unionByName(arrived.withColumn("is_new", F.lit(True))), PAGE_ADDRESS, newest_first)
+        )
         changed, n_changed = materialize_counted(current.where("is_new").select(*table.slice_keys).distinct())
         if n_changed:
             # In this order, a batch that is repeated after a failure still finds its pages new.

@@ -12,7 +12,7 @@ from hoopworth.schemas import PAGE_ADDRESS, PLAYER, SUMMARY_NAME
 from hoopworth.sources.inputs import stream_input
 from hoopworth.sources.pages import FETCH_ORDER, PAGE_IDENTITY, STATUSES, parse_pages
 from hoopworth.sources.warehouse import TableSpec, Warehouse
-from hoopworth.streaming.runner import Pace, run_stream, stream_pages
+from hoopworth.streaming.runner import Pace, first_deliveries, run_stream, stream_pages
 
 OPEN_NAMES = TableSpec(
     "open_names",
@@ -43,11 +43,15 @@ def stream_unmatched_names(
 
     The two streams feed one aggregation, whose state is three figures per name key.
     """
-    advanced, contracts = (stream_input(spark, data_dir, name, pace.files_per_batch) for name in ("raw_advanced", "raw_contracts"))
+    advanced, contracts = (
+        stream_input(spark, data_dir, name, pace.files_per_batch) for name in ("raw_advanced", "raw_contracts")
+    )
     opening = advanced.where(F.col("player") != SUMMARY_NAME).select(*PLAYER, "row_id")
     closing = readable_contracts(contracts).selectExpr(*PLAYER, "bigint(NULL) AS row_id")
     keys = with_name_key(opening.unionByName(closing)).groupBy(*LINK_KEY).agg(
-        F.count("row_id").alias("n_rows"), F.min("row_id").alias("first_row_id"), F.expr("any(row_id IS NULL) AS closed")
+        F.count("row_id").alias("n_rows"), F.min("row_id").alias("first_row_id"), F.expr(
+            "any(row_id IS NULL) AS closed"
+        )
     )
     warehouse = Warehouse(spark, warehouse_dir)
 
@@ -58,21 +62,22 @@ def stream_unmatched_names(
     return warehouse[OPEN_NAMES].read().drop("updated_at")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count usable and failed fetches per UTC day and kind of page as they arrive."""
-    counts = (
-        parse_pages(stream_pages(spark, data_dir, pace), with_rows=False)
-        .select("page_id", utc_day(F.col("fetched_at")).alias("fetch_day"), "kind", "status")
-        .dropDuplicates(["page_id"])
-        .groupBy("fetch_day", "kind")
-        .agg(F.count("*").alias("n_pages"), *(F.expr(f"count_if(status = '{status}') AS n_{status}") for status in STATUSES))
-    )
+    pages = parse_pages(stream_pages(spark, data_dir, pace), with_rows=False)
+    fetches = pages.select("page_id", utc_day(F.col("fetched_at")).alias("fetch_day"), "kind", "status")
+    figures = ["count(*) AS n_pages", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES)]
+    counts = first_deliveries(fetches, "page_id").groupBy("fetch_day", "kind").agg(*map(F.expr, figures))
     warehouse = Warehouse(spark, warehouse_dir)
     run_stream(FETCH_HEALTH.name, counts, warehouse, pace, warehouse[FETCH_HEALTH].upsert)
     return warehouse[FETCH_HEALTH].read().drop("updated_at")
 
 
-def stream_page_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_page_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Track per address whether new fetches bring new content, to spot frozen sources and needless reloads.
 
     A late page can fall between any two others, so a SHA-256 digest of every fetch is kept, and
@@ -82,7 +87,6 @@ def stream_page_changes(spark: SparkSession, data_dir: str, warehouse_dir: str |
         stream_input(spark, data_dir, "stat_pages", pace.files_per_batch)
         .where("html IS NOT NULL")
         .selectExpr(*PAGE_IDENTITY, "unhex(sha2(html, 256)) AS digest")
-        .dropDuplicates(["page_id"])
     )
     warehouse = Warehouse(spark, warehouse_dir)
 
@@ -92,12 +96,14 @@ def stream_page_changes(spark: SparkSession, data_dir: str, warehouse_dir: str |
         history = splittable_join(warehouse[PAGE_DIGESTS].read(), touched, PAGE_ADDRESS, "left_semi")
         warehouse[PAGE_CHANGES].upsert(_content_changes(history), run_id)
 
-    run_stream(PAGE_CHANGES.name, fetches, warehouse, pace, apply)
+    run_stream(PAGE_CHANGES.name, first_deliveries(fetches, "page_id"), warehouse, pace, apply)
     return warehouse[PAGE_CHANGES].read().drop("updated_at")
 
 
 def _content_changes(digests: DataFrame) -> DataFrame:
-    fetches = Groups.of(digests, PAGE_ADDRESS).with_preceding("previous", "max", F.struct(*FETCH_ORDER, "digest"), FETCH_ORDER)
+    fetches = Groups.of(digests, PAGE_ADDRESS).with_preceding(
+        "previous", "max", F.struct(*FETCH_ORDER, "digest"), FETCH_ORDER
+    )
     figures = (
         "count(*) AS n_fetches",
         "count(changed_at) AS n_changes",

@@ -9,9 +9,10 @@ from hoopworth.operators.relational import splittable_join, top_rows
 from hoopworth.plans.cards import contract_card
 from hoopworth.schemas import PLAYER
 from hoopworth.scratch import materialize
-from hoopworth.sources.inputs import read_input, stream_input
+from hoopworth.sources.inputs import stream_input
+from hoopworth.sources.stored import stored_box
 from hoopworth.sources.warehouse import TableSpec, Warehouse
-from hoopworth.streaming.runner import Pace, run_stream
+from hoopworth.streaming.runner import Pace, first_deliveries, run_stream
 
 LIVE_ANSWERS = TableSpec(
     "live_answers",
@@ -27,13 +28,15 @@ PLAYERS_PER_HOUR = 5
 
 
 def _distinct_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return stream_input(spark, data_dir, "card_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    return first_deliveries(stream_input(spark, data_dir, "card_requests", pace.files_per_batch), "request_id")
 
 
-def stream_card_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_card_requests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Answer each request exactly once as it arrives, from the ranking as it stands when the stream starts."""
-    contracts = contract_card(spark, data_dir).select(*PLAYER, "salary_label", "overall_rank_label")
-    cards = materialize(box_cards(contracts, read_input(spark, data_dir, "stored_box")))
+    contracts = contract_card(spark, data_dir, warehouse_dir).select(*PLAYER, "salary_label", "overall_rank_label")
+    cards = materialize(box_cards(contracts, stored_box(spark, data_dir, warehouse_dir)))
     warehouse = Warehouse(spark, warehouse_dir)
 
     def apply(requests: DataFrame, run_id: str) -> None:
@@ -61,7 +64,9 @@ def stream_hourly_player_demand(
     def apply(raised: DataFrame, run_id: str) -> None:
         # Counts only grow, so an hour's new leaders are among its old ones and the counts just raised.
         leaders = splittable_join(demand.read(), raised.select("hour_start").distinct(), ["hour_start"], "left_semi")
-        contenders = leaders.select(*raised.columns).union(raised).groupBy(*key).agg(F.max("n_requests").alias("n_requests"))
+        contenders = leaders.select(*raised.columns).union(raised).groupBy(*key).agg(
+            F.max("n_requests").alias("n_requests")
+        )
         demand.upsert(top_rows(contenders, ["hour_start"], [F.desc("n_requests"), *PLAYER], PLAYERS_PER_HOUR), run_id)
 
     run_stream(HOURLY_DEMAND.name, counts, warehouse, pace, apply)

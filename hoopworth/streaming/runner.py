@@ -5,9 +5,11 @@ is kept in ``<warehouse>/_checkpoints/<stream>``: run a job again on the same wa
 resumes with the files that it has not seen.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ def stream_pages(spark: SparkSession, data_dir: str, pace: Pace, kinds: Sequence
     return spread_pages(pages, like=read_input(spark, data_dir, "stat_pages"))
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on only the first row with each value of ``key``.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task without combining them
+    first, so most copies are dropped here by the task that read them.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     name: str, stream: DataFrame, warehouse: Warehouse, pace: Pace, apply: Callable[[DataFrame, str], None]
 ) -> None:

@@ -78,7 +78,8 @@ def _header_table(html: str):
             while (row_no, col_no) in grid:
                 col_no += 1
             text = re.sub(r"[ \t\n\r\f\v]+", " ", "".join(cell.itertext()).strip())
-            for down in range(int(cell.get("rowspan", 1))):
+            section_end = min(end for end in (len(head), len(head + body), len(rows)) if end > row_no)
+            for down in range(min(int(cell.get("rowspan", 1)), section_end - row_no)):
                 for right in range(int(cell.get("colspan", 1))):
                     missing = text in ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
                     grid[row_no + down, col_no + right] = None if missing else text
@@ -129,7 +130,9 @@ def pages(data_dir: str) -> list[dict]:
         if page["headers"] is not None:
             required = {"Player", label(page["season"])}
             if page["kind"] != "contracts":
-                required = {"Tm" if "Tm" in page["headers"] else "Team", *"Player FG FGA 3P 3PA 3P% FT% TRB AST PTS".split()}
+                required = {
+                    "Tm" if "Tm" in page["headers"] else "Team", *"Player FG FGA 3P 3PA 3P% FT% TRB AST PTS".split()
+                }
             page["status"] = "ok" if required <= set(page["headers"]) else "missing_column"
     return sorted(distinct, key=lambda page: (page["fetched_at"], page["page_id"]))
 
@@ -168,8 +171,14 @@ def advanced_stats(all_pages: Iterable[dict]) -> list[dict]:
         for cells in page["rows"]:
             name, texts = cells.get("name_display"), {stat: cell["cell_text"] for stat, cell in cells.items()}
             if name and name["has_link"] and not name["is_header_row"] and name["cell_text"] != "League Average":
-                who = {"player": name["cell_text"], "player_id": name["append_id"] or "", "team": texts.get("team_name_abbr")}
-                rows.append(pick(page, *LEAGUE) | who | {stat: number(texts.get(stat)) for stat in ("bpm", "vorp", "per", "ws")})
+                who = {
+                    "player": name["cell_text"],
+                    "player_id": name["append_id"] or "",
+                    "team": texts.get("team_name_abbr"),
+                }
+                rows.append(
+                    pick(page, *LEAGUE) | who | {stat: number(texts.get(stat)) for stat in ("bpm", "vorp", "per", "ws")}
+                )
     return _prefer_totals(rows)
 
 
@@ -179,7 +188,11 @@ def listed_salaries(page: dict) -> set[tuple[str, float]]:
 
 
 def salaries(all_pages: Iterable[dict]) -> list[dict]:
-    rows = {(page["league_id"], page["season"], *pair) for page in current(all_pages, "contracts") for pair in listed_salaries(page)}
+    rows = {
+        (page["league_id"], page["season"], *pair)
+        for page in current(all_pages, "contracts")
+        for pair in listed_salaries(page)
+    }
     return [dict(zip((*LEAGUE, "player", "salary"), row)) for row in rows]
 
 
@@ -222,7 +235,9 @@ def metrics(advanced: list[dict], paid: list[dict], played: list[dict]) -> list[
 
     contracts, times = by_key(paid, "player"), by_key(played, "player_name")
     linked = [
-        pick(row, *LEAGUE, "player", "player_id", "vorp", "bpm", "per", "ws") | pick(contract, "salary") | pick(time, "min")
+        pick(
+            row, *LEAGUE, "player", "player_id", "vorp", "bpm", "per", "ws"
+        ) | pick(contract, "salary") | pick(time, "min")
         for key, rows in by_key(advanced, "player").items()
         for row in rows
         for contract in contracts[key]
@@ -233,7 +248,9 @@ def metrics(advanced: list[dict], paid: list[dict], played: list[dict]) -> list[
         for figure in ("vorp", "ws"):
             for row, rank in zip(league, tie_ranks(-row[figure] / row["salary"] for row in league)):
                 row.update({f"{figure}_per_dollar": row[figure] / row["salary"], f"{figure}_per_dollar_rank": rank})
-        for row, rank in zip(league, tie_ranks(row["vorp_per_dollar_rank"] + row["ws_per_dollar_rank"] for row in league)):
+        for row, rank in zip(
+            league, tie_ranks(row["vorp_per_dollar_rank"] + row["ws_per_dollar_rank"] for row in league)
+        ):
             row["overall_value_rank"] = rank
     return linked
 
@@ -257,7 +274,9 @@ def load(data_dir: str, name: str) -> tuple[list[dict], set[tuple], list[dict]]:
     before = [row for row in read_rows(data_dir, stored) if row.get("mode", name) == name]
     of_kind = current(pages(data_dir), kind)
     replaced = set(grouped(of_kind, *LEAGUE))
-    return before, replaced, [row for row in before if (row["league_id"], row["season"]) not in replaced] + rows_from(of_kind)
+    return before, replaced, [
+        row for row in before if (row["league_id"], row["season"]) not in replaced
+    ] + rows_from(of_kind)
 
 
 def refreshed_metrics(data_dir: str) -> list[dict]:
@@ -266,7 +285,11 @@ def refreshed_metrics(data_dir: str) -> list[dict]:
 
 def scaled_profiles(data_dir: str) -> tuple[list[dict], np.ndarray]:
     """The complete per-36 rows, and their five figures in standard deviations."""
-    rows = [row for row in read_rows(data_dir, "stored_box") if row["mode"] == "per_36" and row["player"] != "League Average"]
+    rows = [
+        row
+        for row in read_rows(data_dir, "stored_box")
+        if row["mode"] == "per_36" and row["player"] != "League Average"
+    ]
     rows = [row for row in rows if None not in pick(row, *PROFILE_FIGURES).values()]
     figures = np.array([[row[name] for name in PROFILE_FIGURES] for row in rows])
     return rows, figures / figures.std(axis=0)

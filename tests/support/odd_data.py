@@ -15,7 +15,9 @@ AWKWARD_NAMES = [
     "Søren Juhl", "Soren Juhl", "李明", "王芳", "", "Player", "League Average", "D’Arc", "Ｄi ﬁn", "zed", "Zed", "😀 Max",
     "Lon Gnote (" + "very " * 300 + "long)", "Lon Gnote (" + "very " * 300 + "lung)", "a", "ab",
 ]
-AWKWARD_CELLS = [None, "", " ", "NaN", "inf", "1d", "45%", "0x1p3", "1,234", " 12. ", "+.5", "1e1", "1e999", "-0.0", "١٢"]
+AWKWARD_CELLS = [
+    None, "", " ", "NaN", "inf", "1d", "45%", "0x1p3", "1,234", " 12. ", "+.5", "1e1", "1e999", "-0.0", "١٢"
+]
 AWKWARD_MONEY = [None, "", "$", "$0", "-$25,000", "$ 750,000", "750000", "$1.2M", "Two-Way", "$1,234,567.50"]
 TEAMS = ["AAA", "AAA", "BBB", "BBB", "CCC", "2TM", "3TM", "(2TM)", "2tm", "TOT", "", None]
 LEAGUE_SIZES = {(1, 2025): 170, (1, 2026): 60, (2, 2024): 25, (2, 2025): 25, (2, 2026): 20, (3, 2026): 8, (4, 2020): 1}
@@ -28,7 +30,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {name: [] for name in INPUT_SCHEMAS}
 
     def figure(low: int, high: int) -> float | None:
-        return pick.choice([None, nan, inf, -inf, -0.0, 2.675]) if pick.random() < 0.06 else pick.randint(low, high) / 10
+        return pick.choice(
+            [None, nan, inf, -inf, -0.0, 2.675]
+        ) if pick.random() < 0.06 else pick.randint(low, high) / 10
 
     def cell() -> str | None:
         return pick.choice(AWKWARD_CELLS) if pick.random() < 0.1 else str(pick.randint(-5, 300) / 10)
@@ -53,13 +57,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             who = {**league, "player": name, "player_name": name}
 
             def identity() -> dict:
-                return {**who, "player_id": pick.choice([f"id-{name[-3:]}"] * 8 + [None, "", f"id-{pick.choice(numbers):03d}"])}
+                return {
+                    **who,
+                    "player_id": pick.choice([f"id-{name[-3:]}"] * 8 + [None, "", f"id-{pick.choice(numbers):03d}"]),
+                }
 
             def salary() -> float | None:
                 return pick.choice([None, nan, 0.0, -0.0, -25_000.0, 2.5, 1_234_567.5] + [1e6, 2e6, 4e6, 5e5] * 12)
 
             def minutes() -> float | None:
-                return pick.choice([figure(20, 400), figure(100, 200), 10.0, 13.1, 16.1, 9.9, 10 + 30 * pick.random()] * 9 + [1e300])
+                return pick.choice(
+                    [figure(20, 400), figure(100, 200), 10.0, 13.1, 16.1, 9.9, 10 + 30 * pick.random()] * 9 + [1e300]
+                )
 
             add("stored_advanced", lambda: {**identity(), **{column: figure(-3, 12) for column in ADVANCED_FIGURES}})
             add("stored_salaries", lambda: {**who, "salary": salary()})
@@ -67,7 +76,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for mode in (*BOX_MODES, "minutes"):
                 add("stored_box", lambda: {**who, "mode": mode, **{column: figure(0, 40) for column in BOX_FIGURES}})
             verdict = {"stats_name": name, "contract_name": pick.choice(names)}
-            add("match_reviews", lambda: {**league, **verdict, "same_player": pick.choice([True, True, False, None])}, (1, 3))
+            add(
+                "match_reviews",
+                lambda: {**league, **verdict, "same_player": pick.choice([True, True, False, None])},
+                (1, 3),
+            )
             request = {
                 **who,
                 "request_id": next(ids),
@@ -80,16 +93,37 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             tables["card_requests"] += [request] * pick.choice([1, 1, 2])
             if season != 2024:
                 raw = {**who, "season": 2021} if league_id == 4 else who
-                add("raw_advanced", lambda: {**identity(), **raw, "team": pick.choice(TEAMS), **{column: cell() for column in ADVANCED_FIGURES}}, (1, 1, 3))
+                add(
+                    "raw_advanced",
+                    lambda: {
+                        **identity(),
+                        **raw,
+                        "team": pick.choice(TEAMS),
+                        **{column: cell() for column in ADVANCED_FIGURES},
+                    },
+                    (1, 1, 3),
+                )
                 add("raw_contracts", lambda: {**raw, "team": pick.choice(TEAMS), "salary": money()}, (0, 1, 1, 3))
                 for mode in (*BOX_MODES, "per_48"):
-                    add("raw_box", lambda: {**raw, "mode": mode, "team": pick.choice(TEAMS), **{column: cell() for column in BOX_HEADERS}})
+                    add(
+                        "raw_box",
+                        lambda: {
+                            **raw,
+                            "mode": mode,
+                            "team": pick.choice(TEAMS),
+                            **{column: cell() for column in BOX_HEADERS},
+                        },
+                    )
         for table in ("raw_advanced", "raw_contracts", "raw_box"):
-            add(table, lambda: {**league, "mode": "per_36", "player": pick.choice([None, "Player"]), "team": "2TM"}, [3])
+            add(
+                table, lambda: {**league, "mode": "per_36", "player": pick.choice([None, "Player"]), "team": "2TM"}, [3]
+            )
 
         if league_id < 4 and season > 2024:
             for kind in ("advanced", "contracts", *BOX_MODES, "Advanced"):
-                for _ in range(70 if (league_id, season, kind) == (2, 2026, "contracts") else pick.choice([0, 3, 5, 7])):
+                for _ in range(
+                    70 if (league_id, season, kind) == (2, 2026, "contracts") else pick.choice([0, 3, 5, 7])
+                ):
                     listed = [name for name in names[-30:] for _ in range(pick.choice([0, 1, 1, 1, 1, 2]))]
                     page = {
                         **league,
@@ -116,9 +150,12 @@ def advanced_page(rows: list[dict]) -> str:
     """A plain advanced page. A figure that is None has no cell."""
     body = ""
     for row in rows:
-        name = f'<td data-stat="name_display" data-append-csv="{escape(row["player_id"])}"><a>{escape(row["player"])}</a></td>'
+        link = f"<a>{escape(row['player'])}</a>"
+        name = f'<td data-stat="name_display" data-append-csv="{escape(row["player_id"])}">{link}</td>'
         stats = {"team_name_abbr": row.get("team"), **{figure: row.get(figure) for figure in ADVANCED_FIGURES}}
-        body += "<tr>" + name + "".join(f'<td data-stat="{stat}">{text}</td>' for stat, text in stats.items() if text is not None) + "</tr>\n"
+        body += "<tr>" + name + "".join(
+            f'<td data-stat="{stat}">{text}</td>' for stat, text in stats.items() if text is not None
+        ) + "</tr>\n"
     return f'<html><body><table id="advanced"><tbody>{body}</tbody></table></body></html>'
 
 
@@ -134,16 +171,25 @@ def _odd_page(pick: random.Random, kind: str, season: int, names: list[str], cel
     elif kind == "contracts":
         first = season + (pick.random() < 0.1)
         labels = [f"{year - 1}-{year % 100:02d}" for year in (first, first + 1, first)]
-        rows = [[name, "AAA", money() if pick.random() < 0.2 else "$500,000", money(), money(), money()] for name in names]
-        html = header_page(["Player", "Tm", *labels, "Guaranteed"], rows).replace("<thead>", '<thead><tr><th colspan="6">Salary</th></tr>')
+        rows = [
+            [name, "AAA", money() if pick.random() < 0.2 else "$500,000", money(), money(), money()] for name in names
+        ]
+        html = header_page(["Player", "Tm", *labels, "Guaranteed"], rows).replace(
+            "<thead>", '<thead><tr><th colspan="6">Salary</th></tr>'
+        )
     else:
         figures = [header for header in BOX_HEADERS.values() if pick.random() > 0.015]
         pick.shuffle(figures)
         teams = pick.choice([["Tm"], ["Team"], ["Team", "Tm"]])
-        rows = [[name, *(pick.choice(TEAMS) for _ in teams), *(cell() for _ in figures)][: pick.choice([3] + [99] * 9)] for name in names]
+        rows = [
+            [name, *(pick.choice(TEAMS) for _ in teams), *(cell() for _ in figures)][: pick.choice([3] + [99] * 9)]
+            for name in names
+        ]
         html = header_page(["Player", *teams, *figures, ""], rows)
     if pick.random() < 0.3:
         html = html.replace("</td>", "").replace("</tr>", "")
     if pick.random() < 0.3:
-        html = html.replace("<body>", '<body><div style="DISPLAY : none"><table><tr><td>Loading</table></div><table> </table>')
+        html = html.replace(
+            "<body>", '<body><div style="DISPLAY : none"><table><tr><td>Loading</table></div><table> </table>'
+        )
     return html[: html.rfind("\n")] if pick.random() < 0.1 and "\n" in html else html

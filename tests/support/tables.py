@@ -42,7 +42,10 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """An input table, with NaN and infinities as None."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-    return [{key: None if type(value) is float and not math.isfinite(value) else value for key, value in row.items()} for row in rows]
+    return [
+        {key: None if type(value) is float and not math.isfinite(value) else value for key, value in row.items()}
+        for row in rows
+    ]
 
 
 def rows_of(result: DataFrame) -> list[dict]:
@@ -68,7 +71,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 
 
 def _comparable(row: dict) -> dict:
-    return {name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in sorted(row.items())}
+    return {
+        name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in sorted(row.items())
+    }
 
 
 def _order(row: dict) -> list:

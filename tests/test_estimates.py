@@ -21,11 +21,15 @@ def test_salary_quantiles(spark, data_dir):
     for row in result:
         salaries = np.array([stored["salary"] for stored in seasons[row["season"],]])
         assert row["n_salaries"] == len(salaries)
-        assert 100 * np.mean(salaries < row["salary"]) - 0.5 <= row["percent"] <= 100 * np.mean(salaries <= row["salary"]) + 0.5
+        assert 100 * np.mean(salaries < row["salary"]) - 0.5 <= row["percent"] <= 100 * np.mean(
+            salaries <= row["salary"]
+        ) + 0.5
 
 
 def test_distinct_players(spark, data_dir):
-    rows = [row for name in ("raw_advanced", "stored_advanced") for row in read_rows(data_dir, name) if row["player_id"]]
+    rows = [
+        row for name in ("raw_advanced", "stored_advanced") for row in read_rows(data_dir, name) if row["player_id"]
+    ]
     result, so_far = grouped(rows_of(estimates.approx_distinct_players(spark, data_dir)), "season"), set()
     for season, of_season in sorted(grouped(rows, "season").items()):
         (found,), ids = result.pop(season), {row["player_id"] for row in of_season}
@@ -72,7 +76,14 @@ def test_similar_players(spark, data_dir):
 
 
 def profile(number, season, player, figures):
-    return {"id": number, "league_id": 1, "season": season, "mode": "per_36", "player": player, **dict(zip(PROFILE_FIGURES, figures))}
+    return {
+        "id": number,
+        "league_id": 1,
+        "season": season,
+        "mode": "per_36",
+        "player": player,
+        **dict(zip(PROFILE_FIGURES, figures)),
+    }
 
 
 def test_similar_players_in_a_season_of_many_blocks_and_many_copies(spark, tmp_path):
@@ -116,4 +127,6 @@ def test_rosters(spark, data_dir):
         assert roster["players"] == sorted(row["player"] for row in chosen) and 1 <= len(chosen) <= 10
         assert roster["budget"] == 10 * statistics.median(row["salary"] for row in candidates)
         assert roster["total_salary"] == math.fsum(row["salary"] for row in chosen) <= roster["budget"]
-        assert roster["total_ws"] == math.fsum(row["ws"] for row in chosen) >= 0.92 * most_win_shares(candidates, roster["budget"])
+        assert roster["total_ws"] == math.fsum(row["ws"] for row in chosen) >= 0.92 * most_win_shares(
+            candidates, roster["budget"]
+        )

@@ -65,7 +65,7 @@ def test_attribute_rows():
         <table id="advanced_recent" data-id="advanced"><tbody><tr><td data-stat="ws">9</td></tr></tbody></table>
         <table ID=advanced><tbody>
         <tr class="after_thead"><th data-stat="ranker">1</th>
-            <td data-stat="name" data-append-csv="p&amp;1"><b><A href="#">Ana</A></b>  <i style="display:none">P</i></td>
+            <td data-stat="name" data-append-csv="p&amp;1"><b><A>Ana</A></b>  <i style="display:none">P</i></td>
             <td data-stat="ws"> 8.0 </td><td data-stat="ws">0.0</td><td data-stat="bpm"></td><td>unkeyed</td></tr>
         <tr class="wide thead"><td data-stat="name">Player<td data-st"""
     assert attribute_rows(html, "advanced") == [
@@ -82,7 +82,8 @@ def test_reading_inverts_rendering(rows):
 
 
 FRAGMENTS = (
-    "<table id=advanced>|</table>|<tbody>|<thead>|</tbody>|<tr>|</tr>|<th>|<td data-stat=x>|</td>|<td rowspan=3 colspan=0>"
+    "<table id=advanced>|</table>|<tbody>|<thead>|</tbody>|<tr>|</tr>|<th>|<td data-stat=x>|</td>|<td>1</td>"
+    "|<td rowspan=3 colspan=0>"
     "|<td colspan=99999999999999>|<td style=display:none>|<!--|-->|<script>|<|>|\"|=|<a |&#xD800;|&#0;|text"
 ).split("|") + ["&#" + "9" * 5000 + ";"]
 

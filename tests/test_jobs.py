@@ -31,13 +31,29 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
 
 def test_every_job_needs_only_a_session_and_a_folder():
     for job in JOBS.values():
-        required = [name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty]
+        required = [
+            name
+            for name, parameter in inspect.signature(job).parameters.items()
+            if parameter.default is parameter.empty
+        ]
         assert required == ["spark", "data_dir"] and job.__doc__
 
 
 def test_command_line_passes_options_and_writes_the_result(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output, warehouse = tmp_path / "result", tmp_path / "warehouse"
-    cli.main(["ingest_box_stats", "--data-dir", odd_dir, "--warehouse-dir", str(warehouse), "--modes", "per_100", "--output", str(output)])
+    cli.main(
+        [
+            "ingest_box_stats",
+            "--data-dir",
+            odd_dir,
+            "--warehouse-dir",
+            str(warehouse),
+            "--modes",
+            "per_100",
+            "--output",
+            str(output),
+        ]
+    )
     assert set(pq.read_table(output)["mode"].to_pylist()) == {"per_100"}
     assert (warehouse / "box_stats").is_dir()

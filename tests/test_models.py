@@ -22,7 +22,9 @@ def warehouse(spark, tmp_path):
 
 def test_fair_salaries_equal_an_exact_fit(spark, sample_dir, warehouse):
     players = [row for row in run_sql("lead_rows", sample_dir).to_pylist() if row["salary"] > 0]
-    pay_levels = {key: np.mean([np.log(row["salary"]) for row in rows]) for key, rows in grouped(players, *LEAGUE).items()}
+    pay_levels = {
+        key: np.mean([np.log(row["salary"]) for row in rows]) for key, rows in grouped(players, *LEAGUE).items()
+    }
     levels = np.array([pay_levels[row["league_id"], row["season"]] for row in players])
     design = np.array([[1, row["min"], row["vorp"], row["ws"]] for row in players])
     weights = np.linalg.lstsq(design, np.log([row["salary"] for row in players]) - levels)[0]
@@ -90,20 +92,29 @@ def careers(last_season_shift=0.0):
 
 
 def test_forecast_beats_repeating_and_never_sees_the_latest_season(spark, tmp_path, warehouse):
-    result = forecast.next_season_bpm_forecast(spark, write_tables(tmp_path / "a", stored_advanced=careers()), warehouse.location)
+    result = forecast.next_season_bpm_forecast(
+        spark, write_tables(tmp_path / "a", stored_advanced=careers()), warehouse.location
+    )
     tested = [row for row in rows_of(result) if row["next_bpm"] is not None]
-    model_rmse, repeat_rmse = (np.sqrt(np.mean([(row[name] - row["next_bpm"]) ** 2 for row in tested])) for name in ("predicted_bpm", "bpm"))
+    model_rmse, repeat_rmse = (
+        np.sqrt(np.mean([(row[name] - row["next_bpm"]) ** 2 for row in tested])) for name in ("predicted_bpm", "bpm")
+    )
     assert result.count() == 800 and model_rmse < 0.9 * repeat_rmse
     reported = load_figures(warehouse, forecast.EVALUATION_TABLE)
     assert reported == pytest.approx({"test_rows": 400, "model_rmse": model_rmse, "repeat_rmse": repeat_rmse})
 
     shifted = forecast.next_season_bpm_forecast(spark, write_tables(tmp_path / "b", stored_advanced=careers(5.0)))
-    assert_same_rows(shifted.where("season = 2025").select("player_id", "predicted_bpm"), [pick(row, "player_id", "predicted_bpm") for row in tested])
+    assert_same_rows(
+        shifted.where("season = 2025").select("player_id", "predicted_bpm"),
+        [pick(row, "player_id", "predicted_bpm") for row in tested],
+    )
 
 
 def test_forecast_repeats_when_there_is_nothing_to_learn_from(spark, tmp_path):
     two_seasons = write_tables(tmp_path, stored_advanced=[row for row in careers() if row["season"] >= 2025])
-    assert all(row["predicted_bpm"] == row["bpm"] for row in rows_of(forecast.next_season_bpm_forecast(spark, two_seasons)))
+    assert all(
+        row["predicted_bpm"] == row["bpm"] for row in rows_of(forecast.next_season_bpm_forecast(spark, two_seasons))
+    )
 
 
 def test_forecast_is_finite_on_odd_rows(spark, odd_dir):
@@ -120,13 +131,23 @@ def test_forecast_beats_repeating_on_the_sample(spark, medium_sample_dir, wareho
 
 def test_name_matching_beats_equal_keys(spark, medium_sample_dir, warehouse):
     reviews = {row["review_id"]: row for row in read_rows(medium_sample_dir, "match_reviews")}
-    result = [row | reviews[row["review_id"]] for row in rows_of(name_matching.name_match_model(spark, medium_sample_dir, warehouse.location))]
+    result = [
+        row | reviews[row["review_id"]]
+        for row in rows_of(name_matching.name_match_model(spark, medium_sample_dir, warehouse.location))
+    ]
     tested = [row for row in result if row["split"] == "test"]
     accuracy = np.mean([row["predicted_same"] == row["same_player"] for row in tested])
-    baseline = np.mean([(by_hand.name_key(row["stats_name"]) == by_hand.name_key(row["contract_name"])) == row["same_player"] for row in tested])
+    baseline = np.mean(
+        [
+            (by_hand.name_key(row["stats_name"]) == by_hand.name_key(row["contract_name"])) == row["same_player"]
+            for row in tested
+        ]
+    )
     assert len(result) == len(reviews) and accuracy >= baseline + 0.05
     reported = load_figures(warehouse, name_matching.EVALUATION_TABLE)
-    assert reported == pytest.approx({"test_rows": len(tested), "model_accuracy": accuracy, "equal_key_accuracy": baseline})
+    assert reported == pytest.approx(
+        {"test_rows": len(tested), "model_accuracy": accuracy, "equal_key_accuracy": baseline}
+    )
 
 
 def test_name_matching_ignores_test_verdicts_and_copes_with_odd_names(spark, odd_dir, tmp_path):
@@ -137,4 +158,7 @@ def test_name_matching_ignores_test_verdicts_and_copes_with_odd_names(spark, odd
         for folder in (odd_dir, write_tables(tmp_path, match_reviews=flipped))
     )
     assert first == pytest.approx(second) and all(0 <= score <= 1 for score in first.values())
-    assert all(len({first[row["review_id"]] for row in rows}) == 1 for rows in grouped(reviews, "stats_name", "contract_name").values())
+    assert all(
+        len({first[row["review_id"]] for row in rows}) == 1
+        for rows in grouped(reviews, "stats_name", "contract_name").values()
+    )

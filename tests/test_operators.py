@@ -50,7 +50,9 @@ def test_groups_of_both_sizes(spark, tiny_group_limit):
 
 def test_identical_rows_of_a_large_group_get_distinct_positions(spark, tiny_group_limit):
     copies = Groups.of(spark.range(500).selectExpr("1 AS key", "'same' AS value"), ["key"])
-    assert sorted(row["position"] for row in rows_of(copies.with_position("position", ["value"]).rows)) == list(range(1, 501))
+    assert sorted(
+        row["position"] for row in rows_of(copies.with_position("position", ["value"]).rows)
+    ) == list(range(1, 501))
 
 
 RANKED_ROWS = st.fixed_dictionaries(
@@ -70,8 +72,14 @@ def test_band_ranks_equal_ranking_each_peer_group(rows, matrix_cells):
     expected = []
     for row in rows:
         for delta in row["deltas"] or []:
-            group = [peer for peer in rows if peer["player"] == row["player"] or row["min"] - delta <= peer["min"] <= row["min"] + delta]
-            by_vorp, by_ws = (tie_ranks(-peer[ratio] for peer in group) for ratio in ("vorp_per_dollar", "ws_per_dollar"))
+            group = [
+                peer
+                for peer in rows
+                if peer["player"] == row["player"] or row["min"] - delta <= peer["min"] <= row["min"] + delta
+            ]
+            by_vorp, by_ws = (
+                tie_ranks(-peer[ratio] for peer in group) for ratio in ("vorp_per_dollar", "ws_per_dollar")
+            )
             ranks = [ranks[group.index(row)] for ranks in (by_vorp, by_ws, tie_ranks(np.add(by_vorp, by_ws)))]
             own = {name: value for name, value in row.items() if name != "deltas"}
             expected.append({**own, "delta": delta, "group_size": len(group), **dict(zip(peers.LOCAL_RANKS, ranks))})
@@ -124,12 +132,18 @@ def test_near_keys_miss_nothing(spark):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(200, 300)), (700, 700)]
-    expected = [{"node": node, "root": 0} for node in range(1, 100)] + [{"node": node, "root": 200} for node in (*range(201, 300), 500)]
-    assert_same_rows(connected_components(frame(spark, [{"node": node, "other": other} for node, other in edges])), expected)
+    expected = [{"node": node, "root": 0} for node in range(1, 100)] + [
+        {"node": node, "root": 200} for node in (*range(201, 300), 500)
+    ]
+    assert_same_rows(
+        connected_components(frame(spark, [{"node": node, "other": other} for node, other in edges])), expected
+    )
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 20), st.integers(0, 9)), min_size=1, max_size=9).map(sorted), st.integers(20, 45))
+@given(
+    st.lists(st.tuples(st.integers(1, 20), st.integers(0, 9)), min_size=1, max_size=9).map(sorted), st.integers(20, 45)
+)
 def test_roster_has_the_best_affordable_grades(players, budget):
     salaries, grades = np.array(players, float)[:, 0], np.array(players)[:, 1]
     rosters = (list(roster) for size in (1, 2, 3) for roster in combinations(range(len(players)), size))

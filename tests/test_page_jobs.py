@@ -6,14 +6,14 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from hoopworth.plans import history, ingest, pages, refresh
+from hoopworth.plans import cards, history, ingest, pages, refresh
 from hoopworth.schemas import RANKING_KINDS
 from hoopworth.sources.inputs import STORED_SOURCES
 from hoopworth.sources.tables import PLAYER_METRICS, QUARANTINED_PAGES, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import Warehouse
 from tests.support import by_hand
 from tests.support.by_hand import ADDRESS, LEAGUE, grouped, pick
-from tests.support.tables import assert_same_rows, read_rows, rows_of
+from tests.support.tables import add_file, assert_same_rows, read_rows, rows_of
 
 
 def sizes(rows):
@@ -21,7 +21,9 @@ def sizes(rows):
 
 
 def best_ranks(metrics):
-    return {key: min(row["overall_value_rank"] for row in rows) for key, rows in grouped(metrics, *LEAGUE, "player").items()}
+    return {
+        key: min(row["overall_value_rank"] for row in rows) for key, rows in grouped(metrics, *LEAGUE, "player").items()
+    }
 
 
 def test_attribute_cells(spark, data_dir):
@@ -48,7 +50,9 @@ def test_header_cells(spark, data_dir):
 
 def test_page_status_and_quarantine(spark, data_dir, tmp_path):
     expected = [
-        pick(page, "page_id", *LEAGUE, "kind", "status") | {"n_rows": None if page["rows"] is None else len(page["rows"])}
+        pick(page, "page_id", *LEAGUE, "kind", "status") | {
+            "n_rows": None if page["rows"] is None else len(page["rows"])
+        }
         for page in by_hand.pages(data_dir)
     ]
     assert_same_rows(pages.page_status(spark, data_dir, str(tmp_path)), expected)
@@ -58,7 +62,9 @@ def test_page_status_and_quarantine(spark, data_dir, tmp_path):
 
 def test_current_pages(spark, data_dir):
     expected = [
-        pick(page, *ADDRESS, "page_id", "fetched_at") | {"n_fetches": len(fetches), "n_failed_since": len(fetches) - fetches.index(page) - 1}
+        pick(page, *ADDRESS, "page_id", "fetched_at") | {
+            "n_fetches": len(fetches), "n_failed_since": len(fetches) - fetches.index(page) - 1
+        }
         for fetches in grouped(by_hand.pages(data_dir), *ADDRESS).values()
         for page in by_hand.current(fetches)
     ]
@@ -69,7 +75,11 @@ def check_header_drift(spark, data_dir):
     with_table = (page for page in by_hand.pages(data_dir) if page["headers"] is not None)
     expected = [
         pick(page, "page_id", "url", "fetched_at")
-        | {"previous_page_id": previous["page_id"], "header": header, "change": "added" if header in page["headers"] else "removed"}
+        | {
+            "previous_page_id": previous["page_id"],
+            "header": header,
+            "change": "added" if header in page["headers"] else "removed",
+        }
         for fetches in grouped(with_table, *ADDRESS).values()
         for previous, page in pairwise(fetches)
         for header in (set(page["headers"]) ^ set(previous["headers"])) - {None}
@@ -124,6 +134,18 @@ def test_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(warehouse[PLAYER_METRICS].read().drop("updated_at"), expected)
 
 
+def test_a_new_deployment_serves_cards_from_its_warehouse(spark, odd_dir, tmp_path):
+    pages_only, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    add_file(pages_only, "stat_pages", read_rows(odd_dir, "stat_pages"))
+    refresh.daily_refresh(spark, pages_only, warehouse_dir)
+
+    expected = best_ranks(by_hand.page_metrics(by_hand.pages(odd_dir)))
+    assert best_ranks(rows_of(cards.leaderboard(spark, pages_only, warehouse_dir))) == expected
+    per_game = rows_of(cards.box_card(spark, pages_only, warehouse_dir).where("mode = 'per_game' AND has_stats"))
+    loaded = (row for row in by_hand.box_stats(by_hand.pages(odd_dir)) if row["mode"] == "per_game")
+    assert grouped(per_game, *LEAGUE, "player").keys() == expected.keys() & grouped(loaded, *LEAGUE, "player").keys()
+
+
 def test_restart_after_a_stop_in_the_minutes_load(spark, data_dir, tmp_path):
     report = grouped(rows_of(refresh.daily_refresh_restart(spark, data_dir, str(tmp_path))), "load_name")
 
@@ -136,7 +158,9 @@ def test_restart_after_a_stop_in_the_minutes_load(spark, data_dir, tmp_path):
         assert counts(name, "rows_before") == sizes(before)
         assert counts(name, "rows_at_stop") == sizes(before if name in ("minutes", "player_metrics") else after)
         assert counts(name, "rows_after") == sizes(after)
-    assert len(list((tmp_path / "minutes" / "loads").iterdir())) == 3, "the copy, the stopped load and the restarted one"
+    assert len(
+        list((tmp_path / "minutes" / "loads").iterdir())
+    ) == 3, "the copy, the stopped load and the restarted one"
     assert len(list((tmp_path / "salaries" / "loads").iterdir())) == 2, "a published load is not repeated"
     assert_same_rows(Warehouse(spark, str(tmp_path))[PLAYER_METRICS].read().drop("updated_at"), metrics)
 
@@ -148,9 +172,14 @@ def test_refresh_rank_moves(spark, data_dir):
     expected = []
     for key in before.keys() | after.keys():
         old, new = before.get(key), after.get(key)
-        movement = "entered" if not old else "left" if not new else "up" if new < old else "down" if new > old else "same"
+        if old and new:
+            movement = "up" if new < old else "down" if new > old else "same"
+        else:
+            movement = "entered" if new else "left"
         if key[:2] in fetched:
-            expected.append({**dict(zip((*LEAGUE, "player"), key)), "rank_before": old, "rank_after": new, "movement": movement})
+            expected.append(
+                {**dict(zip((*LEAGUE, "player"), key)), "rank_before": old, "rank_after": new, "movement": movement}
+            )
     assert_same_rows(refresh.refresh_rank_moves(spark, data_dir), expected)
 
 
@@ -175,7 +204,9 @@ def daily_ranks(data_dir):
         for day in {page["fetched_at"].date() for page in fetches}:
             metrics = by_hand.page_metrics([page for page in fetches if page["fetched_at"].date() <= day])
             for key, rank in best_ranks(metrics).items():
-                yield {**dict(zip((*LEAGUE, "player"), key)), "as_of": day, "best_rank": rank, "league_size": len(metrics)}
+                yield {
+                    **dict(zip((*LEAGUE, "player"), key)), "as_of": day, "best_rank": rank, "league_size": len(metrics)
+                }
 
 
 def test_daily_rank_backfill(spark, sample_dir):

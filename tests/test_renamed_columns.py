@@ -43,12 +43,17 @@ def drifted_dir(tmp_path_factory):
         box_page(7, 4, Player="Name"),
         page(8, 5, "contracts", header_page(["Player", "2025-26"], [["Pat", "$100"]])),
         page(9, 5, "contracts", header_page(["Player", "2026-27", "Guaranteed"], [["Pat", "$100", "$100"]])),
+        page(10, 6, "contracts", header_page(["Player", "2025-26", "2026-27"], [["Pat", "$100", "$105"]])),
+        page(11, 6, "contracts", header_page(["Player", "2026-27", "2027-28"], [["Pat", "$100", "$105"]])),
+        page(12, 6, "contracts", header_page(["Player", "2026-27", "2027-28"], [["Pat", "$105", "$110"]])),
     ]
     return write_tables(tmp_path_factory.mktemp("drifted"), stat_pages=pages + pages[1:2])
 
 
 def test_renamed_columns_are_found_and_different_ones_are_not(spark, drifted_dir):
-    found = recover_drifted_pages(spark, drifted_dir).select("page_id", "missing_header", "found_header", "evidence", "rescued")
+    found = recover_drifted_pages(spark, drifted_dir).select(
+        "page_id", "missing_header", "found_header", "evidence", "rescued"
+    )
     assert sorted(map(tuple, found.collect())) == [
         (2, "AST", "Assists", "earlier_fetch", True),
         (2, "TRB", "REB", "earlier_fetch", True),
@@ -57,12 +62,14 @@ def test_renamed_columns_are_found_and_different_ones_are_not(spark, drifted_dir
         (5, "TRB", "REB", "earlier_fetch", False),
         (7, "Player", "Name", "earlier_fetch", True),
         (9, "2025-26", None, None, False),
+        (11, "2025-26", "2026-27", "earlier_fetch", True),
+        (12, "2025-26", None, None, False),
     ]
 
 
 def test_loads_can_use_rescued_pages(spark, drifted_dir):
     pages = {row["page_id"]: row for row in rows_of(sift_pages(spark, drifted_dir, recover_drift=True))}
-    assert {page_id for page_id, row in pages.items() if row["status"] == "ok"} == {2, 3, 4, 7, 8}
+    assert {page_id for page_id, row in pages.items() if row["status"] == "ok"} == {2, 3, 4, 7, 8, 11}
     assert pages[2]["headers"] == HEADERS
 
 
@@ -71,6 +78,7 @@ def test_sample_pages_are_rescued_with_the_right_columns(spark, sample_dir):
     drifted = {page["page_id"]: page for page in by_hand.pages(sample_dir) if page["status"] == "missing_column"}
     found = rows_of(recover_drifted_pages(spark, sample_dir))
     assert {row["page_id"] for row in found} == set(drifted)
-    assert all(row["found_header"] in (None, aliases.get(row["missing_header"])) for row in found)
+    relabelled = {by_hand.label(season): by_hand.label(season + 1) for season in range(2015, 2027)}
+    assert all(row["found_header"] in (None, (aliases | relabelled).get(row["missing_header"])) for row in found)
     renamed = [row for row in found if row["missing_header"] in aliases and drifted[row["page_id"]]["rows"]]
     assert sum(row["rescued"] for row in renamed) >= 0.9 * len(renamed)

@@ -64,7 +64,9 @@ def test_ranks_and_unmatched_names(spark, league_dir, tmp_path):
 
 def test_bands_are_not_symmetric(spark, league_dir):
     summary = peer_summary(spark, league_dir)
-    assert by_first_column(summary.select("player", "league_percentile", "group_size", "local_value_rank", "group_percentile")) == {
+    assert by_first_column(
+        summary.select("player", "league_percentile", "group_size", "local_value_rank", "group_percentile")
+    ) == {
         "Cy Dunn": (100.0, 1, 1, 100.0),
         "Ed Fox": (80.0, 1, 1, 100.0),
         "Ana Petrić": (60.0, 2, 1, 100.0),

@@ -21,7 +21,9 @@ def fetch_health(data_dir):
     dated = (page | {"fetch_day": page["fetched_at"].date()} for page in by_hand.pages(data_dir))
     for pages in grouped(dated, "fetch_day", "kind").values():
         counts = Counter(page["status"] for page in pages)
-        yield pick(pages[0], "fetch_day", "kind") | {"n_pages": len(pages)} | {f"n_{status}": counts[status] for status in STATUSES}
+        yield pick(pages[0], "fetch_day", "kind") | {"n_pages": len(pages)} | {
+            f"n_{status}": counts[status] for status in STATUSES
+        }
 
 
 def page_changes(data_dir):

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from hoopworth.plans.database import BOX_TABLES, database_export
 from hoopworth.plans.ingest import ingest_advanced_stats
 from hoopworth.plans.snapshots import upsert_salaries
 from hoopworth.scratch import SHARED_FOLDER, materialize, scratch_scope, shared_folder
@@ -12,8 +13,9 @@ from hoopworth.sources import warehouse as warehouse_module
 from hoopworth.sources.database import Database
 from hoopworth.sources.tables import SALARIES
 from hoopworth.sources.warehouse import Warehouse
+from tests.support.by_hand import pick
 from tests.support.odd_data import START
-from tests.support.tables import rows_of, write_tables
+from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -91,8 +93,13 @@ def test_merging_salaries_stamps_only_what_changed(spark, tmp_path):
     season = {"league_id": 1, "season": 2026}
     data_dir = write_tables(
         tmp_path / "data",
-        stored_salaries=[{**season, "player": name, "salary": 1.0, "updated_at": START} for name in ("kept", "confirmed", "updated")],
-        raw_contracts=[{**season, "player": name, "salary": pay} for name, pay in {"confirmed": "$1", "updated": "$2", "inserted": "$3"}.items()],
+        stored_salaries=[
+            {**season, "player": name, "salary": 1.0, "updated_at": START} for name in ("kept", "confirmed", "updated")
+        ],
+        raw_contracts=[
+            {**season, "player": name, "salary": pay}
+            for name, pay in {"confirmed": "$1", "updated": "$2", "inserted": "$3"}.items()
+        ],
     )
     assert all(row.player == row.action for row in upsert_salaries(spark, data_dir, str(tmp_path)).collect())
     table = Warehouse(spark, str(tmp_path))[SALARIES]
@@ -112,6 +119,15 @@ def test_database_table_keeps_its_rows_when_a_load_fails(spark, salaries):
     assert players(database.read(SALARIES)) == ["", "x" * 40000, "é 😀 "]
 
 
+def test_export_fills_seven_database_tables(spark, odd_dir):
+    url = "jdbc:derby:memory:export;create=true"
+    written = dict(database_export(spark, odd_dir, url=url).collect())
+    assert len(written) == 7 and written["player_metrics"] == run_sql("player_metrics", odd_dir).num_rows
+    per_36 = Database(spark, url).read(BOX_TABLES["per_36"])
+    expected = [pick(row, *per_36.columns) for row in read_rows(odd_dir, "stored_box") if row["mode"] == "per_36"]
+    assert_same_rows(per_36, expected)
+
+
 def test_scratch_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
