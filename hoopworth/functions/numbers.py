@@ -20,7 +20,9 @@ def is_finite(value: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """Turn NaN and infinities into null, and -0.0 into 0.0."""
-    return F.when(F.abs(value) < inf, value + 0.0)
+    # The remainder leaves finite values as they are and makes infinities NaN. Unlike a condition
+    # it mentions the value once, so a costly expression is not compiled and evaluated twice.
+    return F.nanvl(value % inf, F.lit(None)) + 0.0
 
 
 def finite_figures(rows: DataFrame) -> DataFrame:

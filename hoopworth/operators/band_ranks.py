@@ -1,32 +1,40 @@
 """The NumPy step of :mod:`hoopworth.operators.peers`, for rows that Spark has put in one task."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
-STANDINGS = "delta int, group_size bigint, local_vorp_rank bigint, local_ws_rank bigint, local_value_rank bigint"
+SHARE = ("league_id", "season", "share")
+STANDINGS = ("group_size", "local_vorp_rank", "local_ws_rank", "local_value_rank")
 
 # Bands are ranked together in a matrix of bands by rows with about this many cells.
 _MATRIX_CELLS = 250_000
 
 
 def rank_in_bands(rows: pa.Table) -> pa.Table:
-    """Repeat each row once per entry of its ``deltas``, and append its :data:`STANDINGS`.
+    """Repeat each row once per entry of its ``deltas``, and append that ``delta`` and its :data:`STANDINGS`.
 
-    ``rows`` belong to one league-season and include every member of the wanted peer groups.
+    ``rows`` hold any number of shares. Each includes every member of the peer groups wanted in it.
     """
-    rows = rows.sort_by("min")
+    rows = rows.sort_by([(name, "ascending") for name in (*SHARE, "min")])
     wanted = rows["deltas"].combine_chunks()
     anchors, deltas = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
     minutes = rows["min"].to_numpy()
     values = -np.stack([rows["vorp_per_dollar"].to_numpy(), rows["ws_per_dollar"].to_numpy()])
     owners = rows["player"].combine_chunks().dictionary_encode().indices.to_numpy()
+    share_starts = np.flatnonzero(np.any([np.diff(rows[name].to_numpy()) for name in SHARE], axis=0)) + 1
 
-    starts = np.searchsorted(minutes, minutes[anchors] - deltas, "left")
-    stops = np.searchsorted(minutes, minutes[anchors] + deltas, "right")
-    result = rows.drop_columns("deltas").take(anchors)
-    for field, column in zip(STANDINGS.split(", "), (deltas, *_standings(values, owners, anchors, starts, stops))):
-        result = result.append_column(field.split()[0], pa.array(column))
-    return result
+    standings = np.empty((len(STANDINGS), len(anchors)), np.int64)
+    for first, end in pairwise([0, *share_starts, len(rows)]):
+        share, asked = slice(first, end), slice(*np.searchsorted(anchors, [first, end]))
+        starts = np.searchsorted(minutes[share], minutes[anchors[asked]] - deltas[asked], "left")
+        stops = np.searchsorted(minutes[share], minutes[anchors[asked]] + deltas[asked], "right")
+        if len(starts):
+            standings[:, asked] = _standings(values[:, share], owners[share], anchors[asked] - first, starts, stops)
+
+    leads = rows.drop_columns(["share", "deltas"]).take(anchors)
+    return pa.table([*leads.columns, deltas, *standings], [*leads.column_names, "delta", *STANDINGS])
 
 
 def _standings(
@@ -34,58 +42,67 @@ def _standings(
 ) -> np.ndarray:
     """Group size and three ranks for each anchor row, whose band is the rows ``start:stop``."""
     n = len(owners)
-    places = np.arange(n)
     by_owner = np.argsort(owners, kind="stable")
     own_start, own_stop = _run_ends(owners[by_owner], owners[anchors])
     has_strays = (by_owner[own_start] < starts) | (by_owner[own_stop - 1] >= stops)
-    orders = np.argsort(values, axis=1)
-    ties = [_run_ends(value[order], value) for value, order in zip(values, orders)]
+    orders = [(order, *_run_ends(value[order], value)) for value, order in zip(values, np.argsort(values))]
 
-    result = np.empty((4, len(anchors)), np.int64)
     bands, band_of = np.unique(starts * (n + 1) + stops, return_inverse=True)
     by_band = np.argsort(band_of)
-    band_ends = np.searchsorted(band_of[by_band], np.arange(len(bands) + 1))
+    sorted_bands = band_of[by_band]
+    result = np.empty((len(STANDINGS), len(anchors)), np.int64)
+    result[0] = stops - starts
     step = _MATRIX_CELLS // n + 1
     for first in range(0, len(bands), step):
-        start, stop = np.divmod(bands[first : first + step, None], n + 1)
-        inside = (places >= start) & (places < stop)
-        # Twice the mean position that each row's value has, or would have, in each band.
-        doubled = np.empty((2, *inside.shape), np.int32)
-        for which, (order, (before, through)) in enumerate(zip(orders, ties)):
-            seen = np.zeros((len(inside), n + 1), np.int32)
-            np.cumsum(inside.take(order, axis=1), axis=1, out=seen[:, 1:])
-            doubled[which] = seen.take(before, axis=1) + seen.take(through, axis=1) + 1
-        ranks = doubled >> 1
-        # One sorted list of all members, by band, then rank sum, then row.
-        band_base = np.arange(len(inside)) * (2 * n + 3)
-        keyed = band_base[:, None] + ranks[0] + ranks[1]
-        member_keys, members = np.divmod(np.sort((keyed * n + places)[inside]), n)
-
-        picked = by_band[band_ends[first] : band_ends[first + len(inside)]]
-        band, row = band_of[picked] - first, anchors[picked]
-        earlier_bands = np.searchsorted(member_keys, band_base)
-        before, through = _run_ends(member_keys, keyed[band, row])
-        result[0, picked] = stops[picked] - starts[picked]
-        result[1:3, picked] = ranks[:, band, row]
-        result[3, picked] = (before + through + 1) // 2 - earlier_bands[band]
-
+        ranked = _RankedBands(orders, *np.divmod(bands[first : first + step], n + 1))
+        picked = by_band[slice(*np.searchsorted(sorted_bands, [first, first + step]))]
+        result[1:, picked] = ranked.ranks(band_of[picked] - first, anchors[picked])
         for index in picked[has_strays[picked]]:
-            band, row = band_of[index] - first, anchors[index]
             own = by_owner[own_start[index] : own_stop[index]]
-            strays = own[~inside[band, own]]
-            slack = 2 * len(strays)
-            close = np.clip(keyed[band, row] + [-slack, slack + 1], band_base[band], band_base[band] + 2 * n + 3)
-            low, high = np.searchsorted(member_keys, close)
-            rivals = np.concatenate([[row], members[low:high], strays])
-            shifts = [sum(_run_ends(np.sort(value[strays]), value[rivals])) for value in values]
-            moved = (doubled[:, band, rivals] + shifts) // 2
-            own_sum, sums = moved[:, 0].sum(), moved[:, 1:].sum(axis=0)
+            strays = own[(own < starts[index]) | (own >= stops[index])]
             result[0, index] += len(strays)
-            result[1:3, index] = moved[:, 0]
-            result[3, index] = low - earlier_bands[band] + ((sums < own_sum).sum() + (sums <= own_sum).sum() + 1) // 2
+            result[1:, index] = ranked.ranks_with_strays(band_of[index] - first, anchors[index], strays, values)
     return result
 
 
+class _RankedBands:
+    """Some bands of the same rows, each ranked by both values and by the sum of those ranks."""
+
+    def __init__(self, orders: list[tuple[np.ndarray, ...]], starts: np.ndarray, stops: np.ndarray):
+        """For each value, ``orders`` has the rows in its order, and where each row's ties start and end in that."""
+        n = len(orders[0][0])
+        rows = np.arange(n)
+        inside = (rows >= starts[:, None]) & (rows < stops[:, None])
+        # Twice the mean position that each row's value has, or would have, in each band.
+        self._doubled = np.empty((2, *inside.shape), np.int32)
+        for which, (order, before, through) in enumerate(orders):
+            seen = np.zeros((len(inside), n + 1), np.int32)
+            np.cumsum(inside.take(order, axis=1), axis=1, out=seen[:, 1:])
+            self._doubled[which] = seen.take(before, axis=1) + seen.take(through, axis=1) + 1
+
+        # All members in one list, sorted by a key of band and rank sum. The bands lie so far
+        # apart in it that no search around a rank sum reaches into the next one.
+        band_bases = np.arange(len(inside)) * (4 * n + 4)
+        self._keys = band_bases[:, None] + ((self._doubled[0] >> 1) + (self._doubled[1] >> 1))
+        self._member_keys, self._members = np.divmod(np.sort((self._keys * n + rows)[inside]), n)
+        self._band_starts = np.searchsorted(self._member_keys, band_bases)
+
+    def ranks(self, bands: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        """The three ranks of rows in their bands."""
+        before, through = _run_ends(self._member_keys, self._keys[bands, rows])
+        return [*(self._doubled[:, bands, rows] // 2), (before + through + 1) // 2 - self._band_starts[bands]]
+
+    def ranks_with_strays(self, band: int, row: int, strays: np.ndarray, values: np.ndarray) -> list[int]:
+        """The three ranks of one row once ``strays`` have joined its band."""
+        key, slack = self._keys[band, row], 2 * len(strays)
+        low, high = self._member_keys.searchsorted([key - slack, key + slack + 1])
+        rivals = np.concatenate([[row], self._members[low:high], strays])
+        shifts = [sum(_run_ends(np.sort(value[strays]), value[rivals])) for value in values]
+        moved = (self._doubled[:, band, rivals] + shifts) // 2
+        before, through = _run_ends(np.sort(moved[0, 1:] + moved[1, 1:]), moved[0, 0] + moved[1, 0])
+        return [*moved[:, 0], low - self._band_starts[band] + (before + through + 1) // 2]
+
+
 def _run_ends(ascending: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many of ``ascending`` are below each probe, and how many are at or below it."""
-    return np.searchsorted(ascending, probes, "left"), np.searchsorted(ascending, probes, "right")
+    return ascending.searchsorted(probes, "left"), ascending.searchsorted(probes, "right")

@@ -42,12 +42,17 @@ def tie_rank(*spans: str) -> Column:
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by non-null ``keys``, set apart by whether their group fits one task."""
+    """Rows grouped by non-null ``keys``, set apart by whether their group fits one task.
+
+    ``n_rows`` is the number of rows when they were measured. ``is_stored`` says that the large side
+    has not been transformed since, and so is cheap to read twice.
+    """
 
     keys: tuple[str, ...]
     small: DataFrame | None
     large: DataFrame | None
     n_rows: int
+    is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -83,6 +88,7 @@ class Groups:
             self,
             small=None if self.small is None else step(self.small),
             large=None if self.large is None else (for_large or step)(self.large),
+            is_stored=False,
         )
 
     def only_large(self) -> Self:
@@ -91,7 +97,8 @@ class Groups:
 
     def within(self, *columns: str) -> Self:
         """Divide the groups further. The parts of a small group need no new count."""
-        return replace(self, keys=(*self.keys, *columns))
+        # The finer keys go first, because Spark sorts fastest where the first column tells rows apart.
+        return replace(self, keys=(*columns, *self.keys))
 
     def remeasured(self) -> Self:
         """Count the large groups again, which pays off after they were thinned or divided."""
@@ -99,7 +106,7 @@ class Groups:
             return self
         again = self.of(self.large, self.keys)
         small = again.small if self.small is None else self.small.unionByName(again.small)
-        return replace(self, small=small, large=again.large)
+        return replace(self, small=small, large=again.large, is_stored=True)
 
     def regrouped(self, keys: Sequence[str]) -> Self:
         """Undo :meth:`within`. ``keys`` must include those by which the groups were measured."""
@@ -117,7 +124,7 @@ class Groups:
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
         def by_join(rows: DataFrame) -> DataFrame:
-            rows = materialize(rows)
+            rows = self._reusable(rows)
             totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
             return rows.join(broadcast_if_small(*materialize_counted(totals)), list(self.keys))
 
@@ -133,7 +140,13 @@ class Groups:
         def by_window(rows: DataFrame) -> DataFrame:
             return rows.withColumn(name, _AGGREGATES[aggregate][0](value).over(_earlier(self.keys, order)))
 
-        return self.map(by_window, lambda rows: _preceding_in_blocks(rows, self.keys, name, aggregate, value, order))
+        def by_blocks(rows: DataFrame) -> DataFrame:
+            # Row numbers let a run of equal rows span blocks. They are written down before use,
+            # so that a retried task cannot see other ones than its first attempt did.
+            rows, n_rows = materialize_counted(rows.withColumn("_row", F.monotonically_increasing_id()))
+            return _preceding_in_blocks(rows, n_rows, self.keys, name, aggregate, value, [*order, "_row"]).drop("_row")
+
+        return self.map(by_window, by_blocks)
 
     def with_position(self, name: str, order: Order) -> Self:
         """Number each group's rows from 1."""
@@ -159,7 +172,7 @@ class Groups:
 
         return self.map(
             lambda rows: rows.withColumns({name: span(value) for name, value in values.items()}),
-            lambda rows: _spans_in_blocks(rows, self.keys, row_weight, values),
+            lambda rows: _spans_in_blocks(self._reusable(rows), self.keys, row_weight, values),
         )
 
     def with_tie_ranks(self, **values: Column) -> Self:
@@ -172,47 +185,48 @@ class Groups:
         numbered = self.with_position("_place", [value]).with_size("_size")
         return numbered.with_totals(**{name: F.avg(middle)}).map(lambda rows: rows.drop("_place", "_size"))
 
+    def _reusable(self, rows: DataFrame) -> DataFrame:
+        return rows if self.is_stored else materialize(rows)
+
 
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _preceding_in_blocks(
-    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Aggregate, value: Column, order: Order
+    rows: DataFrame, n_rows: int, keys: Sequence[str], name: str, aggregate: Aggregate, value: Column, order: Order
 ) -> DataFrame:
+    """A running aggregate over at most ``n_rows`` rows, no two of which are equal in ``keys`` and ``order``."""
     function, combine = _AGGREGATES[aggregate]
-    # Row numbers let a run of equal rows span blocks. Both they and the blocks are written
-    # down before use, so a retried task cannot see other ones than its first attempt did.
-    rows, n_rows = materialize_counted(rows.withColumn("_row", F.monotonically_increasing_id()))
     n_blocks = task_count(rows.sparkSession, n_rows)
-    ranges = rows.repartitionByRange(n_blocks, *keys, *order, "_row")
-    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    # The ranges come from a random sample, so the blocks are written down before they are used twice.
+    blocks = materialize(rows.repartitionByRange(n_blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
 
     # Only the first group of a block can continue an earlier block: one carry per block at most.
     carries = (
-        blocks.groupBy(*keys, "_block")
+        blocks.groupBy("_block", *keys)
         .agg(function(value).alias("_carry"))
         .withColumn("_carry", function("_carry").over(_earlier(keys, ["_block"])))
         .where("_carry IS NOT NULL")
     )
-    in_block = function(value).over(_earlier([*keys, "_block"], [*order, "_row"]))
     return (
-        blocks.withColumn(name, in_block)
-        .join(broadcast_if_small(carries, n_blocks, row_bytes=1024), [*keys, "_block"], "left")
+        blocks.withColumn(name, function(value).over(_earlier(["_block", *keys], order)))
+        .join(broadcast_if_small(carries, n_blocks, row_bytes=1024), ["_block", *keys], "left")
         .withColumn(name, combine(F.col("_carry"), F.col(name)))
-        .drop("_row", "_block", "_carry")
+        .drop("_block", "_carry")
     )
 
 
 def _spans_in_blocks(rows: DataFrame, keys: Sequence[str], weight: Column, values: dict[str, Column]) -> DataFrame:
     """Count each distinct value first, so that a heavy tie is a single row when it is sorted."""
-    rows = materialize(rows.withColumns({name: value.cast("double") for name, value in values.items()}))
+    n_values = rows.count() * len(values)
+    rows = rows.withColumns({name: value.cast("double") for name, value in values.items()})
     counts = (
         rows.select(*keys, weight.alias("_tied"), F.posexplode(F.array(*values)).alias("_which", "_value"))
         .groupBy(*keys, "_which", "_value")
         .agg(F.sum("_tied").alias("_tied"))
     )
-    spans = _preceding_in_blocks(counts, [*keys, "_which"], "_before", "sum", F.col("_tied"), ["_value"])
+    spans = _preceding_in_blocks(counts, n_values, [*keys, "_which"], "_before", "sum", F.col("_tied"), ["_value"])
     span = "named_struct('before', coalesce(_before, 0), 'through', coalesce(_before, 0) + _tied) AS _found"
     for which, name in enumerate(values):
         found = spans.where(f"_which = {which}").selectExpr(*keys, f"_value AS {name}", span)

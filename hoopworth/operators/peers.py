@@ -13,9 +13,8 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hoopworth.operators.band_ranks import STANDINGS, rank_in_bands
+from hoopworth.operators.band_ranks import SHARE, STANDINGS, rank_in_bands
 from hoopworth.operators.bands import band_join, in_band, minute_bucket
 from hoopworth.operators.groups import Groups, tie_rank
 from hoopworth.operators.ranking import LEAD_ORDER, RATIOS, lead_rows, with_value_ranks
@@ -33,6 +32,10 @@ _POINT = (*_BAND, *RATIOS)
 _IN_MEMORY_FACTOR = 4
 # A league-season whose rows times selections exceed this is shared among several tasks.
 _WORK_PER_TASK = 50_000_000
+# About how many shares a row of such a league-season is sent to at the widest band.
+_SHARES_PER_ROW = 12
+# Small league-seasons go to Python in bundles of about so many rows, because each call has a fixed cost.
+_BUNDLE_ROWS = 20_000
 _SEQUENCE_STEP = 1_024
 
 
@@ -49,7 +52,7 @@ def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     ).map(lambda rows: rows.where("n_wanted > 0"))
     spark = sized.rows.sparkSession
     fits = F.col("league_rows") <= _IN_MEMORY_FACTOR * group_row_limit(spark)
-    parts = [_standings_in_memory(sized.rows.where(fits), columns, task_count(spark, ranking.n_rows))]
+    parts = [_standings_in_memory(sized.rows.where(fits), columns, ranking.n_rows)]
     if sized.large is not None and not sized.large.where(~fits).isEmpty():
         parts.append(_standings_by_joins(sized.large.where(~fits), columns))
     return union_all(parts).selectExpr(
@@ -79,30 +82,38 @@ def peer_groups(ranking: Groups, selections: DataFrame) -> Groups:
     return with_value_ranks(ranking.map(members).within("anchor", "delta").remeasured(), LOCAL_RANKS)
 
 
-def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_tasks: int) -> DataFrame:
+def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
     """For league-seasons known to fit a task: rank their bands with NumPy.
 
     A busy league-season is cut into shares by its anchors' minutes. A share receives the rows
-    within reach of its bands, and its anchors' strays.
+    within reach of its bands, and its anchors' strays. Any other league-season is one share.
     """
     own = Window.partitionBy(*PLAYER).orderBy(*ascending(*LEAD_ORDER))
     is_busy = F.expr(f"league_rows * n_wanted > {_WORK_PER_TASK}")
     # The margin covers rounding at the edges of a band.
     in_reach = F.sequence(*(minute_bucket(F.expr(edge)) for edge in ("min - reach - 0.01", "min + reach + 0.01")))
+    home = F.array("home")
+    n_tasks = task_count(rows.sparkSession, _SHARES_PER_ROW * n_rows)
+    n_bundles = max(16 * n_tasks, n_rows // _BUNDLE_ROWS)
     shares = (
-        rows.withColumn("home", minute_bucket(F.first("min").over(own)))
+        rows.withColumn("home", F.when(is_busy, minute_bucket(F.first("min").over(own))).otherwise(0))
         .withColumn("is_lead", F.row_number().over(own) == 1)
-        .withColumn("share", F.explode_outer(F.when(is_busy, F.array_union(in_reach, F.array("home")))))
-        .selectExpr(*columns, "share", "if(is_lead AND coalesce(share, home) = home, deltas, NULL) AS deltas")
+        .withColumn("share", F.explode(F.when(is_busy, F.array_union(in_reach, home)).otherwise(home)))
+        .withColumn("bundle", F.xxhash64(*SHARE))
+        .selectExpr(
+            *columns,
+            "share",
+            "if(is_lead AND share = home, deltas, NULL) AS deltas",
+            f"if(league_rows < {_BUNDLE_ROWS // 10}, pmod(bundle, {n_bundles}), bundle) AS bundle",
+        )
     )
 
-    def rank_share(share: pa.Table) -> pa.Table:
-        return rank_in_bands(share.drop_columns("share"))
+    def rank_bundle(bundle: pa.Table) -> pa.Table:
+        return rank_in_bands(bundle.drop_columns("bundle"))
 
-    schema = StructType([*shares.select(*columns).schema, *StructType.fromDDL(STANDINGS)])
+    schema = shares.selectExpr(*columns, "0 AS delta", *(f"0L AS {name}" for name in STANDINGS)).schema
     # An explicit partition count, because the few bytes of a share say little about its work.
-    keys = [*LEAGUE_SEASON, "share"]
-    return shares.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(rank_share, schema)
+    return shares.repartition(n_tasks, "bundle").groupBy("bundle").applyInArrow(rank_bundle, schema)
 
 
 def _standings_by_joins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

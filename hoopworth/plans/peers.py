@@ -29,14 +29,20 @@ from hoopworth.sources.inputs import read_input
 _SHOWN_FIGURES = ("vorp", "ws", "bpm", "per")
 
 
-def _for_everyone(ranking: Groups, deltas: Sequence[int]) -> Groups:
+def _checked(*deltas: int) -> list[int]:
     if not deltas or not set(deltas) <= set(DELTAS):
         raise ValueError(f"a band's half-width must be from {DELTAS[0]} to {DELTAS[-1]} minutes, not {list(deltas)}")
-    return ranking.with_columns(deltas=F.lit(sorted(set(deltas))))
+    return sorted(set(deltas))
+
+
+def _for_everyone(ranking: Groups, deltas: Sequence[int]) -> Groups:
+    return ranking.with_columns(deltas=F.lit(_checked(*deltas)))
 
 
-def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selections_of(read_input(spark, data_dir, "card_requests"))
+def _selections(ranking: Groups, data_dir: str, player: str | None, delta: int) -> DataFrame:
+    if player is None:
+        return selections_of(read_input(ranking.rows.sparkSession, data_dir, "card_requests"))
+    return selections_of(ranking.rows.where(F.col("player") == player).withColumn("delta", F.lit(*_checked(delta))))
 
 
 def peer_summary(
@@ -63,22 +69,38 @@ def peer_band_sweep(
     return standings.select(*SELECTION, "group_size", "local_value_rank", group_percentile().alias("group_percentile"))
 
 
-def peer_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The formatted comparison line of every requested player and minutes band."""
-    ranking = with_selected_deltas(
-        stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size"), _selections(spark, data_dir)
-    )
+def peer_card(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    player: str | None = None,
+    delta: int = DEFAULT_DELTA,
+) -> DataFrame:
+    """The formatted comparison line of every requested player and minutes band.
+
+    Given a ``player``, that name and ``delta`` take the place of the requests.
+    """
+    ranking = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size")
+    ranking = with_selected_deltas(ranking, _selections(ranking, data_dir, player, delta))
     standings = peer_standings(ranking, ["salary", *_SHOWN_FIGURES, "overall_value_rank", "league_size"])
     lines = with_peer_labels(with_contract_value(rounded(standings, ADVANCED_DIGITS, *_SHOWN_FIGURES)))
     return lines.select(*SELECTION, "min", "salary_label", *_SHOWN_FIGURES, *RATIOS, *PEER_LABELS)
 
 
-def peer_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The whole ranked peer group of every requested player and minutes band, with the player marked."""
-    groups = peer_groups(stored_ranking(spark, data_dir, warehouse_dir), _selections(spark, data_dir))
-    members = groups.with_position(
-        "position", ascending("local_value_rank", "player", "salary", "min", *_SHOWN_FIGURES)
-    )
+def peer_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    player: str | None = None,
+    delta: int = DEFAULT_DELTA,
+) -> DataFrame:
+    """The whole ranked peer group of every requested player and minutes band, with the player marked.
+
+    Given a ``player``, that name and ``delta`` take the place of the requests.
+    """
+    ranking = stored_ranking(spark, data_dir, warehouse_dir)
+    order = ascending("local_value_rank", "player", "salary", "min", *_SHOWN_FIGURES)
+    members = peer_groups(ranking, _selections(ranking, data_dir, player, delta)).with_position("position", order)
     return (
         rounded(members.rows, ADVANCED_DIGITS, "salary", "min", *_SHOWN_FIGURES)
         .withColumn("salary_label", money_label(F.col("salary")))

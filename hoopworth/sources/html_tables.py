@@ -1,7 +1,9 @@
 """Read one table from one page of HTML.
 
 This is the only per-row Python of the ingest. It tolerates what real pages contain: tags in
-any case, missing end tags, markup inside comments and scripts, and text that breaks off.
+any case, missing end tags, markup inside comments and scripts, and text that breaks off. It works
+from one regular expression because ``html.parser`` is several times slower, and parsing is most
+of what a load costs.
 """
 
 import re

@@ -146,22 +146,17 @@ def header_cells(parsed: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataF
 
 def advanced_page_rows(parsed: DataFrame, keys: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """The player rows of advanced pages as cell text. A player row has a link in its name cell."""
-
-    def cell(stat: str) -> str:
-        return f"get(cells, int(array_position(stats, '{stat}')) - 1)"
-
     return (
         parsed.where("kind = 'advanced'")
         .selectExpr(*keys, "inline(attribute_rows)")
-        .withColumn("stats", F.col("cells.stat"))
-        .withColumn("name", F.expr(cell("name_display")))
-        .where("NOT is_header_row AND name.has_link")
+        .withColumn("cell", F.expr("map_from_entries(transform(cells, cell -> (cell.stat, cell)))"))
+        .where("NOT is_header_row AND cell['name_display'].has_link")
         .selectExpr(
             *keys,
-            "name.cell_text AS player",
-            "coalesce(name.append_id, '') AS player_id",
-            f"{cell('team_name_abbr')}.cell_text AS team",
-            *(f"{cell(figure)}.cell_text AS {figure}" for figure in ADVANCED_FIGURES),
+            "cell['name_display'].cell_text AS player",
+            "coalesce(cell['name_display'].append_id, '') AS player_id",
+            "cell['team_name_abbr'].cell_text AS team",
+            *(f"cell['{figure}'].cell_text AS {figure}" for figure in ADVANCED_FIGURES),
         )
     )
 

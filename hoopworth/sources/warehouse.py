@@ -27,8 +27,8 @@ from hoopworth.storage import Folder
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten as one load once readers would have to combine more than this many.
-MAX_LOADS = 32
+# A table's recent loads are merged once readers would have to combine more than this many.
+MAX_LOADS = 16
 
 
 @dataclass(frozen=True)
@@ -101,25 +101,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows published so far. Later loads do not change the returned DataFrame."""
-        loads = list(enumerate(self._manifest()["loads"]))
-        if not loads:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-            return self._spark.range(0).selectExpr(*nulls)
-        newest = self._scan(loads[-1][1]["rows"])
-        if len(loads) == 1:
-            return newest
-        older = union_all(self._scan(load["rows"]).selectExpr("*", f"{age} AS _load") for age, load in loads[:-1])
-        slice_key = f"struct({', '.join(self._spec.slice_keys)})"
-        replaced = [
-            self._scan(load["slices"]).selectExpr(f"{slice_key} AS _slice", f"{age} AS _replaced_by")
-            for age, load in loads[1:]
-            if load["slices"]
-        ]
-        if replaced:
-            older = older.join(
-                union_all(replaced), F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti"
-            )
-        return newest.unionByName(older.drop("_load"))
+        if loads := self._manifest()["loads"]:
+            return self._combined(loads)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        return self._spark.range(0).selectExpr(*nulls)
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Replace the whole table."""
@@ -137,40 +122,60 @@ class Table:
         """Add rows."""
         return self._load(rows, None, run_id)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single load. Its rows do not change."""
-        manifest = self._manifest()
-        load, _ = self._write(self.read(), None)
-        self._publish({**manifest, "loads": [load]})
-
     def _load(self, rows: DataFrame, slices: DataFrame | None, run_id: str | None, keep_earlier: bool = True) -> int:
         manifest = self._manifest()
         if run_id is not None and manifest["run_id"] == run_id:
             log.info("%s: already published by run %s", self._spec.name, run_id)
             return manifest["rows_written"]
         earlier = manifest["loads"] if keep_earlier else []
-        load, n_rows = self._write(rows, slices if earlier else None)
+        load = self._write(rows, slices if earlier else None)
         if self._before_publish:
             self._before_publish(self._spec.name, self._scan(load["rows"]))
-        self._publish({**manifest, "run_id": run_id, "rows_written": n_rows, "loads": [*earlier, load]})
-        log.info("%s: %d rows written", self._spec.name, n_rows)
+        self._publish({**manifest, "run_id": run_id, "rows_written": load["n_rows"], "loads": [*earlier, load]})
+        log.info("%s: %d rows written", self._spec.name, load["n_rows"])
         if len(earlier) >= MAX_LOADS:
-            self.compact()
-        return n_rows
+            self._merge_recent_loads()
+        return load["n_rows"]
 
-    def _write(self, rows: DataFrame, slices: DataFrame | None) -> tuple[dict, int]:
+    def _merge_recent_loads(self) -> None:
+        """Rewrite the newest loads as one, sparing any older load that is larger than all of them together."""
+        manifest = self._manifest()
+        kept, recent = manifest["loads"][:-2], manifest["loads"][-2:]
+        while kept and kept[-1]["n_rows"] <= sum(load["n_rows"] for load in recent):
+            recent.insert(0, kept.pop())
+        slices = [self._scan(load["slices"]) for load in recent if load["slices"]]
+        merged = self._write(self._combined(recent), union_all(slices) if kept and slices else None)
+        self._publish({**manifest, "loads": [*kept, merged]})
+
+    def _write(self, rows: DataFrame, slices: DataFrame | None) -> dict:
         folder = f"loads/{uuid4().hex}"
         load = {"rows": f"{folder}/rows", "slices": None}
         conformed = self._spec.conform(rows)
         if self._spec.sorted_by:
             conformed = conformed.orderBy(*self._spec.sorted_by)
-        n_rows = write_counted(conformed, f"{self._location}/{load['rows']}")
+        load["n_rows"] = write_counted(conformed, f"{self._location}/{load['rows']}")
         if slices is rows:
             load["slices"] = load["rows"]
         elif slices is not None:
             load["slices"] = f"{folder}/slices"
             slices.select(*self._spec.slice_keys).distinct().write.parquet(f"{self._location}/{load['slices']}")
-        return load, n_rows
+        return load
+
+    def _combined(self, loads: list[dict]) -> DataFrame:
+        """The rows of the loads, less those in slices that a later one of them replaces."""
+        if not any(load["slices"] for load in loads[1:]):
+            return union_all(self._scan(load["rows"]) for load in loads)
+        slice_key = f"struct({', '.join(self._spec.slice_keys)})"
+        older = union_all(
+            self._scan(load["rows"]).selectExpr("*", f"{number} AS _load") for number, load in enumerate(loads[:-1])
+        )
+        replaced = union_all(
+            self._scan(load["slices"]).selectExpr(f"{slice_key} AS _slice", f"{number} AS _replaced_by")
+            for number, load in enumerate(loads[1:], 1)
+            if load["slices"]
+        )
+        in_force = older.join(replaced, F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti")
+        return self._scan(loads[-1]["rows"]).unionByName(in_force.drop("_load"))
 
     def _scan(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._location}/{folder}")

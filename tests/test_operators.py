@@ -57,6 +57,9 @@ def test_identical_rows_of_a_large_group_get_distinct_positions(spark, tiny_grou
 
 RANKED_ROWS = st.fixed_dictionaries(
     {
+        "league_id": st.sampled_from([1, 1, 1, 2]),
+        "season": st.just(2026),
+        "share": st.just(0),
         "player": st.sampled_from("abcdefgh"),
         "min": st.sampled_from([10.0, 11.5, 13.1, 16.1, 19.1, 30.0]),
         "vorp_per_dollar": st.integers(-4, 4).map(float),
@@ -74,14 +77,14 @@ def test_band_ranks_equal_ranking_each_peer_group(rows, matrix_cells):
         for delta in row["deltas"] or []:
             group = [
                 peer
-                for peer in rows
+                for peer in grouped(rows, "league_id")[row["league_id"],]
                 if peer["player"] == row["player"] or row["min"] - delta <= peer["min"] <= row["min"] + delta
             ]
             by_vorp, by_ws = (
                 tie_ranks(-peer[ratio] for peer in group) for ratio in ("vorp_per_dollar", "ws_per_dollar")
             )
             ranks = [ranks[group.index(row)] for ranks in (by_vorp, by_ws, tie_ranks(np.add(by_vorp, by_ws)))]
-            own = {name: value for name, value in row.items() if name != "deltas"}
+            own = {name: value for name, value in row.items() if name not in ("share", "deltas")}
             expected.append({**own, "delta": delta, "group_size": len(group), **dict(zip(peers.LOCAL_RANKS, ranks))})
     table = pa.Table.from_pylist(rows).drop_columns("deltas")
     table = table.append_column("deltas", pa.array([row["deltas"] for row in rows], pa.list_(pa.int32())))

@@ -4,7 +4,7 @@ import pytest
 
 from hoopworth.plans.linkage import resolve_ambiguous_links
 from hoopworth.plans.metrics import player_metrics
-from hoopworth.plans.peers import peer_summary
+from hoopworth.plans.peers import peer_card, peer_summary, peer_table
 from hoopworth.sources.tables import PLAYER_METRICS, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import Warehouse
 from tests.support.by_hand import LEAGUE, grouped
@@ -75,6 +75,18 @@ def test_bands_are_not_symmetric(spark, league_dir):
     }
 
 
+def test_one_selected_player(spark, league_dir):
+    (card,) = peer_card(spark, league_dir, player="Di Evans III", delta=4).collect()
+    assert (
+        card.salary_label, card.group_rank_label, card.group_percentile_label
+    ) == ("$5,000,000", "3 of 3", "Top 33.3%")
+    table = peer_table(spark, league_dir, player="Di Evans III")
+    assert by_first_column(table.select("position", "player", "is_selected")) == {
+        1: ("Cy Dunn", False),
+        2: ("Di Evans III", True),
+    }
+
+
 def test_strict_mode_fails_only_on_a_qualified_player_and_keeps_the_old_ranking(spark, league_dir, tmp_path):
     add_file(league_dir, "stored_salaries", [{**SEASON, "player": "Flo Gray", "salary": 0.0}])
     assert player_metrics(spark, league_dir, str(tmp_path), strict=True).count() == 5

@@ -72,12 +72,20 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path, table, salaries):
     assert players(table.read()) == ["quick"]
 
 
-def test_many_loads_are_compacted(table, salaries, monkeypatch):
+def test_small_loads_are_merged_and_a_large_one_is_spared(table, salaries, monkeypatch):
+    def folders():
+        return {file.rsplit("/", 2)[0] for file in table.read().inputFiles()}
+
     monkeypatch.setattr(warehouse_module, "MAX_LOADS", 2)
-    for league, player in [(1, "'a'"), (2, "'b'"), (1, "'c'")]:
-        table.upsert(salaries((league, player)))
-    assert players(table.read()) == ["b", "c"]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 1
+    table.overwrite(salaries((1, "'a'"), (2, "'b'"), (3, "'c'")))
+    large = folders()
+    table.replace(salaries((1, "''"), (2, "''")), salaries((1, "'d'")))
+    table.upsert(salaries((1, "'e'")))
+    assert players(table.read()) == ["c", "e"]
+    assert len(folders()) == 2 and large < folders()
+    table.append(salaries((4, "'f'"), (4, "'g'")))
+    assert players(table.read()) == ["c", "e", "f", "g"]
+    assert len(folders()) == 1
 
 
 def test_advanced_stats_are_written_in_name_order(spark, odd_dir, tmp_path):
