@@ -57,11 +57,11 @@ class Archetypes(NamedTuple):
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``archetype``, the number of the nearest centre."""
-        squares = ", ".join(
-            " + ".join(
-                f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)
-            ) for centre in self.centres
-        )
+
+        def squared_distance(centre: list[float]) -> str:
+            return " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+
+        squares = ", ".join(map(squared_distance, self.centres))
         return (
             profiles.withColumn("vector", self.scaling.vector())
             .withColumn("squares", F.expr(f"array({squares})"))

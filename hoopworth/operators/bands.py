@@ -34,17 +34,23 @@ def minute_bucket(minutes: Column) -> Column:
     return F.floor(bounded / _BUCKET_MINUTES)
 
 
-def band_join(bands: DataFrame, rows: DataFrame) -> DataFrame:
+def band_join(bands: DataFrame, rows: DataFrame, n_salts: int = 1) -> DataFrame:
     """Join each band to the rows of its league-season whose ``min`` lies in it.
 
     Spark would run the bare range condition as a nested loop. Repeating each band for the
-    buckets that it touches makes it an equi-join, and spreads a large league over many keys.
+    buckets that it touches makes it an equi-join. For large leagues, ``n_salts`` deals each
+    bucket's rows out to that many keys.
     """
     edges = (minute_bucket(F.expr(edge)) for edge in ("centre - delta", "centre + delta"))
     bands = bands.withColumn("_bucket", F.explode(F.sequence(*edges)))
     rows = rows.withColumn("_bucket", minute_bucket(F.col("min")))
+    keys = [*LEAGUE_SEASON, "_bucket"]
+    if n_salts > 1:
+        bands = bands.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
+        rows = rows.selectExpr("*", f"pmod(hash(*), {n_salts}) AS _salt")
+        keys.insert(0, "_salt")
     # Size estimates ignore the explode, so an automatic broadcast could be far too large.
-    return bands.join(rows.hint("merge"), [*LEAGUE_SEASON, "_bucket"]).where(in_band()).drop("_bucket")
+    return bands.join(rows.hint("merge"), keys).where(in_band()).drop("_bucket", "_salt")
 
 
 def bands_around(players: DataFrame, delta: int) -> DataFrame:

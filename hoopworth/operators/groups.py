@@ -148,6 +148,10 @@ class Groups:
 
         return self.map(by_window, by_blocks)
 
+    def with_previous(self, order: Sequence[str], *columns: str) -> Self:
+        """Add ``previous``, a struct of the ``order`` and further ``columns`` of the row before in ascending order."""
+        return self.with_preceding("previous", "max", F.struct(*order, *columns), order)
+
     def with_position(self, name: str, order: Order) -> Self:
         """Number each group's rows from 1."""
         counted = self.with_preceding(name, "sum", F.lit(1), order)

@@ -100,13 +100,14 @@ def with_ratios(linked: DataFrame) -> DataFrame:
 
 def linked_names(sources: Sources) -> DataFrame:
     """The distinct players of :func:`link_contracts`, found without multiplying any rows."""
-    paid = with_name_key(sources.salaries.where(is_paid())).selectExpr(*LINK_KEY, "true AS paid")
-    qualified = with_name_key(
-        sources.minutes.where(is_qualified()), "player_name"
-    ).selectExpr(*LINK_KEY, "false AS paid")
-    eligible = paid.union(qualified).groupBy(*LINK_KEY).agg(
-        F.expr("min(paid) != max(paid) AS has_both")
-    ).where("has_both")
+    paid = sources.salaries.where(is_paid()).selectExpr(*LEAGUE_SEASON, "player", "true AS paid")
+    qualified = sources.minutes.where(is_qualified()).selectExpr(*LEAGUE_SEASON, "player_name", "false")
+    eligible = (
+        with_name_key(paid.union(qualified))
+        .groupBy(*LINK_KEY)
+        .agg(F.expr("any(paid) AND any(NOT paid) AS has_both"))
+        .where("has_both")
+    )
     rated = with_name_key(sources.advanced.where(is_rated()))
     return splittable_join(rated, eligible, LINK_KEY, "left_semi").select(*LEAGUE_SEASON, "player").distinct()
 

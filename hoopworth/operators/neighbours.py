@@ -39,7 +39,7 @@ def nearest_neighbours(rows: DataFrame, keys: Sequence[str], n_dimensions: int,
     points = materialize(
         top_rows(rows, identity, ["id"], k)
         .groupBy(*identity)
-        .agg(F.min("id").alias("point"), F.collect_list("id").alias("ids"))
+        .agg(F.min("id").alias("point"), F.sort_array(F.collect_list("id")).alias("ids"))
     )
     curves = _along_curves(points.selectExpr("*", "true AS asks", "true AS answers"), keys, n_dimensions, seed)
     found = _search(_blocks(curves), [*curves.keys, "block"], curves.n_rows, k)
@@ -100,6 +100,8 @@ def _in_parts(blocks: DataFrame, block_key: Sequence[str]) -> DataFrame:
 
 def _search(blocks: DataFrame, block_key: Sequence[str], n_rows: int, k: int) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
+        # Sorted, so that the choice among equally near points does not depend on the shuffle.
+        block = block.sort_by("point")
         return _nearest(block.filter(block["asks"]), block.filter(block["answers"]), k)
 
     # An explicit partition count, because the few bytes of a block say little about its work.

@@ -9,6 +9,7 @@ at most ``k``, so only members whose rank sum lies within ``2k`` of the player's
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -49,15 +50,14 @@ def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     columns = [*PLAYER, "min", *RATIOS, *carried]
     sized = ranking.with_totals(
         league_rows=F.count("*"), n_wanted=F.sum(F.array_size("deltas")), reach=F.max(F.array_max("deltas"))
-    ).map(lambda rows: rows.where("n_wanted > 0"))
-    spark = sized.rows.sparkSession
-    fits = F.col("league_rows") <= _IN_MEMORY_FACTOR * group_row_limit(spark)
-    parts = [_standings_in_memory(sized.rows.where(fits), columns, ranking.n_rows)]
-    if sized.large is not None and not sized.large.where(~fits).isEmpty():
-        parts.append(_standings_by_joins(sized.large.where(~fits), columns))
-    return union_all(parts).selectExpr(
-        *columns, "delta", "group_size", *(f"int({name}) AS {name}" for name in LOCAL_RANKS)
     )
+    wanted = sized.map(lambda rows: rows.where("n_wanted > 0"))
+    fits = F.col("league_rows") <= _IN_MEMORY_FACTOR * group_row_limit(wanted.rows.sparkSession)
+    parts = [_standings_in_memory(wanted.rows.where(fits), columns, ranking.n_rows)]
+    if wanted.large is not None and not wanted.large.where(~fits).isEmpty():
+        parts.append(_standings_by_joins(wanted.large.where(~fits), columns, ranking.n_rows))
+    ranks = (f"int({name}) AS {name}" for name in LOCAL_RANKS)
+    return union_all(parts).selectExpr(*columns, "delta", "group_size", *ranks)
 
 
 def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
@@ -72,14 +72,15 @@ def peer_groups(ranking: Groups, selections: DataFrame) -> Groups:
     The selected player is ``anchor``, the member ``player``.
     """
 
-    def members(rows: DataFrame) -> DataFrame:
+    def members(rows: DataFrame, n_salts: int = 1) -> DataFrame:
         rows = materialize(rows)
         anchors = splittable_join(selections, lead_rows(rows).selectExpr(*PLAYER, "min AS centre"), PLAYER)
         own = splittable_join(rows, anchors, PLAYER).withColumn("anchor", F.col("player"))
-        others = band_join(anchors.withColumnRenamed("player", "anchor"), rows).where("player != anchor")
+        others = band_join(anchors.withColumnRenamed("player", "anchor"), rows, n_salts).where("player != anchor")
         return own.unionByName(others)
 
-    return with_value_ranks(ranking.map(members).within("anchor", "delta").remeasured(), LOCAL_RANKS)
+    groups = ranking.map(members, partial(members, n_salts=task_count(selections.sparkSession, ranking.n_rows)))
+    return with_value_ranks(groups.within("anchor", "delta").remeasured(), LOCAL_RANKS)
 
 
 def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
@@ -116,7 +117,7 @@ def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -
     return shares.repartition(n_tasks, "bundle").groupBy("bundle").applyInArrow(rank_bundle, schema)
 
 
-def _standings_by_joins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _standings_by_joins(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
     """For league-seasons of any size: no task holds a whole league, band or player."""
     anchors = materialize(lead_rows(rows).selectExpr(*columns, "min AS centre", "explode(deltas) AS delta"))
     strays = materialize(
@@ -125,7 +126,7 @@ def _standings_by_joins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy(*SELECTION, "centre", *RATIOS)
         .agg(F.count("*").alias("n_strays"))
     )
-    points = materialize(_ranked_band_points(rows, anchors, strays))
+    points = materialize(_ranked_band_points(rows, anchors, strays, task_count(rows.sparkSession, n_rows)))
     slack = strays.groupBy(*SELECTION).agg(F.expr("2 * sum(n_strays) AS slack"))
     located = materialize(
         splittable_join(splittable_join(anchors, points.where("is_sought"), _POINT), slack, SELECTION, "left")
@@ -134,20 +135,20 @@ def _standings_by_joins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_band_ranks = {name: tie_rank(span) for name, span in zip(LOCAL_RANKS, ("vorp_span", "ws_span", "sum_span"))}
     plain = located.where("slack IS NULL").withColumns({"group_size": F.col("band_size"), **in_band_ranks})
     straying = located.where("slack IS NOT NULL")
-    return union_all(
-        [plain, straying.join(_rank_among_rivals(_close_rivals(straying, strays, points)), list(SELECTION))]
-    )
+    ranked_again = _rank_among_rivals(_close_rivals(straying, strays, points))
+    return union_all([plain, straying.join(ranked_again, list(SELECTION))])
 
 
-def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame) -> DataFrame:
+def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame, n_salts: int) -> DataFrame:
     """Rank the distinct pairs of ratios in each band. Strays are located too, but weigh nothing.
 
     ``is_sought`` marks the few points at which an anchor or a stray can stand.
     """
     alike = rows.groupBy(*LEAGUE_SEASON, "min", *RATIOS).agg(F.count("*").alias("n"))
-    members = band_join(anchors.select(*_BAND).distinct(), alike).selectExpr(*_POINT, "n", "min = centre AS is_sought")
+    members = band_join(anchors.select(*_BAND).distinct(), alike, n_salts)
     points = (
-        members.unionByName(strays.selectExpr(*_POINT, "0 AS n", "true AS is_sought"))
+        members.selectExpr(*_POINT, "n", "min = centre AS is_sought")
+        .unionByName(strays.selectExpr(*_POINT, "0 AS n", "true AS is_sought"))
         .groupBy(*_POINT)
         .agg(F.sum("n").alias("n"), F.bool_or("is_sought").alias("is_sought"))
     )

@@ -32,6 +32,5 @@ def plain_sql(name: str) -> str:
         needed.setdefault(part, text)
 
     add(name)
-    return "WITH " + ",\n".join(
-        f"{part} AS MATERIALIZED (\n{text})" for part, text in needed.items()
-    ) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in needed.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

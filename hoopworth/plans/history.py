@@ -94,8 +94,5 @@ def contract_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_first AND pay_season IS NOT NULL")
     )
     keys = [*LEAGUE_SEASON, "pay_season"]
-    return clean_contracts(amounts, keys).groupBy(*keys).agg(
-        F.count_distinct("player").alias("n_players"), F.sum("salary").alias("committed"), F.max("salary").alias(
-            "largest"
-        )
-    )
+    totals = ("count(DISTINCT player) AS n_players", "sum(salary) AS committed", "max(salary) AS largest")
+    return clean_contracts(amounts, keys).groupBy(*keys).agg(*map(F.expr, totals))

@@ -94,6 +94,12 @@ def seed_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[TableSpec]
     in_parallel(warehouse.spark, *(partial(seed, table) for table in tables))
 
 
+def prepare_loads(warehouse: Warehouse, data_dir: str, recover_drift: bool) -> DataFrame:
+    """Seed all four tables while pages of all kinds are sifted, and return those."""
+    sift = partial(sift_pages, warehouse.spark, data_dir, recover_drift=recover_drift)
+    return in_parallel(warehouse.spark, sift, partial(seed_tables, warehouse, data_dir))[0]
+
+
 def load_tables(
     warehouse: Warehouse, pages: DataFrame, tables: Sequence[TableSpec] = tuple(LOADED_FROM), run_id: str | None = None
 ) -> dict[str, int]:
@@ -157,9 +163,7 @@ def ingest_all_tables(
 ) -> DataFrame:
     """Run all six loads, and count each league-season's rows before and after."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _, pages = in_parallel(
-        spark, partial(seed_tables, warehouse, data_dir), partial(sift_pages, spark, data_dir, None, recover_drift)
-    )
+    pages = prepare_loads(warehouse, data_dir, recover_drift)
     before = rows_by_load(warehouse, list(LOADED_FROM), "before")
     load_tables(warehouse, pages)
     after = rows_by_load(warehouse, list(LOADED_FROM), "after")

@@ -72,6 +72,5 @@ def league_strength(spark: SparkSession, data_dir: str, iterations: int = STRENG
         strengths = improved(links.join(others.hint("shuffle_hash"), "other"))
 
     leagues = read_input(spark, data_dir, "stored_advanced").select("league_id").distinct()
-    return leagues.join(strengths, "league_id", "left").fillna(0).withColumn(
-        "strength", without_noise(F.col("strength"))
-    )
+    rated = leagues.join(strengths, "league_id", "left").fillna(0)
+    return rated.withColumn("strength", without_noise(F.col("strength")))

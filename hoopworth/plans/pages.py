@@ -67,9 +67,7 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that appear in or vanish from a page between one fetch and the next."""
     pages = _distinct_pages(spark, data_dir, HEADER_KEYED_KINDS, with_rows=False).where("headers IS NOT NULL")
-    fetches = Groups.of(pages, PAGE_ADDRESS).with_preceding(
-        "previous", "max", F.struct(*FETCH_ORDER, "headers"), FETCH_ORDER
-    )
+    fetches = Groups.of(pages, PAGE_ADDRESS).with_previous(FETCH_ORDER, "headers")
     changes = """
         map('added', array_except(headers, previous.headers), 'removed', array_except(previous.headers, headers))"""
     return (

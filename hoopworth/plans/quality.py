@@ -29,9 +29,8 @@ def cell_coercion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def distinct_cells(source: str) -> DataFrame:
         raw = read_input(spark, data_dir, source)
-        return raw.unpivot("season", list(NUMERIC_CELLS[source]), "column_name", "cell").groupBy(
-            F.lit(source).alias("source"), "column_name", "season", "cell"
-        ).count()
+        cells = raw.unpivot("season", list(NUMERIC_CELLS[source]), "column_name", "cell")
+        return cells.groupBy(F.lit(source).alias("source"), "column_name", "season", "cell").count()
 
     # Cell texts repeat heavily, so each distinct one is parsed once.
     cell = F.col("cell")

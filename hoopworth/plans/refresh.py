@@ -2,7 +2,6 @@
 
 import logging
 from contextlib import suppress
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,18 @@ from pyspark.sql import functions as F
 from hoopworth.operators.linkage import Sources, link_contracts
 from hoopworth.operators.ranking import rank_contracts
 from hoopworth.operators.relational import splittable_join, union_all
-from hoopworth.plans.ingest import LOADED_FROM, load_tables, rows_by_load, rows_from_pages, seed_tables, sift_pages
+from hoopworth.plans.ingest import (
+    LOADED_FROM,
+    load_tables,
+    prepare_loads,
+    rows_by_load,
+    rows_from_pages,
+    seed_tables,
+    sift_pages,
+)
 from hoopworth.plans.metrics import publish_metrics
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER, RANKING_KINDS
 from hoopworth.scratch import materialize
-from hoopworth.session import in_parallel
 from hoopworth.sources.pages import usable
 from hoopworth.sources.stored import stored_table
 from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, SOURCE_TABLES
@@ -35,10 +41,7 @@ def refresh(
 
     A run that is restarted under the same ``run_id`` skips the tables that it has already published.
     """
-    spark = warehouse.spark
-    _, pages = in_parallel(
-        spark, partial(seed_tables, warehouse, data_dir), partial(sift_pages, spark, data_dir, None, recover_drift)
-    )
+    pages = prepare_loads(warehouse, data_dir, recover_drift)
     written = load_tables(warehouse, pages, run_id=run_id)
     sources = Sources(*(warehouse[table].read() for table in SOURCE_TABLES))
     written |= publish_metrics(warehouse, sources, strict, run_id)

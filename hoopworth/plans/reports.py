@@ -91,17 +91,14 @@ def payroll_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def _seasons_by_id(ranking: Groups, *tie_breakers: str) -> DataFrame:
     """The best ranked row of each ``player_id`` in each league-season."""
-    order = ascending("overall_value_rank", "salary", *tie_breakers)
-    return ranking.map(
-        lambda rows: first_rows(rows.where("player_id != ''"), [*LEAGUE_SEASON, "player_id"], order)
-    ).rows
+    keys, order = [*LEAGUE_SEASON, "player_id"], ascending("overall_value_rank", "salary", *tie_breakers)
+    return first_rows(ranking.rows.where("player_id != ''"), keys, order)
 
 
 def season_rank_moves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How each player's value rank and salary moved since the season before, in the same league."""
-    season_before = Window.partitionBy("league_id", "player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(
-        -1, -1
-    )
+    career = Window.partitionBy("player_id", "league_id").orderBy(F.col("season").cast("bigint"))
+    season_before = career.rangeBetween(-1, -1)
     return (
         _seasons_by_id(stored_ranking(spark, data_dir, warehouse_dir), "player")
         .select(
@@ -140,18 +137,15 @@ def value_frontier_layers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_layers: int = 5
 ) -> DataFrame:
     """The best tiers of contracts, each holding the players whom nobody left beats on both pay and win shares."""
-    players = paid_players(spark, data_dir, warehouse_dir).map(
-        lambda rows: materialize(rows.select(*PLAYER, "salary", "ws"))
-    )
-    return frontier_layers(players, n_layers)
+    players = paid_players(spark, data_dir, warehouse_dir)
+    return frontier_layers(players.map(lambda rows: materialize(rows.select(*PLAYER, "salary", "ws"))), n_layers)
 
 
 def best_roster_under_budget(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, roster_size: int = 10, tolerance: float = 0.08
 ) -> DataFrame:
     """For each league-season, a roster with nearly the most win shares that as many median salaries can buy."""
-    candidates = paid_players(spark, data_dir, warehouse_dir).map(
-        lambda rows: rows.where("ws > 0").select(*PLAYER, "salary", "ws")
-    )
+    players = paid_players(spark, data_dir, warehouse_dir)
+    candidates = players.map(lambda rows: rows.where("ws > 0").select(*PLAYER, "salary", "ws"))
     budgeted = candidates.with_median("median", "salary").with_columns(budget=roster_size * F.col("median"))
     return best_rosters(budgeted, roster_size, tolerance)

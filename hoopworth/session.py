@@ -20,7 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which is slower than not fusing the operators at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Jobs share many stages, and a stream repeats all of its own, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late they are, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

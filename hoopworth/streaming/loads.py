@@ -1,6 +1,7 @@
 """Keeping box statistics and the ranking current page by page, instead of once a night."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +23,18 @@ def stream_ingest_box_stats(
 ) -> DataFrame:
     """Keep ``box_stats`` current as fetched pages arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return _follow_pages(
-        warehouse, data_dir, pace, BOX_MODES, BOX_STATS, lambda pages: rows_from_pages(BOX_STATS, pages)
-    )
+    return _follow_pages(warehouse, data_dir, pace, BOX_MODES, BOX_STATS, partial(rows_from_pages, BOX_STATS))
 
 
 def stream_refresh_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Rank a league-season again whenever one of its pages arrives."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _follow_pages(
-        warehouse, data_dir, pace, RANKING_KINDS, PLAYER_METRICS, lambda pages: compute_metrics(
-            sources_from_pages(pages)
-        )
-    )
+
+    def rank(pages: DataFrame) -> DataFrame:
+        return compute_metrics(sources_from_pages(pages))
+
+    return _follow_pages(Warehouse(spark, warehouse_dir), data_dir, pace, RANKING_KINDS, PLAYER_METRICS, rank)
 
 
 def _follow_pages(

@@ -48,11 +48,8 @@ def stream_unmatched_names(
     )
     opening = advanced.where(F.col("player") != SUMMARY_NAME).select(*PLAYER, "row_id")
     closing = readable_contracts(contracts).selectExpr(*PLAYER, "bigint(NULL) AS row_id")
-    keys = with_name_key(opening.unionByName(closing)).groupBy(*LINK_KEY).agg(
-        F.count("row_id").alias("n_rows"), F.min("row_id").alias("first_row_id"), F.expr(
-            "any(row_id IS NULL) AS closed"
-        )
-    )
+    figures = ("count(row_id) AS n_rows", "min(row_id) AS first_row_id", "any(row_id IS NULL) AS closed")
+    keys = with_name_key(opening.unionByName(closing)).groupBy(*LINK_KEY).agg(*map(F.expr, figures))
     warehouse = Warehouse(spark, warehouse_dir)
 
     def apply(changed: DataFrame, run_id: str) -> None:
@@ -101,9 +98,7 @@ def stream_page_changes(
 
 
 def _content_changes(digests: DataFrame) -> DataFrame:
-    fetches = Groups.of(digests, PAGE_ADDRESS).with_preceding(
-        "previous", "max", F.struct(*FETCH_ORDER, "digest"), FETCH_ORDER
-    )
+    fetches = Groups.of(digests, PAGE_ADDRESS).with_previous(FETCH_ORDER, "digest")
     figures = (
         "count(*) AS n_fetches",
         "count(changed_at) AS n_changes",

@@ -8,8 +8,8 @@ from hoopworth.session import GROUP_ROW_LIMIT, build_session
 from tests.support.odd_data import odd_tables
 from tests.support.tables import write_tables
 
-# Many tiny queries run faster with a small young generation and without the optimising compiler.
-QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+# Many tiny queries need little memory for rows, but much for generated code.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m"
 
 
 def pytest_addoption(parser):
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -235,9 +235,8 @@ def metrics(advanced: list[dict], paid: list[dict], played: list[dict]) -> list[
 
     contracts, times = by_key(paid, "player"), by_key(played, "player_name")
     linked = [
-        pick(
-            row, *LEAGUE, "player", "player_id", "vorp", "bpm", "per", "ws"
-        ) | pick(contract, "salary") | pick(time, "min")
+        pick(row, *LEAGUE, "player", "player_id", "vorp", "bpm", "per", "ws")
+        | {"salary": contract["salary"], "min": time["min"]}
         for key, rows in by_key(advanced, "player").items()
         for row in rows
         for contract in contracts[key]
@@ -248,9 +247,8 @@ def metrics(advanced: list[dict], paid: list[dict], played: list[dict]) -> list[
         for figure in ("vorp", "ws"):
             for row, rank in zip(league, tie_ranks(-row[figure] / row["salary"] for row in league)):
                 row.update({f"{figure}_per_dollar": row[figure] / row["salary"], f"{figure}_per_dollar_rank": rank})
-        for row, rank in zip(
-            league, tie_ranks(row["vorp_per_dollar_rank"] + row["ws_per_dollar_rank"] for row in league)
-        ):
+        sums = (row["vorp_per_dollar_rank"] + row["ws_per_dollar_rank"] for row in league)
+        for row, rank in zip(league, tie_ranks(sums)):
             row["overall_value_rank"] = rank
     return linked
 
@@ -274,9 +272,8 @@ def load(data_dir: str, name: str) -> tuple[list[dict], set[tuple], list[dict]]:
     before = [row for row in read_rows(data_dir, stored) if row.get("mode", name) == name]
     of_kind = current(pages(data_dir), kind)
     replaced = set(grouped(of_kind, *LEAGUE))
-    return before, replaced, [
-        row for row in before if (row["league_id"], row["season"]) not in replaced
-    ] + rows_from(of_kind)
+    kept = [row for row in before if (row["league_id"], row["season"]) not in replaced]
+    return before, replaced, kept + rows_from(of_kind)
 
 
 def refreshed_metrics(data_dir: str) -> list[dict]:

@@ -30,9 +30,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {name: [] for name in INPUT_SCHEMAS}
 
     def figure(low: int, high: int) -> float | None:
-        return pick.choice(
-            [None, nan, inf, -inf, -0.0, 2.675]
-        ) if pick.random() < 0.06 else pick.randint(low, high) / 10
+        if pick.random() < 0.06:
+            return pick.choice([None, nan, inf, -inf, -0.0, 2.675])
+        return pick.randint(low, high) / 10
 
     def cell() -> str | None:
         return pick.choice(AWKWARD_CELLS) if pick.random() < 0.1 else str(pick.randint(-5, 300) / 10)
@@ -153,9 +153,8 @@ def advanced_page(rows: list[dict]) -> str:
         link = f"<a>{escape(row['player'])}</a>"
         name = f'<td data-stat="name_display" data-append-csv="{escape(row["player_id"])}">{link}</td>'
         stats = {"team_name_abbr": row.get("team"), **{figure: row.get(figure) for figure in ADVANCED_FIGURES}}
-        body += "<tr>" + name + "".join(
-            f'<td data-stat="{stat}">{text}</td>' for stat, text in stats.items() if text is not None
-        ) + "</tr>\n"
+        cells = (f'<td data-stat="{stat}">{text}</td>' for stat, text in stats.items() if text is not None)
+        body += f"<tr>{name}{''.join(cells)}</tr>\n"
     return f'<html><body><table id="advanced"><tbody>{body}</tbody></table></body></html>'
 
 

@@ -54,7 +54,7 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a job's plain SQL."""
-    with duckdb.connect(config={"threads": 4}) as connection:
+    with duckdb.connect(config={"threads": 4, "temp_directory": ""}) as connection:
         for table in INPUT_SCHEMAS:
             connection.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
         return connection.sql(plain_sql(name)).to_arrow_table()

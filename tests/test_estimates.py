@@ -21,9 +21,8 @@ def test_salary_quantiles(spark, data_dir):
     for row in result:
         salaries = np.array([stored["salary"] for stored in seasons[row["season"],]])
         assert row["n_salaries"] == len(salaries)
-        assert 100 * np.mean(salaries < row["salary"]) - 0.5 <= row["percent"] <= 100 * np.mean(
-            salaries <= row["salary"]
-        ) + 0.5
+        below, at_or_below = 100 * np.mean(salaries < row["salary"]), 100 * np.mean(salaries <= row["salary"])
+        assert below - 0.5 <= row["percent"] <= at_or_below + 0.5
 
 
 def test_distinct_players(spark, data_dir):

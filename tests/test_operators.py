@@ -50,9 +50,8 @@ def test_groups_of_both_sizes(spark, tiny_group_limit):
 
 def test_identical_rows_of_a_large_group_get_distinct_positions(spark, tiny_group_limit):
     copies = Groups.of(spark.range(500).selectExpr("1 AS key", "'same' AS value"), ["key"])
-    assert sorted(
-        row["position"] for row in rows_of(copies.with_position("position", ["value"]).rows)
-    ) == list(range(1, 501))
+    positions = [row["position"] for row in rows_of(copies.with_position("position", ["value"]).rows)]
+    assert sorted(positions) == list(range(1, 501))
 
 
 RANKED_ROWS = st.fixed_dictionaries(

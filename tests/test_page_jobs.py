@@ -158,10 +158,9 @@ def test_restart_after_a_stop_in_the_minutes_load(spark, data_dir, tmp_path):
         assert counts(name, "rows_before") == sizes(before)
         assert counts(name, "rows_at_stop") == sizes(before if name in ("minutes", "player_metrics") else after)
         assert counts(name, "rows_after") == sizes(after)
-    assert len(
-        list((tmp_path / "minutes" / "loads").iterdir())
-    ) == 3, "the copy, the stopped load and the restarted one"
-    assert len(list((tmp_path / "salaries" / "loads").iterdir())) == 2, "a published load is not repeated"
+    n_loads = Counter(folder.parents[1].name for folder in tmp_path.glob("*/loads/*"))
+    assert n_loads["minutes"] == 3, "the copy, the stopped load and the restarted one"
+    assert n_loads["salaries"] == 2, "a published load is not repeated"
     assert_same_rows(Warehouse(spark, str(tmp_path))[PLAYER_METRICS].read().drop("updated_at"), metrics)
 
 

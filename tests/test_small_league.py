@@ -77,9 +77,8 @@ def test_bands_are_not_symmetric(spark, league_dir):
 
 def test_one_selected_player(spark, league_dir):
     (card,) = peer_card(spark, league_dir, player="Di Evans III", delta=4).collect()
-    assert (
-        card.salary_label, card.group_rank_label, card.group_percentile_label
-    ) == ("$5,000,000", "3 of 3", "Top 33.3%")
+    assert card.salary_label == "$5,000,000"
+    assert (card.group_rank_label, card.group_percentile_label) == ("3 of 3", "Top 33.3%")
     table = peer_table(spark, league_dir, player="Di Evans III")
     assert by_first_column(table.select("position", "player", "is_selected")) == {
         1: ("Cy Dunn", False),

@@ -4,13 +4,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hoopworth.plans.database import BOX_TABLES, database_export
 from hoopworth.plans.ingest import ingest_advanced_stats
 from hoopworth.plans.snapshots import upsert_salaries
 from hoopworth.scratch import SHARED_FOLDER, materialize, scratch_scope, shared_folder
 from hoopworth.sources import warehouse as warehouse_module
-from hoopworth.sources.database import Database
+from hoopworth.sources.database import Database, in_memory_url
 from hoopworth.sources.tables import SALARIES
 from hoopworth.sources.warehouse import Warehouse
 from tests.support.by_hand import pick
@@ -118,7 +119,7 @@ def test_merging_salaries_stamps_only_what_changed(spark, tmp_path):
 
 
 def test_database_table_keeps_its_rows_when_a_load_fails(spark, salaries):
-    database = Database(spark, "jdbc:derby:memory:failed_load;create=true", connections=2)
+    database = Database(spark, in_memory_url(spark), connections=2)
     assert not database.has_table(SALARIES)
     database.replace(SALARIES, salaries((1, "'old'")))
     assert database.replace(SALARIES, salaries((1, "''"), (1, "'é 😀 '"), (2, "repeat('x', 40000)"))) == 3
@@ -127,8 +128,21 @@ def test_database_table_keeps_its_rows_when_a_load_fails(spark, salaries):
     assert players(database.read(SALARIES)) == ["", "x" * 40000, "é 😀 "]
 
 
+def test_rows_inserted_twice_by_a_retried_task_do_not_reach_the_table(spark, salaries, monkeypatch):
+    repeats = iter([2, 1])
+
+    def insert_repeatedly(*arguments, insert=DataFrameWriter.jdbc):
+        for _ in range(next(repeats)):
+            insert(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_repeatedly)
+    database = Database(spark, in_memory_url(spark))
+    database.replace(SALARIES, salaries((1, "'a'"), (1, "'a'")))
+    assert players(database.read(SALARIES)) == ["a", "a"]
+
+
 def test_export_fills_seven_database_tables(spark, odd_dir):
-    url = "jdbc:derby:memory:export;create=true"
+    url = in_memory_url(spark)
     written = dict(database_export(spark, odd_dir, url=url).collect())
     assert len(written) == 7 and written["player_metrics"] == run_sql("player_metrics", odd_dir).num_rows
     per_36 = Database(spark, url).read(BOX_TABLES["per_36"])
