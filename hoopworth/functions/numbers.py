@@ -1,5 +1,6 @@
 """Reading numbers from cell text, and the arithmetic on them. Whatever is not a number is null."""
 
+from collections.abc import Iterable
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,7 @@ def is_finite(value: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """Turn NaN and infinities into null, and -0.0 into 0.0."""
-    # The remainder leaves finite values as they are and makes infinities NaN. Unlike a condition
-    # it mentions the value once, so a costly expression is not compiled and evaluated twice.
-    return F.nanvl(value % inf, F.lit(None)) + 0.0
+    return F.when(F.abs(value) < inf, value + 0.0)
 
 
 def finite_figures(rows: DataFrame) -> DataFrame:
@@ -35,9 +34,17 @@ def parse_number(cell: Column) -> Column:
     return F.when(cell.rlike(_PLAIN_NUMBER), finite(cell.try_cast("double")))
 
 
-def parse_grouped_number(cell: Column) -> Column:
-    """Like :func:`parse_number`, but commas may separate the digits of the whole part."""
-    return F.when(cell.rlike(_GROUPED_NUMBER), finite(F.replace(cell, F.lit(",")).try_cast("double")))
+def parse_numbers(rows: DataFrame, columns: Iterable[str], grouped: bool = False) -> DataFrame:
+    """Read whole columns like :func:`parse_number`. If ``grouped``, commas may separate the whole part's digits.
+
+    Overflow is dealt with in a second step, so that each cell is converted only once.
+    """
+
+    def decimal(cell: Column) -> Column:
+        pattern, digits = (_GROUPED_NUMBER, F.replace(cell, F.lit(","))) if grouped else (_PLAIN_NUMBER, cell)
+        return F.when(cell.rlike(pattern), digits.try_cast("double"))
+
+    return finite_figures(rows.withColumns({name: decimal(F.col(name)) for name in columns}))
 
 
 def parse_money(cell: Column) -> Column:

@@ -4,12 +4,12 @@ The rules are the same whether the rows were just read from pages or delivered a
 extracted. ``keys`` name the population within which a traded player's rows compete.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopworth.functions.numbers import parse_money, parse_number, two_point_pct
+from hoopworth.functions.numbers import parse_money, parse_numbers, two_point_pct
 from hoopworth.operators.relational import splittable_join
 from hoopworth.schemas import ADVANCED_FIGURES, BOX_FIGURES, BOX_HEADERS, HEADER_NAME, LEAGUE_SEASON, SUMMARY_NAME
 
@@ -46,7 +46,7 @@ def prefer_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def clean_advanced(rows: DataFrame, keys: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """Advanced statistics without summary rows. A row with unreadable figures stays."""
     kept = prefer_totals(rows.where(F.col("player") != SUMMARY_NAME), keys)
-    return kept.withColumns({name: parse_number(F.col(name)) for name in ADVANCED_FIGURES})
+    return parse_numbers(kept, ADVANCED_FIGURES)
 
 
 def readable_contracts(rows: DataFrame) -> DataFrame:
@@ -60,13 +60,14 @@ def clean_contracts(rows: DataFrame, keys: Sequence[str] = LEAGUE_SEASON) -> Dat
     return readable_contracts(rows).select(*keys, "player", "salary").distinct()
 
 
-def clean_box(
-    rows: DataFrame, keys: Sequence[str] = LEAGUE_SEASON, read_number: Callable[[Column], Column] = parse_number
-) -> DataFrame:
-    """Box statistics of any number of modes, with the two-point percentage derived."""
+def clean_box(rows: DataFrame, keys: Sequence[str] = LEAGUE_SEASON, grouped: bool = False) -> DataFrame:
+    """Box statistics of any number of modes, with the two-point percentage derived.
+
+    ``grouped`` allows thousands commas, which pages have in their season totals.
+    """
     kept = prefer_totals(rows.where(names_a_player()), [*keys, "mode"])
     return (
-        kept.withColumns({name: read_number(F.col(name)) for name in BOX_HEADERS})
+        parse_numbers(kept, BOX_HEADERS, grouped)
         .withColumn("fg2_pct", two_point_pct(F.col("fg"), F.col("fga"), F.col("fg3"), F.col("fg3a")))
         .withColumnsRenamed({"mp": "min", "trb": "reb"})
         .select(*(name for name in kept.columns if name not in BOX_HEADERS), *BOX_FIGURES)

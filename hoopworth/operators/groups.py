@@ -109,7 +109,7 @@ class Groups:
         return replace(self, small=small, large=again.large, is_stored=True)
 
     def regrouped(self, keys: Sequence[str]) -> Self:
-        """Undo :meth:`within`. ``keys`` must include those by which the groups were measured."""
+        """Group by other ``keys``, which must include those by which the groups were measured."""
         return replace(self, keys=tuple(keys))
 
     def with_columns(self, **columns: Column) -> Self:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import finite_figures, is_finite
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.linkage import LINK_KEY, Sources, is_paid, is_qualified, is_rated, with_name_key, with_ratios
+from hoopworth.operators.linkage import Sources, is_paid, is_qualified, is_rated, with_name_key, with_ratios
 from hoopworth.operators.relational import first_rows, union_all
-from hoopworth.schemas import ADVANCED_FIGURES, PLAYER
+from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON, PLAYER
 from hoopworth.scratch import materialize
 
 _MATCH_LABELS = {"salary": "salary_match", "min": "minutes_match"}
@@ -27,35 +27,39 @@ _MATCH_LABELS = {"salary": "salary_match", "min": "minutes_match"}
 
 def link_one_to_one(sources: Sources) -> DataFrame:
     """One row per qualified person with a salary, with production per dollar and both match labels."""
+    people = _people(sources.advanced)
+    claims = people.select(*PLAYER, "name_key", "player_id", "ws", "person")
+    parties = union_all([claims.withColumn("figure", F.explode(F.lit(list(_MATCH_LABELS)))), _offers(sources)])
+    found = (
+        F.expr(f"max({column}) FILTER (WHERE figure = '{figure}') AS {name}")
+        for figure, label in _MATCH_LABELS.items()
+        for column, name in (("value", figure), ("match", label))
+    )
+    linked = people.join(_matches(parties).groupBy("person").agg(*found), "person")
+    return with_ratios(linked.where(is_rated() & is_paid() & is_qualified()))
+
+
+def _people(advanced: DataFrame) -> DataFrame:
+    """The fullest advanced row of each person, with a ``person`` number that is written down so that it stays put."""
     fullest_first = [F.desc_nulls_last(is_rated()), *(F.desc_nulls_last(name) for name in reversed(ADVANCED_FIGURES))]
-    people = first_rows(finite_figures(sources.advanced), [*PLAYER, "player_id"], fullest_first)
-    people = materialize(with_name_key(people).withColumn("person", F.monotonically_increasing_id()))
+    people = first_rows(finite_figures(advanced), [*PLAYER, "player_id"], fullest_first)
+    return materialize(with_name_key(people).withColumn("person", F.monotonically_increasing_id()))
+
 
+def _offers(sources: Sources) -> DataFrame:
+    """The distinct salaries and minutes that can be claimed, as ``figure`` and ``value``."""
     salaries = sources.salaries.where(is_paid()).selectExpr(*PLAYER, "'salary' AS figure", "salary AS value")
-    minutes = sources.minutes.withColumnRenamed("player_name", "player").where(is_finite(F.col("min")))
-    offers = with_name_key(
-        salaries.unionByName(minutes.selectExpr(*PLAYER, "'min' AS figure", "min AS value")).distinct()
-    )
-    claims = people.select(
-        *LINK_KEY, "player", "player_id", "ws", "person", F.explode(F.lit(list(_MATCH_LABELS))).alias("figure")
-    )
+    minutes = sources.minutes.where(is_finite(F.col("min"))).selectExpr(*LEAGUE_SEASON, "player_name", "'min'", "min")
+    return with_name_key(salaries.union(minutes).distinct())
 
-    parties = Groups.of(
-        union_all([claims, offers]).withColumn("is_claim", F.expr("person IS NOT NULL")), [*LINK_KEY, "figure"]
-    )
-    by_name = _queue(parties.within("player"), "exact_name").map(materialize)
-    left_over = by_name.map(lambda rows: rows.where("match IS NULL AND name_key != ''").select(*parties.rows.columns))
-    by_key = _queue(left_over.regrouped(parties.keys), "name_key")
-    matches = _pairs(by_name).unionByName(_pairs(by_key))
-
-    found = []
-    for figure, label in _MATCH_LABELS.items():
-        found += [
-            f"max(value) FILTER (WHERE figure = '{figure}') AS {figure}",
-            f"max(match) FILTER (WHERE figure = '{figure}') AS {label}",
-        ]
-    linked = people.join(matches.groupBy("person").agg(*map(F.expr, found)), "person")
-    return with_ratios(linked.where(is_rated() & is_paid() & is_qualified()))
+
+def _matches(parties: DataFrame) -> DataFrame:
+    """Pair claims with offers by exact name, then those left over by name key."""
+    parties = parties.withColumn("is_claim", F.expr("person IS NOT NULL"))
+    keys = ["name_key", *LEAGUE_SEASON, "figure"]
+    by_name = _queue(Groups.of(parties, keys).within("player"), "exact_name").map(materialize)
+    left_over = by_name.map(lambda rows: rows.where("match IS NULL AND name_key != ''").select(*parties.columns))
+    return _pairs(by_name).unionByName(_pairs(_queue(left_over.regrouped(keys), "name_key")))
 
 
 def _queue(parties: Groups, label: str) -> Groups:
@@ -66,7 +70,7 @@ def _queue(parties: Groups, label: str) -> Groups:
              WHEN n_claims + n_offers = 2 THEN '{label}'
              ELSE 'by_order' END"""
     counted = parties.with_totals(n_claims=F.count("person"), n_offers=F.count("value"))
-    queued = counted.within("is_claim").with_position("place", order)
+    queued = counted.regrouped([*parties.keys, "is_claim"]).with_position("place", order)
     return queued.regrouped(parties.keys).with_columns(match=F.expr(match))
 
 

@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopworth.functions.numbers import finite_figures, parse_grouped_number
+from hoopworth.functions.numbers import finite_figures
 from hoopworth.operators.cleaning import clean_advanced, clean_box, clean_contracts, minutes_per_game
 from hoopworth.operators.linkage import Sources
 from hoopworth.operators.relational import union_all
 from hoopworth.operators.renamed_columns import find_renamed_columns, restore_headers
 from hoopworth.plans.pages import read_parsed_pages
 from hoopworth.schemas import BOX_MODES, LEAGUE_SEASON
-from hoopworth.scratch import materialize
+from hoopworth.scratch import materialize, scratch_scope
 from hoopworth.session import in_parallel
 from hoopworth.sources.inputs import has_input, read_input
 from hoopworth.sources.pages import (
@@ -54,7 +54,7 @@ def rows_from_pages(table: TableSpec, pages: DataFrame, keys: Sequence[str] = LE
         return clean_advanced(advanced_page_rows(pages, keys), keys)
     if table == SALARIES:
         return clean_contracts(contract_page_rows(pages, keys), keys)
-    box = clean_box(box_page_rows(pages, keys, LOADED_FROM[table]), keys, parse_grouped_number)
+    box = clean_box(box_page_rows(pages, keys, LOADED_FROM[table]), keys, grouped=True)
     return minutes_per_game(box) if table == MINUTES else box
 
 
@@ -130,7 +130,8 @@ def _ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: TableSpec, kinds: Sequence[str] | None = None
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    load_tables(warehouse, sift_pages(spark, data_dir, kinds or LOADED_FROM[table]), [table])
+    with scratch_scope(spark):
+        load_tables(warehouse, sift_pages(spark, data_dir, kinds or LOADED_FROM[table]), [table])
     return warehouse[table].read().drop("updated_at")
 
 

@@ -21,7 +21,7 @@ from hoopworth.plans.ingest import (
 )
 from hoopworth.plans.metrics import publish_metrics
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER, RANKING_KINDS
-from hoopworth.scratch import materialize
+from hoopworth.scratch import materialize, scratch_scope
 from hoopworth.sources.pages import usable
 from hoopworth.sources.stored import stored_table
 from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, SOURCE_TABLES
@@ -41,10 +41,10 @@ def refresh(
 
     A run that is restarted under the same ``run_id`` skips the tables that it has already published.
     """
-    pages = prepare_loads(warehouse, data_dir, recover_drift)
-    written = load_tables(warehouse, pages, run_id=run_id)
-    sources = Sources(*(warehouse[table].read() for table in SOURCE_TABLES))
-    written |= publish_metrics(warehouse, sources, strict, run_id)
+    with scratch_scope(warehouse.spark):
+        written = load_tables(warehouse, prepare_loads(warehouse, data_dir, recover_drift), run_id=run_id)
+        sources = Sources(*(warehouse[table].read() for table in SOURCE_TABLES))
+        written |= publish_metrics(warehouse, sources, strict, run_id)
     log.info("refreshed %s: %s", warehouse.location, written)
     return written
 

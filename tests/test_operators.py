@@ -54,6 +54,21 @@ def test_identical_rows_of_a_large_group_get_distinct_positions(spark, tiny_grou
     assert sorted(positions) == list(range(1, 501))
 
 
+def test_positions_survive_the_loss_of_shuffle_output(spark, tiny_group_limit):
+    copies = Groups.of(spark.range(500).selectExpr("1 AS key", "id div 200 AS value", "id"), ["key"])
+    numbered = copies.with_position("position", ["value"]).rows.repartition(4, "id")
+    before = sorted(numbered.collect())
+
+    # Forgetting the first output of each shuffle is what Spark does when the executor that held it is lost.
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    outputs = environment.mapOutputTracker()
+    newest = sorted(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))[-4:]
+    for shuffle_id in newest:
+        outputs.unregisterMapOutput(shuffle_id, 0, environment.blockManager().blockManagerId())
+    assert not outputs.findMissingPartitions(newest[-1]).get().isEmpty()
+    assert sorted(numbered.collect()) == before
+
+
 RANKED_ROWS = st.fixed_dictionaries(
     {
         "league_id": st.sampled_from([1, 1, 1, 2]),
