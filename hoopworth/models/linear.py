@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 _INTERCEPT = "(intercept)"
+# Any double times this can be squared without overflow.
+_SHRINK = 2.0**-600
 
 
 def save_figures(warehouse: Warehouse, name: str, figures: dict[str, float | None]) -> None:
@@ -40,7 +42,7 @@ class LinearModel:
     def least_squares(cls, rows: DataFrame, features: Sequence[str], label: str) -> Self:
         """The exact unpenalised fit, from the means and covariances of one aggregation.
 
-        Features that repeat one another share their weight, and no rows give the zero model.
+        Values must be finite. Features that repeat one another share their weight, and no rows give the zero model.
         """
         names = [*features, label]
         means, covariances = rows.selectExpr(
@@ -50,6 +52,10 @@ class LinearModel:
         if means[-1] is None:
             return cls(0.0, dict.fromkeys(features, 0.0))
         matrix = np.reshape(covariances, (len(features), len(names)))
+        if overflowing := [name for name, variance in zip(features, matrix.diagonal()) if not np.isfinite(variance)]:
+            shrunk = rows.withColumns({name: F.col(name) * _SHRINK for name in overflowing})
+            model = cls.least_squares(shrunk, features, label)
+            return cls(model.intercept, model.weights | {name: model.weights[name] * _SHRINK for name in overflowing})
         # Solving in correlations keeps a feature with a tiny unit from being taken for noise.
         spreads = np.sqrt(matrix.diagonal())
         spreads[spreads == 0] = 1.0

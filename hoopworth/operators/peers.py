@@ -133,10 +133,12 @@ def _standings_by_joins(rows: DataFrame, columns: Sequence[str], n_rows: int) ->
     )
 
     in_band_ranks = {name: tie_rank(span) for name, span in zip(LOCAL_RANKS, ("vorp_span", "ws_span", "sum_span"))}
-    plain = located.where("slack IS NULL").withColumns({"group_size": F.col("band_size"), **in_band_ranks})
+    plain = located.where("slack IS NULL").withColumns(in_band_ranks)
     straying = located.where("slack IS NOT NULL")
-    ranked_again = _rank_among_rivals(_close_rivals(straying, strays, points))
-    return union_all([plain, straying.join(ranked_again, list(SELECTION))])
+    ranked_again = straying.join(_rank_among_rivals(_close_rivals(straying, strays, points)), list(SELECTION))
+    band_sizes = points.groupBy(*_BAND).agg(F.sum("n").alias("band_size"))
+    standings = splittable_join(union_all([plain, ranked_again]), band_sizes, _BAND)
+    return standings.withColumn("group_size", F.expr("band_size + coalesce(slack div 2, 0)"))
 
 
 def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame, n_salts: int) -> DataFrame:
@@ -157,7 +159,6 @@ def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame,
         .with_spans("n", vorp_span=-F.col("vorp_per_dollar"), ws_span=-F.col("ws_per_dollar"))
         .with_columns(rank_sum=tie_rank("vorp_span") + tie_rank("ws_span"))
         .with_spans("n", sum_span=F.col("rank_sum"))
-        .with_totals(band_size=F.sum("n"))
         .rows
     )
 
@@ -190,7 +191,6 @@ def _rank_among_rivals(rivals: DataFrame) -> DataFrame:
         .with_columns(rank_among_rivals=tie_rank("rival_span"))
     )
     figures = (
-        "max(band_size) + sum(n_strays) AS group_size",
         "max(vorp_rank) FILTER (WHERE is_anchor) AS local_vorp_rank",
         "max(ws_rank) FILTER (WHERE is_anchor) AS local_ws_rank",
         "min(sum_span.before) + max(rank_among_rivals) FILTER (WHERE is_anchor) AS local_value_rank",

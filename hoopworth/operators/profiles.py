@@ -1,5 +1,6 @@
 """Playing styles as points: five per-36 figures, scaled so that each counts alike."""
 
+from math import isfinite
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,7 @@ def style_profiles(box: DataFrame) -> DataFrame:
 
 
 def fit_scaling(profiles: DataFrame) -> Scaling:
-    """Measure all profiles in one pass."""
+    """Measure all profiles in one pass. A figure whose spread overflows is ignored, like one without any."""
     arrays = (", ".join(f"{function}({name})" for name in PROFILE_FIGURES) for function in ("avg", "stddev_pop"))
-    return Scaling(*profiles.selectExpr(*(f"array({array})" for array in arrays)).first())
+    means, spreads = profiles.selectExpr(*(f"array({array})" for array in arrays)).first()
+    return Scaling(means, [spread if spread and isfinite(spread) else 0.0 for spread in spreads])

@@ -8,12 +8,10 @@ of what a load costs.
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from html import unescape
 
-# An element is (tag, text of its attributes, children); a child is an element or a string.
-Element = tuple[str, str, list]
-
 # Cell texts that stand for a missing value.
 MISSING = dict.fromkeys(["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"])
 
@@ -52,6 +50,15 @@ _ENDS = {"li": "li", "option": "option", "p": "p", "div": "p", "table": "p"}
 _MAX_SPAN = {"colspan": 1_000, "rowspan": 65_534}
 
 
+@dataclass(slots=True)
+class Element:
+    """A tag, the unparsed text of its attributes, and the elements and texts inside it."""
+
+    tag: str
+    attributes: str
+    children: list
+
+
 def attribute_rows(html: str, table_id: str) -> list[tuple[bool, list[tuple]]] | None:
     """The rows in the first ``tbody`` of the table with that id, or None if there is none.
 
@@ -60,7 +67,7 @@ def attribute_rows(html: str, table_id: str) -> list[tuple[bool, list[tuple]]] |
     """
     attributes = cache(_attributes)
     tables = _elements(_parse(html, keep_hidden=True), "table")
-    table = next((table for table in tables if attributes(table[1]).get("id") == table_id), None)
+    table = next((table for table in tables if attributes(table.attributes).get("id") == table_id), None)
     bodies = _children(table, "tbody") if table else []
     if not bodies:
         return None
@@ -68,12 +75,12 @@ def attribute_rows(html: str, table_id: str) -> list[tuple[bool, list[tuple]]] |
     for row in _children(bodies[0], "tr"):
         cells = {}
         for cell in _children(row, "td"):
-            found = attributes(cell[1])
+            found = attributes(cell.attributes)
             stat = found.get("data-stat")
             if stat is not None and stat not in cells:
-                has_link = len(cell[2]) > 1 and any(_elements(cell, "a"))
+                has_link = len(cell.children) > 1 and any(_elements(cell, "a"))
                 cells[stat] = (stat, _text(cell).strip(), found.get("data-append-csv"), has_link)
-        rows.append(("thead" in attributes(row[1]).get("class", "").split(), list(cells.values())))
+        rows.append(("thead" in attributes(row.attributes).get("class", "").split(), list(cells.values())))
     return rows
 
 
@@ -88,48 +95,48 @@ def header_rows(html: str) -> tuple[list[str | None], list[list[str | None]]] |
         return None
     sections = {name: [] for name in _SECTIONS}
     for child in _children(table, "tr", *_SECTIONS):
-        if child[0] == "tr":
+        if child.tag == "tr":
             sections["tbody"].append(child)
         else:
-            sections[child[0]] += _children(child, "tr")
+            sections[child.tag] += _children(child, "tr")
     head, body, foot = ([_children(row, "td", "th") for row in rows] for rows in sections.values())
     if not head:
-        while body and body[0] and all(cell[0] == "th" for cell in body[0]):
+        while body and body[0] and all(cell.tag == "th" for cell in body[0]):
             head.append(body.pop(0))
     headers = _grid(head)[-1] if head else []
     return headers, [row[: len(headers)] for row in _grid(body) + _grid(foot)]
 
 
 def _parse(html: str, keep_hidden: bool) -> Element:
-    root = ("#page", "", [])
+    root = Element("#page", "", [])
     path = [root]
     for run, _, tag, attributes, end_tag, text, closed, tail in _TOKEN.findall(html):
         if run:
             _make_room(path, "td")
-            path[-1][2].append(("td", _RUN, run[len("td>") :].replace("</td>", "").split("<td>")))
+            path[-1].children.append(Element("td", _RUN, run[len("td>") :].replace("</td>", "").split("<td>")))
         elif tag:
             tag = tag.lower()
-            if (path[-1][0], tag) not in _USUAL_NESTING:
+            if (path[-1].tag, tag) not in _USUAL_NESTING:
                 _make_room(path, tag)
             if tag not in _VOID:
-                element = (tag, attributes, [_decode(text) if "&" in text else text])
+                element = Element(tag, attributes, [_decode(text) if "&" in text else text])
                 if keep_hidden or not attributes or not _is_hidden(attributes):
-                    path[-1][2].append(element)
+                    path[-1].children.append(element)
                 if not closed:
                     path.append(element)
                 text = tail
-        elif end_tag == path[-1][0]:
+        elif end_tag == path[-1].tag:
             path.pop()
         elif end_tag:
             _close(path, end_tag.lower())
         if text:
-            path[-1][2].append(_decode(text) if "&" in text else text)
+            path[-1].children.append(_decode(text) if "&" in text else text)
     return root
 
 
 def _innermost(path: list[Element], tags: tuple[str, ...]) -> int:
     depth = len(path) - 1
-    while depth and path[depth][0] not in tags:
+    while depth and path[depth].tag not in tags:
         depth -= 1
     return depth
 
@@ -137,7 +144,7 @@ def _innermost(path: list[Element], tags: tuple[str, ...]) -> int:
 def _close(path: list[Element], tag: str) -> None:
     """Apply an end tag. A stray one does nothing, and none reaches out of its table."""
     depth = _innermost(path, (tag, "table"))
-    if path[depth][0] == tag:
+    if path[depth].tag == tag:
         del path[depth:]
 
 
@@ -146,12 +153,12 @@ def _make_room(path: list[Element], tag: str) -> None:
     if tag in _TABLE_PARENTS:
         if depth := _innermost(path, _TABLE_PARENTS[tag]):
             del path[depth + 1 :]
-            if tag in ("td", "th") and path[-1][0] != "tr":
-                path.append(("tr", "", []))
-                path[-2][2].append(path[-1])
-    elif path[-1][0] == _ENDS.get(tag):
+            if tag in ("td", "th") and path[-1].tag != "tr":
+                path.append(Element("tr", "", []))
+                path[-2].children.append(path[-1])
+    elif path[-1].tag == _ENDS.get(tag):
         path.pop()
-    elif tag == "table" and path[-1][0] in _TABLE_PARENTS["td"]:
+    elif tag == "table" and path[-1].tag in _TABLE_PARENTS["td"]:
         _close(path, "table")
 
 
@@ -172,20 +179,20 @@ def _is_hidden(attributes: str) -> bool:
 
 
 def _children(element: Element, *tags: str) -> list[Element]:
-    return [child for child in element[2] if type(child) is tuple and child[0] in tags]
+    return [child for child in element.children if type(child) is Element and child.tag in tags]
 
 
 def _descendants(element: Element) -> Iterator[Element | str]:
-    pending = element[2][::-1]
+    pending = element.children[::-1]
     while pending:
         node = pending.pop()
         yield node
-        if type(node) is tuple:
-            pending += node[2][::-1]
+        if type(node) is Element:
+            pending += node.children[::-1]
 
 
 def _elements(element: Element, tag: str) -> Iterator[Element]:
-    return (node for node in _descendants(element) if type(node) is tuple and node[0] == tag)
+    return (node for node in _descendants(element) if type(node) is Element and node.tag == tag)
 
 
 def _has_text(element: Element) -> bool:
@@ -193,8 +200,8 @@ def _has_text(element: Element) -> bool:
 
 
 def _text(cell: Element) -> str:
-    if len(cell[2]) == 1:
-        return cell[2][0]
+    if len(cell.children) == 1:
+        return cell.children[0]
     return "".join([node for node in _descendants(cell) if type(node) is str])
 
 
@@ -212,7 +219,7 @@ def _span(attributes: dict[str, str], name: str) -> int:
 
 def _single_cells(cells: list[Element]) -> Iterator[Element]:
     for cell in cells:
-        yield from (("td", "", [text]) for text in cell[2]) if cell[1] == _RUN else [cell]
+        yield from (Element("td", "", [text]) for text in cell.children) if cell.attributes == _RUN else [cell]
 
 
 def _grid(rows: list[list[Element]]) -> list[list[str | None]]:
@@ -225,12 +232,12 @@ def _grid(rows: list[list[Element]]) -> list[list[str | None]]:
         for cell in _single_cells(cells) if taken else cells:
             while len(values) in taken:
                 values.append(taken[len(values)])
-            if cell[1] == _RUN:
-                values += map(MISSING.get, cell[2], cell[2])
-            elif "span" not in cell[1].lower():
+            if cell.attributes == _RUN:
+                values += map(MISSING.get, cell.children, cell.children)
+            elif "span" not in cell.attributes.lower():
                 values.append(_cell_value(cell))
             else:
-                value, attributes = _cell_value(cell), _attributes(cell[1])
+                value, attributes = _cell_value(cell), _attributes(cell.attributes)
                 columns = range(len(values), len(values) + _span(attributes, "colspan"))
                 values += [value] * len(columns)
                 for below in range(row_no + 1, min(row_no + _span(attributes, "rowspan"), len(rows))):

@@ -20,19 +20,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def test_fair_salaries_equal_an_exact_fit(spark, sample_dir, warehouse):
-    players = [row for row in run_sql("lead_rows", sample_dir).to_pylist() if row["salary"] > 0]
+def test_fair_salaries_equal_an_exact_fit(spark, data_dir, warehouse):
+    players = [row for row in run_sql("lead_rows", data_dir).to_pylist() if row["salary"] > 0]
     pay_levels = {
         key: np.mean([np.log(row["salary"]) for row in rows]) for key, rows in grouped(players, *LEAGUE).items()
     }
     levels = np.array([pay_levels[row["league_id"], row["season"]] for row in players])
     design = np.array([[1, row["min"], row["vorp"], row["ws"]] for row in players])
-    weights = np.linalg.lstsq(design, np.log([row["salary"] for row in players]) - levels)[0]
+    units = np.abs(design).max(axis=0)
+    weights = np.linalg.lstsq(design / units, np.log([row["salary"] for row in players]) - levels)[0] / units
     expected = [
         pick(row, *LEAGUE, "player", "salary") | {"fair_salary": fair, "pay_ratio": row["salary"] / fair}
         for row, fair in zip(players, np.exp(levels + design @ weights).tolist())
     ]
-    assert_same_rows(fair_salary.fair_salary_model(spark, sample_dir, warehouse.location), expected)
+    assert_same_rows(fair_salary.fair_salary_model(spark, data_dir, warehouse.location), expected)
     saved = LinearModel.load(warehouse, fair_salary.MODEL_TABLE)
     assert [saved.intercept, *map(saved.weights.get, fair_salary.FEATURES)] == pytest.approx(weights)
 
