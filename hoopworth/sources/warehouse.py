@@ -104,7 +104,7 @@ class Table:
         if loads := self._manifest()["loads"]:
             return self._combined(loads)
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-        return self._spark.range(0).selectExpr(*nulls)
+        return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Replace the whole table."""
