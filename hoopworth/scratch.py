@@ -47,6 +47,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A fresh path in the shared folder, for files that are removed with the other intermediate results."""
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+
+
 def write_counted(rows: DataFrame, location: str) -> int:
     """Write Parquet files to a new folder, counting the rows in the same pass."""
     written = Observation()
@@ -57,7 +62,7 @@ def write_counted(rows: DataFrame, location: str) -> int:
 def materialize_counted(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the number of rows."""
     spark = reader or rows.sparkSession
-    location = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    location = scratch_location(spark)
     n_rows = write_counted(rows, location)
     return spark.read.schema(rows.schema).parquet(location), n_rows
 
