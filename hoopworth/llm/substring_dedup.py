@@ -39,7 +39,8 @@ def cut_repeated_passages(documents: DataFrame, window_words: int = 50, group_ru
     if window_words < 1 or group_runs < 1:
         raise ValueError("window_words and group_runs must be positive")
     spans = _later_windows(keyed_texts(documents.where("doc_id IS NOT NULL")), window_words, group_runs)
-    cut = per_value(lambda: _cut, f"spans {SPANS}, kept binary")
+    # Without this mark, a filter on the result would be pushed below it and cut each text a second time.
+    cut = per_value(lambda: _cut, f"spans {SPANS}, kept binary").asNondeterministic()
     affected = F.struct(F.when(F.col("spans").isNotNull(), utf8("document.text")).alias("text"), "spans")
     return (
         with_spans(documents, spans)
@@ -58,9 +59,8 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = 50) -> Data
     if "n_chars" in documents.columns:
         length = F.length("kept").cast(documents.schema["n_chars"].dataType)
         document = document.withField("n_chars", F.when(untouched, F.col("document.n_chars")).otherwise(length))
-    remaining = F.when(untouched | (F.col("kept") != ""), F.array(document))
-    # Unlike a filter, a generator is not copied below the projection, where it would cut each text again.
-    return cut_repeated_passages(documents, window_words).select(F.inline(remaining))
+    remaining = cut_repeated_passages(documents, window_words).where(untouched | (F.col("kept") != ""))
+    return remaining.select(document.alias("document")).select("document.*")
 
 
 def _later_windows(texts: DataFrame, window: int, group_runs: int) -> DataFrame:
