@@ -1,12 +1,17 @@
 """Score documents by their abusive clauses, as :mod:`hoopworth.llm.clause_grammar` finds them.
 
-The weight of a clause's path is the log odds that it is toxic, and a document is toxic if any clause
-is. Labels adapt the grammar to a corpus in two ways: they add insults that the vocabulary lacks, and
-they move the weights, for example to say that an insult counts even without a target.
+Weights live in the log semiring. A clause has one path for each way in which the lexicon reads one of
+its words as an insult, and a path weighs that entry plus the grammar's cues. The exponentials of all
+paths of a document add up to the evidence that raises its log odds of being toxic.
+
+Labels adapt the grammar to a corpus. They move the cues, for example to say that an insult counts even
+without a target, and they add weighted word stems to the lexicon, which is how insults in other
+languages and their inflections are learned.
 """
 
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -18,10 +23,15 @@ from hoopworth.llm.clause_grammar import ENDS, VOCABULARY, Cue, Token, clause_ma
 from hoopworth.llm.documents import decoded, per_value, stored, utf8
 from hoopworth.llm.labels import labelled_sample
 
-# Log odds before any training: abuse is toxic if it is aimed at someone and neither denied nor reported.
-PRIOR_WEIGHTS = {"INSULT": -1.2, "THREAT": -1.5, "TARGET": 3.5, "NEGATION": -5.0, "REPORTED": -4.0}
+# Before any training, one clause makes a text toxic if it is aimed at someone and neither denied nor reported.
+PRIOR_WEIGHTS = {"INSULT": 0.3, "THREAT": 0.2, "TARGET": 1.5, "NEGATION": -3.0, "REPORTED": -2.5}
 PRIOR_BACKGROUND = -4.0
-_PRIOR_SPREAD = 3.0
+STEM_LENGTHS = range(4, 9)
+
+_PRIOR_SPREAD = 2.0
+# What a unit of a stem's evidence costs in log likelihood, and below what evidence a stem is forgotten.
+_STEM_PRICE = 1.5
+_LEAST_EVIDENCE = 0.05
 
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;,:\n\"“”«»]")
 
@@ -33,36 +43,48 @@ def _english_vocabulary() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word classes, the weight of each cue, and the log odds of a document without any matched clause."""
+    """Word classes, the weights of cues and of insulting ``stems``, and the log odds of a text without abuse."""
 
     vocabulary: Mapping[str, int] = field(default_factory=_english_vocabulary)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    stems: Mapping[str, float] = field(default_factory=dict)
     background: float = PRIOR_BACKGROUND
 
 
 def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column:
-    """The matched clauses of a text column: their ``words`` in lower case, their ``cues`` and their ``weight``."""
-    arcs, vocabulary = tabulate(clause_machine()), dict(model.vocabulary)
+    """The matched clauses of a text column: ``words`` in lower case, ``cues``, ``stems`` and ``weight``.
+
+    ``stems`` has an entry per path: the learned stem that it reads, or null for the listed vocabulary.
+    """
+    arcs, vocabulary, stems = tabulate(clause_machine()), dict(model.vocabulary), dict(model.stems)
+    plain, insult, ends = int(Token.WORD), int(Token.INSULT), {int(token) for token in ENDS}
     triggers = {word for word, token in vocabulary.items() if token in (Token.INSULT, Token.VIOLENCE)}
-    plain, ends = int(Token.WORD), {int(token) for token in ENDS}
-    names = [[cue.name for cue in Cue(path)] for path in range(2 ** len(Cue))]
-    weights = [sum(model.weights[name] for name in path) for path in names]
+    head_length = STEM_LENGTHS[0]
+    heads = {stem[:head_length] for stem in stems}
+    names = [[cue.name for cue in Cue(cues)] for cues in range(2 ** len(Cue))]
+    weights = [sum(model.weights[name] for name in own) for own in names]
 
-    def match(content: bytes) -> Iterator[tuple[str, list[str], float]]:
+    def match(content: bytes) -> Iterator[tuple]:
         words = _tokens(content)
-        if triggers.isdisjoint(words):
+        suspects = {word for word in words if word[:head_length] in heads and word not in vocabulary}
+        readings = {word: sorted(own) for word in suspects if (own := _stems(word) & stems.keys())}
+        if not readings and triggers.isdisjoint(words):
             return
-        state = path = opening = 0
+        state, cues, opening, paths = 0, 0, 0, []
         for place, word in enumerate(words):
-            token = vocabulary.get(word, plain)
-            state, weight = arcs[state][token]
-            path |= weight
-            if token in ends:
-                if path:
-                    yield " ".join(words[opening:place]), names[path], weights[path]
-                path, opening = 0, place + 1
-
-    clauses = "array<struct<words: string, cues: array<string>, weight: double>>"
+            token = insult if word in readings else vocabulary.get(word, plain)
+            state, charged = arcs[state][token]
+            cues |= charged
+            if token == insult:
+                paths += readings.get(word, [None])
+            elif token in ends:
+                if cues:
+                    paths = paths or [None]
+                    lexical = math.log(sum(math.exp(stems.get(stem, 0.0)) for stem in paths))
+                    yield " ".join(words[opening:place]), names[cues], paths, weights[cues] + lexical
+                cues, opening, paths = 0, place + 1, []
+
+    clauses = "array<struct<words: string, cues: array<string>, stems: array<string>, weight: double>>"
     return per_value(lambda: lambda content: list(match(content)), clauses)(utf8(text))
 
 
@@ -71,91 +93,104 @@ def toxicity_score(clauses: Column | str, model: ToxicityModel = ToxicityModel()
 
     Null and empty texts have no clauses, and score the model's small background rate.
     """
-    harmless = F.aggregate(
-        clauses,
-        F.lit(float(logistic(-model.background))),
-        lambda chance, clause: chance / (1 + F.exp(clause["weight"])),
-    )
-    return 1 - harmless
+    log_odds = F.aggregate(clauses, F.lit(model.background), lambda total, clause: total + F.exp(clause["weight"]))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 20_000,
-    max_new_insults: int = 200,
+    max_stems: int = 5_000,
     prior: ToxicityModel = ToxicityModel(),
 ) -> ToxicityModel:
     """Adapt ``prior`` to ``labels`` (``doc_id``, ``toxic`` 0 or 1) of at most ``max_training_rows`` documents.
 
-    Without usable labels the result is the prior. See :func:`labelled_sample` for odd labels.
+    The fit chooses among the ``max_stems`` stems that go best with the labels. Without usable labels the
+    result is the prior. See :func:`labelled_sample` for odd labels.
     """
     sample = stored(labelled_sample(documents, labels, "toxic", max_training_rows))
-    learned = dict.fromkeys(_new_insults(sample, prior, max_new_insults), int(Token.INSULT))
-    model = replace(prior, vocabulary={**prior.vocabulary, **learned})
-    paths = F.transform(abusive_clauses("text", model)["cues"], lambda cues: F.array_join(cues, " "))
-    return _fit_weights(model, sample.select("label", paths.alias("paths")))
+    known = dict(sorted(sample.select("doc_id", "label").collect()))
+    if not known:
+        return prior
+    candidates = _telling_stems(sample, (sum(known.values()) + 1) / (len(known) + 2), max_stems)
+    model = replace(prior, stems=dict.fromkeys(candidates, math.log(_LEAST_EVIDENCE)) | dict(prior.stems))
+    paths = (
+        sample.select("doc_id", abusive_clauses("text", model).alias("clauses"))
+        .selectExpr("doc_id", "inline_outer(clauses)")
+        .selectExpr("doc_id", "cues", "explode(stems) AS stem")
+        .groupBy("doc_id", "cues", F.coalesce("stem", F.lit("")))
+        .count()
+    )
+    return _fit_weights(model, known, sorted(paths.collect()))
 
 
 def _tokens(text: bytes) -> list[str]:
     return _TOKEN.findall(decoded(text).lower().replace("’", "'") + "\n")
 
 
-def _new_insults(
-    sample: DataFrame, prior: ToxicityModel, limit: int, min_documents: int = 5, min_precision: float = 0.95
-) -> list[str]:
-    """Words almost confined to toxic documents, picked greedily to explain those that no known insult does."""
-    distinct_words = per_value(lambda: lambda text: sorted(set(_tokens(text))), "array<string>")
-    insults = [word for word, token in prior.vocabulary.items() if token == Token.INSULT]
-    worded = sample.select("label", distinct_words("text").alias("words"))
-    known = F.arrays_overlap("words", F.lit(insults).cast("array<string>"))
-    unexplained = stored(worded.where("label > 0.5")).where(~known).distinct()
-    if unexplained.isEmpty():
-        return []
-
-    def by_word(rows: DataFrame, figure: Column) -> DataFrame:
-        return rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(figure)
-
-    candidates = (
-        by_word(unexplained, F.count("*").alias("n"))
-        .where((F.col("n") >= min_documents) & ~F.col("word").isin(*prior.vocabulary))
-        .join(by_word(worded, F.avg("label").alias("precision")), "word")
-        .where(F.col("precision") >= min_precision)
-        .orderBy(F.desc("n"), "word")
-        .limit(limit)
+def _stems(word: str) -> set[str]:
+    return {word[:length] for length in STEM_LENGTHS}
+
+
+def _telling_stems(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
+    """Stems of several documents, most of them toxic, in order of their likelihood ratio against chance."""
+
+    def stems_of(text: bytes) -> list[str]:
+        words = {word for word in _tokens(text) if word[0].isalpha()}
+        return list({word[:length] for length in STEM_LENGTHS for word in words})
+
+    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
+    surprise = sum(
+        F.coalesce(found * F.log(found / (F.col("n") * share)), F.lit(0.0))
+        for found, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    words = [row.word for row in candidates.collect()]
-    held = unexplained.select(F.array_intersect("words", F.lit(words).cast("array<string>")))
-    remaining, chosen = [set(own) for own, in held.collect()], []
-    while words:
-        coverage = [sum(word in own for own in remaining) for word in words]
-        if max(coverage) < min_documents:
-            break
-        chosen.append(words.pop(coverage.index(max(coverage))))
-        remaining = [own for own in remaining if chosen[-1] not in own]
-    return chosen
-
-
-def _fit_weights(model: ToxicityModel, documents: DataFrame, n_steps: int = 300) -> ToxicityModel:
-    """The most probable weights given the labels and a normal prior around the model's own."""
-    names = [cue.name for cue in Cue]
-    paths = [[cue.name for cue in Cue(path)] for path in range(1, 2 ** len(Cue))]
-    tally = [F.size("paths") - F.size(F.array_remove("paths", " ".join(path))) for path in paths]
-    groups = sorted(stored(documents).groupBy("label", F.array(*tally)).count().collect())
-    if not groups:
-        return model
-    labels, tallies, repeats = (np.array(column, float) for column in zip(*groups))
-
-    # The background is one more path, which every document takes once and which has a weight of its own.
-    tallies = np.column_stack([tallies, np.ones(len(labels))])
-    uses = np.array([[*(name in path for name in names), not path] for path in [*paths, []]], float)
-    prior = np.array([*(model.weights[name] for name in names), model.background])
-    weights, steps, last_sign = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
+    # For a plain explode, Spark would add a test for emptiness that reads each text a second time.
+    ranked = (
+        sample.select("label", F.explode_outer(per_value(lambda: stems_of, "array<string>")("text")).alias("stem"))
+        .groupBy("stem")
+        .agg(F.count("stem").alias("n"), F.sum(F.when(F.col("stem").isNotNull(), F.col("label"))).alias("toxic"))
+        .where((toxic >= 2) & (toxic >= clean))
+        .orderBy(surprise.desc(), "stem")
+    )
+    return [row.stem for row in ranked.limit(limit).collect()]
+
+
+def _fit_weights(
+    model: ToxicityModel, labels: Mapping[int, float], paths: Sequence[tuple], n_steps: int = 400
+) -> ToxicityModel:
+    """The most probable weights, given a normal prior around the model's cues and a price on the stems' evidence.
+
+    ``paths`` count, per document, the paths with the same cues and stem.
+    """
+    names, stems = [cue.name for cue in Cue], ["", *model.stems]
+    document_numbers, stem_numbers = ({key: number for number, key in enumerate(keys)} for keys in (labels, stems))
+    document = np.array([document_numbers[doc_id] for doc_id, _, _, _ in paths], np.intp)
+    stem = np.array([stem_numbers[own] for _, _, own, _ in paths], np.intp)
+    counts = np.array([count for _, _, _, count in paths], float)
+    uses = np.array([[name in cues for name in names] for _, cues, _, _ in paths], float).reshape(-1, len(names))
+    # While fitting, a stem's weight includes that of an insult, or else the cue could dodge the stems' price.
+    uses[stem > 0, names.index(Cue.INSULT.name)] = 0
+
+    truth, prior = np.array(list(labels.values())), np.array([model.background, *map(model.weights.get, names)])
+    weights = np.concatenate([prior, [0.0], np.add(list(model.stems.values()), model.weights[Cue.INSULT.name])])
+    shared, of_cues, of_stems = weights[: len(prior)], weights[1 : len(prior)], weights[len(prior) :]
+    steps, last_sign = np.full(len(weights), 0.05), np.zeros(len(weights))
     for _ in range(n_steps):
-        hazard = np.clip(tallies @ np.logaddexp(0, uses @ weights), 1e-12, 500)
-        pull = repeats * (labels / np.expm1(hazard) - (1 - labels))
-        sign = np.sign((pull @ tallies * logistic(uses @ weights)) @ uses - (weights - prior) / _PRIOR_SPREAD**2)
-        # Resilient propagation: a step grows while its direction holds and halves when it turns.
-        steps = np.minimum(steps * np.where(sign * last_sign < 0, 0.5, 1.2), 0.5)
-        weights, last_sign = weights + sign * steps, sign
-    return replace(model, weights=dict(zip(names, weights.tolist())), background=float(weights[-1]))
+        evidence = counts * np.exp(uses @ of_cues + of_stems[stem])
+        errors = truth - logistic(weights[0] + np.bincount(document, evidence, len(truth)))
+        pull = errors[document] * evidence
+        on_shared = np.append(errors.sum(), pull @ uses) - (shared - prior) / _PRIOR_SPREAD**2
+        on_stems = np.bincount(stem, pull, len(stems)) - _STEM_PRICE * np.exp(of_stems)
+        sign = np.sign(np.concatenate([on_shared, [0.0], on_stems[1:]]))
+        # Resilient propagation: a step grows while its direction holds, and halves and pauses when it turns.
+        turned = sign * last_sign < 0
+        steps = np.minimum(steps * np.where(turned, 0.5, np.where(last_sign == 0, 1.0, 1.2)), 0.3)
+        last_sign = np.where(turned, 0.0, sign)
+        weights += last_sign * steps
+        np.maximum(of_stems, math.log(_LEAST_EVIDENCE) - 5, out=of_stems)
+
+    cues = dict(zip(names, of_cues.tolist()))
+    kept = ((own, weight) for own, weight in zip(stems, of_stems.tolist()) if weight > math.log(_LEAST_EVIDENCE))
+    learned = {own: weight - cues[Cue.INSULT.name] for own, weight in kept if own}
+    return replace(model, weights=cues, stems=learned, background=float(weights[0]))

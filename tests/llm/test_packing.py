@@ -22,7 +22,7 @@ ROWS = [
     (4, " it's   we'll 's \n\n x\N{NO-BREAK SPACE} \N{NO-BREAK SPACE}y \x1c z 12 <|endoftext|> 漢字  "),
     *[(5, "the same row")] * 40,
     (5, "the same id"),
-    *((number, prose(number, number % 23)) for number in range(10, 90)),
+    *((number, prose(number, 1 + number % 23)) for number in range(10, 90)),
 ]
 
 

@@ -1,5 +1,6 @@
 """All abusive sentences here are made up for the tests."""
 
+from math import log
 from zlib import crc32
 
 import pytest
@@ -43,7 +44,8 @@ def test_clauses_are_scored_not_words(spark):
     model = ToxicityModel()
     for number, clauses, score in scored(frame_of(spark, enumerate(text for text, _, _ in CASES)), model):
         assert ([" ".join(clause.cues) for clause in clauses], score >= 0.3) == CASES[number][1:]
-        assert all(clause.weight == pytest.approx(sum(map(model.weights.get, clause.cues))) for clause in clauses)
+        for clause in clauses:
+            assert clause.weight == pytest.approx(sum(map(model.weights.get, clause.cues)) + log(len(clause.stems)))
         assert 0 < score < 1
 
 
@@ -52,8 +54,8 @@ def test_labels_teach_new_insults_and_weights(spark):
     texts = [(key, prose(key, 20) + "." + endings[key % 4][0]) for key in range(100)]
     labels = frame_of(spark, [(key, None, endings[key % 4][1]) for key in range(100)], "labels")
     model = train_toxicity_model(frame_of(spark, texts), labels)
-    assert model.vocabulary.keys() - ToxicityModel().vocabulary.keys() == {"zorblat"}
-    rows = scored(frame_of(spark, [(1, "Zorblat!"), (2, "She is not a zorblat."), (3, prose(1, 20))]), model)
+    assert model.stems and all("zorblat".startswith(stem) for stem in model.stems)
+    rows = scored(frame_of(spark, [(1, "Zorblats!"), (2, "She is not a zorblat."), (3, prose(1, 20))]), model)
     assert [row.score >= 0.3 for row in rows] == [True, False, False]
 
 
