@@ -7,10 +7,12 @@ of what a load costs.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
+from itertools import takewhile
 
 # Cell texts that stand for a missing value.
 MISSING = dict.fromkeys(["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"])
@@ -46,8 +48,12 @@ _TABLE_PARENTS = {
 _USUAL_NESTING = {("tbody", "tr"), ("tr", "th"), ("tr", "td"), ("td", "a")}
 # Other start tags, and the unclosed element that each of them ends.
 _ENDS = {"li": "li", "option": "option", "p": "p", "div": "p", "table": "p"}
-# The HTML standard's limits.
-_MAX_SPAN = {"colspan": 1_000, "rowspan": 65_534}
+# Spans let a few bytes ask for any number of cells. A section in which they add more than this is unreadable.
+MAX_SPANNED_CELLS = 2_000_000
+
+
+class OversizedTable(ValueError):
+    """The spans of a table repeat its cells more often than :data:`MAX_SPANNED_CELLS`."""
 
 
 @dataclass(slots=True)
@@ -87,10 +93,10 @@ def attribute_rows(html: str, table_id: str) -> list[tuple[bool, list[tuple]]] |
 def header_rows(html: str) -> tuple[list[str | None], list[list[str | None]]] | None:
     """The headers and data rows of the first visible table with text, or None if there is none.
 
-    The last header row names the columns. Rows may be shorter than the headers, never longer.
+    The last header row names the columns. Rows may be shorter than the headers, never longer. No span is
+    ever shortened: a table too large to lay out raises :class:`OversizedTable`.
     """
-    tables = _elements(_parse(html, keep_hidden=False), "table")
-    table = next((table for table in tables if _has_text(table)), None)
+    table = _first_table_with_text(_parse(html, keep_hidden=False))
     if table is None:
         return None
     sections = {name: [] for name in _SECTIONS}
@@ -101,15 +107,41 @@ def header_rows(html: str) -> tuple[list[str | None], list[list[str | None]]] |
             sections[child.tag] += _children(child, "tr")
     head, body, foot = ([_children(row, "td", "th") for row in rows] for rows in sections.values())
     if not head:
-        while body and body[0] and all(cell.tag == "th" for cell in body[0]):
-            head.append(body.pop(0))
-    headers = _grid(head)[-1] if head else []
-    return headers, [row[: len(headers)] for row in _grid(body) + _grid(foot)]
+        head = list(takewhile(lambda cells: cells and all(cell.tag == "th" for cell in cells), body))
+        body = body[len(head) :]
+    headers = _grid(head, MAX_SPANNED_CELLS + len(html))[-1] if head else []
+    return headers, _grid(body, len(headers)) + _grid(foot, len(headers))
+
+
+class _Path(list[Element]):
+    """The open elements from the root inwards, with an index by tag so that no search walks them all."""
+
+    def __init__(self, root: Element):
+        super().__init__([root])
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def open(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self))
+        self.append(element)
+
+    def innermost(self, tags: tuple[str, ...]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        if self[-1].tag in tags:
+            return len(self) - 1
+        found = 0
+        for tag in tags:
+            depths = self._depths[tag]
+            # Closed elements leave the index only here.
+            while depths and (depths[-1] >= len(self) or self[depths[-1]].tag != tag):
+                depths.pop()
+            if depths and depths[-1] > found:
+                found = depths[-1]
+        return found
 
 
 def _parse(html: str, keep_hidden: bool) -> Element:
     root = Element("#page", "", [])
-    path = [root]
+    path = _Path(root)
     for run, _, tag, attributes, end_tag, text, closed, tail in _TOKEN.findall(html):
         if run:
             _make_room(path, "td")
@@ -123,7 +155,7 @@ def _parse(html: str, keep_hidden: bool) -> Element:
                 if keep_hidden or not attributes or not _is_hidden(attributes):
                     path[-1].children.append(element)
                 if not closed:
-                    path.append(element)
+                    path.open(element)
                 text = tail
         elif end_tag == path[-1].tag:
             path.pop()
@@ -134,27 +166,20 @@ def _parse(html: str, keep_hidden: bool) -> Element:
     return root
 
 
-def _innermost(path: list[Element], tags: tuple[str, ...]) -> int:
-    depth = len(path) - 1
-    while depth and path[depth].tag not in tags:
-        depth -= 1
-    return depth
-
-
-def _close(path: list[Element], tag: str) -> None:
+def _close(path: _Path, tag: str) -> None:
     """Apply an end tag. A stray one does nothing, and none reaches out of its table."""
-    depth = _innermost(path, (tag, "table"))
+    depth = path.innermost((tag, "table"))
     if path[depth].tag == tag:
         del path[depth:]
 
 
-def _make_room(path: list[Element], tag: str) -> None:
+def _make_room(path: _Path, tag: str) -> None:
     """Supply the tags that a page may leave out before a start tag."""
     if tag in _TABLE_PARENTS:
-        if depth := _innermost(path, _TABLE_PARENTS[tag]):
+        if depth := path.innermost(_TABLE_PARENTS[tag]):
             del path[depth + 1 :]
             if tag in ("td", "th") and path[-1].tag != "tr":
-                path.append(Element("tr", "", []))
+                path.open(Element("tr", "", []))
                 path[-2].children.append(path[-1])
     elif path[-1].tag == _ENDS.get(tag):
         path.pop()
@@ -195,8 +220,16 @@ def _elements(element: Element, tag: str) -> Iterator[Element]:
     return (node for node in _descendants(element) if type(node) is Element and node.tag == tag)
 
 
-def _has_text(element: Element) -> bool:
-    return any(type(node) is str and node.strip() for node in _descendants(element))
+def _first_table_with_text(root: Element) -> Element | None:
+    """The tables inside one without text have none either, so only the outermost are searched."""
+    pending = [root]
+    while pending:
+        element = pending.pop()
+        if element.tag != "table":
+            pending += (child for child in reversed(element.children) if type(child) is Element)
+        elif any(type(node) is str and node.strip() for node in _descendants(element)):
+            return element
+    return None
 
 
 def _text(cell: Element) -> str:
@@ -213,8 +246,8 @@ def _cell_value(cell: Element) -> str | None:
 
 
 def _span(attributes: dict[str, str], name: str) -> int:
-    digits = re.match(r"\s*0*([1-9][0-9]{0,8})", attributes.get(name, ""))
-    return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
+    digits = re.match(r"\s*0*([1-9][0-9]{0,17})", attributes.get(name, ""))
+    return int(digits[1]) if digits else 1
 
 
 def _single_cells(cells: list[Element]) -> Iterator[Element]:
@@ -222,27 +255,36 @@ def _single_cells(cells: list[Element]) -> Iterator[Element]:
         yield from (Element("td", "", [text]) for text in cell.children) if cell.attributes == _RUN else [cell]
 
 
-def _grid(rows: list[list[Element]]) -> list[list[str | None]]:
-    """Lay out the cell values of one section, repeating those that span columns or rows."""
-    grid = []
-    from_above: dict[int, dict[int, str | None]] = {}
+def _grid(rows: list[list[Element]], width: int) -> list[list[str | None]]:
+    """Lay out the first ``width`` columns of one section, repeating the values that span columns or rows."""
+    grid, n_spanned = [], 0
+    # For each column that a cell reaches down into: its value, and the first row that it leaves free.
+    hanging: dict[int, tuple[str | None, int]] = {}
     for row_no, cells in enumerate(rows):
-        taken = from_above.pop(row_no, {})
-        values = []
+        taken = {column: above for column, above in hanging.items() if above[1] > row_no}
+        hanging, values = taken.copy(), []
+        n_spanned = _counted(n_spanned + max(taken, default=0))
         for cell in _single_cells(cells) if taken else cells:
             while len(values) in taken:
-                values.append(taken[len(values)])
+                values.append(taken[len(values)][0])
             if cell.attributes == _RUN:
                 values += map(MISSING.get, cell.children, cell.children)
             elif "span" not in cell.attributes.lower():
                 values.append(_cell_value(cell))
             else:
                 value, attributes = _cell_value(cell), _attributes(cell.attributes)
-                columns = range(len(values), len(values) + _span(attributes, "colspan"))
+                columns = range(len(values), min(len(values) + _span(attributes, "colspan"), width))
+                n_spanned = _counted(n_spanned + len(columns))
                 values += [value] * len(columns)
-                for below in range(row_no + 1, min(row_no + _span(attributes, "rowspan"), len(rows))):
-                    from_above.setdefault(below, {}).update(dict.fromkeys(columns, value))
+                if (height := _span(attributes, "rowspan")) > 1:
+                    hanging.update(dict.fromkeys(columns, (value, row_no + height)))
         if taken:
-            values += [taken.get(column) for column in range(len(values), max(taken) + 1)]
-        grid.append(values)
+            values += [taken[column][0] if column in taken else None for column in range(len(values), max(taken) + 1)]
+        grid.append(values[:width])
     return grid
+
+
+def _counted(n_spanned: int) -> int:
+    if n_spanned > MAX_SPANNED_CELLS:
+        raise OversizedTable
+    return n_spanned

@@ -5,6 +5,7 @@ box pages have ``headers`` and ``header_rows``; advanced pages have ``attribute_
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from hoopworth.schemas import (
     PAGE_ADDRESS,
     PAGE_KINDS,
 )
-from hoopworth.sources.html_tables import attribute_rows, header_rows
+from hoopworth.sources.html_tables import OversizedTable, attribute_rows, header_rows
 
 ADVANCED_TABLE_ID = "advanced"
 # The headers that a box page must have. Minutes are optional, and Team may also be called Tm.
@@ -34,12 +35,20 @@ STATUSES = ("ok", "no_html", "no_table", "missing_column", "unknown_kind")
 FETCH_ORDER = ("fetched_at", "page_id")
 PAGE_IDENTITY = ("page_id", *PAGE_ADDRESS, "fetched_at")
 
+_CELLS_AT_ONCE = 100_000
 _CELL = pa.struct({"stat": pa.string(), "cell_text": pa.string(), "append_id": pa.string(), "has_link": pa.bool_()})
 _OUTLINE = {"n_rows": pa.int64(), "headers": pa.list_(pa.string())}
 _CONTENT = {
     "header_rows": pa.list_(pa.list_(pa.string())),
     "attribute_rows": pa.list_(pa.struct({"is_header_row": pa.bool_(), "cells": pa.list_(_CELL)})),
 }
+PARSED_COLUMNS = ", ".join(
+    [
+        "page_id bigint, league_id bigint, season int, kind string, url string, fetched_at timestamp, has_html boolean",
+        *(f"{own.name} {own.dataType.simpleString()}" for own in from_arrow_schema(pa.schema(_OUTLINE | _CONTENT))),
+        "status string",
+    ]
+)
 
 
 def spread_pages(pages: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -55,6 +64,7 @@ def spread_pages(pages: DataFrame, like: DataFrame | None = None) -> DataFrame:
 def parse_pages(pages: DataFrame, with_rows: bool = True) -> DataFrame:
     """Replace ``html`` by the page's table and status. No page makes this fail.
 
+    A table whose spans ask for millions of cells counts as ``no_table``, so that its page is quarantined.
     Without ``with_rows`` only ``headers`` and ``n_rows`` leave the Python worker.
     """
     added = pa.schema({**_OUTLINE, **_CONTENT} if with_rows else _OUTLINE)
@@ -62,17 +72,23 @@ def parse_pages(pages: DataFrame, with_rows: bool = True) -> DataFrame:
     def read_table(kind: str, html: str | None) -> dict:
         if html and kind == "advanced" and (rows := attribute_rows(html, ADVANCED_TABLE_ID)) is not None:
             return {"n_rows": len(rows), "attribute_rows": rows}
-        if html and kind in HEADER_KEYED_KINDS and (table := header_rows(html)):
-            return {"n_rows": len(table[1]), "headers": table[0], "header_rows": table[1]}
+        with suppress(OversizedTable):
+            if html and kind in HEADER_KEYED_KINDS and (table := header_rows(html)):
+                return {"n_rows": len(table[1]), "headers": table[0], "header_rows": table[1]}
         return {}
 
     def read_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # A few pages at a time, because their cells are many small Python objects.
-            for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=32):
-                tables = list(map(read_table, part["kind"].to_pylist(), part["html"].to_pylist()))
-                kept, new = part.drop_columns("html"), pa.RecordBatch.from_pylist(tables, added)
-                yield pa.RecordBatch.from_arrays(kept.columns + new.columns, kept.schema.names + added.names)
+            tables, n_cells = [], 0
+            for done, (kind, html) in enumerate(zip(batch["kind"], batch["html"]), 1):
+                tables.append(table := read_table(kind.as_py(), html.as_py()))
+                n_cells += (table.get("n_rows", 0) + 1) * len(table.get("headers", ADVANCED_FIGURES))
+                # A few pages at a time, because their cells are many small Python objects.
+                if n_cells > _CELLS_AT_ONCE or done == batch.num_rows:
+                    kept = batch[done - len(tables) : done].drop_columns("html")
+                    new = pa.RecordBatch.from_pylist(tables, added)
+                    yield pa.RecordBatch.from_arrays(kept.columns + new.columns, kept.schema.names + added.names)
+                    tables, n_cells = [], 0
 
     pages = pages.selectExpr(*PAGE_IDENTITY, "html IS NOT NULL AS has_html", "html")
     schema = StructType([*pages.drop("html").schema, *from_arrow_schema(added)])

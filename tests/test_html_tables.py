@@ -1,10 +1,12 @@
 """Reading tables from untidy markup. The broken pages are made up for these tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoopworth.sources.html_tables import MISSING, attribute_rows, header_rows
+from hoopworth.sources.html_tables import MISSING, OversizedTable, attribute_rows, header_rows
 from tests.support.odd_data import header_page
 
 TABLE = "<table><tr><th>A<th>B<tr><td>1<td>2</table>"
@@ -94,3 +96,27 @@ def test_no_markup_makes_reading_fail(html):
     attribute_rows(html, "advanced")
     if table := header_rows(html):
         assert all(len(row) <= len(table[0]) for row in table[1])
+
+
+def test_spans_are_never_shortened():
+    headers, rows = header_rows("<table><tr><th colspan=1200>A<tr><td colspan=5000>1")
+    assert (headers, rows) == (["A"] * 1200, [["1"] * 1200])
+    assert header_rows("<table><tr><th>A<tr><td rowspan=70000>1" + "<tr>" * 70_000)[1] == [["1"]] * 70_000 + [[]]
+    with pytest.raises(OversizedTable):
+        header_rows("<table><tr><th colspan=5000>A<tr><td colspan=5000 rowspan=5000>1" + "<tr>" * 5000)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<b>" * 70_000 + "</i>" * 70_000 + TABLE,
+        "<b>" * 70_000 + "<tr>" * 70_000 + TABLE,
+        "<table><tr><td>" * 20_000 + "</table>" * 20_000 + TABLE,
+        "<table><tr><th>A<th>B<tr>" + "<td colspan=1000 rowspan=65534>x" * 1000 + "<tr>" * 4000,
+    ],
+    ids=["stray end tags", "stray rows", "nested tables", "large spans"],
+)
+def test_reading_time_follows_the_size_of_the_page(page):
+    start = time.process_time()
+    assert header_rows(page)[0] == ["A", "B"]
+    assert time.process_time() - start < 5
