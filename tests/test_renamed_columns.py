@@ -82,3 +82,26 @@ def test_sample_pages_are_rescued_with_the_right_columns(spark, sample_dir):
     assert all(row["found_header"] in (None, (aliases | relabelled).get(row["missing_header"])) for row in found)
     renamed = [row for row in found if row["missing_header"] in aliases and drifted[row["page_id"]]["rows"]]
     assert sum(row["rescued"] for row in renamed) >= 0.9 * len(renamed)
+
+
+def test_lost_columns_are_not_filled_with_their_neighbours_and_names_are_found_first(spark, tmp_path):
+    def full_page(page_id, league_id, **changed):
+        pick, headers = random.Random(league_id), [*HEADERS, "TOV", "STL", "DRB", "FG%"]
+        rows = [[f"Pat {number}", "AAA", *(f"{pick.uniform(1, 8):.1f}" for _ in headers[2:])] for number in range(40)]
+        kept = [place for place, header in enumerate(headers) if changed.get(header, header)]
+        shown = [changed.get(headers[place], headers[place]) for place in kept]
+        return page(page_id, league_id, "per_game", header_page(shown, [[row[at] for at in kept] for row in rows]))
+
+    pages = [
+        full_page(1, 1),
+        full_page(2, 1, Player="Name", TRB="REB"),
+        full_page(3, 2, AST=None),
+        full_page(4, 3, Team="Club"),
+    ]
+    found = recover_drifted_pages(spark, write_tables(tmp_path, stat_pages=pages))
+    assert sorted(found.select("page_id", "missing_header", "found_header", "rescued").collect()) == [
+        (2, "Player", "Name", True),
+        (2, "TRB", "REB", True),
+        (3, "AST", None, False),
+        (4, "Team", "Club", True),
+    ]
