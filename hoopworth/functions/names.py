@@ -1,5 +1,9 @@
 """The key under which differently spelt names of one player meet."""
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +13,28 @@ WHITE_SPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
 SUFFIXES = r"Jr\.?|Sr\.?|II|III|IV"
 
 
-def decompose(text: Column | str) -> Column:
-    """Unicode NFKD. Spark has no function for it but ships ICU, so rows stay in the JVM."""
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
+@cache
+def _foldings() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters whose compatibility decomposition holds one ASCII character, and those that hold several."""
+    decomposable = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    folded = {own: unicodedata.normalize("NFKD", own).encode("ascii", "ignore").decode() for own in decomposable}
+    single = {own: text for own, text in folded.items() if len(text) == 1}
+    return single, {own: text for own, text in folded.items() if len(text) > 1}
+
+
+def to_ascii(text: Column) -> Column:
+    """The ASCII characters of a text's Unicode NFKD form.
+
+    Spark has no such function. A table lookup stays in the JVM and is deterministic, so filters pass below it.
+    """
+    single, several = _foldings()
+    compounds, expansions = "".join(several), F.split(F.lit("\n".join(several.values())), "\n")
+    spelt_out = F.transform(
+        F.regexp_extract_all(text, F.lit("(?s)."), 0),
+        lambda own: F.coalesce(F.get(expansions, F.instr(F.lit(compounds), own) - 1), own),
+    )
+    simple = F.when(F.translate(text, compounds, "") != text, F.array_join(spelt_out, "")).otherwise(text)
+    return F.regexp_replace(F.translate(simple, "".join(single), "".join(single.values())), r"\P{ASCII}+", "")
 
 
 def name_key(name: Column) -> Column:
@@ -20,7 +43,7 @@ def name_key(name: Column) -> Column:
     Punctuation and inner spacing stay. A wholly non-Latin name gives the empty key.
     """
     beyond_ascii = F.octet_length(name) > F.length(name)
-    folded = F.when(beyond_ascii, F.regexp_replace(decompose(name), r"\P{ASCII}+", "")).otherwise(name)
+    folded = F.when(beyond_ascii, to_ascii(name)).otherwise(name)
     trimmed = F.btrim(folded, F.lit(WHITE_SPACE))
     without_suffix = F.regexp_replace(trimmed, rf"[\s\x1c-\x1f](?:{SUFFIXES})\z", "")
     return F.lower(F.rtrim(without_suffix, F.lit(WHITE_SPACE)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopworth.functions.names import name_key
 from hoopworth.functions.numbers import finite, is_finite
+from hoopworth.operators.multiway import multiway_join
 from hoopworth.operators.relational import splittable_join, top_rows, union_all
 from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON
 
@@ -18,8 +19,6 @@ LISTED_NAMES = 20
 
 LINK_KEY = (*LEAGUE_SEASON, "name_key")
 
-_EMPTY_KEY_SALTS = 16
-
 
 class Sources(NamedTuple):
     """The three cleaned tables from which a ranking is made."""
@@ -69,15 +68,7 @@ def link_contracts(
     salaries = with_name_key(salaries).select(*on, "salary", *salary_columns)
     minutes = with_name_key(minutes.where(is_qualified(min_minutes)), "player_name").select(*on, "min")
 
-    # The two narrow tables meet first, so the wide one is shuffled only once.
-    paid_minutes = splittable_join(salaries, minutes, on)
-    # All non-Latin names share the empty key, so few rows can multiply into very many there. Adaptive
-    # execution judges a key only by its input, hence the salt.
-    linked = splittable_join(
-        advanced.selectExpr("*", f"if(name_key = '', pmod(hash(player), {_EMPTY_KEY_SALTS}), 0) AS salt"),
-        paid_minutes.selectExpr("*", f"explode(sequence(0, if(name_key = '', {_EMPTY_KEY_SALTS - 1}, 0))) AS salt"),
-        [*on, "salt"],
-    ).drop("name_key", "salt")
+    linked = multiway_join([advanced, salaries, minutes], on).drop("name_key")
     if strict:
         complaint = F.concat(F.lit("qualified player without a value ratio: "), F.col("player"))
         linked = linked.withColumn(
