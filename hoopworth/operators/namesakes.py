@@ -1,7 +1,7 @@
 """Linking each person to at most one salary and one minutes row.
 
-A person is a display name and ``player_id`` within a league-season. Salary and minutes rows are
-claimed in two passes, and each match is labelled:
+A person is a ``player_id`` within a league-season, or a display name where there is no id. Salary and
+minutes rows are claimed in two passes, and each match is labelled:
 
 * ``exact_name``: the row is spelt exactly like the person. This separates a ``Sr.`` from a
   ``Jr.``, and non-Latin names, which all share the empty name key.
@@ -9,7 +9,8 @@ claimed in two passes, and each match is labelled:
 * ``by_order``: in either pass there was more than one way to pair them. The most productive person
   gets the highest figure, the next the second, and so on, since pay and minutes rise with production.
 
-Pairing by position needs a sort but no list of all pairs.
+Equal rows may be a repeat, or those of namesakes with equal pay. They count as further offers only
+while there are more claimants than offers. Pairing by position needs a sort but no list of all pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -42,35 +43,46 @@ def link_one_to_one(sources: Sources) -> DataFrame:
 def _people(advanced: DataFrame) -> DataFrame:
     """The fullest advanced row of each person, with a ``person`` number that is written down so that it stays put."""
     fullest_first = [F.desc_nulls_last(is_rated()), *(F.desc_nulls_last(name) for name in reversed(ADVANCED_FIGURES))]
-    people = first_rows(finite_figures(advanced), [*PLAYER, "player_id"], fullest_first)
+    identity = [*LEAGUE_SEASON, F.expr("nullif(player_id, '')"), F.expr("if(player_id != '', NULL, player)")]
+    people = first_rows(finite_figures(advanced), identity, [*fullest_first, "player", "player_id"])
     return materialize(with_name_key(people).withColumn("person", F.monotonically_increasing_id()))
 
 
 def _offers(sources: Sources) -> DataFrame:
-    """The distinct salaries and minutes that can be claimed, as ``figure`` and ``value``."""
+    """The salaries and minutes that can be claimed, as ``figure`` and ``value``."""
     salaries = sources.salaries.where(is_paid()).selectExpr(*PLAYER, "'salary' AS figure", "salary AS value")
     minutes = sources.minutes.where(is_finite(F.col("min"))).selectExpr(*LEAGUE_SEASON, "player_name", "'min'", "min")
-    return with_name_key(salaries.union(minutes).distinct())
+    return with_name_key(salaries.union(minutes))
 
 
 def _matches(parties: DataFrame) -> DataFrame:
     """Pair claims with offers by exact name, then those left over by name key."""
     parties = parties.withColumn("is_claim", F.expr("person IS NOT NULL"))
     keys = ["name_key", *LEAGUE_SEASON, "figure"]
-    by_name = _queue(Groups.of(parties, keys).within("player"), "exact_name").map(materialize)
-    left_over = by_name.map(lambda rows: rows.where("match IS NULL AND name_key != ''").select(*parties.columns))
+    numbered = Groups.of(parties, keys).within("player", "value", "person").with_position("copy", ["value"])
+    by_name = _queue(numbered.regrouped(["player", *keys]), "exact_name").map(materialize)
+    left_over = by_name.map(
+        lambda rows: rows.where("match IS NULL AND name_key != ''").select(*parties.columns, "copy")
+    )
     return _pairs(by_name).unionByName(_pairs(_queue(left_over.regrouped(keys), "name_key")))
 
 
 def _queue(parties: Groups, label: str) -> Groups:
     """Line up each group's claims and offers. ``match`` is null for those who face nobody."""
     order = [F.desc_nulls_last("ws"), F.desc("value"), "player", "player_id"]
+    is_first = F.expr("NOT is_claim AND copy = 1")
     match = f"""
         CASE WHEN place > least(n_claims, n_offers) THEN NULL
              WHEN n_claims + n_offers = 2 THEN '{label}'
              ELSE 'by_order' END"""
-    counted = parties.with_totals(n_claims=F.count("person"), n_offers=F.count("value"))
-    queued = counted.regrouped([*parties.keys, "is_claim"]).with_position("place", order)
+    sides = [*parties.keys, "is_claim"]
+    counted = parties.with_totals(n_claims=F.count("person"), n_rows=F.count("value"), n_distinct=F.count_if(is_first))
+    queued = (
+        counted.with_columns(n_offers=F.greatest("n_distinct", F.least("n_rows", "n_claims")))
+        .regrouped(sides)
+        .with_position("turn", ["copy", *order])
+        .with_position("place", [F.expr("NOT is_claim AND turn > n_offers"), *order, "copy"])
+    )
     return queued.regrouped(parties.keys).with_columns(match=F.expr(match))
 
 
