@@ -3,17 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import get_args
 
 from hoopworth.catalog import JOBS
 from hoopworth.session import build_session
 from hoopworth.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job, then write its result to ``--output`` or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options.pop("output")
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     if options.get("properties"):
@@ -28,20 +29,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hoopworth", description="Basketball contract value on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter.name, parameter.default)
+            _add_option(command, parameter)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
     flag = f"--{name.replace('_', '-')}"
     if isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
@@ -52,5 +54,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]), default=default)
+    elif default is None:
+        command.add_argument(flag, type=int if int in get_args(parameter.annotation) else str)
     else:
-        command.add_argument(flag, type=str if default is None else type(default), default=default)
+        command.add_argument(flag, type=type(default), default=default)

@@ -1,4 +1,7 @@
-"""What the dashboard shows, computed for all players or all requests at once."""
+"""What the dashboard shows, computed for all players or all requests at once.
+
+Given a ``league_id`` or ``season``, a job reads only that part of its tables. A ``player`` is an exact display name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from hoopworth.operators.relational import ascending
 from hoopworth.plans.metrics import ranked_names, ranked_players, stored_ranking
 from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import read_input
-from hoopworth.sources.stored import stored_box
+from hoopworth.sources.stored import only, stored_box
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 _REQUEST_COLUMNS = """
@@ -40,10 +43,17 @@ CARD_ANSWERS = TableSpec(
 )
 
 
-def leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
+) -> DataFrame:
     """Every league-season in order of contract value, with position and league percentile."""
     order = ascending("overall_value_rank", "player", "salary", "min", "player_id")
-    rows = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size").with_position("position", order).rows
+    ranking = stored_ranking(spark, data_dir, warehouse_dir, only(league_id=league_id, season=season))
+    rows = ranking.with_size("league_size").with_position("position", order).rows
     return rows.selectExpr(
         *LEAGUE_SEASON,
         "int(position) AS position",
@@ -56,29 +66,60 @@ def leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     ).withColumn("league_percentile", league_percentile())
 
 
-def player_directory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def player_directory(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
+) -> DataFrame:
     """The players who can be selected in each league-season, in code-point order."""
-    names = Groups.of(ranked_names(spark, data_dir, warehouse_dir), LEAGUE_SEASON)
+    scope = only(league_id=league_id, season=season)
+    names = Groups.of(ranked_names(spark, data_dir, warehouse_dir, scope), LEAGUE_SEASON)
     return names.with_position("position", ["player"]).rows.selectExpr(*PLAYER, "int(position) AS position")
 
 
-def box_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def box_card(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
+    player: str | None = None,
+) -> DataFrame:
     """Every ranked player's box statistics in all three modes, and where there are none."""
-    return box_cards(ranked_names(spark, data_dir, warehouse_dir), stored_box(spark, data_dir, warehouse_dir))
+    scope, selected = only(league_id=league_id, season=season), only(player=player)
+    names, box = ranked_names(spark, data_dir, warehouse_dir, scope), stored_box(spark, data_dir, warehouse_dir, scope)
+    return box_cards(names.where(selected), box.where(selected))
 
 
 def advanced_card(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, headshot_template: str = HEADSHOT_TEMPLATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
+    player: str | None = None,
+    headshot_template: str = HEADSHOT_TEMPLATE,
 ) -> DataFrame:
     """Every ranked player's advanced statistics, with the address of the portrait."""
-    players = rounded(ranked_players(spark, data_dir, warehouse_dir).rows, ADVANCED_DIGITS, *ADVANCED_FIGURES)
+    players = ranked_players(spark, data_dir, warehouse_dir, only(league_id=league_id, season=season)).rows
+    players = rounded(players.where(only(player=player)), ADVANCED_DIGITS, *ADVANCED_FIGURES)
     portrait = headshot_url(F.col("player_id"), headshot_template).alias("headshot_url")
     return players.select(*PLAYER, portrait, "per", "bpm", "vorp", "ws")
 
 
-def contract_card(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def contract_card(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
+    player: str | None = None,
+) -> DataFrame:
     """Every ranked player's salary, production per dollar and three league ranks."""
-    players = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size").map(lead_rows).rows
+    ranking = stored_ranking(spark, data_dir, warehouse_dir, only(league_id=league_id, season=season))
+    players = ranking.with_size("league_size").map(lambda rows: lead_rows(rows.where(only(player=player)))).rows
     return with_rank_labels(with_contract_value(players)).select(*PLAYER, "salary_label", *RATIOS, *RANK_LABELS)
 
 

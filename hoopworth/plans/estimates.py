@@ -10,7 +10,9 @@ from hoopworth.operators.relational import broadcast_if_small, union_all
 from hoopworth.plans.metrics import ranked_players
 from hoopworth.schemas import PLAYER
 from hoopworth.scratch import materialize, materialize_counted
-from hoopworth.sources.inputs import read_input
+from hoopworth.sources.inputs import has_input, read_input
+from hoopworth.sources.stored import identified_rows, stored_table
+from hoopworth.sources.tables import ADVANCED_STATS, BOX_STATS, SALARIES
 
 SALARY_PERCENTS = (10, 25, 50, 75, 90, 99)
 # The quantile sketch errs by at most the inverse of this, as a share of the rows.
@@ -21,9 +23,10 @@ SKETCH_LOG_BUCKETS = 16
 _SEARCH_DEPTH = 8
 
 
-def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Six quantiles of each season's positive salaries, over all leagues."""
-    salaries = read_input(spark, data_dir, "stored_salaries").where(is_finite(F.col("salary"))).where("salary > 0")
+    salaries = stored_table(spark, data_dir, warehouse_dir, SALARIES)
+    salaries = salaries.where(is_finite(F.col("salary"))).where("salary > 0")
     quantiles = F.percentile_approx("salary", [percent / 100 for percent in SALARY_PERCENTS], QUANTILE_ACCURACY)
     return (
         salaries.groupBy("season")
@@ -33,11 +36,12 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """About how many different people appear in each season, and in all seasons up to it."""
-    ids = union_all(
-        read_input(spark, data_dir, name).select("season", "player_id") for name in ("raw_advanced", "stored_advanced")
-    )
+    tables = [stored_table(spark, data_dir, warehouse_dir, ADVANCED_STATS)]
+    if has_input(spark, data_dir, "raw_advanced"):
+        tables.append(read_input(spark, data_dir, "raw_advanced"))
+    ids = union_all(table.select("season", "player_id") for table in tables)
     seasons = (
         ids.where("player_id != ''")
         .groupBy("season")
@@ -73,8 +77,10 @@ def approx_value_percentile(spark: SparkSession, data_dir: str, warehouse_dir: s
     return located.selectExpr(*PLAYER, "ws_per_dollar", f"(passed + 0.5D) * 100 / {n_steps} AS percentile")
 
 
-def approx_similar_players(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def approx_similar_players(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 5
+) -> DataFrame:
     """For every per-36 profile, nearly the most similar profiles of other players that season, in any league."""
-    profiles = style_profiles(read_input(spark, data_dir, "stored_box"))
+    profiles = style_profiles(identified_rows(spark, data_dir, warehouse_dir, BOX_STATS))
     scaled = profiles.select("id", "season", "player", fit_scaling(profiles).vector().alias("vector"))
     return nearest_neighbours(scaled, ["season"], len(PROFILE_FIGURES), n)

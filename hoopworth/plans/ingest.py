@@ -84,12 +84,12 @@ def sift_pages(
 
 
 def seed_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[TableSpec] = tuple(STORED_COPIES)) -> None:
-    """Start each table that the warehouse lacks as a copy of the stored one, if there is a stored one."""
+    """Copy the stored rows, if there are any, into each table that was never written whole. Its own loads prevail."""
 
     def seed(table: TableSpec) -> None:
-        stored = STORED_COPIES[table]
-        if not warehouse[table].exists() and has_input(warehouse.spark, data_dir, stored):
-            warehouse[table].overwrite(finite_figures(read_input(warehouse.spark, data_dir, stored)))
+        stored, loaded = STORED_COPIES[table], warehouse[table]
+        if not loaded.is_whole() and has_input(warehouse.spark, data_dir, stored):
+            loaded.overwrite(loaded.read(over=finite_figures(read_input(warehouse.spark, data_dir, stored))))
 
     in_parallel(warehouse.spark, *(partial(seed, table) for table in tables))
 

@@ -9,27 +9,24 @@ from hoopworth.operators.namesakes import link_one_to_one
 from hoopworth.operators.ranking import METRIC_COLUMNS, rank_contracts
 from hoopworth.operators.relational import splittable_join, union_all
 from hoopworth.operators.similar_names import near_keys
-from hoopworth.schemas import LEAGUE_SEASON
+from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.scratch import materialize
 from hoopworth.sources.inputs import STORED_SOURCES, read_input
-from hoopworth.sources.stored import stored_sources
+from hoopworth.sources.stored import stored_sources, stored_table
+from hoopworth.sources.tables import ADVANCED_STATS, SALARIES
 
 
-def _stored_names(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
+def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored name with the key by which the three sources are linked."""
     tables = (
         read_input(spark, data_dir, source)
         .withColumnRenamed("player_name", "player")
-        .selectExpr(f"'{source}' AS source", "id", *LEAGUE_SEASON, "player")
-        for source in sources
+        .selectExpr(f"'{source}' AS source", "id", "player")
+        for source in STORED_SOURCES
     )
     return with_name_key(union_all(tables))
 
 
-def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored name with the key by which the three sources are linked."""
-    return _stored_names(spark, data_dir, STORED_SOURCES).drop(*LEAGUE_SEASON)
-
-
 def unmatched_names_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many players of each league-season find no salary or no minutes, and the first twenty of each."""
     return unmatched_names(stored_sources(spark, data_dir, warehouse_dir))
@@ -86,16 +83,17 @@ def unlinked_payroll(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     )
 
 
-def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_name_suggestions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every player without a salary, the nearest unclaimed contract name within two edits."""
+    advanced, salaries = (
+        stored_table(spark, data_dir, warehouse_dir, table).select(*PLAYER, F.lit(table == SALARIES).alias("is_salary"))
+        for table in (ADVANCED_STATS, SALARIES)
+    )
     one_sided = materialize(
-        _stored_names(spark, data_dir, ("stored_advanced", "stored_salaries"))
+        with_name_key(advanced.union(salaries))
         .where("name_key != ''")
         .groupBy(*LINK_KEY)
-        .agg(
-            F.expr("any(source = 'stored_advanced') AS has_stats"),
-            F.expr("any(source = 'stored_salaries') AS has_salary"),
-        )
+        .agg(F.expr("any(NOT is_salary) AS has_stats"), F.expr("any(is_salary) AS has_salary"))
         .where("has_stats != has_salary")
     )
     unmatched = one_sided.where("has_stats")

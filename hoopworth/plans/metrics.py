@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopworth.operators.groups import Groups
@@ -13,29 +13,38 @@ from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.session import in_parallel
 from hoopworth.sources.stored import published, stored_sources
 from hoopworth.sources.tables import PLAYER_METRICS, UNMATCHED_NAMES
-from hoopworth.sources.warehouse import Warehouse
+from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 SWEPT_THRESHOLDS = (0, 5, 10, 15, 20, 25)
 ALL_TIME_RANKS = ("all_time_vorp_rank", "all_time_ws_rank", "all_time_value_rank")
 
 
-def stored_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
-    """The published ranking by league-season, or else one made from the stored tables. Cards and reports start here."""
-    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS)) is not None:
+def stored_ranking(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Column | None = None
+) -> Groups:
+    """The published ranking by league-season, or else one made from the stored tables. Cards and reports start here.
+
+    Only the league-seasons that meet ``scope`` are read.
+    """
+    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS, scope)) is not None:
         return Groups.of_stored(metrics.drop("updated_at"), metrics.count(), LEAGUE_SEASON)
-    return rank_contracts(link_contracts(stored_sources(spark, data_dir, warehouse_dir)))
+    return rank_contracts(link_contracts(stored_sources(spark, data_dir, warehouse_dir, scope)))
 
 
-def ranked_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ranked_names(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Column | None = None
+) -> DataFrame:
     """The distinct players of :func:`stored_ranking`, without computing any rank."""
-    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS)) is not None:
+    if (metrics := published(spark, warehouse_dir, PLAYER_METRICS, scope)) is not None:
         return metrics.select(*PLAYER).distinct()
-    return linked_names(stored_sources(spark, data_dir, warehouse_dir))
+    return linked_names(stored_sources(spark, data_dir, warehouse_dir, scope))
 
 
-def ranked_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
+def ranked_players(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, scope: Column | None = None
+) -> Groups:
     """The lead row of every ranked player."""
-    return stored_ranking(spark, data_dir, warehouse_dir).map(lead_rows)
+    return stored_ranking(spark, data_dir, warehouse_dir, scope).map(lead_rows)
 
 
 def paid_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Groups:
@@ -44,13 +53,17 @@ def paid_players(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def publish_metrics(
-    warehouse: Warehouse, sources: Sources, strict: bool = False, run_id: str | None = None
+    warehouse: Warehouse, sources: Sources, strict: bool = False, slices: DataFrame | None = None
 ) -> dict[str, int]:
-    """Replace the unmatched names report and the ranking. Returns the rows written per table."""
+    """Replace the unmatched names report and the ranking, whole or in some league-seasons. Returns the rows written."""
+
+    def write(table: TableSpec, rows: DataFrame) -> int:
+        return warehouse[table].overwrite(rows) if slices is None else warehouse[table].replace(slices, rows)
+
     counts = in_parallel(
         warehouse.spark,
-        lambda: warehouse[UNMATCHED_NAMES].overwrite(unmatched_names(sources), run_id),
-        lambda: warehouse[PLAYER_METRICS].overwrite(compute_metrics(sources, strict), run_id),
+        lambda: write(UNMATCHED_NAMES, unmatched_names(sources)),
+        lambda: write(PLAYER_METRICS, compute_metrics(sources, strict)),
     )
     return dict(zip([UNMATCHED_NAMES.name, PLAYER_METRICS.name], counts))
 

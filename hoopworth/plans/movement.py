@@ -8,15 +8,17 @@ from hoopworth.operators.components import connected_components
 from hoopworth.operators.linkage import LINK_KEY, with_name_key
 from hoopworth.operators.relational import first_rows, splittable_join
 from hoopworth.scratch import materialize
-from hoopworth.sources.inputs import read_input
+from hoopworth.sources.stored import identified_rows, stored_table
+from hoopworth.sources.tables import ADVANCED_STATS
 
 STRENGTH_ITERATIONS = 20
 _ITERATIONS_PER_PLAN = 5
 
 
-def rated_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def rated_seasons(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One stored row with a box plus/minus per ``player_id`` and season: the one with the lowest id."""
-    rows = read_input(spark, data_dir, "stored_advanced").where(is_finite(F.col("bpm"))).where("player_id != ''")
+    rows = identified_rows(spark, data_dir, warehouse_dir, ADVANCED_STATS)
+    rows = rows.where(is_finite(F.col("bpm"))).where("player_id != ''")
     return finite_figures(first_rows(rows, ["player_id", "season"], ["id"]))
 
 
@@ -25,9 +27,9 @@ def seasons_away(offset: int) -> WindowSpec:
     return Window.partitionBy("player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(offset, offset)
 
 
-def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_identity_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group the ids of one person: ids are joined if they bear one name in a league's consecutive seasons."""
-    rows = read_input(spark, data_dir, "stored_advanced").where("player_id != ''")
+    rows = stored_table(spark, data_dir, warehouse_dir, ADVANCED_STATS).where("player_id != ''")
     named = materialize(with_name_key(rows).where("name_key != ''").select(*LINK_KEY, "player_id"))
     # Joining each id to just the least id of the adjacent seasons connects the same ids as all pairs would.
     least = named.groupBy(*LINK_KEY).agg(F.min("player_id").alias("other"))
@@ -41,14 +43,16 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return splittable_join(clustered, sizes, ["cluster_id"], "left").fillna(1, ["cluster_size"])
 
 
-def league_strength(spark: SparkSession, data_dir: str, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:
+def league_strength(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, iterations: int = STRENGTH_ITERATIONS
+) -> DataFrame:
     """Estimate each league's strength from how the box plus/minus of players drops when they move into it.
 
     A league's strength is the mean of what its moves suggest, with one imagined move that suggests
     zero. Moves are summed per pair of leagues first, so the iterations never see a player.
     """
     next_season = seasons_away(1)
-    moves = rated_seasons(spark, data_dir).select(
+    moves = rated_seasons(spark, data_dir, warehouse_dir).select(
         F.col("league_id").alias("old"),
         F.max("league_id").over(next_season).alias("new"),
         (F.col("bpm") - F.max("bpm").over(next_season)).alias("drop"),
@@ -71,6 +75,6 @@ def league_strength(spark: SparkSession, data_dir: str, iterations: int = STRENG
         others = strengths.selectExpr("league_id AS other", "strength AS other_strength")
         strengths = improved(links.join(others.hint("shuffle_hash"), "other"))
 
-    leagues = read_input(spark, data_dir, "stored_advanced").select("league_id").distinct()
+    leagues = stored_table(spark, data_dir, warehouse_dir, ADVANCED_STATS).select("league_id").distinct()
     rated = leagues.join(strengths, "league_id", "left").fillna(0)
     return rated.withColumn("strength", without_noise(F.col("strength")))

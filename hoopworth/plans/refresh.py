@@ -2,7 +2,7 @@
 
 import logging
 from contextlib import suppress
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,47 +19,80 @@ from hoopworth.plans.ingest import (
     seed_tables,
     sift_pages,
 )
+from hoopworth.plans.ledger import Ledger
 from hoopworth.plans.metrics import publish_metrics
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER, RANKING_KINDS
 from hoopworth.scratch import materialize, scratch_scope
+from hoopworth.session import in_parallel
+from hoopworth.sources.inputs import read_input
 from hoopworth.sources.pages import usable
 from hoopworth.sources.stored import stored_table
-from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, SOURCE_TABLES
+from hoopworth.sources.tables import MINUTES, PLAYER_METRICS, QUARANTINED_PAGES, SOURCE_TABLES, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+REFRESHED = (*LOADED_FROM, UNMATCHED_NAMES, PLAYER_METRICS)
+
 
 class DrillStop(Exception):
     """Ends the first run of the restart drill."""
 
 
-def refresh(
-    warehouse: Warehouse, data_dir: str, run_id: str | None = None, strict: bool = False, recover_drift: bool = False
-) -> dict[str, int]:
+def refresh(warehouse: Warehouse, data_dir: str, strict: bool = False, recover_drift: bool = False) -> dict[str, int]:
     """Run the six loads, then the linkage audit and the ranking. Returns the rows written per table.
 
-    A run that is restarted under the same ``run_id`` skips the tables that it has already published.
+    Only pages that no earlier run has seen are parsed, and only their league-seasons are loaded and ranked.
+    After another job has written the tables, or a run has stopped halfway, all league-seasons are; a restart
+    skips the loads that were already published. ``recover_drift`` compares fetches, so it parses them all.
     """
     with scratch_scope(warehouse.spark):
-        written = load_tables(warehouse, prepare_loads(warehouse, data_dir, recover_drift), run_id=run_id)
-        sources = Sources(*(warehouse[table].read() for table in SOURCE_TABLES))
-        written |= publish_metrics(warehouse, sources, strict, run_id)
+        if recover_drift:
+            written = load_tables(warehouse, prepare_loads(warehouse, data_dir, recover_drift))
+            written |= _rank(warehouse, strict, None)
+        else:
+            written = _take_in_new_pages(warehouse, data_dir, strict)
     log.info("refreshed %s: %s", warehouse.location, written)
     return written
 
 
+def _take_in_new_pages(warehouse: Warehouse, data_dir: str, strict: bool) -> dict[str, int]:
+    spark, ledger = warehouse.spark, Ledger(warehouse, REFRESHED, strict=strict)
+    fetched = read_input(spark, data_dir, "stat_pages")
+    unseen, n_unseen = ledger.unseen(fetched)
+    if not n_unseen and ledger.is_in_step():
+        return {table.name: 0 for table in (*REFRESHED, QUARANTINED_PAGES)}
+
+    arrived, run_id, _ = in_parallel(
+        spark,
+        partial(ledger.parse, fetched, unseen, n_unseen),
+        partial(ledger.run_id, unseen),
+        partial(seed_tables, warehouse, data_dir),
+    )
+    touched = usable(arrived).select(*LEAGUE_SEASON) if ledger.is_in_step() else None
+    pages = ledger.current(arrived, touched)
+    loaded = load_tables(warehouse, pages, run_id=run_id)
+    ranked, _ = in_parallel(spark, partial(_rank, warehouse, strict, touched), partial(ledger.keep, pages, unseen))
+    ledger.close_run()
+    return loaded | ranked
+
+
+def _rank(warehouse: Warehouse, strict: bool, slices: DataFrame | None) -> dict[str, int]:
+    tables = (warehouse[table] for table in SOURCE_TABLES)
+    sources = Sources(*(table.read() if slices is None else table.read_slices(slices) for table in tables))
+    return publish_metrics(warehouse, sources, strict, slices)
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_id: str | None = None,
     strict: bool = False,
     recover_drift: bool = False,
 ) -> DataFrame:
-    """The job that a scheduler calls each night: load all tables and publish the ranking."""
+    """The job that a scheduler calls each night: load the new pages and publish the ranking."""
     warehouse = Warehouse(spark, warehouse_dir)
-    refresh(warehouse, data_dir, run_id, strict, recover_drift)
+    refresh(warehouse, data_dir, strict, recover_drift)
     return warehouse[PLAYER_METRICS].read().drop("updated_at")
 
 
@@ -71,13 +104,13 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str
             raise DrillStop
 
     warehouse = Warehouse(spark, warehouse_dir)
-    tables, run_id = [*LOADED_FROM, PLAYER_METRICS], f"drill-{uuid4().hex}"
+    tables = [*LOADED_FROM, PLAYER_METRICS]
     seed_tables(warehouse, data_dir)
     before = rows_by_load(warehouse, tables, "before")
     with suppress(DrillStop):
-        refresh(Warehouse(spark, warehouse.location, before_publish=stop_at_minutes), data_dir, run_id)
+        refresh(Warehouse(spark, warehouse.location, before_publish=stop_at_minutes), data_dir)
     at_stop = rows_by_load(warehouse, tables, "at_stop")
-    daily_refresh(spark, data_dir, warehouse.location, run_id)
+    daily_refresh(spark, data_dir, warehouse.location)
     after = rows_by_load(warehouse, tables, "after")
 
     counts = (F.count(moment).alias(f"rows_{moment}") for moment in ("before", "at_stop", "after"))

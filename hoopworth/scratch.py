@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -52,10 +52,10 @@ def scratch_location(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark)}/{uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, location: str) -> int:
+def write_counted(rows: DataFrame, location: str, partitions: Sequence[str] = ()) -> int:
     """Write Parquet files to a new folder, counting the rows in the same pass."""
     written = Observation()
-    rows.observe(written, F.expr("count(1) AS n_rows")).write.parquet(location)
+    rows.observe(written, F.expr("count(1) AS n_rows")).write.parquet(location, partitionBy=list(partitions))
     return written.get["n_rows"]
 
 

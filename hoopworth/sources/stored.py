@@ -1,32 +1,64 @@
-"""The loaded tables as they stand: what a warehouse has published, or else the stored input tables."""
+"""The loaded tables as they stand: what a warehouse has published, over the stored input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopworth.operators.linkage import Sources
-from hoopworth.sources.inputs import read_input
+from hoopworth.sources.inputs import has_input, read_input
 from hoopworth.sources.tables import BOX_STATS, SOURCE_TABLES, STORED_COPIES
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 
-def published(spark: SparkSession, warehouse_dir: str | None, table: TableSpec) -> DataFrame | None:
-    """A warehouse's table, or None if there is no warehouse or it lacks the table."""
+def only(**values: int | str | None) -> Column:
+    """The condition that each named column has its value. A value of None admits everything."""
+    condition = F.lit(True)
+    for name, value in values.items():
+        if value is not None:
+            condition &= F.col(name) == value
+    return condition
+
+
+def published(
+    spark: SparkSession, warehouse_dir: str | None, table: TableSpec, scope: Column | None = None
+) -> DataFrame | None:
+    """A warehouse's table, or None if there is no warehouse or it lacks the table.
+
+    Here and below, ``scope`` is a condition on league and season that reaches every scan.
+    """
     if warehouse_dir is None:
         return None
     found = Warehouse(spark, warehouse_dir)[table]
-    return found.read() if found.exists() else None
+    return found.read(scope) if found.exists() else None
+
+
+def stored_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: TableSpec, scope: Column | None = None
+) -> DataFrame:
+    """One of the four loaded tables. If the warehouse holds only single loads of it, they lie over the stored rows."""
+    name, loaded = STORED_COPIES[table], warehouse_dir and Warehouse(spark, warehouse_dir)[table]
+    if not loaded or not loaded.exists():
+        return read_input(spark, data_dir, name).where(only() if scope is None else scope)
+    is_alone = loaded.is_whole() or not has_input(spark, data_dir, name)
+    return loaded.read(scope, over=None if is_alone else read_input(spark, data_dir, name))
 
 
-def stored_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: TableSpec) -> DataFrame:
-    """One of the four loaded tables."""
-    rows = published(spark, warehouse_dir, table)
-    return read_input(spark, data_dir, STORED_COPIES[table]) if rows is None else rows
+def identified_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: TableSpec) -> DataFrame:
+    """A :func:`stored_table` with an ``id`` per row. A warehouse keeps none, so there it is a hash of the row."""
+    rows = stored_table(spark, data_dir, warehouse_dir, table).drop("updated_at")
+    if "id" in rows.columns:
+        return rows
+    numbered = rows.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    nulls = F.array(*map(F.isnull, rows.columns))
+    return numbered.select(F.xxhash64(*rows.columns, nulls, "copy").alias("id"), *rows.columns)
 
 
-def stored_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Sources:
+def stored_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, scope: Column | None = None
+) -> Sources:
     """The statistics, salaries and minutes."""
-    return Sources(*(stored_table(spark, data_dir, warehouse_dir, table) for table in SOURCE_TABLES))
+    return Sources(*(stored_table(spark, data_dir, warehouse_dir, table, scope) for table in SOURCE_TABLES))
 
 
-def stored_box(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+def stored_box(spark: SparkSession, data_dir: str, warehouse_dir: str | None, scope: Column | None = None) -> DataFrame:
     """The box statistics."""
-    return stored_table(spark, data_dir, warehouse_dir, BOX_STATS)
+    return stored_table(spark, data_dir, warehouse_dir, BOX_STATS, scope)

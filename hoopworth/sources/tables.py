@@ -1,6 +1,7 @@
 """The warehouse tables that several jobs share."""
 
-from hoopworth.schemas import LEAGUE_SEASON, PLAYER
+from hoopworth.schemas import LEAGUE_SEASON, PAGE_ADDRESS
+from hoopworth.sources.pages import PARSED_COLUMNS
 from hoopworth.sources.warehouse import TableSpec
 
 ADVANCED_STATS = TableSpec(
@@ -8,19 +9,22 @@ ADVANCED_STATS = TableSpec(
     "league_id bigint, season int, player string, player_id string, bpm double, vorp double, per double, ws double",
     slice_keys=LEAGUE_SEASON,
     required="player",
-    sorted_by=PLAYER,
+    by_season=True,
+    sorted_by=("player",),
 )
 SALARIES = TableSpec(
     "salaries",
     "league_id bigint, season int, player string, salary double",
     slice_keys=LEAGUE_SEASON,
     required="player",
+    by_season=True,
 )
 MINUTES = TableSpec(
     "minutes",
     "league_id bigint, season int, player_name string, min double",
     slice_keys=LEAGUE_SEASON,
     required="player_name",
+    by_season=True,
 )
 BOX_STATS = TableSpec(
     "box_stats",
@@ -28,6 +32,7 @@ BOX_STATS = TableSpec(
     fg3_pct double, fg2_pct double, ft_pct double""",
     slice_keys=(*LEAGUE_SEASON, "mode"),
     required="player",
+    by_season=True,
 )
 PLAYER_METRICS = TableSpec(
     "player_metrics",
@@ -36,10 +41,12 @@ PLAYER_METRICS = TableSpec(
     vorp_per_dollar_rank int, ws_per_dollar_rank int, overall_value_rank int""",
     slice_keys=LEAGUE_SEASON,
     required="player",
+    by_season=True,
 )
 UNMATCHED_NAMES = TableSpec(
     "unmatched_names",
     "league_id bigint, season int, missing_from string, n_unmatched bigint, first_keys array<string>",
+    slice_keys=LEAGUE_SEASON,
 )
 QUARANTINED_PAGES = TableSpec(
     "quarantined_pages",
@@ -57,3 +64,8 @@ STORED_COPIES = {
     MINUTES: "stored_minutes",
     BOX_STATS: "stored_box",
 }
+
+
+def held_pages(name: str) -> TableSpec:
+    """A table of each address's current page, parsed, so that no HTML is read twice."""
+    return TableSpec(name, PARSED_COLUMNS, slice_keys=PAGE_ADDRESS, by_season=True)

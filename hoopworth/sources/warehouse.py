@@ -4,7 +4,7 @@ Overwriting a folder destroys the old rows before the new ones exist, and a dyna
 overwrite cannot empty a partition. So a load writes its files to a fresh folder and then
 publishes a small manifest that lists the folders in force::
 
-    <warehouse>/<table>/loads/<id>/rows      the rows of one load
+    <warehouse>/<table>/loads/<id>/rows      the rows of one load, in one folder per season for most tables
     <warehouse>/<table>/loads/<id>/slices    the slices in which they replace earlier rows
     <warehouse>/<table>/manifests/0000000007.json
 
@@ -17,28 +17,35 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopworth.operators.relational import union_all
+from hoopworth.operators.relational import splittable_join, union_all
 from hoopworth.scratch import shared_folder, write_counted
+from hoopworth.session import in_parallel
 from hoopworth.storage import Folder
 
 log = logging.getLogger(__name__)
 
 # A table's recent loads are merged once readers would have to combine more than this many.
 MAX_LOADS = 16
+# Up to this many wanted slices are also named to the scans, so that these can skip files.
+MAX_PUSHED_SLICES = 1_000
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns besides ``updated_at``, and the unit in which it is replaced."""
+    """A table's name, its columns besides ``updated_at``, and the unit in which it is replaced.
+
+    A table ``by_season`` is partitioned by season and clustered by league, then in the order of ``sorted_by``.
+    """
 
     name: str
     columns: str
     slice_keys: tuple[str, ...] = ()
     required: str | None = None
+    by_season: bool = False
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -99,12 +106,35 @@ class Table:
         """Whether anything has been published."""
         return self._manifest()["version"] > 0
 
-    def read(self) -> DataFrame:
-        """The rows published so far. Later loads do not change the returned DataFrame."""
-        if loads := self._manifest()["loads"]:
-            return self._combined(loads)
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-        return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    def is_whole(self) -> bool:
+        """Whether the table was ever written whole. If not, it says nothing about the slices that it never loaded."""
+        manifest = self._manifest()
+        return manifest.get("whole", manifest["version"] > 0)
+
+    def version(self) -> int:
+        """A number that rises with every publication."""
+        return self._manifest()["version"]
+
+    def read(self, where: Column | None = None, over: DataFrame | None = None) -> DataFrame:
+        """The rows published so far. Later loads do not change the returned DataFrame.
+
+        ``where`` is a condition on slice keys, applied in every scan. Rows of ``over`` show through in the
+        slices that no load has replaced.
+        """
+        loads = self._manifest()["loads"]
+        if over is None and not loads:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+            return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self._combined(loads, where, over)
+
+    def read_slices(self, slices: DataFrame) -> DataFrame:
+        """The rows that match some row of ``slices`` in all its columns, which must be slice keys."""
+        slices, where = slices.distinct(), F.lit(True)
+        if len(listed := slices.limit(MAX_PUSHED_SLICES + 1).collect()) <= MAX_PUSHED_SLICES:
+            for name in slices.columns:
+                values = {row[name] for row in listed}
+                where &= F.col(name).isin(*values - {None}) | F.col(name).isNull() & F.lit(None in values)
+        return splittable_join(self.read(where), slices, slices.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Replace the whole table."""
@@ -127,11 +157,12 @@ class Table:
         if run_id is not None and manifest["run_id"] == run_id:
             log.info("%s: already published by run %s", self._spec.name, run_id)
             return manifest["rows_written"]
-        earlier = manifest["loads"] if keep_earlier else []
-        load = self._write(rows, slices if earlier else None)
+        earlier, whole = (manifest["loads"], self.is_whole()) if keep_earlier else ([], True)
+        load = self._write(rows, slices)
         if self._before_publish:
             self._before_publish(self._spec.name, self._scan(load["rows"]))
-        self._publish({**manifest, "run_id": run_id, "rows_written": load["n_rows"], "loads": [*earlier, load]})
+        outcome = {"run_id": run_id, "rows_written": load["n_rows"], "loads": [*earlier, load], "whole": whole}
+        self._publish(manifest | outcome)
         log.info("%s: %d rows written", self._spec.name, load["n_rows"])
         if len(earlier) >= MAX_LOADS:
             self._merge_recent_loads()
@@ -144,41 +175,46 @@ class Table:
         while kept and kept[-1]["n_rows"] <= sum(load["n_rows"] for load in recent):
             recent.insert(0, kept.pop())
         slices = [self._scan(load["slices"]) for load in recent if load["slices"]]
-        merged = self._write(self._combined(recent), union_all(slices) if kept and slices else None)
+        lies_over_rows = kept or not self.is_whole()
+        merged = self._write(self._combined(recent), union_all(slices) if slices and lies_over_rows else None)
         self._publish({**manifest, "loads": [*kept, merged]})
 
     def _write(self, rows: DataFrame, slices: DataFrame | None) -> dict:
         folder = f"loads/{uuid4().hex}"
         load = {"rows": f"{folder}/rows", "slices": None}
-        conformed = self._spec.conform(rows)
-        if self._spec.sorted_by:
-            conformed = conformed.orderBy(*self._spec.sorted_by)
-        load["n_rows"] = write_counted(conformed, f"{self._location}/{load['rows']}")
+        location, conformed, partitions = f"{self._location}/{folder}", self._spec.conform(rows), []
+        if self._spec.by_season:
+            partitions, clusters = ["season"], ["season", "league_id"]
+            conformed = conformed.hint("rebalance", *clusters).sortWithinPartitions(*clusters, *self._spec.sorted_by)
+        writes = [lambda: write_counted(conformed, f"{location}/rows", partitions)]
         if slices is rows:
             load["slices"] = load["rows"]
         elif slices is not None:
             load["slices"] = f"{folder}/slices"
-            slices.select(*self._spec.slice_keys).distinct().write.parquet(f"{self._location}/{load['slices']}")
-        return load
-
-    def _combined(self, loads: list[dict]) -> DataFrame:
-        """The rows of the loads, less those in slices that a later one of them replaces."""
-        if not any(load["slices"] for load in loads[1:]):
-            return union_all(self._scan(load["rows"]) for load in loads)
+            writes.append(lambda: slices.select(*self._spec.slice_keys).distinct().write.parquet(f"{location}/slices"))
+        return load | {"n_rows": in_parallel(self._spark, *writes)[0]}
+
+    def _combined(self, loads: list[dict], where: Column | None = None, over: DataFrame | None = None) -> DataFrame:
+        """The rows of ``over`` and of the loads, less those in slices that a later load replaces."""
+        layers = [(self._scan(load["rows"]), load["slices"] and self._scan(load["slices"])) for load in loads]
+        if over is not None:
+            layers.insert(0, (over.select(*self._schema.names), None))
+        if where is not None:
+            layers = [(rows.where(where), slices and slices.where(where)) for rows, slices in layers]
+        if not any(slices for _, slices in layers[1:]):
+            return union_all(rows for rows, _ in layers)
         slice_key = f"struct({', '.join(self._spec.slice_keys)})"
-        older = union_all(
-            self._scan(load["rows"]).selectExpr("*", f"{number} AS _load") for number, load in enumerate(loads[:-1])
-        )
+        older = union_all(rows.selectExpr("*", f"{number} AS _load") for number, (rows, _) in enumerate(layers[:-1]))
         replaced = union_all(
-            self._scan(load["slices"]).selectExpr(f"{slice_key} AS _slice", f"{number} AS _replaced_by")
-            for number, load in enumerate(loads[1:], 1)
-            if load["slices"]
+            slices.selectExpr(f"{slice_key} AS _slice", f"{number} AS _replaced_by")
+            for number, (_, slices) in enumerate(layers[1:], 1)
+            if slices
         )
         in_force = older.join(replaced, F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti")
-        return self._scan(loads[-1]["rows"]).unionByName(in_force.drop("_load"))
+        return layers[-1][0].unionByName(in_force.drop("_load"))
 
     def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._location}/{folder}")
+        return self._spark.read.schema(self._schema).parquet(f"{self._location}/{folder}").select(*self._schema.names)
 
     def _manifest(self) -> dict:
         text = self._manifests.read_last("*.json")

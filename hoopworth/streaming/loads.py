@@ -1,6 +1,7 @@
 """Keeping box statistics and the ranking current page by page, instead of once a night."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from hoopworth.operators.ranking import compute_metrics
 from hoopworth.operators.relational import first_rows, splittable_join
 from hoopworth.plans.ingest import rows_from_pages, sources_from_pages
-from hoopworth.schemas import BOX_MODES, PAGE_ADDRESS, RANKING_KINDS
+from hoopworth.schemas import BOX_MODES, LEAGUE_SEASON, PAGE_ADDRESS, RANKING_KINDS
 from hoopworth.scratch import materialize, materialize_counted
 from hoopworth.session import in_parallel
 from hoopworth.sources.pages import FETCH_ORDER, parse_pages, unusable, usable
-from hoopworth.sources.tables import BOX_STATS, PLAYER_METRICS, QUARANTINED_PAGES
+from hoopworth.sources.tables import BOX_STATS, PLAYER_METRICS, QUARANTINED_PAGES, held_pages
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 from hoopworth.streaming.runner import Pace, run_stream, stream_pages
 
@@ -47,17 +48,20 @@ def _follow_pages(
 ) -> DataFrame:
     """Rebuild the slices of ``table`` in which an address gets a newer usable page.
 
-    Each address's current page is kept, parsed, in a table of its own, so no HTML is read twice.
+    Each address's current page is kept, parsed, so no HTML is read twice. That table and the quarantine are
+    this stream's own, so that several streams can share a warehouse.
     """
-    parsed = parse_pages(stream_pages(warehouse.spark, data_dir, pace, kinds)).withColumn("mode", F.col("kind"))
-    columns = ", ".join(f"{name} {kind}" for name, kind in parsed.dtypes)
-    held = warehouse[TableSpec(f"{table.name}_pages", columns, slice_keys=PAGE_ADDRESS)]
+    mode = {"mode": F.col("kind")}
+    parsed = parse_pages(stream_pages(warehouse.spark, data_dir, pace, kinds)).withColumns(mode)
+    held = warehouse[held_pages(f"{table.name}_pages")]
+    quarantine = warehouse[replace(QUARANTINED_PAGES, name=f"{table.name}_{QUARANTINED_PAGES.name}")]
 
     def in_slices(pages: DataFrame, of: DataFrame) -> DataFrame:
         return splittable_join(pages, of.select(*table.slice_keys).distinct(), table.slice_keys, "left_semi")
 
     def take_in(arrived: DataFrame, run_id: str) -> None:
-        known = in_slices(held.read().drop("updated_at"), arrived).withColumn("is_new", F.lit(False))
+        known = held.read_slices(arrived.select(*LEAGUE_SEASON)).drop("updated_at")
+        known = known.withColumns(mode | {"is_new": F.lit(False)})
         newest_first = [*map(F.desc, FETCH_ORDER), "is_new"]
         current = materialize(
             first_rows(known.unionByName(arrived.withColumn("is_new", F.lit(True))), PAGE_ADDRESS, newest_first)
@@ -72,7 +76,7 @@ def _follow_pages(
         in_parallel(
             warehouse.spark,
             lambda: take_in(usable(batch), run_id),
-            lambda: warehouse[QUARANTINED_PAGES].upsert(unusable(batch), run_id),
+            lambda: quarantine.upsert(unusable(batch), run_id),
         )
 
     run_stream(table.name, parsed, warehouse, pace, apply)

@@ -7,12 +7,11 @@ from hoopworth.functions.calendar import utc_day
 from hoopworth.operators.cleaning import readable_contracts
 from hoopworth.operators.groups import Groups
 from hoopworth.operators.linkage import LINK_KEY, with_name_key
-from hoopworth.operators.relational import splittable_join
 from hoopworth.schemas import PAGE_ADDRESS, PLAYER, SUMMARY_NAME
 from hoopworth.sources.inputs import stream_input
 from hoopworth.sources.pages import FETCH_ORDER, PAGE_IDENTITY, STATUSES, parse_pages
 from hoopworth.sources.warehouse import TableSpec, Warehouse
-from hoopworth.streaming.runner import Pace, first_deliveries, run_stream, stream_pages
+from hoopworth.streaming.runner import Pace, run_stream, stream_pages
 
 OPEN_NAMES = TableSpec(
     "open_names",
@@ -27,6 +26,8 @@ FETCH_HEALTH = TableSpec(
 PAGE_DIGESTS = TableSpec(
     "page_digests",
     "page_id bigint, league_id bigint, season int, kind string, url string, fetched_at timestamp, digest binary",
+    slice_keys=PAGE_ADDRESS,
+    by_season=True,
 )
 PAGE_CHANGES = TableSpec(
     "page_changes",
@@ -66,7 +67,7 @@ def stream_fetch_health(
     pages = parse_pages(stream_pages(spark, data_dir, pace), with_rows=False)
     fetches = pages.select("page_id", utc_day(F.col("fetched_at")).alias("fetch_day"), "kind", "status")
     figures = ["count(*) AS n_pages", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES)]
-    counts = first_deliveries(fetches, "page_id").groupBy("fetch_day", "kind").agg(*map(F.expr, figures))
+    counts = fetches.dropDuplicates(["page_id"]).groupBy("fetch_day", "kind").agg(*map(F.expr, figures))
     warehouse = Warehouse(spark, warehouse_dir)
     run_stream(FETCH_HEALTH.name, counts, warehouse, pace, warehouse[FETCH_HEALTH].upsert)
     return warehouse[FETCH_HEALTH].read().drop("updated_at")
@@ -89,11 +90,10 @@ def stream_page_changes(
 
     def apply(arrived: DataFrame, run_id: str) -> None:
         warehouse[PAGE_DIGESTS].append(arrived, run_id)
-        touched = arrived.select(*PAGE_ADDRESS).distinct()
-        history = splittable_join(warehouse[PAGE_DIGESTS].read(), touched, PAGE_ADDRESS, "left_semi")
+        history = warehouse[PAGE_DIGESTS].read_slices(arrived.select(*PAGE_ADDRESS))
         warehouse[PAGE_CHANGES].upsert(_content_changes(history), run_id)
 
-    run_stream(PAGE_CHANGES.name, first_deliveries(fetches, "page_id"), warehouse, pace, apply)
+    run_stream(PAGE_CHANGES.name, fetches.dropDuplicates(["page_id"]), warehouse, pace, apply)
     return warehouse[PAGE_CHANGES].read().drop("updated_at")
 
 

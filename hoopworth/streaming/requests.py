@@ -7,13 +7,19 @@ from hoopworth.functions.calendar import utc_hour
 from hoopworth.operators.cards import answer_requests, box_cards, check_requests
 from hoopworth.operators.relational import splittable_join, top_rows
 from hoopworth.plans.cards import contract_card
-from hoopworth.schemas import PLAYER
-from hoopworth.scratch import materialize
+from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import stream_input
 from hoopworth.sources.stored import stored_box
 from hoopworth.sources.warehouse import TableSpec, Warehouse
-from hoopworth.streaming.runner import Pace, first_deliveries, run_stream
+from hoopworth.streaming.runner import Pace, run_stream
 
+LIVE_CARDS = TableSpec(
+    "live_cards",
+    """league_id bigint, season int, player string, mode string, salary_label string, overall_rank_label string,
+    has_stats boolean, pts double, reb double, ast double""",
+    slice_keys=LEAGUE_SEASON,
+    by_season=True,
+)
 LIVE_ANSWERS = TableSpec(
     "live_answers",
     """request_id bigint, requested_at timestamp, status string, salary_label string, overall_rank_label string,
@@ -28,7 +34,7 @@ PLAYERS_PER_HOUR = 5
 
 
 def _distinct_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return first_deliveries(stream_input(spark, data_dir, "card_requests", pace.files_per_batch), "request_id")
+    return stream_input(spark, data_dir, "card_requests", pace.files_per_batch).dropDuplicates(["request_id"])
 
 
 def stream_card_requests(
@@ -36,10 +42,11 @@ def stream_card_requests(
 ) -> DataFrame:
     """Answer each request exactly once as it arrives, from the ranking as it stands when the stream starts."""
     contracts = contract_card(spark, data_dir, warehouse_dir).select(*PLAYER, "salary_label", "overall_rank_label")
-    cards = materialize(box_cards(contracts, stored_box(spark, data_dir, warehouse_dir)))
     warehouse = Warehouse(spark, warehouse_dir)
+    warehouse[LIVE_CARDS].overwrite(box_cards(contracts, stored_box(spark, data_dir, warehouse_dir)))
 
     def apply(requests: DataFrame, run_id: str) -> None:
+        cards = warehouse[LIVE_CARDS].read_slices(requests.select(*LEAGUE_SEASON)).drop("updated_at")
         warehouse[LIVE_ANSWERS].append(answer_requests(check_requests(requests), cards), run_id)
 
     run_stream(LIVE_ANSWERS.name, _distinct_requests(spark, data_dir, pace), warehouse, pace, apply)

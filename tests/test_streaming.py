@@ -1,6 +1,7 @@
 """Each stream ends with the batch answer, whatever the order of arrival, the batches and the failures."""
 
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hoopworth.catalog import JOBS
 from hoopworth.schemas import INPUT_SCHEMAS
+from hoopworth.session import in_parallel
 from hoopworth.sources.pages import STATUSES
 from hoopworth.sources.warehouse import Table
 from hoopworth.streaming.runner import Pace
@@ -51,9 +53,10 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", FROM_PAGES)
-def test_page_stream_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), FROM_PAGES[name](sample_dir))
+def test_all_page_streams_run_at_once_on_one_warehouse(spark, sample_dir, tmp_path):
+    results = in_parallel(spark, *(partial(JOBS[name], spark, sample_dir, str(tmp_path)) for name in FROM_PAGES))
+    for result, expected in zip(results, FROM_PAGES.values()):
+        assert_same_rows(result, expected(sample_dir))
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -75,7 +75,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path, table, salaries):
 
 def test_small_loads_are_merged_and_a_large_one_is_spared(table, salaries, monkeypatch):
     def folders():
-        return {file.rsplit("/", 2)[0] for file in table.read().inputFiles()}
+        return {file.split("/rows/")[0].split("/slices/")[0] for file in table.read().inputFiles()}
 
     monkeypatch.setattr(warehouse_module, "MAX_LOADS", 2)
     table.overwrite(salaries((1, "'a'"), (2, "'b'"), (3, "'c'")))
@@ -89,13 +89,23 @@ def test_small_loads_are_merged_and_a_large_one_is_spared(table, salaries, monke
     assert len(folders()) == 1
 
 
-def test_advanced_stats_are_written_in_name_order(spark, odd_dir, tmp_path):
+def test_advanced_stats_are_written_by_season_in_league_and_name_order(spark, odd_dir, tmp_path):
     ingest_advanced_stats(spark, odd_dir, str(tmp_path))
-    files = sorted(tmp_path.glob("advanced_stats/loads/*/rows/*.parquet"))
-    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-    order = [(row["league_id"], row["season"], row["player"]) for row in rows]
-    assert order and order == sorted(order)
-    assert all(row["updated_at"] for row in rows)
+    files = list(tmp_path.glob("advanced_stats/loads/*/rows/season=*/*.parquet"))
+    assert files
+    for rows in (pq.ParquetFile(file).read().to_pylist() for file in files):
+        order = [(row["league_id"], row["player"]) for row in rows]
+        assert order == sorted(order) and all(row["updated_at"] for row in rows)
+
+
+def test_stored_rows_show_through_where_no_load_replaced_them(table, salaries, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_LOADS", 1)
+    stored = salaries((1, "'a'"), (2, "'b'"), (3, "'c'"), (4, "'d'")).selectExpr("*", "now() AS updated_at")
+    table.replace(salaries((1, "''"), (2, "''")), salaries((1, "'x'")))
+    table.upsert(salaries((3, "'y'")))
+    assert not table.is_whole() and players(table.read()) == ["x", "y"]
+    assert players(table.read(over=stored)) == ["d", "x", "y"]
+    assert players(table.read_slices(salaries((3, "''")).select("league_id", "season"))) == ["y"]
 
 
 def test_merging_salaries_stamps_only_what_changed(spark, tmp_path):
