@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from hoopworth.operators.profiles import Scaling, fit_scaling, style_profiles
 from hoopworth.schemas import PLAYER
 from hoopworth.session import in_parallel
-from hoopworth.sources.inputs import read_input
+from hoopworth.sources.stored import identified_rows
+from hoopworth.sources.tables import BOX_STATS
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 
 ARCHETYPE_MODEL = TableSpec(
-    "archetype_model", "means array<double>, spreads array<double>, centres array<array<double>>"
+    "archetype_model", "medians array<double>, spreads array<double>, centres array<array<double>>"
 )
 # k-means finds a local optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
+# The fit ends when no more than this share of the profiles would still change archetype.
+SETTLED_SHARE = 0.01
 
 
 class Archetypes(NamedTuple):
@@ -33,25 +36,38 @@ class Archetypes(NamedTuple):
         """Cluster all profiles. With fewer than ``k`` different ones there are fewer archetypes."""
         scaling = fit_scaling(profiles)
         if not any(scaling.spreads):
-            return cls(scaling, [[0.0] * len(scaling.means)])
+            return cls(scaling, [[0.0] * len(scaling.spreads)])
         vectors = profiles.select(array_to_vector(scaling.vector()).alias("features"))
         starts = (partial(KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit, vectors) for seed in SEEDS)
         best = min(in_parallel(profiles.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
         if len(best.clusterCenters()) < k:
             # Among very few different profiles, the usual two steps of seeding can overlook some.
             best = KMeans(k=k, seed=SEEDS[0], initSteps=2 * k).fit(vectors)
-        return cls(scaling, sorted(centre.tolist() for centre in best.clusterCenters()))
+        return cls(scaling, sorted(centre.tolist() for centre in best.clusterCenters())).settled(profiles)
+
+    def settled(self, profiles: DataFrame) -> Self:
+        """Move the centres to their means until the assignments hold, however close together the profiles lie."""
+        model, previous = self, None
+        means = F.array(*(F.avg(self.scaling.vector()[axis]) for axis in range(len(self.scaling.spreads))))
+        while True:
+            before = (previous or model).assign(profiles).withColumnRenamed("archetype", "before")
+            figures = (means, F.count("*"), F.count_if(F.col("archetype") != F.col("before")))
+            numbers, centres, sizes, moves = zip(*model.assign(before).groupBy("archetype").agg(*figures).collect())
+            if previous and sum(moves) <= SETTLED_SHARE * sum(sizes):
+                return previous
+            moved = dict(enumerate(model.centres)) | dict(zip(numbers, centres))
+            model, previous = model._replace(centres=list(moved.values())), model
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Self:
         """Read the saved model."""
         saved = warehouse[ARCHETYPE_MODEL].read().first()
-        return cls(Scaling(saved.means, saved.spreads), saved.centres)
+        return cls(Scaling(saved.medians, saved.spreads), saved.centres)
 
     def save(self, warehouse: Warehouse) -> None:
         """Write the model as a table of one row."""
         figures = pa.list_(pa.float64())
-        schema = pa.schema({"means": figures, "spreads": figures, "centres": pa.list_(figures)})
+        schema = pa.schema({"medians": figures, "spreads": figures, "centres": pa.list_(figures)})
         row = pa.Table.from_pylist([{**self.scaling._asdict(), "centres": self.centres}], schema)
         warehouse[ARCHETYPE_MODEL].overwrite(warehouse.spark.createDataFrame(row))
 
@@ -72,7 +88,7 @@ class Archetypes(NamedTuple):
 
 def player_archetypes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, k: int = 5) -> DataFrame:
     """Group the players of all leagues into playing styles, as peer groups beyond minutes."""
-    profiles = style_profiles(read_input(spark, data_dir, "stored_box"))
+    profiles = style_profiles(identified_rows(spark, data_dir, warehouse_dir, BOX_STATS))
     model = Archetypes.fit(profiles, k)
     model.save(Warehouse(spark, warehouse_dir))
     return model.assign(profiles).select("id", *PLAYER, "archetype")

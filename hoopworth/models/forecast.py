@@ -1,11 +1,13 @@
 """Forecasting next season's box plus/minus.
 
-The model predicts the *change* from this season, so with nothing to learn from it predicts none.
+The fit keeps every row, and is robust through one figure taken from the data: the *reach* of ordinary
+values. A row weighs less the further it lies beyond that, and differences from earlier seasons level off
+there. With nothing to learn from, the model repeats this season.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import finite
@@ -18,37 +20,44 @@ log = logging.getLogger(__name__)
 
 MODEL_TABLE = "bpm_forecast_model"
 EVALUATION_TABLE = "bpm_forecast_evaluation"
-FEATURES = ("level", "above_last_season", "above_season_before")
-# No real box plus/minus lies further from zero. Wilder values must not steer the fit.
-PLAUSIBLE_BPM = 30
+REACH_TABLE = "bpm_forecast_reach"
+FEATURES = ("bpm", "above_last_season", "above_season_before")
 
 
-def with_features(seasons: DataFrame) -> DataFrame:
+def with_features(seasons: DataFrame, reach: float) -> DataFrame:
     """Add ``next_bpm``, and features that look only at a row's own and earlier seasons."""
-    level = F.expr(f"greatest(least(bpm, {PLAUSIBLE_BPM}), -{PLAUSIBLE_BPM})")
-    return seasons.select(
-        "player_id",
-        "season",
-        "bpm",
-        F.max("bpm").over(seasons_away(1)).alias("next_bpm"),
-        level.alias("level"),
-        F.coalesce(level - F.max(level).over(seasons_away(-1)), F.lit(0.0)).alias("above_last_season"),
-        F.coalesce(level - F.max(level).over(seasons_away(-2)), F.lit(0.0)).alias("above_season_before"),
-    )
+
+    def above(offset: int) -> Column:
+        difference = F.coalesce(F.col("bpm") - F.max("bpm").over(seasons_away(offset)), F.lit(0.0))
+        return F.tanh(difference / reach) * reach
+
+    following = F.max("bpm").over(seasons_away(1)).alias("next_bpm")
+    earlier = (above(-back).alias(name) for back, name in enumerate(FEATURES[1:], 1))
+    return seasons.select("player_id", "season", "bpm", following, *earlier)
 
 
 def score_seasons(rows: DataFrame, model: LinearModel) -> DataFrame:
     """The ``predicted_bpm`` of rows with features."""
-    predicted = F.coalesce(finite(F.col("bpm") + model.predict()), "bpm")
+    predicted = F.coalesce(finite(model.predict()), "bpm")
     return rows.select("player_id", "season", "bpm", "next_bpm", predicted.alias("predicted_bpm"))
 
 
-def next_season_bpm_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Forecast from the last two seasons. The latest is kept out of training, and tests the forecasts made for it."""
-    rows = materialize(with_features(rated_seasons(spark, data_dir)))
-    latest = rows.agg(F.max("season")).first()[0] or 0
-    training = rows.where(f"season < {latest - 1} AND abs(bpm) <= {PLAUSIBLE_BPM} AND abs(next_bpm) <= {PLAUSIBLE_BPM}")
-    model = LinearModel.least_squares(training.withColumn("change", F.expr("next_bpm - bpm")), FEATURES, "change")
+def next_season_bpm_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, reach_factor: float = 15.0
+) -> DataFrame:
+    """Forecast from the last two seasons. The latest is kept out of training, and tests the forecasts made for it.
+
+    Values up to ``reach_factor`` times the median size of a nonzero box plus/minus count as ordinary.
+    """
+    seasons = materialize(rated_seasons(spark, data_dir, warehouse_dir).select("player_id", "season", "bpm"))
+    latest = seasons.agg(F.max("season")).first()[0] or 0
+    typical = seasons.where(f"season < {latest} AND bpm != 0").agg(F.percentile_approx(F.abs("bpm"), 0.5)).first()[0]
+    reach = reach_factor * (typical or 1.0)
+    rows = materialize(with_features(seasons, reach))
+
+    training = rows.where(f"season < {latest - 1} AND next_bpm IS NOT NULL")
+    damping = F.pow(F.greatest(F.abs("bpm") / reach, F.abs("next_bpm") / reach, F.lit(1.0)), -2)
+    model = LinearModel.damped_least_squares(training, FEATURES, "next_bpm", damping) or LinearModel(0.0, {"bpm": 1.0})
     forecasts = score_seasons(rows.where(f"season >= {latest - 1}"), model)
 
     errors = forecasts.selectExpr(
@@ -59,5 +68,6 @@ def next_season_bpm_forecast(spark: SparkSession, data_dir: str, warehouse_dir:
     log.info("box plus/minus forecast: %s", errors.asDict())
     warehouse = Warehouse(spark, warehouse_dir)
     model.save(warehouse, MODEL_TABLE)
+    save_figures(warehouse, REACH_TABLE, {"reach": reach})
     save_figures(warehouse, EVALUATION_TABLE, errors.asDict())
     return forecasts

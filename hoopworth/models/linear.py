@@ -31,6 +31,13 @@ def _figures_table(name: str) -> TableSpec:
     return TableSpec(name, "name string, value double")
 
 
+def _solve(products: np.ndarray, with_label: np.ndarray) -> np.ndarray:
+    # Solving in correlations keeps a feature with a tiny unit from being taken for noise.
+    spreads = np.sqrt(products.diagonal())
+    spreads[spreads == 0] = 1.0
+    return np.linalg.lstsq(products / np.outer(spreads, spreads), with_label / spreads, rcond=1e-12)[0] / spreads
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per feature column."""
@@ -56,13 +63,23 @@ class LinearModel:
             shrunk = rows.withColumns({name: F.col(name) * _SHRINK for name in overflowing})
             model = cls.least_squares(shrunk, features, label)
             return cls(model.intercept, model.weights | {name: model.weights[name] * _SHRINK for name in overflowing})
-        # Solving in correlations keeps a feature with a tiny unit from being taken for noise.
-        spreads = np.sqrt(matrix.diagonal())
-        spreads[spreads == 0] = 1.0
-        solution = np.linalg.lstsq(matrix[:, :-1] / np.outer(spreads, spreads), matrix[:, -1] / spreads, rcond=1e-12)[0]
-        weights = solution / spreads
+        weights = _solve(matrix[:, :-1], matrix[:, -1])
         return cls(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
 
+    @classmethod
+    def damped_least_squares(cls, rows: DataFrame, features: Sequence[str], label: str, damping: Column) -> Self | None:
+        """The fit in which each row's equation is multiplied by its ``damping``, or None if none can be made.
+
+        A damping that falls as a row's values grow bounds the pull of any one row.
+        """
+        terms = [damping, *(damping * F.col(name) for name in [*features, label])]
+        sums = rows.agg(*(F.sum(left * right) for left in terms[:-1] for right in terms)).first()
+        if not sums[0] or not np.isfinite(sums).all():
+            return None
+        matrix = np.reshape(sums, (-1, len(terms)))
+        intercept, *weights = _solve(matrix[:, :-1], matrix[:, -1]).tolist()
+        return cls(intercept, dict(zip(features, weights)))
+
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Self:
         """Read a saved model."""

@@ -2,7 +2,8 @@
 
 Points that are close on a Z-order curve are close in space, though not always the reverse.
 So points are sorted along several randomly turned and shifted curves, each order is cut into
-blocks of bounded size, and neighbours are searched within blocks only. Work is linear in the
+blocks of bounded size, and neighbours are searched within blocks only. The curves' grids follow
+the points' quantiles, so outliers cannot squeeze the others into one cell. Work is linear in the
 number of points however they crowd. See Zhang, Li and Jestes, "Efficient Parallel kNN Joins for
 Large Data in MapReduce", EDBT 2012.
 """
@@ -22,6 +23,8 @@ from hoopworth.session import task_count
 # In five dimensions these find about 97% of the true neighbours.
 N_CURVES = 4
 BLOCK_ROWS = 768
+# The quantiles per axis between which a grid is even.
+GRID_KNOTS = 129
 
 _FOUND = "point bigint, found array<struct<distance double, similar_id bigint>>"
 
@@ -29,8 +32,8 @@ _FOUND = "point bigint, found array<struct<distance double, similar_id bigint>>"
 def nearest_neighbours(rows: DataFrame, keys: Sequence[str], n_dimensions: int, k: int, seed: int = 0) -> DataFrame:
     """For each row's ``id``, the ``k`` nearest rows that share its ``keys`` and have another ``player``.
 
-    ``vector`` should be centred and of unit spread. The result has ``position``, ``similar_id``
-    and the true ``distance``. A row gets fewer than ``k`` only if there are no more.
+    The result has ``position``, ``similar_id`` and the true ``distance`` between the two ``vector``
+    columns. A row gets fewer than ``k`` only if there are no more.
     """
     if not 0 < k <= BLOCK_ROWS // 4:
         raise ValueError(f"from 1 to {BLOCK_ROWS // 4} neighbours can be found, not {k}")
@@ -48,14 +51,13 @@ def nearest_neighbours(rows: DataFrame, keys: Sequence[str], n_dimensions: int,
     # points ask again, in blocks that are measured in the points of other players.
     crowds, n_crowds = materialize_counted(points.groupBy(*player).count().where(f"count > {BLOCK_ROWS // 8}"))
     if n_crowds:
-        crowded, others = (points.join(crowds, player, how) for how in ("left_semi", "left_anti"))
-        thinned = others.unionByName(top_rows(crowded, player, ["point"], k).drop("position"))
-        roles = crowded.selectExpr("*", "true AS asks", "false AS answers").unionByName(
-            thinned.selectExpr("*", "false AS asks", "true AS answers")
-        )
-        curves = _along_curves(roles, keys, n_dimensions, seed)
-        block_key = [*curves.keys, "block"]
-        found = found.union(_search(_in_parts(_blocks(curves), block_key), [*block_key, "part"], curves.n_rows, k))
+        numbered = Groups.of_stored(crowds.drop("count"), n_crowds, keys).with_position("crowd", ["player"]).rows
+        roles = splittable_join(points, numbered, player, "left").selectExpr("*", _contests(n_crowds))
+        # A crowd's quantiles would make a poor grid for everybody else's points.
+        for some in map(roles.where, ["contest = 0", "contest > 0"] if n_crowds > 1 else ["contest = 0"]):
+            curves = _along_curves(some.withColumn("answers", ~F.col("asks")), [*keys, "contest"], n_dimensions, seed)
+            block_key = [*curves.keys, "block"]
+            found = found.union(_search(_in_parts(_blocks(curves), block_key), [*block_key, "part"], curves.n_rows, k))
 
     nearest = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(found)))), 1, {k:d}) AS found")
     neighbours = found.groupBy("point").agg(nearest).join(points, "point").select(*identity, "found")
@@ -66,18 +68,43 @@ def nearest_neighbours(rows: DataFrame, keys: Sequence[str], n_dimensions: int,
     )
 
 
+def _contests(n_crowds: int) -> str:
+    """The searches that a point joins, and whether it asks there, such that a crowd meets all points but its own.
+
+    In contest 0 every crowd asks the players of no crowd. The others are the nodes of a binary tree over
+    the crowds: each answers in the nodes above it, and asks in their siblings.
+    """
+    depth = n_crowds.bit_length()
+    nodes = [f"shiftright({2**depth} + crowd, {level})" for level in range(depth)]
+    roles = ", ".join(["0L, true", *(f"{node}, false, {node} ^ 1, true" for node in nodes)])
+    return f"explode(if(crowd IS NULL, map(0L, false), map({roles}))) AS (contest, asks)"
+
+
 def _along_curves(points: DataFrame, keys: Sequence[str], n_dimensions: int, seed: int) -> Groups:
-    """Repeat each point for every ``curve``, with its place ``z`` on it."""
+    """Repeat each point for every ``curve``, with its place ``z`` on it. The grids follow the answering points."""
     random = np.random.default_rng(seed)
     turns = np.linalg.qr(random.normal(size=(N_CURVES, n_dimensions, n_dimensions))).Q
-    shifts = random.uniform(-8, 8, size=(N_CURVES, n_dimensions))
+    shifts = random.uniform(0, 0.5, size=(N_CURVES, n_dimensions))
+    shares = np.linspace(0, 1, GRID_KNOTS)
+    axes = (
+        " + ".join(f"vector[{index}] * {weight!r}D" for index, weight in enumerate(axis))
+        for axis in turns.transpose(0, 2, 1).reshape(-1, n_dimensions).tolist()
+    )
+    quantiles = (
+        points.where("answers")
+        .selectExpr(f"posexplode(array({', '.join(axes)})) AS (axis, value)")
+        .groupBy("axis")
+        .agg(F.percentile_approx("value", shares.tolist(), 8 * GRID_KNOTS))
+    )
+    grids = np.reshape([knots for _, knots in sorted(quantiles.collect())], (-1, n_dimensions, GRID_KNOTS))
 
     def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch["vector"].flatten().to_numpy().reshape(-1, n_dimensions)
-            for curve, (turn, shift) in enumerate(zip(turns, shifts)):
+            for curve, (turn, shift, grid) in enumerate(zip(turns, shifts, grids)):
+                evened = np.transpose([np.interp(own, knots, shares) for own, knots in zip((vectors @ turn).T, grid)])
                 numbered = batch.append_column("curve", pa.array(np.full(len(batch), curve, np.int32)))
-                yield numbered.append_column("z", pa.array(_z_order(vectors @ turn + shift)))
+                yield numbered.append_column("z", pa.array(_z_order(evened / 2 + shift)))
 
     schema = points.selectExpr("*", "0 AS curve", "0L AS z").schema
     return Groups.of(points.mapInArrow(place_on_curves, schema), [*keys, "curve"])
@@ -87,7 +114,7 @@ def _blocks(curves: Groups) -> DataFrame:
     """Cut each curve into blocks with equally many answering points, so that none has just a handful."""
     counted = curves.with_preceding("place", "sum", F.expr("int(answers)"), ["z", "point"])
     block = f"floor(least(coalesce(place, 0), size - 1) / size * ceil(size / {BLOCK_ROWS}))"
-    return counted.with_totals(size=F.count_if("answers")).rows.withColumn("block", F.expr(block))
+    return counted.with_totals(size=F.count_if("answers")).rows.where("size > 0").withColumn("block", F.expr(block))
 
 
 def _in_parts(blocks: DataFrame, block_key: Sequence[str]) -> DataFrame:
@@ -109,10 +136,10 @@ def _search(blocks: DataFrame, block_key: Sequence[str], n_rows: int, k: int) ->
     return spread.groupBy(*block_key).applyInArrow(search, _FOUND)
 
 
-def _z_order(vectors: np.ndarray, extent: float = 32.0) -> np.ndarray:
-    """Interleave the bits of each coordinate's cell between ``-extent`` and ``extent``."""
+def _z_order(vectors: np.ndarray) -> np.ndarray:
+    """Interleave the bits of coordinates that lie between 0 and 1."""
     n_bits = 63 // vectors.shape[1]
-    cells = (np.clip(vectors / extent / 2 + 0.5, 0, 1 - 1e-9) * 2.0**n_bits).astype(np.int64)
+    cells = (vectors * 2.0**n_bits).astype(np.int64)
     z = np.zeros(len(vectors), np.int64)
     for bit in reversed(range(n_bits)):
         for coordinate in cells.T:

@@ -1,6 +1,6 @@
 """Playing styles as points: five per-36 figures, scaled so that each counts alike."""
 
-from math import isfinite
+from math import frexp, ldexp
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +13,20 @@ PROFILE_FIGURES = ("pts", "reb", "ast", "fg2_pct", "ft_pct")
 
 
 class Scaling(NamedTuple):
-    """The mean and population standard deviation of each profile figure."""
+    """The median and population standard deviation of each profile figure.
 
-    means: list[float]
+    One wild value would move a mean so far that subtracting it rounds all other values to the same.
+    """
+
+    medians: list[float]
     spreads: list[float]
 
     def vector(self) -> Column:
         """A row's standardised figures. One that never varies is 0."""
         return F.array(
             *(
-                (F.col(name) - mean) / spread + 0.0 if spread else F.lit(0.0)
-                for name, mean, spread in zip(PROFILE_FIGURES, self.means, self.spreads)
+                F.col(name) / spread - median / spread + 0.0 if spread else F.lit(0.0)
+                for name, median, spread in zip(PROFILE_FIGURES, self.medians, self.spreads)
             )
         )
 
@@ -37,7 +40,12 @@ def style_profiles(box: DataFrame) -> DataFrame:
 
 
 def fit_scaling(profiles: DataFrame) -> Scaling:
-    """Measure all profiles in one pass. A figure whose spread overflows is ignored, like one without any."""
-    arrays = (", ".join(f"{function}({name})" for name in PROFILE_FIGURES) for function in ("avg", "stddev_pop"))
-    means, spreads = profiles.selectExpr(*(f"array({array})" for array in arrays)).first()
-    return Scaling(means, [spread if spread and isfinite(spread) else 0.0 for spread in spreads])
+    """Measure all profiles. Each spread is taken in a unit near the figure's largest value, so it cannot overflow."""
+    figures = [F.col(name) for name in PROFILE_FIGURES]
+    medians, largest = profiles.select(
+        F.array(*(F.percentile_approx(figure, 0.5, 100) for figure in figures)),
+        F.array(*(F.max(F.abs(figure)) for figure in figures)),
+    ).first()
+    units = [ldexp(0.5, frexp(value or 1.0)[1]) for value in largest]
+    spreads = profiles.select(*(F.stddev_pop(figure / unit) * unit for figure, unit in zip(figures, units))).first()
+    return Scaling(medians, [spread or 0.0 for spread in spreads])

@@ -5,6 +5,7 @@ import random
 import statistics
 
 import numpy as np
+import pytest
 
 from hoopworth.operators import neighbours
 from hoopworth.operators.profiles import PROFILE_FIGURES
@@ -100,6 +101,24 @@ def test_a_player_who_fills_whole_blocks_still_gets_neighbours(spark, tmp_path,
     assert similar_players_recall(spark, write_tables(tmp_path, stored_box=others + crowd)) >= 0.9
 
 
+@pytest.mark.parametrize("outlier", [[1e6] * 5, [1e6, 0, 0, 0, 0]])
+def test_an_outlier_does_not_hide_the_neighbours(spark, tmp_path, outlier):
+    pick = random.Random(6)
+    rows = [profile(number, 2026, f"Pat {number}", [pick.gauss() for _ in range(5)]) for number in range(6000)]
+    data_dir = write_tables(tmp_path, stored_box=[*rows, profile(6000, 2026, "Wild", outlier)])
+    assert similar_players_recall(spark, data_dir) >= 0.93
+
+
+def test_players_who_fill_whole_blocks_find_each_others_nearest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
+    pick = random.Random(7)
+    rows = [
+        profile(number, 2026, f"Crowd {number % 3}", [pick.gauss(9 * (number % 3)) for _ in range(5)])
+        for number in range(900)
+    ]
+    assert similar_players_recall(spark, write_tables(tmp_path, stored_box=rows)) >= 0.95
+
+
 def most_win_shares(candidates, budget):
     """The exact optimum, from the undominated (cost, win shares) of rosters of each size."""
     frontiers = [[(0.0, 0.0)]] + [[] for _ in range(10)]

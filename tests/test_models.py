@@ -7,7 +7,7 @@ import pytest
 
 from hoopworth.models import archetypes, fair_salary, forecast, name_matching
 from hoopworth.models.linear import LinearModel, load_figures
-from hoopworth.operators.profiles import PROFILE_FIGURES, style_profiles
+from hoopworth.operators.profiles import PROFILE_FIGURES, fit_scaling, style_profiles
 from hoopworth.sources.inputs import read_input
 from hoopworth.sources.warehouse import Warehouse
 from tests.support import by_hand
@@ -80,6 +80,23 @@ def test_five_different_profiles_give_five_archetypes(spark, tmp_path):
     assert sorted(map(len, grouped(rows_of(result), "archetype").values())) == [1, 1, 1, 1, 300]
 
 
+def test_archetypes_settle_beside_an_outlier(spark, tmp_path):
+    figures = [*np.random.default_rng(0).normal(size=(6000, 5)).tolist(), [1e6] * 5]
+    rows = [
+        {"id": number, "mode": "per_36", "player": "Pat", **dict(zip(PROFILE_FIGURES, own))}
+        for number, own in enumerate(figures)
+    ]
+    data_dir = write_tables(tmp_path, stored_box=rows)
+    labels = np.array([row.archetype for row in sorted(archetypes.player_archetypes(spark, data_dir).collect())])
+    squares = spread_around_means(by_hand.scaled_profiles(data_dir)[1], labels)
+    assert set(labels) == set(range(5)) and np.mean(squares.argmin(axis=1) == labels) >= 0.99
+
+
+def test_a_figure_too_large_to_square_still_has_its_spread(spark):
+    profiles = spark.range(2).selectExpr(*(f"(2 * id - 1) * 1e308 AS {name}" for name in PROFILE_FIGURES))
+    assert fit_scaling(profiles).spreads == pytest.approx([1e308] * 5)
+
+
 def careers(last_season_shift=0.0):
     """Made-up players whose box plus/minus is a lasting talent plus noise."""
     noise = random.Random(6)
@@ -111,6 +128,15 @@ def test_forecast_beats_repeating_and_never_sees_the_latest_season(spark, tmp_pa
     )
 
 
+def test_forecast_learns_from_values_of_any_size_and_resists_wild_ones(spark, tmp_path, warehouse):
+    rows = [row | {"bpm": 1000 * row["bpm"]} for row in careers()]
+    for row, wild in zip(rows[1:40:6] + rows[3:40:6], [1e9, -1e308, 1e308] * 4):
+        row["bpm"] = wild
+    forecast.next_season_bpm_forecast(spark, write_tables(tmp_path / "data", stored_advanced=rows), warehouse.location)
+    reported = load_figures(warehouse, forecast.EVALUATION_TABLE)
+    assert reported["model_rmse"] < 0.95 * reported["repeat_rmse"]
+
+
 def test_forecast_repeats_when_there_is_nothing_to_learn_from(spark, tmp_path):
     two_seasons = write_tables(tmp_path, stored_advanced=[row for row in careers() if row["season"] >= 2025])
     assert all(

@@ -6,14 +6,16 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from hoopworth.plans import cards, history, ingest, pages, refresh
+from hoopworth.catalog import JOBS
+from hoopworth.plans import cards, history, ingest, ledger, pages, refresh
 from hoopworth.schemas import RANKING_KINDS
 from hoopworth.sources.inputs import STORED_SOURCES
-from hoopworth.sources.tables import PLAYER_METRICS, QUARANTINED_PAGES, UNMATCHED_NAMES
+from hoopworth.sources.stored import stored_table
+from hoopworth.sources.tables import PLAYER_METRICS, QUARANTINED_PAGES, SALARIES, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import Warehouse
 from tests.support import by_hand
 from tests.support.by_hand import ADDRESS, LEAGUE, grouped, pick
-from tests.support.tables import add_file, assert_same_rows, read_rows, rows_of
+from tests.support.tables import add_file, assert_same_rows, read_rows, rows_of, write_tables
 
 
 def sizes(rows):
@@ -124,15 +126,47 @@ def test_daily_refresh(spark, sample_dir):
     assert_same_rows(refresh.daily_refresh(spark, sample_dir), by_hand.refreshed_metrics(sample_dir))
 
 
-def test_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
+def test_a_second_refresh_parses_and_changes_nothing(spark, odd_dir, tmp_path, monkeypatch):
     warehouse, expected = Warehouse(spark, str(tmp_path)), by_hand.refreshed_metrics(odd_dir)
     written = refresh.refresh(warehouse, odd_dir)
     assert written["player_metrics"] == len(expected)
     assert written["salaries"] == len(by_hand.salaries(by_hand.pages(odd_dir)))
     assert written["unmatched_names"] == warehouse[UNMATCHED_NAMES].read().count() > 0
-    assert refresh.refresh(warehouse, odd_dir) == written
+    with monkeypatch.context() as patch:
+        patch.delattr(ledger, "parse_pages")
+        assert refresh.refresh(warehouse, odd_dir) == dict.fromkeys(written, 0)
     assert_same_rows(warehouse[PLAYER_METRICS].read().drop("updated_at"), expected)
 
+    warehouse[PLAYER_METRICS].overwrite(warehouse[PLAYER_METRICS].read().limit(1))
+    assert_same_rows(refresh.daily_refresh(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_a_later_refresh_takes_in_only_the_new_pages(spark, sample_dir, tmp_path):
+    data_dir, warehouse = str(tmp_path / "data"), Warehouse(spark, str(tmp_path / "warehouse"))
+    for name in STORED_SOURCES:
+        add_file(data_dir, name, read_rows(sample_dir, name))
+    fetched = read_rows(sample_dir, "stat_pages")
+    late = [page for page in fetched if page["league_id"] == fetched[0]["league_id"] and page["page_id"] % 2]
+    add_file(data_dir, "stat_pages", [page for page in fetched if page not in late])
+    first = refresh.refresh(warehouse, data_dir)
+
+    # A page that was already seen would now spoil the result if it were parsed again.
+    seen = [page | {"html": None} for page in fetched if page not in late]
+    add_file(data_dir, "stat_pages", late + seen)
+    second = refresh.refresh(warehouse, data_dir)
+    assert 0 < second["player_metrics"] < first["player_metrics"] and second["quarantined_pages"] <= len(late)
+    assert_same_rows(warehouse[PLAYER_METRICS].read().drop("updated_at"), by_hand.refreshed_metrics(sample_dir))
+    report = warehouse[UNMATCHED_NAMES].read().drop("updated_at")
+    assert_same_rows(report, rows_of(JOBS["unmatched_names_report"](spark, data_dir, warehouse.location)))
+
+
+def test_single_loads_before_a_refresh_lose_no_stored_rows(spark, sample_dir, tmp_path):
+    ingest.ingest_salaries(spark, sample_dir, str(tmp_path))
+    ingest.ingest_minutes(spark, sample_dir, str(tmp_path))
+    salaries = stored_table(spark, sample_dir, str(tmp_path), SALARIES)
+    assert salaries.count() == len(by_hand.load(sample_dir, "salaries")[2])
+    assert_same_rows(refresh.daily_refresh(spark, sample_dir, str(tmp_path)), by_hand.refreshed_metrics(sample_dir))
+
 
 def test_a_new_deployment_serves_cards_from_its_warehouse(spark, odd_dir, tmp_path):
     pages_only, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
@@ -146,6 +180,16 @@ def test_a_new_deployment_serves_cards_from_its_warehouse(spark, odd_dir, tmp_pa
     assert grouped(per_game, *LEAGUE, "player").keys() == expected.keys() & grouped(loaded, *LEAGUE, "player").keys()
 
 
+def test_models_and_estimates_read_the_warehouse(spark, sample_dir, tmp_path):
+    pages_only, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    add_file(pages_only, "stat_pages", read_rows(sample_dir, "stat_pages"))
+    refresh.daily_refresh(spark, pages_only, warehouse_dir)
+    names = """player_archetypes next_season_bpm_forecast unmatched_name_suggestions approx_salary_quantiles
+        approx_distinct_players approx_similar_players player_identity_clusters league_strength"""
+    for name in names.split():
+        assert JOBS[name](spark, pages_only, warehouse_dir).collect(), name
+
+
 def test_restart_after_a_stop_in_the_minutes_load(spark, data_dir, tmp_path):
     report = grouped(rows_of(refresh.daily_refresh_restart(spark, data_dir, str(tmp_path))), "load_name")
 
@@ -235,3 +279,16 @@ def test_contract_commitments(spark, data_dir):
         totals = {"n_players": len(set(players)), "committed": sum(amounts), "largest": max(amounts)}
         expected.append(dict(zip((*LEAGUE, "pay_season"), key)) | totals)
     assert_same_rows(history.contract_commitments(spark, data_dir), expected)
+
+
+def test_pages_built_to_exhaust_the_reader_get_a_status(spark, tmp_path):
+    # Made-up hostile markup.
+    head = "<table><tr><th>Player<th>2025-26"
+    hostile = [
+        head + "<tr>" + "<td colspan=1000 rowspan=65534>x" * 1000 + "<tr>" * 4000,
+        "<b>" * 70_000 + "</i>" * 70_000 + head,
+        head + "<th colspan=999999999>wide",
+    ]
+    rows = [{"page_id": key, "season": 2026, "kind": "contracts", "html": html} for key, html in enumerate(hostile)]
+    found = pages.page_status(spark, write_tables(tmp_path, stat_pages=rows)).select("page_id", "status", "n_rows")
+    assert sorted(found.collect()) == [(0, "ok", 4001), (1, "ok", 0), (2, "no_table", None)]
