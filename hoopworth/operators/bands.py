@@ -1,18 +1,25 @@
 """Bands of minutes per game, and comparisons among the players inside them.
 
-A band is a ``centre`` and a half-width ``delta`` within one league-season. Players with equal
-minutes share a band, so the work grows with the number of distinct minutes, not with the
-number of pairs of players.
+A band is a ``centre`` and a half-width ``delta`` within one league-season. With the players
+sorted by minutes it is a range, and questions about ranges need no pairs of players. Equal questions are
+asked once. A league-season too large for a task is worked on in *tiles*: one block of its players with
+one part of its questions, both of bounded size.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import without_noise
 from hoopworth.operators.groups import Groups
+from hoopworth.operators.ranges import range_best, range_order_statistics, range_sums
 from hoopworth.operators.relational import splittable_join, top_rows, union_all
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.scratch import materialize
+from hoopworth.session import group_row_limit, task_count
 
 # The half-widths that can be asked for, in minutes, and the one used when none is.
 DELTAS = range(1, 11)
@@ -20,7 +27,10 @@ DEFAULT_DELTA = 3
 
 _BUCKET_MINUTES = 2
 _OUTERMOST_BUCKET = 1e9
-_SALARY_BRACKETS = 128
+_TILE = (*LEAGUE_SEASON, "block", "part")
+
+# From a tile's players in order of minutes, its questions, and where the band of each starts and stops.
+Answer = Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
 def in_band() -> Column:
@@ -59,104 +69,86 @@ def bands_around(players: DataFrame, delta: int) -> DataFrame:
 
 
 def band_pay(players: Groups, delta: int = DEFAULT_DELTA) -> DataFrame:
-    """Add to each player the ``band_size``, exact ``median_salary`` and ``mean_ws`` of the player's band."""
-    players = players.map(lambda rows: materialize(rows.select(*PLAYER, "min", "salary", "ws")))
-    bands = players.map(
-        lambda rows: _pay_by_sliding(rows, delta), lambda _: _pay_by_narrowing(players.only_large(), delta)
-    )
-    found = splittable_join(players.rows, bands.rows.withColumnRenamed("centre", "min"), [*LEAGUE_SEASON, "min"])
-    return found.withColumn("mean_ws", without_noise(F.expr("band_ws / band_size"))).drop("band_ws")
+    """Add to each player the ``band_size``, exact ``median_salary`` and ``mean_ws`` of the player's band.
 
+    Blocks follow the salaries. Their counts show which block holds a band's middle, and only that is searched.
+    """
 
-def _pay_by_sliding(players: DataFrame, delta: int) -> DataFrame:
-    """For league-seasons known to fit a task: slide a window over their distinct minutes."""
-    band = Window.partitionBy(*LEAGUE_SEASON).orderBy("centre").rangeBetween(-delta, delta)
-    return (
-        players.groupBy(*LEAGUE_SEASON, F.col("min").alias("centre"))
-        .agg(F.collect_list("salary").alias("pay"), F.sum("ws").alias("ws"))
-        .withColumns({"pay": F.sort_array(F.flatten(F.collect_list("pay").over(band))), "ws": F.sum("ws").over(band)})
-        .selectExpr(
-            *LEAGUE_SEASON,
-            "centre",
-            "bigint(size(pay)) AS band_size",
-            "ws AS band_ws",
-            "(pay[(size(pay) - 1) div 2] + pay[size(pay) div 2]) / 2 AS median_salary",
-        )
-    )
+    def count(members: pa.Table, bands: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+        figures = {"n": stops - starts, "band_ws": range_sums(members["ws"].to_numpy(), starts, stops)}
+        return pa.table({name: bands[name] for name in (*_TILE, "min")} | figures)
 
+    def select(members: pa.Table, bands: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+        middle = range_order_statistics(members["salary"].to_numpy(), starts, stops, bands["place"].to_numpy())
+        return bands.select([*band, "band_size", "band_ws"]).append_column("middle", [middle])
 
-def _pay_by_narrowing(players: Groups, delta: int) -> DataFrame:
-    """For league-seasons of any size: count which salary bracket holds a band's middle, and sort only that."""
-    band = [*LEAGUE_SEASON, "centre"]
-    bracketed = materialize(
-        players.with_position("place", ["salary"])
-        .with_size("league_size")
-        .rows.selectExpr(
-            *LEAGUE_SEASON, "min", "salary", "ws", f"place * {_SALARY_BRACKETS} div league_size AS bracket"
-        )
-    )
-    counts = bracketed.groupBy(*LEAGUE_SEASON, "min", "bracket").agg(F.count("*").alias("n"), F.sum("ws").alias("ws"))
+    band = [*LEAGUE_SEASON, "min"]
+    rows = materialize(players.rows.select(*PLAYER, "min", "salary", "ws"))
+    tiles = _tiles(rows.drop("player"), rows.select(*band).distinct(), "salary")
+    whole = Window.partitionBy(*band)
     middles = (
-        band_join(bands_around(bracketed, delta), counts)
-        .groupBy(*band, "delta", "bracket")
-        .agg(F.sum("n").alias("n"), F.sum("ws").alias("band_ws"))
-        .withColumns(
-            {
-                "n_before": F.sum("n").over(Window.partitionBy(*band).orderBy("bracket")) - F.col("n"),
-                "band_size": F.sum("n").over(Window.partitionBy(*band)),
-                "band_ws": F.sum("band_ws").over(Window.partitionBy(*band)),
-            }
-        )
-        .where("band_size BETWEEN 2 * n_before AND 2 * (n_before + n)")
+        _answer(tiles, players.n_rows, delta, count, "block long, part long, min double, n long, band_ws double")
+        .withColumn("n_before", F.sum("n").over(whole.orderBy("block")) - F.col("n"))
+        .withColumns({"band_size": F.sum("n").over(whole), "band_ws": F.sum("band_ws").over(whole)})
+        .withColumn("place", F.expr("explode(array((band_size - 1) div 2 - n_before, band_size div 2 - n_before))"))
+        .where("place BETWEEN 0 AND n - 1")
+        .selectExpr(*_TILE, "min", "place", "band_size", "band_ws", "true AS asks")
     )
-    contenders = splittable_join(bracketed, middles, [*LEAGUE_SEASON, "bracket"]).where(in_band())
-    return (
-        Groups.of(contenders, [*band, "bracket"])
-        .with_position("place", ["salary"])
-        .rows.where("2 * (n_before + place) BETWEEN band_size AND band_size + 2")
+    tiles = union_all([tiles.where("NOT asks").drop("ws"), middles])
+    bands = (
+        _answer(tiles, players.n_rows, delta, select, "min double, band_size long, band_ws double, middle double")
         .groupBy(*band, "band_size")
-        .agg(F.max("band_ws").alias("band_ws"), F.avg("salary").alias("median_salary"))
+        .agg(F.expr("sum(middle / 2) AS median_salary"), F.expr("max(band_ws) / band_size AS mean_ws"))
     )
+    return splittable_join(rows, bands, band).withColumn("mean_ws", without_noise(F.col("mean_ws")))
 
 
 def cheaper_alternatives(players: Groups, n: int = 3, delta: int = DEFAULT_DELTA) -> DataFrame:
-    """For each player, the ``n`` cheapest in the band who cost less and win at least as much.
-
-    Each band is swept from the most win shares down, keeping the ``n`` best offers seen so far,
-    and a player reads off those in hand when the sweep arrives. No pairs are compared.
-    """
-    offers = players.with_position("offer", ["salary", F.desc("ws"), "player"])
-    offers = offers.map(lambda rows: materialize(rows.select(*PLAYER, "min", "salary", "ws", "offer")))
-
-    def sweep_rows(rows: DataFrame) -> DataFrame:
-        contenders = top_rows(rows, [*LEAGUE_SEASON, "min", "ws"], ["offer"], n)
-        in_bands = band_join(bands_around(rows, delta), contenders).select(*LEAGUE_SEASON, "centre", "ws", "offer")
-        return union_all([in_bands, rows.selectExpr(*PLAYER, "min AS centre", "ws", "salary")])
-
-    sweep = offers.map(sweep_rows).within("centre").remeasured()
-    order = [F.desc("ws"), F.asc_nulls_last("offer")]
-    places = [f"best_{place}" for place in range(n)]
-    # When an offer meets the holder of a place, the worse of the two competes for the next place.
-    contender = F.col("offer")
-    for place in places:
-        sweep = sweep.with_preceding(place, "min", contender, order)
-        contender = F.when(F.col("offer").isNotNull() & F.col(place).isNotNull(), F.greatest("offer", place))
-
-    found = sweep.rows.where("offer IS NULL").select(
-        *PLAYER, "salary", F.posexplode(F.array(*places)).alias("place", "offer")
-    )
-    details = offers.rows.selectExpr(
-        *LEAGUE_SEASON, "offer", "player AS alternative", "salary AS alternative_salary", "ws AS alternative_ws"
-    )
+    """For each player, the ``n`` cheapest in the band who cost less and win at least as much."""
+    offer = {"alternative": "player", "alternative_salary": "salary", "alternative_ws": "ws"}
+    question = [*LEAGUE_SEASON, "min", "ws"]
+
+    def cheapest(members: pa.Table, questions: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+        costs, merits = members["position"].to_numpy(), members["ws"].to_numpy()
+        asked, found = range_best(costs, merits, starts, stops, questions["ws"].to_numpy(), n)
+        offers = {name: members[source].take(found) for name, source in offer.items()}
+        return pa.table({name: questions[name].take(asked) for name in question} | offers)
+
+    rows = materialize(players.rows.select(*PLAYER, "min", "salary", "ws"))
+    contenders = top_rows(rows, question, ["salary", "player"], n).drop("position")
+    tiles = _tiles(contenders, rows.select(*question).distinct(), "salary", F.desc("ws"), "player")
+    columns = "min double, ws double, alternative string, alternative_salary double, alternative_ws double"
+    offered = _answer(tiles, players.n_rows, delta, cheapest, columns)
+    best = top_rows(offered, question, ["alternative_salary", F.desc("alternative_ws"), "alternative"], n)
     return (
-        found.join(details, [*LEAGUE_SEASON, "offer"])
+        splittable_join(rows, best, question)
         .where("alternative_salary < salary")
-        .selectExpr(
-            *PLAYER,
-            "place + 1 AS position",
-            "alternative",
-            "alternative_salary",
-            "alternative_ws",
-            "salary - alternative_salary AS saving",
-        )
+        .selectExpr(*PLAYER, "position", *offer, "salary - alternative_salary AS saving")
+    )
+
+
+def _tiles(members: DataFrame, questions: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut the members into blocks by their ``position`` in ``order`` and the questions into parts, and pair those."""
+    size = max(group_row_limit(members.sparkSession) // 2, 1)
+    both = union_all([members.withColumn("asks", F.lit(False)), questions.withColumn("asks", F.lit(True))])
+    counted = Groups.of(both, LEAGUE_SEASON).with_totals(n_rows=F.count("*"), n_asking=F.count_if("asks"))
+    numbered = counted.within("asks").with_position("position", [*order, "min"]).rows
+    own, other = f"(position - 1) div {size}", f"(if(asks, n_rows - n_asking, n_asking) - 1) div {size}"
+    return numbered.selectExpr("*", f"{own} AS own", f"explode(sequence(0, {other})) AS other").selectExpr(
+        *both.columns, "position", "if(asks, other, own) AS block", "if(asks, own, other) AS part"
     )
+
+
+def _answer(tiles: DataFrame, n_rows: int, delta: int, answer: Answer, columns: str) -> DataFrame:
+    """Apply ``answer`` to every tile. It returns the league-season and the ``columns``."""
+
+    def on_tile(tile: pa.Table) -> pa.Table:
+        asks = tile["asks"].to_numpy()
+        members, questions = tile.filter(~asks).sort_by("min"), tile.filter(asks)
+        minutes, centres = members["min"].to_numpy(), questions["min"].to_numpy()
+        starts, stops = minutes.searchsorted(centres - delta, "left"), minutes.searchsorted(centres + delta, "right")
+        return answer(members, questions, starts, stops)
+
+    # An explicit partition count, because the few bytes of a tile say little about its work.
+    spread = tiles.repartition(task_count(tiles.sparkSession, 2 * n_rows), *_TILE)
+    return spread.groupBy(*_TILE).applyInArrow(on_tile, f"league_id bigint, season int, {columns}")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopworth.operators.band_ranks import SHARE, STANDINGS, rank_in_bands
@@ -66,21 +66,27 @@ def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
     return ranking.map(lambda rows: splittable_join(rows, wanted, PLAYER, "left"))
 
 
-def peer_groups(ranking: Groups, selections: DataFrame) -> Groups:
-    """List and rank every member of each distinct selection's peer group.
+def peer_groups(ranking: Groups, selections: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """List every member of each distinct selection's peer group, with the local ranks and a ``position`` in ``order``.
 
-    The selected player is ``anchor``, the member ``player``.
+    The selected player is ``anchor``, the member ``player``. Selections with the same band and no strays
+    have the same group, which is ranked and numbered once.
     """
-
-    def members(rows: DataFrame, n_salts: int = 1) -> DataFrame:
-        rows = materialize(rows)
-        anchors = splittable_join(selections, lead_rows(rows).selectExpr(*PLAYER, "min AS centre"), PLAYER)
-        own = splittable_join(rows, anchors, PLAYER).withColumn("anchor", F.col("player"))
-        others = band_join(anchors.withColumnRenamed("player", "anchor"), rows, n_salts).where("player != anchor")
-        return own.unionByName(others)
-
-    groups = ranking.map(members, partial(members, n_salts=task_count(selections.sparkSession, ranking.n_rows)))
-    return with_value_ranks(groups.within("anchor", "delta").remeasured(), LOCAL_RANKS)
+    rows = materialize(ranking.rows)
+    lead_minutes = F.min(F.struct(*LEAD_ORDER[: LEAD_ORDER.index("min") + 1]))["min"]
+    reach = (lead_minutes.alias("centre"), F.min("min").alias("fewest"), F.max("min").alias("most"))
+    anchors = materialize(
+        splittable_join(selections, rows.groupBy(*PLAYER).agg(*reach), PLAYER)
+        .withColumn("has_strays", F.expr("fewest < centre - delta OR most > centre + delta"))
+        .selectExpr(*_BAND, "has_strays", "if(has_strays, player, '') AS owner", "player AS anchor")
+    )
+    groups = anchors.drop("anchor").distinct()
+    strays = splittable_join(rows, groups.where("has_strays").withColumn("player", F.col("owner")), PLAYER)
+    n_salts = 1 if ranking.large is None else task_count(rows.sparkSession, ranking.n_rows)
+    members = band_join(groups, rows, n_salts).unionByName(strays.where(~in_band()))
+    key = ["centre", "owner", "delta", "has_strays", *LEAGUE_SEASON]
+    ranked = with_value_ranks(Groups.of(members, key), LOCAL_RANKS).with_position("position", order)
+    return splittable_join(ranked.rows, anchors, key)
 
 
 def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:

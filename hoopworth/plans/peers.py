@@ -25,6 +25,7 @@ from hoopworth.operators.relational import ascending
 from hoopworth.plans.metrics import paid_players, ranked_players, stored_ranking
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import read_input
+from hoopworth.sources.stored import only
 
 _SHOWN_FIGURES = ("vorp", "ws", "bpm", "per")
 
@@ -73,14 +74,18 @@ def peer_card(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
     player: str | None = None,
     delta: int = DEFAULT_DELTA,
 ) -> DataFrame:
     """The formatted comparison line of every requested player and minutes band.
 
-    Given a ``player``, that name and ``delta`` take the place of the requests.
+    Given a ``player``, that name and ``delta`` take the place of the requests. Given a ``league_id``
+    or ``season``, only that part of the ranking is read.
     """
-    ranking = stored_ranking(spark, data_dir, warehouse_dir).with_size("league_size")
+    scope = only(league_id=league_id, season=season)
+    ranking = stored_ranking(spark, data_dir, warehouse_dir, scope).with_size("league_size")
     ranking = with_selected_deltas(ranking, _selections(ranking, data_dir, player, delta))
     standings = peer_standings(ranking, ["salary", *_SHOWN_FIGURES, "overall_value_rank", "league_size"])
     lines = with_peer_labels(with_contract_value(rounded(standings, ADVANCED_DIGITS, *_SHOWN_FIGURES)))
@@ -91,18 +96,21 @@ def peer_table(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    league_id: int | None = None,
+    season: int | None = None,
     player: str | None = None,
     delta: int = DEFAULT_DELTA,
 ) -> DataFrame:
     """The whole ranked peer group of every requested player and minutes band, with the player marked.
 
-    Given a ``player``, that name and ``delta`` take the place of the requests.
+    Given a ``player``, that name and ``delta`` take the place of the requests. Given a ``league_id``
+    or ``season``, only that part of the ranking is read.
     """
-    ranking = stored_ranking(spark, data_dir, warehouse_dir)
+    ranking = stored_ranking(spark, data_dir, warehouse_dir, only(league_id=league_id, season=season))
     order = ascending("local_value_rank", "player", "salary", "min", *_SHOWN_FIGURES)
-    members = peer_groups(ranking, _selections(ranking, data_dir, player, delta)).with_position("position", order)
+    members = peer_groups(ranking, _selections(ranking, data_dir, player, delta), order)
     return (
-        rounded(members.rows, ADVANCED_DIGITS, "salary", "min", *_SHOWN_FIGURES)
+        rounded(members, ADVANCED_DIGITS, "salary", "min", *_SHOWN_FIGURES)
         .withColumn("salary_label", money_label(F.col("salary")))
         .selectExpr(
             *LEAGUE_SEASON,

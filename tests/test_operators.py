@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hoopworth.operators import band_ranks, peers
 from hoopworth.operators.components import connected_components
 from hoopworth.operators.groups import Groups
+from hoopworth.operators.multiway import multiway_join
+from hoopworth.operators.ranges import range_best, range_order_statistics, range_sums
 from hoopworth.operators.roster import pick_roster
 from hoopworth.operators.similar_names import near_keys
 from hoopworth.plans.peers import peer_band_sweep
@@ -112,6 +114,38 @@ def test_a_busy_league_is_shared_among_tasks_without_changing_a_rank(spark, odd_
     assert_same_rows(peer_band_sweep(spark, odd_dir), run_sql("peer_band_sweep", odd_dir).to_pylist())
 
 
+@pytest.mark.parametrize("hot", ["", "bo vex"])
+def test_the_product_of_a_crowded_key_is_spread_over_tasks(spark, hot):
+    def table(name, *sizes):
+        keys = [key for key, size in zip([hot, "plain", None, "lonely"], sizes) for _ in range(size)]
+        return frame(spark, [{"key": key, name: number % 2} for number, key in enumerate(keys)])
+
+    joined = multiway_join([table("a", 200, 1, 2, 0), table("b", 200, 3, 1, 900), table("c", 100, 2, 1, 900)], ["key"])
+    counts = joined.groupBy("key", "a", "b", "c", F.spark_partition_id().alias("task")).count().collect()
+    totals = {key: sum(row["count"] for row in rows) for (key,), rows in grouped(counts, "key").items()}
+    assert totals == {hot: 4_000_000, "plain": 6, None: 2}
+    of_hot = grouped(counts, "key")[hot,]
+    assert {sum(row["count"] for row in rows) for rows in grouped(of_hot, "a", "b", "c").values()} == {500_000}
+    assert max(sum(row["count"] for row in rows) for rows in grouped(of_hot, "task").values()) < 1_000_000
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-5, 5), min_size=1, max_size=20), st.randoms())
+def test_range_questions_equal_looking_at_each_range(merits, pick):
+    ranges = list(combinations(range(len(merits) + 1), 2))
+    starts, stops = np.array(ranges).T
+    values, costs = np.array(merits, float), pick.sample(range(99), len(merits))
+    places = np.array([pick.randrange(stop - start) for start, stop in ranges])
+    assert range_sums(values, starts, stops).tolist() == [sum(merits[start:stop]) for start, stop in ranges]
+    middles = [sorted(merits[start:stop])[place] for (start, stop), place in zip(ranges, places)]
+    assert range_order_statistics(values, starts, stops, places).tolist() == middles
+
+    asked, found = range_best(np.array(costs), values, starts, stops, places - 3.0, 3)
+    for number, (start, stop) in enumerate(ranges):
+        worthy = [row for row in range(start, stop) if merits[row] >= places[number] - 3]
+        assert found[asked == number].tolist() == sorted(worthy, key=costs.__getitem__)[:3]
+
+
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for index, letter in enumerate(left, 1):

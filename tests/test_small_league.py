@@ -2,6 +2,7 @@
 
 import pytest
 
+from hoopworth.catalog import JOBS
 from hoopworth.plans.linkage import resolve_ambiguous_links
 from hoopworth.plans.metrics import player_metrics
 from hoopworth.plans.peers import peer_card, peer_summary, peer_table
@@ -125,3 +126,71 @@ def test_very_many_namesakes_are_paired_in_order(spark, tmp_path, tiny_group_lim
     crowd = [("Bo Vex", 1.0, float(number), "Bo Vex", 1e6 + number, 10.0 + number) for number in range(70)]
     resolved = resolve_ambiguous_links(spark, write_league(tmp_path, crowd)).select("ws", "salary", "min")
     assert_same_rows(resolved, [{"ws": ws, "salary": salary, "min": minutes} for _, _, ws, _, salary, minutes in crowd])
+
+
+def test_namesakes_with_equal_pay_and_minutes_are_both_ranked_and_one_id_once(spark, tmp_path):
+    twins = [("Bo Vex", 1.0, 2.0, "Bo Vex", 1e6, 20.0), ("Bo Vex", 2.0, 3.0, "Bo Vex", 1e6, 20.0)]
+    data_dir = write_league(tmp_path, [*twins, ("Ed Fox", 1.0, 6.0, "Ed Fox", 3e6, 30.0)])
+    add_file(data_dir, "stored_advanced", [{**SEASON, "player": "Ed Fox Jr.", "player_id": "p2", "vorp": 1, "ws": 5}])
+    for name in ("Ed Fox", "Ed Fox Jr."):
+        add_file(data_dir, "stored_salaries", [{**SEASON, "player": name, "salary": 3e6}])
+        add_file(data_dir, "stored_minutes", [{**SEASON, "player_name": name, "min": 30.0}])
+    resolved = resolve_ambiguous_links(spark, data_dir).select("player_id", "salary", "min", "salary_match")
+    assert sorted(resolved.collect()) == [
+        ("p0", 1e6, 20.0, "by_order"),
+        ("p1", 1e6, 20.0, "by_order"),
+        ("p2", 3e6, 30.0, "exact_name"),
+    ]
+
+
+# Worked out by hand from PLAYERS: a job, its options, some of its columns, and all of its rows.
+BY_HAND = [
+    (
+        "contract_card",
+        {"league_id": 1, "season": 2026, "player": "Ed Fox"},
+        "salary_label vorp_per_dollar ws_per_dollar vorp_rank_label ws_rank_label overall_rank_label",
+        [("$10,000,000", 1e-7, 6e-7, "3 of 5", "2 of 5", "2 of 5")],
+    ),
+    ("contract_card", {"season": 2025}, "player", []),
+    ("advanced_card", {"player": "Di Evans III"}, "vorp ws bpm", [(-0.5, 0.5, None)]),
+    ("box_card", {"player": "Cy Dunn"}, "mode has_stats", [("per_100", False), ("per_36", False), ("per_game", False)]),
+    (
+        "leaderboard",
+        {},
+        "position player league_percentile",
+        [(1, "Cy Dunn", 100), (2, "Ed Fox", 80), (3, "Ana Petrić", 60), (4, "Bo Carter Jr.", 60)]
+        + [(5, "Di Evans III", 20)],
+    ),
+    (
+        "player_directory",
+        {},
+        "position player",
+        [(1, "Ana Petrić"), (2, "Bo Carter Jr."), (3, "Cy Dunn"), (4, "Di Evans III"), (5, "Ed Fox")],
+    ),
+    ("linkage_funnel", {}, "with_salary with_minutes qualified ranked", [(7, 6, 5, 5)]),
+    (
+        "unlinked_payroll",
+        {},
+        "outcome n_contracts payroll",
+        [("no_minutes", 1, 3e6), ("no_stats", 1, 4e6), ("not_qualified", 1, 1e6), ("ranked", 5, 77e6)],
+    ),
+    (
+        "unmatched_name_suggestions",
+        {},
+        "name_key suggested_key distance",
+        [("gus hale", None, None), ("sren juhl", "soren juhl", 1)],
+    ),
+    ("cheaper_better_peers", {}, "player position alternative saving", [("Di Evans III", 1, "Cy Dunn", 3e6)]),
+    (
+        "peer_salary_gap",
+        {},
+        "min band_size median_salary mean_ws salary_gap",
+        [(10, 1, 10e6, 6, 0), (13.1, 2, 3.5e6, 1.75, 1.5e6), (16.1, 1, 2e6, 3, 0), (31, 2, 30e6, 6, -10e6)]
+        + [(34, 2, 30e6, 6, 10e6)],
+    ),
+]
+
+
+@pytest.mark.parametrize(("name", "options", "columns", "rows"), BY_HAND, ids=[case[0] for case in BY_HAND])
+def test_results_worked_out_by_hand(spark, league_dir, name, options, columns, rows):
+    assert sorted(JOBS[name](spark, league_dir, **options).select(*columns.split()).collect()) == rows
