@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a binary label, grown on histograms and stored as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,14 +8,20 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How many trees are grown, how deep, on how many bins a feature, and how cautiously."""
+    """How many trees are grown, how deep, on how many bins a feature, and how cautiously.
 
-    n_trees: int = 60
+    Each tree sees a random ``feature_share`` of the features, so that the model never rests on just one that
+    happens to separate a small sample.
+    """
+
+    n_trees: int = 120
     depth: int = 3
     n_bins: int = 128
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     l2: float = 1.0
     min_leaf_rows: int = 2
+    feature_share: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -58,14 +65,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings =
     edges = np.array([_bin_edges(values, settings.n_bins) for values in rows.T])
     bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, rows.T)])
     log_odds, everyone = np.full(len(rows), model.base), np.arange(len(rows))
+    chance, n_seen = np.random.default_rng(settings.seed), math.ceil(settings.feature_share * len(bins))
 
     for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
         probability = logistic(log_odds)
         gradient, hessian = probability - labels, probability * (1 - probability)
-        place = np.zeros(len(rows), np.intp)
+        place, seen = np.zeros(len(rows), np.intp), chance.permutation(len(bins))[:n_seen]
         for width in 2 ** np.arange(settings.depth):
-            feature, last_bin = _best_splits(bins, place, width, gradient, hessian, settings)
-            level = slice(width - 1, 2 * width - 1)
+            best, last_bin = _best_splits(bins[seen], place, width, gradient, hessian, settings)
+            feature, level = seen[best], slice(width - 1, 2 * width - 1)
             features[level], thresholds[level] = feature, edges[feature, last_bin]
             place = 2 * place + (bins[feature[place], everyone] > last_bin[place])
         gradients, hessians = (np.bincount(place, values, len(leaves)) for values in (gradient, hessian))

@@ -48,7 +48,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_sample_dir):
         (1, first),
         (1, first),
         (2, first.replace(" ", "### ")),
-        (3, first.lower()),
+        (3, first.encode().lower().decode()),
         (4, f"{second}\n{passage}"),
         (5, f"{third} {items[0]}"),
         (None, fourth),
