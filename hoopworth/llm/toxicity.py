@@ -6,16 +6,18 @@ paths of a document add up to the evidence that raises its log odds of being tox
 
 Labels adapt the grammar to a corpus. They move the cues, for example to say that an insult counts even
 without a target, and they add weighted word stems to the lexicon, which is how insults in other
-languages and their inflections are learned.
+languages and their inflections are learned. Innocent words may begin with such a stem too, the more
+often the longer a text is, so a stem can also be *weak*: one that counts by its density, not its number.
 """
 
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopworth.llm.boosting import logistic
@@ -29,6 +31,8 @@ PRIOR_BACKGROUND = -4.0
 STEM_LENGTHS = range(4, 9)
 
 _PRIOR_SPREAD = 2.0
+# A weak stem has its nominal weight in a text of this many tokens, and at most twice that evidence in any.
+_NOMINAL_TOKENS = 200
 # What a unit of a stem's evidence costs in log likelihood, and below what evidence a stem is forgotten.
 _STEM_PRICE = 1.5
 _LEAST_EVIDENCE = 0.05
@@ -48,15 +52,19 @@ class ToxicityModel:
     vocabulary: Mapping[str, int] = field(default_factory=_english_vocabulary)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
     stems: Mapping[str, float] = field(default_factory=dict)
+    weak_stems: Mapping[str, float] = field(default_factory=dict)
     background: float = PRIOR_BACKGROUND
 
 
 def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column:
-    """The matched clauses of a text column: ``words`` in lower case, ``cues``, ``stems`` and ``weight``.
+    """The matched clauses of a text column: ``words`` in lower case, ``cues``, ``stems``, ``bulk`` and ``weight``.
 
     ``stems`` has an entry per path: the learned stem that it reads, or null for the listed vocabulary.
+    ``bulk`` is what the length of the whole text takes off the weight of a weak stem.
     """
-    arcs, vocabulary, stems = tabulate(clause_machine()), dict(model.vocabulary), dict(model.stems)
+    arcs, vocabulary, stems = tabulate(clause_machine()), dict(model.vocabulary), {*model.stems, *model.weak_stems}
+    firm = {stem: math.exp(model.stems.get(stem, -math.inf)) for stem in stems}
+    weak = {stem: math.exp(model.weak_stems.get(stem, -math.inf)) for stem in stems}
     plain, insult, ends = int(Token.WORD), int(Token.INSULT), {int(token) for token in ENDS}
     triggers = {word for word, token in vocabulary.items() if token in (Token.INSULT, Token.VIOLENCE)}
     head_length = STEM_LENGTHS[0]
@@ -67,9 +75,10 @@ def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column
     def match(content: bytes) -> Iterator[tuple]:
         words = _tokens(content)
         suspects = {word for word in words if word[:head_length] in heads and word not in vocabulary}
-        readings = {word: sorted(own) for word in suspects if (own := _stems(word) & stems.keys())}
+        readings = {word: sorted(own) for word in suspects if (own := _stems(word) & stems)}
         if not readings and triggers.isdisjoint(words):
             return
+        bulk = math.log((1 + len(words) / _NOMINAL_TOKENS) / 2)
         state, cues, opening, paths = 0, 0, 0, []
         for place, word in enumerate(words):
             token = insult if word in readings else vocabulary.get(word, plain)
@@ -80,11 +89,11 @@ def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column
             elif token in ends:
                 if cues:
                     paths = paths or [None]
-                    lexical = math.log(sum(math.exp(stems.get(stem, 0.0)) for stem in paths))
-                    yield " ".join(words[opening:place]), names[cues], paths, weights[cues] + lexical
+                    lexical = sum(firm[stem] + weak[stem] / math.exp(bulk) if stem else 1 for stem in paths)
+                    yield " ".join(words[opening:place]), names[cues], paths, bulk, weights[cues] + math.log(lexical)
                 cues, opening, paths = 0, place + 1, []
 
-    clauses = "array<struct<words: string, cues: array<string>, stems: array<string>, weight: double>>"
+    clauses = "array<struct<words: string, cues: array<string>, stems: array<string>, bulk: double, weight: double>>"
     return per_value(lambda: lambda content: list(match(content)), clauses)(utf8(text))
 
 
@@ -102,25 +111,27 @@ def train_toxicity_model(
     labels: DataFrame,
     max_training_rows: int = 20_000,
     max_stems: int = 5_000,
+    max_stem_hits: int = 300_000,
     prior: ToxicityModel = ToxicityModel(),
 ) -> ToxicityModel:
     """Adapt ``prior`` to ``labels`` (``doc_id``, ``toxic`` 0 or 1) of at most ``max_training_rows`` documents.
 
-    The fit chooses among the ``max_stems`` stems that go best with the labels. Without usable labels the
+    The fit chooses among the ``max_stems`` stems that go best with the labels, or fewer if these stand in
+    more than ``max_stem_hits`` documents in all; that bounds what it gathers. Without usable labels the
     result is the prior. See :func:`labelled_sample` for odd labels.
     """
     sample = stored(labelled_sample(documents, labels, "toxic", max_training_rows))
     known = dict(sorted(sample.select("doc_id", "label").collect()))
     if not known:
         return prior
-    candidates = _telling_stems(sample, (sum(known.values()) + 1) / (len(known) + 2), max_stems)
+    candidates = _telling_stems(sample, (sum(known.values()) + 1) / (len(known) + 2), max_stems, max_stem_hits)
     model = replace(prior, stems=dict.fromkeys(candidates, math.log(_LEAST_EVIDENCE)) | dict(prior.stems))
     paths = (
         sample.select("doc_id", abusive_clauses("text", model).alias("clauses"))
         .selectExpr("doc_id", "inline_outer(clauses)")
-        .selectExpr("doc_id", "cues", "explode(stems) AS stem")
-        .groupBy("doc_id", "cues", F.coalesce("stem", F.lit("")))
-        .count()
+        .selectExpr("doc_id", "cues", "bulk", "explode(stems) AS stem")
+        .groupBy("doc_id", "bulk", "cues", F.coalesce("stem", F.lit("")).alias("stem"))
+        .agg(F.count("*").alias("n"))
     )
     return _fit_weights(model, known, sorted(paths.collect()))
 
@@ -133,8 +144,8 @@ def _stems(word: str) -> set[str]:
     return {word[:length] for length in STEM_LENGTHS}
 
 
-def _telling_stems(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """Stems of several documents, most of them toxic, in order of their likelihood ratio against chance."""
+def _telling_stems(sample: DataFrame, toxic_share: float, limit: int, max_hits: int) -> list[str]:
+    """Stems of several toxic documents that at least double the odds, by their likelihood ratio against chance."""
 
     def stems_of(text: bytes) -> list[str]:
         words = {word for word in _tokens(text) if word[0].isalpha()}
@@ -150,38 +161,42 @@ def _telling_stems(sample: DataFrame, toxic_share: float, limit: int) -> list[st
         sample.select("label", F.explode_outer(per_value(lambda: stems_of, "array<string>")("text")).alias("stem"))
         .groupBy("stem")
         .agg(F.count("stem").alias("n"), F.sum(F.when(F.col("stem").isNotNull(), F.col("label"))).alias("toxic"))
-        .where((toxic >= 2) & (toxic >= clean))
+        .where((toxic >= 2) & (toxic * (1 - toxic_share) >= 2 * clean * toxic_share))
         .orderBy(surprise.desc(), "stem")
     )
-    return [row.stem for row in ranked.limit(limit).collect()]
+    best = ranked.limit(limit).collect()
+    return [row.stem for row, hits in zip(best, accumulate(row.n for row in best)) if hits <= max_hits]
 
 
 def _fit_weights(
-    model: ToxicityModel, labels: Mapping[int, float], paths: Sequence[tuple], n_steps: int = 400
+    model: ToxicityModel, labels: Mapping[int, float], paths: Sequence[Row], n_steps: int = 400
 ) -> ToxicityModel:
     """The most probable weights, given a normal prior around the model's cues and a price on the stems' evidence.
 
     ``paths`` count, per document, the paths with the same cues and stem.
     """
-    names, stems = [cue.name for cue in Cue], ["", *model.stems]
-    document_numbers, stem_numbers = ({key: number for number, key in enumerate(keys)} for keys in (labels, stems))
-    document = np.array([document_numbers[doc_id] for doc_id, _, _, _ in paths], np.intp)
-    stem = np.array([stem_numbers[own] for _, _, own, _ in paths], np.intp)
-    counts = np.array([count for _, _, _, count in paths], float)
-    uses = np.array([[name in cues for name in names] for _, cues, _, _ in paths], float).reshape(-1, len(names))
+    names, stems = [cue.name for cue in Cue], sorted({*model.stems, *model.weak_stems})
+    # Entry 0 stands for the listed vocabulary. Every stem has two entries, a firm and a weak one.
+    entries = [("", False), *product(stems, (False, True))]
+    document_numbers, entry_numbers = ({key: number for number, key in enumerate(keys)} for keys in (labels, entries))
+    readings = [(path, is_weak) for path in paths for is_weak in (False, True) if path.stem or not is_weak]
+    document = np.array([document_numbers[path.doc_id] for path, _ in readings], np.intp)
+    entry = np.array([entry_numbers[path.stem, is_weak] for path, is_weak in readings], np.intp)
+    counts = np.array([path.n * math.exp(-path.bulk * is_weak) for path, is_weak in readings])
+    uses = np.array([[name in path.cues for name in names] for path, _ in readings], float).reshape(-1, len(names))
     # While fitting, a stem's weight includes that of an insult, or else the cue could dodge the stems' price.
-    uses[stem > 0, names.index(Cue.INSULT.name)] = 0
+    uses[entry > 0, names.index(Cue.INSULT.name)] = 0
 
     truth, prior = np.array(list(labels.values())), np.array([model.background, *map(model.weights.get, names)])
-    weights = np.concatenate([prior, [0.0], np.add(list(model.stems.values()), model.weights[Cue.INSULT.name])])
+    weights = np.concatenate([prior, [0.0], np.full(len(entries) - 1, math.log(_LEAST_EVIDENCE))])
     shared, of_cues, of_stems = weights[: len(prior)], weights[1 : len(prior)], weights[len(prior) :]
     steps, last_sign = np.full(len(weights), 0.05), np.zeros(len(weights))
     for _ in range(n_steps):
-        evidence = counts * np.exp(uses @ of_cues + of_stems[stem])
+        evidence = counts * np.exp(uses @ of_cues + of_stems[entry])
         errors = truth - logistic(weights[0] + np.bincount(document, evidence, len(truth)))
         pull = errors[document] * evidence
         on_shared = np.append(errors.sum(), pull @ uses) - (shared - prior) / _PRIOR_SPREAD**2
-        on_stems = np.bincount(stem, pull, len(stems)) - _STEM_PRICE * np.exp(of_stems)
+        on_stems = np.bincount(entry, pull, len(entries)) - _STEM_PRICE * np.exp(of_stems)
         sign = np.sign(np.concatenate([on_shared, [0.0], on_stems[1:]]))
         # Resilient propagation: a step grows while its direction holds, and halves and pauses when it turns.
         turned = sign * last_sign < 0
@@ -191,6 +206,8 @@ def _fit_weights(
         np.maximum(of_stems, math.log(_LEAST_EVIDENCE) - 5, out=of_stems)
 
     cues = dict(zip(names, of_cues.tolist()))
-    kept = ((own, weight) for own, weight in zip(stems, of_stems.tolist()) if weight > math.log(_LEAST_EVIDENCE))
-    learned = {own: weight - cues[Cue.INSULT.name] for own, weight in kept if own}
-    return replace(model, weights=cues, stems=learned, background=float(weights[0]))
+    firm, weak = {}, {}
+    for (stem, is_weak), weight in zip(entries[1:], of_stems[1:].tolist()):
+        if weight > math.log(_LEAST_EVIDENCE):
+            (weak if is_weak else firm)[stem] = weight - cues[Cue.INSULT.name]
+    return replace(model, weights=cues, stems=firm, weak_stems=weak, background=float(weights[0]))

@@ -54,7 +54,8 @@ def test_labels_teach_new_insults_and_weights(spark):
     texts = [(key, prose(key, 20) + "." + endings[key % 4][0]) for key in range(100)]
     labels = frame_of(spark, [(key, None, endings[key % 4][1]) for key in range(100)], "labels")
     model = train_toxicity_model(frame_of(spark, texts), labels)
-    assert model.stems and all("zorblat".startswith(stem) for stem in model.stems)
+    stems = [*model.stems, *model.weak_stems]
+    assert stems and all("zorblat".startswith(stem) for stem in stems)
     rows = scored(frame_of(spark, [(1, "Zorblats!"), (2, "She is not a zorblat."), (3, prose(1, 20))]), model)
     assert [row.score >= 0.3 for row in rows] == [True, False, False]
 
