@@ -1,12 +1,16 @@
 """What holds for all jobs, and running them from the command line."""
 
 import inspect
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from hoopworth import cli
 from hoopworth.catalog import JOBS
+from hoopworth.plain_sql import stated_jobs
+from hoopworth.session import in_parallel
+from tests.support.shapes import SHAPES, shaped_rows
 
 # Jobs that count, collect or iterate before they return, and so could trip over having no rows.
 EAGER = [
@@ -29,6 +33,15 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
 
+def test_jobs_without_sql_have_their_columns_types_and_keys(spark, odd_dir):
+    def check(names):
+        for name in names:
+            shaped_rows(name, JOBS[name](spark, odd_dir))
+
+    unstated = sorted(SHAPES.keys() - stated_jobs())
+    in_parallel(spark, *(partial(check, unstated[first::5]) for first in range(5)))
+
+
 def test_every_job_needs_only_a_session_and_a_folder():
     for job in JOBS.values():
         required = [
