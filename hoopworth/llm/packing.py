@@ -67,12 +67,12 @@ def fill_batches(plan: DataFrame, documents: DataFrame, tokenizer: Tokenizer, pa
     """Carry out a plan: per ``batch_id`` the matrix ``input_ids`` and the unpadded ``lengths`` of its rows."""
     # A document is cut at multiples of the plan's longest sequence, if it is cut at all.
     longest = plan.agg(F.max("n_tokens")).first()[0] or 1
-    offsets = f"sequence(0, greatest(size(ids) - 1, 0), {longest:d})"
+    cut = f"transform(sequence(0, greatest(size(ids) - 1, 0), {longest:d}), at -> slice(ids, at + 1, {longest:d}))"
     pieces = (
         keyed_texts(documents)
         .dropDuplicates(ROW_KEY)
         .select(*ROW_KEY, tokenizer.ids("text").alias("ids"))
-        .selectExpr(*ROW_KEY, f"posexplode(transform({offsets}, at -> slice(ids, at + 1, {longest:d}))) AS (piece, ids)")
+        .selectExpr(*ROW_KEY, f"posexplode_outer({cut}) AS (piece, ids)")
     )
     wanted = plan.where("n_tokens > 0").selectExpr("*", "document_hash AS tag", "coalesce(bigint(doc_id), 0) AS id")
     row = F.struct("slot", "n_tokens", F.concat("ids", F.array_repeat(F.lit(pad_id), "n_padding")).alias("ids"))

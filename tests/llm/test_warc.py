@@ -57,10 +57,11 @@ def test_records_survive_files_and_a_second_archive_exactly(spark, tmp_path):
 
 def test_foreign_records_keep_their_bytes(spark, tmp_path):
     body = bytes(range(256))
-    records = [
-        b"WARC/1.0\r\nwarc-type:resource\r\nX-Note: a\r\n  folded \xff\r\ncontent-length:  256\r\n\r\n%b\r\n\r\n" % body,
-        b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 272\r\n\r\nHTTP/1.0 200\r\n\r\n%b\r\n\r\n" % body,
+    headers = [
+        b"WARC/1.0\r\nwarc-type:resource\r\nX-Note: a\r\n  folded \xff\r\ncontent-length:  256\r\n\r\n",
+        b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 272\r\n\r\nHTTP/1.0 200\r\n\r\n",
     ]
+    records = [header + body + warc.RECORD_END for header in headers]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     archive, files = str(tmp_path / "archive"), str(tmp_path / "files")
