@@ -1,13 +1,14 @@
 """An inner join of several tables on the same keys, balanced by the size of its output.
 
 Adaptive execution judges a key by its input, but a few hundred rows a table multiply into millions.
-So the rows of each key are counted first. Those of a crowded key are dealt into *lanes* per table, and
-every combination of lanes, a *cell*, is multiplied on its own. A key that some table lacks has no cell.
+So one shuffle multiplies the keys that have few rows, and only notes the others. The rows of such a
+crowded key are then counted and dealt into *lanes* per table, and every combination of lanes, a *cell*, is
+multiplied on its own. A key that some table lacks has no cell.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hoopworth.operators.relational import broadcast_if_small, splittable_join, union_all
@@ -19,33 +20,51 @@ LANE_ROWS = 32
 
 
 def multiway_join(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Every combination of one row per table with equal ``keys``, in one shuffle. Null keys match each other."""
+    """Every combination of one row per table with equal ``keys``, as stored files. Null keys match each other."""
     sides = [f"_side_{number}" for number in range(len(tables))]
     rows = union_all(
         table.select(*keys, F.struct(*table.drop(*keys).columns).alias(side)) for side, table in zip(sides, tables)
     )
-    lanes = rows.groupBy(*keys).agg(*(F.ceil(F.count(side) / LANE_ROWS).alias(f"{side}_lanes") for side in sides))
-    crowded, n_crowded = materialize_counted(lanes.where(" OR ".join(f"{side}_lanes > 1" for side in sides)))
-    if not n_crowded:
-        return _multiply(rows, keys, sides)
+    # A task sends on only as many rows of a key as prove it crowded. The hash speeds up the sort.
+    most, hashed, crowds = 2 * LANE_ROWS, ["_hash", *keys], Observation()
+    lists = (
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*hashed).orderBy("_hash")))
+        .where(f"_place <= {most + 1}")
+        .groupBy(*hashed)
+        .agg(F.expr(f"count(*) > {most} AS _crowded"), *_lists(sides))
+        .withColumns({side: F.expr(f"if(_crowded, array(NULL), {side})") for side in sides})
+    )
+    first_pass = _product(lists, [*keys, "_crowded"], sides).observe(crowds, F.count_if("_crowded").alias("n"))
+    first_pass = materialize(first_pass)
+    joined = first_pass.where("NOT _crowded").drop("_crowded")
+    if n_crowded := crowds.get["n"]:
+        crowded = broadcast_if_small(first_pass.where("_crowded").select(*keys), n_crowded)
+        joined = joined.unionByName(materialize(_product_in_cells(splittable_join(rows, crowded, keys), keys, sides)))
+    return joined
 
-    crowded, cell = broadcast_if_small(crowded, n_crowded), [f"{side}_lane" for side in sides]
-    n_cells = F.expr(" * ".join(f"{side}_lanes" for side in sides))
+
+def _product_in_cells(rows: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
     # Row numbers spread even identical rows. They are written down first, so that a retried task sees the same.
-    spread = splittable_join(rows, crowded.where(n_cells > 0), keys).withColumn("_row", F.monotonically_increasing_id())
-    spread = materialize(spread)
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    n_cells = F.expr(" * ".join(f"{side}_lanes" for side in sides))
+    lanes = rows.groupBy(*keys).agg(*(F.ceil(F.count(side) / LANE_ROWS).alias(f"{side}_lanes") for side in sides))
+    lanes, n_keys = materialize_counted(lanes.where(n_cells > 0))
+    n_output = (lanes.agg(F.sum(n_cells)).first()[0] or 0) * LANE_ROWS ** len(sides)
+
+    rows, cell = splittable_join(rows, broadcast_if_small(lanes, n_keys), keys), [f"{side}_lane" for side in sides]
     for side, lane in zip(sides, cell):
         reached = f"if({side} IS NULL, sequence(0, {side}_lanes - 1), array(pmod(xxhash64(_row), {side}_lanes)))"
-        spread = spread.withColumn(lane, F.explode(F.expr(reached)))
-    n_output = (crowded.agg(F.sum(n_cells)).first()[0] or 0) * LANE_ROWS ** len(tables)
-    spread = spread.repartition(task_count(rows.sparkSession, n_output), *keys, *cell)
-    others = splittable_join(rows, crowded, keys, "left_anti")
-    return _multiply(others, keys, sides).unionByName(_multiply(spread, [*keys, *cell], sides).drop(*cell))
+        rows = rows.withColumn(lane, F.explode(F.expr(reached)))
+    cells = rows.repartition(task_count(rows.sparkSession, n_output), *keys, *cell).groupBy(*keys, *cell)
+    return _product(cells.agg(*_lists(sides)), keys, sides)
+
+
+def _lists(sides: Sequence[str]) -> list[Column]:
+    return [F.collect_list(side).alias(side) for side in sides]
 
 
-def _multiply(rows: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
-    # Collecting lists sorts by the keys, which is fast only if the first one tells rows apart.
-    product = rows.groupBy(F.xxhash64(*keys), *keys).agg(*(F.collect_list(side).alias(side) for side in sides))
+def _product(lists: DataFrame, kept: Sequence[str], sides: Sequence[str]) -> DataFrame:
     for side in sides:
-        product = product.withColumn(side, F.explode(side))
-    return product.select(*keys, *(f"{side}.*" for side in sides))
+        lists = lists.withColumn(side, F.explode(side))
+    return lists.select(*kept, *(f"{side}.*" for side in sides))

@@ -37,7 +37,7 @@ def link_one_to_one(sources: Sources) -> DataFrame:
         for column, name in (("value", figure), ("match", label))
     )
     linked = people.join(_matches(parties).groupBy("person").agg(*found), "person")
-    return with_ratios(linked.where(is_rated() & is_paid() & is_qualified()))
+    return with_ratios(materialize(linked.where(is_rated() & is_paid() & is_qualified())))
 
 
 def _people(advanced: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from hoopworth.operators.band_ranks import SHARE, STANDINGS, rank_in_bands
 from hoopworth.operators.bands import band_join, in_band, minute_bucket
 from hoopworth.operators.groups import Groups, tie_rank
 from hoopworth.operators.ranking import LEAD_ORDER, RATIOS, lead_rows, with_value_ranks
-from hoopworth.operators.relational import ascending, splittable_join, union_all
+from hoopworth.operators.relational import ascending, broadcast_if_small, splittable_join, union_all
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
-from hoopworth.scratch import materialize
+from hoopworth.scratch import materialize, materialize_counted
 from hoopworth.session import group_row_limit, task_count
 
 LOCAL_RANKS = ("local_vorp_rank", "local_ws_rank", "local_value_rank")
@@ -75,18 +75,19 @@ def peer_groups(ranking: Groups, selections: DataFrame, order: Sequence[Column])
     rows = materialize(ranking.rows)
     lead_minutes = F.min(F.struct(*LEAD_ORDER[: LEAD_ORDER.index("min") + 1]))["min"]
     reach = (lead_minutes.alias("centre"), F.min("min").alias("fewest"), F.max("min").alias("most"))
-    anchors = materialize(
+    anchors, n_anchors = materialize_counted(
         splittable_join(selections, rows.groupBy(*PLAYER).agg(*reach), PLAYER)
         .withColumn("has_strays", F.expr("fewest < centre - delta OR most > centre + delta"))
         .selectExpr(*_BAND, "has_strays", "if(has_strays, player, '') AS owner", "player AS anchor")
     )
     groups = anchors.drop("anchor").distinct()
-    strays = splittable_join(rows, groups.where("has_strays").withColumn("player", F.col("owner")), PLAYER)
+    straying = anchors.where("has_strays").withColumnRenamed("anchor", "player")
+    strays = splittable_join(rows, broadcast_if_small(straying, n_anchors), PLAYER)
     n_salts = 1 if ranking.large is None else task_count(rows.sparkSession, ranking.n_rows)
     members = band_join(groups, rows, n_salts).unionByName(strays.where(~in_band()))
     key = ["centre", "owner", "delta", "has_strays", *LEAGUE_SEASON]
     ranked = with_value_ranks(Groups.of(members, key), LOCAL_RANKS).with_position("position", order)
-    return splittable_join(ranked.rows, anchors, key)
+    return splittable_join(ranked.rows, broadcast_if_small(anchors, n_anchors), key)
 
 
 def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:

@@ -29,8 +29,8 @@ def with_value_ranks(contracts: Groups, names: Sequence[str] = LEAGUE_RANKS, ran
 
 
 def rank_contracts(linked: DataFrame, keys: Sequence[str] = LEAGUE_SEASON) -> Groups:
-    """Rank linked rows within each population."""
-    return with_value_ranks(Groups.of(linked, keys))
+    """Rank linked rows within each population. They are read twice, which costs little once they are stored."""
+    return with_value_ranks(Groups.of_stored(linked, linked.count(), keys))
 
 
 def compute_metrics(sources: Sources, strict: bool = False) -> DataFrame:
