@@ -9,7 +9,6 @@ at most ``k``, so only members whose rank sum lies within ``2k`` of the player's
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window

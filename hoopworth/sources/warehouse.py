@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopworth.operators.relational import splittable_join, union_all
-from hoopworth.scratch import shared_folder, write_counted
+from hoopworth.scratch import scratch_location, write_counted
 from hoopworth.session import in_parallel
 from hoopworth.storage import Folder
 
@@ -67,7 +67,7 @@ class TableSpec:
 
 
 class Warehouse:
-    """A folder of tables. Without a location, a new one is made in the cluster's shared folder.
+    """A folder of tables. Without a location, it lies in the cluster's shared folder until Spark ends.
 
     ``before_publish`` is called with a table's name and the rows just written for it. By raising
     it can hold back a load that fails a check.
@@ -80,7 +80,7 @@ class Warehouse:
         before_publish: Callable[[str, DataFrame], None] | None = None,
     ):
         self.spark = spark
-        self.location = location or f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
+        self.location = location or scratch_location(spark)
         self.before_publish = before_publish
 
     def __getitem__(self, spec: TableSpec) -> "Table":
