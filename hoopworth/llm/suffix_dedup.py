@@ -77,7 +77,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_width: int, shard_segm
         corpus = crowded.selectExpr("segment AS tag", "anchor AS id", "text", "explode(sequence(1, least(copies, 2)))")
         longer_anchor = window - (window - anchor_width) // 8
         divided = _repeated_spans(corpus.select(*ROW_KEY, "text"), window, longer_anchor, shard_segments)
-        found = found.unionByName(divided.withColumnsRenamed({"tag": "segment", "id": "anchor"}))
+        # Spans that start within a window's length of each other overlap, so two per segment say it all.
+        fused = divided.groupBy(*ROW_KEY, F.expr(f"start div {window:d}")).agg(F.min("start"), F.max("end"))
+        found = found.union(fused.select(*ROW_KEY, "min(start)", "max(end)"))
 
     placed = splittable_join(occurrences, found, _SEGMENT_KEY)
     return stored(placed.selectExpr(*ROW_KEY, "offset + start AS start", "offset + end AS end"))
