@@ -4,15 +4,17 @@ See Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induc
 and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", CPM 2009.
 """
 
+from functools import partial
+
 import numpy as np
 
 
 def terminated(text: bytes) -> np.ndarray:
-    """The bytes as symbols from 1, followed by the end mark 0."""
-    symbols = np.zeros(len(text) + 1, np.uint16)
-    symbols[:-1] = np.frombuffer(text, np.uint8)
-    symbols[:-1] += 1
-    return symbols
+    """Each byte's rank from 1 among the bytes that occur, followed by the end mark 0."""
+    codes = np.frombuffer(text, np.uint8)
+    ranks = np.cumsum(np.bincount(codes, minlength=256) > 0)
+    ranks = ranks.astype(np.min_scalar_type(ranks[-1]))
+    return np.append(ranks.take(codes), ranks.dtype.type(0))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -26,13 +28,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     smaller = _smaller_than_next(symbols)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
+    n_smaller = np.bincount(symbols.compress(smaller), minlength=len(counts))
+    induce = partial(_induce, symbols, smaller, counts - n_smaller, n_smaller)
 
     # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    _, rough = _induce(symbols, smaller, leftmost[np.argsort(symbols[leftmost], kind="stable")])
-    names = _name_substrings(symbols, leftmost, np.cumsum(is_leftmost)[rough[is_leftmost[rough]]] - 1)
-    larger_order, smaller_order = _induce(symbols, smaller, leftmost[suffix_array(names)])
+    _, rough = induce(leftmost.take(np.argsort(symbols.take(leftmost), kind="stable")))
+    order[leftmost] = np.arange(len(leftmost))
+    names = _name_substrings(symbols, leftmost, order.take(rough.compress(is_leftmost.take(rough))))
+    larger_order, smaller_order = induce(leftmost.take(suffix_array(names)))
 
-    n_smaller = np.bincount(symbols[smaller], minlength=len(counts))
     bucket_halves = np.column_stack([counts - n_smaller, n_smaller]).ravel()
     smaller_slots = np.repeat(np.tile([False, True], len(counts)), bucket_halves)
     order[~smaller_slots], order[smaller_slots] = larger_order, smaller_order
@@ -46,13 +50,14 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
 
     # Where both suffixes follow the same symbol, the match ends where that of the position before does.
     match_end = np.arange(len(order))
-    here = np.flatnonzero(np.roll(symbols, 1) != symbols[previous - 1])
-    there, length = previous[here], 0
+    here = np.flatnonzero(np.roll(symbols, 1) != symbols.take(previous - 1))
+    there, length = previous.take(here), 0
     while len(here):
-        match_end[here] = here + length
         rest = symbols[length:]
-        going = np.flatnonzero(rest[here] == rest[there])
-        here, there, length = here[going], there[going], length + 1
+        same = rest.take(here) == rest.take(there)
+        ended = here.compress(~same)
+        match_end[ended] = ended + length
+        here, there, length = here.compress(same), there.compress(same), length + 1
     return np.maximum.accumulate(match_end) - np.arange(len(order))
 
 
@@ -63,46 +68,51 @@ def _smaller_than_next(symbols: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rises, np.diff(changes, prepend=-1)), True)
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _induce(
+    symbols: np.ndarray, smaller: np.ndarray, n_larger: np.ndarray, n_smaller: np.ndarray, seeds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the larger suffixes from the leftmost-smaller ones, then all smaller suffixes from those."""
-    larger_order = _sweep(symbols, ~smaller, seeds)
-    inner = np.append(smaller[:-1], False)
-    descending = _sweep(symbols.max() - symbols, inner, larger_order[inner[larger_order - 1]][::-1])
+    larger_order = _sweep(symbols, ~smaller, n_larger, seeds)
+    # The second scan mirrors the first. Nothing follows the end mark to induce it from; it comes first.
+    inner, sizes = np.append(smaller[:-1], False), np.append(n_smaller[:0:-1], 0)
+    seeds = larger_order.compress(inner.take(larger_order - 1))[::-1]
+    descending = _sweep(len(sizes) - 1 - symbols, inner, sizes, seeds)
     return larger_order, np.append(len(symbols) - 1, descending[::-1])
 
 
-def _sweep(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _sweep(symbols: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Scan the buckets once, appending each suffix's ``wanted`` predecessor to the bucket of its symbol.
 
-    All entries before the first empty slot are final, so the scan takes them as one vectorised wave.
+    A bucket has room for ``sizes`` wanted suffixes, followed by its seeds. All entries before the first empty
+    slot are final, so the scan takes them as one vectorised wave.
     """
-    sizes = np.bincount(symbols[wanted], minlength=int(symbols.max()) + 1)
-    seed_symbols = symbols[seeds]
-    with_seeds = sizes + np.bincount(seed_symbols, minlength=len(sizes))
-    heads = np.cumsum(with_seeds) - with_seeds
-    slots = np.full(with_seeds.sum(), -1)
-    counting = np.arange(len(slots))
-    seed_slots = np.cumsum(sizes)[seed_symbols] + counting[: len(seeds)]
-    slots[seed_slots] = seeds
-
-    done, reach = 0, 1024
+    n_seeds = np.bincount(symbols.take(seeds), minlength=len(sizes))
+    heads = np.cumsum(sizes + n_seeds) - sizes - n_seeds
+    is_seed = np.repeat(np.tile([False, True], len(sizes)), np.column_stack([sizes, n_seeds]).ravel())
+    slots, counting = np.full(len(is_seed), -1), np.arange(len(is_seed))
+    slots[is_seed] = seeds
+
+    done, reach = 0, 256
     while done < len(slots):
         wave = slots[done : done + reach]
-        gap = wave.argmin()
-        if wave[gap] < 0:
+        empty = wave < 0
+        if empty[gap := empty.argmax()]:
             wave = wave[:gap]
-        done, reach = done + len(wave), 2 * len(wave) + 1024
+        done, reach = done + len(wave), 4 * len(wave) + 256
         before = wave - 1
         before = before.compress(wanted.take(before))
         buckets = symbols.take(before)
         by_bucket = buckets.argsort(kind="stable")
-        buckets = buckets.take(by_bucket).astype(np.intp)
-        ordinal = counting[: len(buckets)]
-        bucket_opens = ordinal.copy()
-        bucket_opens[1:] *= buckets[1:] != buckets[:-1]
-        slots[heads.take(buckets) + ordinal - np.maximum.accumulate(bucket_opens)] = before.take(by_bucket)
-        np.add.at(heads, buckets, 1)
-    return np.delete(slots, seed_slots)
+        buckets = buckets.take(by_bucket)
+        is_edge = np.empty(len(buckets) + 1, bool)
+        is_edge[0] = is_edge[-1] = True
+        np.not_equal(buckets[1:], buckets[:-1], out=is_edge[1:-1])
+        (edges,) = is_edge.nonzero()
+        filled = buckets.take(edges[:-1])
+        shifts = heads.take(filled) - edges[:-1]
+        slots[shifts.repeat(edges[1:] - edges[:-1]) + counting[: len(before)]] = before.take(by_bucket)
+        heads.put(filled, shifts + edges[1:])
+    return slots[~is_seed]
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.ndarray:
@@ -113,10 +123,10 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndar
     undecided, compared = np.flatnonzero(~differs), 0
     while len(undecided):
         rest = symbols[compared:]
-        unequal = rest[starts[undecided]] != rest[starts[1:][undecided]]
+        unequal = rest.take(starts.take(undecided)) != rest.take(starts[1:].take(undecided))
         differs[undecided] = unequal
         compared += 1
-        undecided = undecided[~unequal & (lengths[undecided] > compared)]
+        undecided = undecided.compress(~unequal & (lengths.take(undecided) > compared))
     names = np.zeros(len(leftmost), np.min_scalar_type(np.count_nonzero(differs)))
     names[ranking[1:]] = np.cumsum(differs)
     return names
