@@ -108,7 +108,7 @@ def clause_machine() -> Transducer:
     """Insult, threat, target, negation and reported speech, composed in that order."""
     parts = (
         Transducer(False, _insult),
-        Transducer((True, False), _threat),
+        Transducer(("opening", False), _threat),
         Transducer((None, 0), _target),
         _excusing(Cue.NEGATION, False, _negation_scope, bool),
         _excusing(Cue.REPORTED, (False, False), _report_scope, any),
@@ -123,16 +123,21 @@ def _insult(charged: bool, token: Token) -> tuple[bool, Token, Cue]:
     return charged and token not in ENDS, token, Cue.NONE
 
 
-def _threat(state: tuple[bool, bool], token: Token) -> tuple[tuple[bool, bool], Token, Cue]:
-    """A verb of violence is abuse after a word of intent, or as a command at the start of a clause."""
-    armed, charged = state
+def _threat(state: tuple[str, bool], token: Token) -> tuple[tuple[str, bool], Token, Cue]:
+    """A verb of violence is a threat after a word of intent, or if it opens a clause and a person is its object."""
+    stage, charged = state
+    threat = Cue.NONE if charged else Cue.THREAT
     if token in ENDS:
-        return (True, False), token, Cue.NONE
-    if token == Token.VIOLENCE and armed:
-        return (False, True), Token.ABUSE, Cue.NONE if charged else Cue.THREAT
+        return ("opening", False), token, Cue.NONE
+    if token == Token.VIOLENCE and stage == "intent":
+        return ("idle", True), Token.ABUSE, threat
+    if token == Token.VIOLENCE and stage == "opening":
+        return ("command", charged), Token.ABUSE, Cue.NONE
+    if token == Token.TARGET and stage == "command":
+        return ("idle", True), token, threat
     if token in (Token.VIOLENCE, Token.WORD):
-        return (False, charged), Token.WORD, Cue.NONE
-    return (armed or token == Token.INTENT, charged), token, Cue.NONE
+        return ("idle", charged), Token.WORD, Cue.NONE
+    return ("intent" if token == Token.INTENT else stage, charged), token, Cue.NONE
 
 
 def _target(state: tuple | None, token: Token) -> tuple[tuple | None, Token, Cue]:

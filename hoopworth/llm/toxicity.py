@@ -5,9 +5,9 @@ its words as an insult, and a path weighs that entry plus the grammar's cues. Th
 paths of a document add up to the evidence that raises its log odds of being toxic.
 
 Labels adapt the grammar to a corpus. They move the cues, for example to say that an insult counts even
-without a target, and they add weighted word stems to the lexicon, which is how insults in other
-languages and their inflections are learned. Innocent words may begin with such a stem too, the more
-often the longer a text is, so a stem can also be *weak*: one that counts by its density, not its number.
+without a target. They weigh each listed insult, and they add word stems to the lexicon, which is how
+insults in other languages and their inflections are learned. Innocent words may begin with such a stem
+too, the more often the longer a text is, so a stem can also be *weak*: it then counts by its density.
 """
 
 import math
@@ -30,7 +30,9 @@ PRIOR_WEIGHTS = {"INSULT": 0.3, "THREAT": 0.2, "TARGET": 1.5, "NEGATION": -3.0,
 PRIOR_BACKGROUND = -4.0
 STEM_LENGTHS = range(4, 9)
 
+# How far a cue is expected to lie from its prior weight, and a listed insult from the others.
 _PRIOR_SPREAD = 2.0
+_WORD_SPREAD = 1.0
 # A weak stem has its nominal weight in a text of this many tokens, and at most twice that evidence in any.
 _NOMINAL_TOKENS = 200
 # What a unit of a stem's evidence costs in log likelihood, and below what evidence a stem is forgotten.
@@ -47,7 +49,10 @@ def _english_vocabulary() -> dict[str, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word classes, the weights of cues and of insulting ``stems``, and the log odds of a text without abuse."""
+    """Word classes, the weights of cues and of lexicon entries, and the log odds of a text without abuse.
+
+    A listed insult is the entry ``word$`` of ``stems``, and weighs 0 if it is absent there.
+    """
 
     vocabulary: Mapping[str, int] = field(default_factory=_english_vocabulary)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
@@ -59,15 +64,15 @@ class ToxicityModel:
 def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column:
     """The matched clauses of a text column: ``words`` in lower case, ``cues``, ``stems``, ``bulk`` and ``weight``.
 
-    ``stems`` has an entry per path: the learned stem that it reads, or null for the listed vocabulary.
+    ``stems`` has an entry per path: the lexicon entry that it reads, or null for a threat without an insult.
     ``bulk`` is what the length of the whole text takes off the weight of a weak stem.
     """
     arcs, vocabulary, stems = tabulate(clause_machine()), dict(model.vocabulary), {*model.stems, *model.weak_stems}
     firm = {stem: math.exp(model.stems.get(stem, -math.inf)) for stem in stems}
-    weak = {stem: math.exp(model.weak_stems.get(stem, -math.inf)) for stem in stems}
+    weak = {stem: math.exp(weight) for stem, weight in model.weak_stems.items()}
     plain, insult, ends = int(Token.WORD), int(Token.INSULT), {int(token) for token in ENDS}
     triggers = {word for word, token in vocabulary.items() if token in (Token.INSULT, Token.VIOLENCE)}
-    head_length = STEM_LENGTHS[0]
+    abusive, head_length = int(Cue.INSULT | Cue.THREAT), STEM_LENGTHS[0]
     heads = {stem[:head_length] for stem in stems}
     names = [[cue.name for cue in Cue(cues)] for cues in range(2 ** len(Cue))]
     weights = [sum(model.weights[name] for name in own) for own in names]
@@ -85,11 +90,11 @@ def abusive_clauses(text: str, model: ToxicityModel = ToxicityModel()) -> Column
             state, charged = arcs[state][token]
             cues |= charged
             if token == insult:
-                paths += readings.get(word, [None])
+                paths += readings.get(word, [f"{word}$"])
             elif token in ends:
-                if cues:
+                if cues & abusive:
                     paths = paths or [None]
-                    lexical = sum(firm[stem] + weak[stem] / math.exp(bulk) if stem else 1 for stem in paths)
+                    lexical = sum(firm.get(stem, 1) + weak.get(stem, 0) / math.exp(bulk) for stem in paths)
                     yield " ".join(words[opening:place]), names[cues], paths, bulk, weights[cues] + math.log(lexical)
                 cues, opening, paths = 0, place + 1, []
 
@@ -175,39 +180,44 @@ def _fit_weights(
 
     ``paths`` count, per document, the paths with the same cues and stem.
     """
-    names, stems = [cue.name for cue in Cue], sorted({*model.stems, *model.weak_stems})
-    # Entry 0 stands for the listed vocabulary. Every stem has two entries, a firm and a weak one.
-    entries = [("", False), *product(stems, (False, True))]
+    names, met = [cue.name for cue in Cue], sorted({path.stem for path in paths} - {""})
+    listed, stems = ([own for own in met if own.endswith("$") == wanted] for wanted in (True, False))
+    # Entry 0 stands for a bare threat. Every stem has two entries, a firm and a weak one.
+    entries = [*product(["", *listed], [False]), *product(stems, (False, True))]
+    is_stem = np.arange(len(entries)) > len(listed)
     document_numbers, entry_numbers = ({key: number for number, key in enumerate(keys)} for keys in (labels, entries))
-    readings = [(path, is_weak) for path in paths for is_weak in (False, True) if path.stem or not is_weak]
+    readings = [(path, weak) for path in paths for weak in (False, True) if (path.stem, weak) in entry_numbers]
     document = np.array([document_numbers[path.doc_id] for path, _ in readings], np.intp)
     entry = np.array([entry_numbers[path.stem, is_weak] for path, is_weak in readings], np.intp)
     counts = np.array([path.n * math.exp(-path.bulk * is_weak) for path, is_weak in readings])
     uses = np.array([[name in path.cues for name in names] for path, _ in readings], float).reshape(-1, len(names))
     # While fitting, a stem's weight includes that of an insult, or else the cue could dodge the stems' price.
-    uses[entry > 0, names.index(Cue.INSULT.name)] = 0
+    uses[is_stem[entry], names.index(Cue.INSULT.name)] = 0
 
     truth, prior = np.array(list(labels.values())), np.array([model.background, *map(model.weights.get, names)])
-    weights = np.concatenate([prior, [0.0], np.full(len(entries) - 1, math.log(_LEAST_EVIDENCE))])
-    shared, of_cues, of_stems = weights[: len(prior)], weights[1 : len(prior)], weights[len(prior) :]
+    weights = np.concatenate([prior, is_stem * math.log(_LEAST_EVIDENCE)])
+    shared, of_cues, of_entries = weights[: len(prior)], weights[1 : len(prior)], weights[len(prior) :]
     steps, last_sign = np.full(len(weights), 0.05), np.zeros(len(weights))
     for _ in range(n_steps):
-        evidence = counts * np.exp(uses @ of_cues + of_stems[entry])
+        evidence = counts * np.exp(uses @ of_cues + of_entries[entry])
         errors = truth - logistic(weights[0] + np.bincount(document, evidence, len(truth)))
         pull = errors[document] * evidence
         on_shared = np.append(errors.sum(), pull @ uses) - (shared - prior) / _PRIOR_SPREAD**2
-        on_stems = np.bincount(entry, pull, len(entries)) - _STEM_PRICE * np.exp(of_stems)
-        sign = np.sign(np.concatenate([on_shared, [0.0], on_stems[1:]]))
+        restraint = np.where(is_stem, _STEM_PRICE * np.exp(of_entries), of_entries / _WORD_SPREAD**2)
+        on_entries = np.bincount(entry, pull, len(entries)) - restraint
+        sign = np.sign(np.concatenate([on_shared, [0.0], on_entries[1:]]))
         # Resilient propagation: a step grows while its direction holds, and halves and pauses when it turns.
         turned = sign * last_sign < 0
         steps = np.minimum(steps * np.where(turned, 0.5, np.where(last_sign == 0, 1.0, 1.2)), 0.3)
         last_sign = np.where(turned, 0.0, sign)
         weights += last_sign * steps
-        np.maximum(of_stems, math.log(_LEAST_EVIDENCE) - 5, out=of_stems)
+        np.maximum(of_entries, math.log(_LEAST_EVIDENCE) - 5, out=of_entries)
 
     cues = dict(zip(names, of_cues.tolist()))
     firm, weak = {}, {}
-    for (stem, is_weak), weight in zip(entries[1:], of_stems[1:].tolist()):
-        if weight > math.log(_LEAST_EVIDENCE):
+    for (stem, is_weak), weight in zip(entries[1:], of_entries[1:].tolist()):
+        if stem in listed:
+            firm[stem] = weight
+        elif weight > math.log(_LEAST_EVIDENCE):
             (weak if is_weak else firm)[stem] = weight - cues[Cue.INSULT.name]
     return replace(model, weights=cues, stems=firm, weak_stems=weak, background=float(weights[0]))
