@@ -6,10 +6,11 @@ not orthogonal to it. Some vector is orthogonal to any ``r`` positions, so two f
 radius agree under at least one mask: no link is missed.
 
 Copies cost nothing, because only distinct fingerprints are searched. A bucket too large for one task
-is covered again on the bits that its mask left free, which keeps the guarantee. Tasks compare within
-their buckets and emit a spanning forest, never all pairs.
+is covered again on the bits in which its members differ, which keeps the guarantee. Tasks compare
+within their buckets and emit a spanning forest, never all pairs.
 """
 
+from functools import lru_cache, partial
 from itertools import cycle, islice, repeat
 
 import numpy as np
@@ -24,6 +25,7 @@ from hoopworth.operators.relational import splittable_join, union_all
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+_SHARD_ENTRIES = 2**11
 
 
 def near_duplicate_groups(
@@ -83,27 +85,26 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_limit: int = 512)
     """Edges (``node``, ``other``) that connect each distinct ``fingerprint`` with all within ``radius`` of it."""
     if not 0 <= radius < 64 or bucket_limit < 2**radius:
         raise ValueError("the radius must be from 0 to 63, and bucket_limit at least 2 ** radius")
-    spark, bucket = fingerprints.sparkSession, ["bits", "mask"]
-    crowded, masks, links = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0], []
-    while masks:
-        # One row per mask, of which each level has at most 2 ** (radius + 1) times those of the last.
-        finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
-        entries = (
-            crowded.join(F.broadcast(spark.createDataFrame(finer)), "mask")
-            .select("fingerprint", F.explode("finer").alias("mask"))
-            .withColumn("bits", F.expr("fingerprint & mask"))
-        )
-        sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
+    bucket, links = ["bits", "mask"], []
+    finer_masks = per_value(lambda: lru_cache(2**12)(partial(covering_masks, radius)), "array<bigint>")
+    agreed = F.expr("~(bit_or(fingerprint) ^ bit_and(fingerprint)) AS agreed")
+    entries = fingerprints.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<bigint>")))
+    while True:
+        entries = entries.selectExpr("fingerprint", "mask", "fingerprint & mask AS bits")
+        sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size"), agreed).where("size > 1")
         entries, n_entries = stored_counted(splittable_join(entries, sizes, bucket))
         links.append(
             entries.where(F.col("size") <= bucket_limit)
-            .withColumn("shard", F.pmod(F.xxhash64(*bucket), F.lit(n_entries // (4 * bucket_limit) + 1)))
+            .withColumn("shard", F.pmod(F.xxhash64(*bucket), F.lit(n_entries // _SHARD_ENTRIES + 1)))
             .groupBy("shard")
             .applyInArrow(lambda shard: _spanning_forest(shard, radius), "node long, other long")
         )
-        crowded = entries.where(F.col("size") > bucket_limit).select("fingerprint", "mask")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return union_all(links)
+        # The same members may crowd the buckets of several masks, and are covered again only once.
+        crowded = entries.where(F.col("size") > bucket_limit).select("fingerprint", "agreed")
+        if crowded.isEmpty():
+            return union_all(links)
+        entries = crowded.distinct().select("fingerprint", F.explode_outer(finer_masks("agreed")).alias("mask"))
+        entries = stored(entries.distinct())
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
