@@ -84,8 +84,10 @@ def peer_groups(ranking: Groups, selections: DataFrame, order: Sequence[Column])
     strays = splittable_join(rows, broadcast_if_small(straying, n_anchors), PLAYER)
     n_salts = 1 if ranking.large is None else task_count(rows.sparkSession, ranking.n_rows)
     members = band_join(groups, rows, n_salts).unionByName(strays.where(~in_band()))
-    key = ["centre", "owner", "delta", "has_strays", *LEAGUE_SEASON]
-    ranked = with_value_ranks(Groups.of(members, key), LOCAL_RANKS).with_position("position", order)
+    key = ("centre", "owner", "delta", "has_strays", *LEAGUE_SEASON)
+    # No group is larger than its league-season, so they need a count only if some league-season is large.
+    measured = Groups(key, members, None, ranking.n_rows) if ranking.large is None else Groups.of(members, key)
+    ranked = with_value_ranks(measured, LOCAL_RANKS).with_position("position", order)
     return splittable_join(ranked.rows, broadcast_if_small(anchors, n_anchors), key)
 
 
