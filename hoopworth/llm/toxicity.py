@@ -12,12 +12,13 @@ too, the more often the longer a text is, so a stem can also be *weak*: it then
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from itertools import accumulate, product
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopworth.llm.boosting import logistic
@@ -137,8 +138,9 @@ def train_toxicity_model(
         .selectExpr("doc_id", "cues", "bulk", "explode(stems) AS stem")
         .groupBy("doc_id", "bulk", "cues", F.coalesce("stem", F.lit("")).alias("stem"))
         .agg(F.count("*").alias("n"))
+        .select("doc_id", "stem", *(F.array_contains("cues", cue.name).alias(cue.name) for cue in Cue), "bulk", "n")
     )
-    return _fit_weights(model, known, sorted(paths.collect()))
+    return _fit_weights(model, known, paths.toArrow().sort_by([(name, "ascending") for name in paths.columns]))
 
 
 def _tokens(text: bytes) -> list[str]:
@@ -174,23 +176,23 @@ def _telling_stems(sample: DataFrame, toxic_share: float, limit: int, max_hits:
 
 
 def _fit_weights(
-    model: ToxicityModel, labels: Mapping[int, float], paths: Sequence[Row], n_steps: int = 400
+    model: ToxicityModel, labels: Mapping[int, float], paths: pa.Table, n_steps: int = 400
 ) -> ToxicityModel:
     """The most probable weights, given a normal prior around the model's cues and a price on the stems' evidence.
 
-    ``paths`` count, per document, the paths with the same cues and stem.
+    ``labels`` are in the order of their ids. ``paths`` count, per document, those with the same cues and stem.
     """
-    names, met = [cue.name for cue in Cue], sorted({path.stem for path in paths} - {""})
-    listed, stems = ([own for own in met if own.endswith("$") == wanted] for wanted in (True, False))
-    # Entry 0 stands for a bare threat. Every stem has two entries, a firm and a weak one.
-    entries = [*product(["", *listed], [False]), *product(stems, (False, True))]
-    is_stem = np.arange(len(entries)) > len(listed)
-    document_numbers, entry_numbers = ({key: number for number, key in enumerate(keys)} for keys in (labels, entries))
-    readings = [(path, weak) for path in paths for weak in (False, True) if (path.stem, weak) in entry_numbers]
-    document = np.array([document_numbers[path.doc_id] for path, _ in readings], np.intp)
-    entry = np.array([entry_numbers[path.stem, is_weak] for path, is_weak in readings], np.intp)
-    counts = np.array([path.n * math.exp(-path.bulk * is_weak) for path, is_weak in readings])
-    uses = np.array([[name in path.cues for name in names] for path, _ in readings], float).reshape(-1, len(names))
+    names, stems = [cue.name for cue in Cue], paths["stem"].combine_chunks().dictionary_encode()
+    # Every stem has two entries, a firm and a weak one. Listed insults and bare threats use only the firm one.
+    entries = [(stem, is_weak) for stem in stems.dictionary.to_pylist() for is_weak in (False, True)]
+    is_stem = np.array([stem[-1:] not in ("", "$") for stem, _ in entries], bool)
+    is_free = is_stem | np.array([bool(stem) and not is_weak for stem, is_weak in entries], bool)
+    firm_entry = 2 * stems.indices.to_numpy().astype(np.intp)
+    path = np.append(np.arange(paths.num_rows), np.flatnonzero(is_stem[firm_entry]))
+    weakly = np.arange(len(path)) >= paths.num_rows
+    entry, document = firm_entry[path] + weakly, np.searchsorted(list(labels), paths["doc_id"].to_numpy()[path])
+    counts = paths["n"].to_numpy()[path] * np.exp(-paths["bulk"].to_numpy()[path] * weakly)
+    uses = np.column_stack([paths[name].to_numpy() for name in names]).astype(float)[path]
     # While fitting, a stem's weight includes that of an insult, or else the cue could dodge the stems' price.
     uses[is_stem[entry], names.index(Cue.INSULT.name)] = 0
 
@@ -205,7 +207,7 @@ def _fit_weights(
         on_shared = np.append(errors.sum(), pull @ uses) - (shared - prior) / _PRIOR_SPREAD**2
         restraint = np.where(is_stem, _STEM_PRICE * np.exp(of_entries), of_entries / _WORD_SPREAD**2)
         on_entries = np.bincount(entry, pull, len(entries)) - restraint
-        sign = np.sign(np.concatenate([on_shared, [0.0], on_entries[1:]]))
+        sign = np.sign(np.concatenate([on_shared, on_entries * is_free]))
         # Resilient propagation: a step grows while its direction holds, and halves and pauses when it turns.
         turned = sign * last_sign < 0
         steps = np.minimum(steps * np.where(turned, 0.5, np.where(last_sign == 0, 1.0, 1.2)), 0.3)
@@ -215,9 +217,9 @@ def _fit_weights(
 
     cues = dict(zip(names, of_cues.tolist()))
     firm, weak = {}, {}
-    for (stem, is_weak), weight in zip(entries[1:], of_entries[1:].tolist()):
-        if stem in listed:
+    for (stem, is_weak), weight, learned in zip(entries, of_entries.tolist(), is_stem):
+        if stem.endswith("$") and not is_weak:
             firm[stem] = weight
-        elif weight > math.log(_LEAST_EVIDENCE):
+        elif learned and weight > math.log(_LEAST_EVIDENCE):
             (weak if is_weak else firm)[stem] = weight - cues[Cue.INSULT.name]
     return replace(model, weights=cues, stems=firm, weak_stems=weak, background=float(weights[0]))
