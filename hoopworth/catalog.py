@@ -17,6 +17,7 @@ from hoopworth.plans import (
     refresh,
     reports,
     snapshots,
+    visits,
 )
 from hoopworth.streaming import loads, monitoring, requests
 
@@ -55,6 +56,7 @@ JOBS = {
         refresh.daily_refresh_restart,
         refresh.refresh_rank_moves,
         database.database_transform,
+        database.database_refresh_cards,
         database.database_export,
         linkage.name_keys,
         linkage.unmatched_names_report,
@@ -70,6 +72,7 @@ JOBS = {
         cards.advanced_card,
         cards.contract_card,
         cards.answer_card_requests,
+        visits.selected_player_cards,
         peers.peer_summary,
         peers.peer_band_sweep,
         peers.peer_card,
@@ -106,3 +109,6 @@ JOBS = {
         requests.stream_hourly_player_demand,
     )
 }
+
+# These only read what a job has published, and so need no input folder.
+LOOKUPS = {lookup.__name__: lookup for lookup in (visits.visit, database.database_cards)}

@@ -6,12 +6,12 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
-from hoopworth.catalog import JOBS
+from hoopworth.catalog import JOBS, LOOKUPS
 from hoopworth.session import build_session
 from hoopworth.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS | LOOKUPS) -> None:
     """Run the job, then write its result to ``--output`` or show the first rows."""
     options = vars(_parser(jobs).parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
@@ -35,9 +35,8 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
 
@@ -45,7 +44,11 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     flag = f"--{name.replace('_', '-')}"
-    if isinstance(default, Pace):
+    if name == "data_dir":
+        command.add_argument(flag, required=True, help="folder of the input tables")
+    elif default is parameter.empty:
+        command.add_argument(flag, required=True, type=parameter.annotation)
+    elif isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
         command.add_argument("--interval", help="keep running, and look for new files this often")
     elif name == "properties":

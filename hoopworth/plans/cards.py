@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from hoopworth.functions.labels import HEADSHOT_TEMPLATE, headshot_url
 from hoopworth.operators.cards import (
-    ADVANCED_DIGITS,
+    ADVANCED_LINE,
     PEER_LABELS,
     RANK_LABELS,
     answer_requests,
     box_cards,
     check_requests,
     league_percentile,
-    rounded,
     selections_of,
+    with_advanced_line,
     with_contract_value,
     with_peer_labels,
     with_rank_labels,
@@ -26,7 +26,7 @@ from hoopworth.operators.peers import SELECTION, peer_standings, with_selected_d
 from hoopworth.operators.ranking import LEAGUE_RANKS, RATIOS, lead_rows
 from hoopworth.operators.relational import ascending
 from hoopworth.plans.metrics import ranked_names, ranked_players, stored_ranking
-from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON, PLAYER
+from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import read_input
 from hoopworth.sources.stored import only, stored_box
 from hoopworth.sources.warehouse import TableSpec, Warehouse
@@ -104,9 +104,7 @@ def advanced_card(
 ) -> DataFrame:
     """Every ranked player's advanced statistics, with the address of the portrait."""
     players = ranked_players(spark, data_dir, warehouse_dir, only(league_id=league_id, season=season)).rows
-    players = rounded(players.where(only(player=player)), ADVANCED_DIGITS, *ADVANCED_FIGURES)
-    portrait = headshot_url(F.col("player_id"), headshot_template).alias("headshot_url")
-    return players.select(*PLAYER, portrait, "per", "bpm", "vorp", "ws")
+    return with_advanced_line(players.where(only(player=player)), headshot_template).select(*PLAYER, *ADVANCED_LINE)
 
 
 def contract_card(

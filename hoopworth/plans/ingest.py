@@ -16,7 +16,7 @@ from hoopworth.operators.linkage import Sources
 from hoopworth.operators.relational import union_all
 from hoopworth.operators.renamed_columns import find_renamed_columns, restore_headers
 from hoopworth.plans.pages import read_parsed_pages
-from hoopworth.schemas import BOX_MODES, LEAGUE_SEASON
+from hoopworth.schemas import BOX_MODES, LEAGUE_SEASON, checked_modes
 from hoopworth.scratch import materialize, scratch_scope
 from hoopworth.session import in_parallel
 from hoopworth.sources.inputs import has_input, read_input
@@ -154,9 +154,7 @@ def ingest_box_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, modes: Sequence[str] = BOX_MODES
 ) -> DataFrame:
     """Load the given modes of ``box_stats`` from fetched pages, in one pass."""
-    if not modes or not set(modes) <= set(BOX_MODES):
-        raise ValueError(f"modes must be some of {', '.join(BOX_MODES)}, not {list(modes)}")
-    return _ingest(spark, data_dir, warehouse_dir, BOX_STATS, modes)
+    return _ingest(spark, data_dir, warehouse_dir, BOX_STATS, checked_modes(modes))
 
 
 def ingest_all_tables(

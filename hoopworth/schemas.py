@@ -1,5 +1,7 @@
 """Declared schemas of the input tables, and the names that all jobs share."""
 
+from collections.abc import Sequence
+
 # Players are cleaned, linked and ranked within one league and season.
 LEAGUE_SEASON = ("league_id", "season")
 PLAYER = (*LEAGUE_SEASON, "player")
@@ -61,3 +63,10 @@ INPUT_SCHEMAS = {
         review_id bigint, league_id bigint, season int, stats_name string, contract_name string,
         same_player boolean""",
 }
+
+
+def checked_modes(modes: Sequence[str]) -> list[str]:
+    """The distinct box modes among ``modes``. Refuses an unknown mode, and none at all."""
+    if not modes or not set(modes) <= set(BOX_MODES):
+        raise ValueError(f"modes must be some of {', '.join(BOX_MODES)}, not {list(modes)}")
+    return [mode for mode in BOX_MODES if mode in modes]

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 
 from tests.support.tables import rows_of
 
+_WHOLE_CARDS = (
+    "league_id bigint, season int, player string, mode string, headshot_url string, per double, bpm double, "
+    "vorp double, ws double, has_stats boolean, min double, pts double, reb double, ast double, fg3_pct double, "
+    "fg2_pct double, ft_pct double, salary_label string, vorp_per_dollar double, ws_per_dollar double, "
+    "vorp_rank_label string, ws_rank_label string, overall_rank_label string",
+    "league_id, season, player, mode",
+)
 SHAPES = {
+    "selected_player_cards": _WHOLE_CARDS,
+    "database_refresh_cards": _WHOLE_CARDS,
     "extract_attribute_cells": (
         "page_id bigint, row_no int, stat string, cell_text string, append_id string, has_link boolean, "
         "is_header_row boolean",

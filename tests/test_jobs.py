@@ -16,6 +16,8 @@ from tests.support.shapes import SHAPES, shaped_rows
 EAGER = [
     "daily_refresh",
     "database_transform",
+    "database_refresh_cards",
+    "selected_player_cards",
     "all_time_value_rank",
     "answer_card_requests",
     "player_identity_clusters",

@@ -138,6 +138,14 @@ def test_database_table_keeps_its_rows_when_a_load_fails(spark, salaries):
     assert players(database.read(SALARIES)) == ["", "x" * 40000, "é 😀 "]
 
 
+def test_a_database_load_replaces_or_empties_its_slices_and_keeps_the_others(spark, salaries):
+    database = Database(spark, in_memory_url(spark))
+    database.replace(SALARIES, salaries((1, "'old'"), (2, "'emptied'"), (3, "'kept'")))
+    assert database.replace(SALARIES, salaries((1, "'new'")), salaries((1, "''"), (1, "''"), (2, "''"))) == 1
+    assert players(database.read(SALARIES)) == ["kept", "new"]
+    assert players(database.read(SALARIES, league_id=3, season=2026)) == ["kept"]
+
+
 def test_rows_inserted_twice_by_a_retried_task_do_not_reach_the_table(spark, salaries, monkeypatch):
     repeats = iter([2, 1])
 
