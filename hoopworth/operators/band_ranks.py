@@ -1,108 +1,193 @@
-"""The NumPy step of :mod:`hoopworth.operators.peers`, for rows that Spark has put in one task."""
+"""The NumPy steps of :mod:`hoopworth.operators.standings`, for blocks that Spark has gathered and sorted.
 
+Ranks travel *doubled*: the members before a value, plus those through it, plus one. Counts among
+disjoint sets of members add up in this form, and half of the total, rounded down, is the tie rank.
+"""
+
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+GROUP = ("league_id", "season", "centre", "delta", "owner")
+GROUP_BLOCK = (*GROUP, "block")
+TILE = ("league_id", "season", "part", "block")
+
+# About so many pairs of a group and a member are formed at a time.
+_PAIRS_AT_ONCE = 250_000
+# A sort key holds a group's number above these bits, and a rank or rank sum in them.
+_VALUE_BITS = 34
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Cut sorted batches anew, so that rows with equal ``keys`` stay together."""
+    held = None
+    for batch in map(pa.table, batches):
+        seam = 0 if held is None else len(held) - 1
+        held = batch if held is None else pa.concat_tables([held, batch])
+        runs = _run_numbers(held[seam:], keys)
+        if runs[-1]:
+            cut = seam + runs.searchsorted(runs[-1])
+            yield held[:cut].combine_chunks()
+            held = held[cut:]
+    if held is not None:
+        yield held.combine_chunks()
+
+
+def rank_by_vorp(tiles: pa.Table, block_rows: int) -> Iterator[pa.Table]:
+    """Pair each group with its members in a VORP block, rank them there, and deal them out by win shares."""
+    tile, is_member = _run_numbers(tiles, TILE), _has_role(tiles, "member")
+    members, others = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    group = _run_numbers(tiles.select(GROUP_BLOCK).take(others), GROUP_BLOCK)
+    heads = others[_run_starts(group)]
+    minutes, centre, delta = (tiles[name].to_numpy() for name in ("min", "centre", "delta"))
+    levels = np.unique(minutes[members])
+    by_minutes, members = _sorted(_key(tile[members], levels.searchsorted(minutes[members])), members)
+    starts = by_minutes.searchsorted(_key(tile[heads], levels.searchsorted((centre - delta)[heads], "left")))
+    stops = by_minutes.searchsorted(_key(tile[heads], levels.searchsorted((centre + delta)[heads], "right")))
+    vorp, ws, place, first, last = _integers(tiles, "vorp_order", "ws_order", "ws_place", "ws_first", "ws_last")
+    (shifts,) = _totals(tiles.select(["shift"]).take(others), group, "shift")
+    is_joiner, is_probe = _has_role(tiles, "joiner"), _has_role(tiles, "probe")
+
+    for low, high in pairwise([*_run_starts(np.cumsum(stops - starts) // _PAIRS_AT_ONCE), len(heads)]):
+        own = np.arange(*group.searchsorted([low, high]))
+        joiners, probes = own[is_joiner[others[own]]], own[is_probe[others[own]]]
+        groups, offsets = _repeat(stops[low:high] - starts[low:high])
+        rows = np.concatenate([members[starts[low + groups] + offsets], others[joiners]])
+        groups = np.concatenate([groups, group[joiners] - low])
+        keys, groups, rows = _sorted(_key(groups, vorp[rows]), groups, rows)
+        located = _located(tiles.take(others[probes]), "vorp", keys, group[probes] - low, shifts[low:])
+        yield _with_columns(located, block=place[others[probes]] // block_rows)
+
+        keys, rows, doubled = _sorted(_key(groups, place[rows]), rows, _doubled(keys, keys) + shifts[low + groups])
+        sender, block, parcels = _addresses(tiles, heads[low:high], block_rows)
+        begin, end = (keys.searchsorted(_key(sender, edge * block_rows)) for edge in (block, block + 1))
+        # A tie that fills several blocks counts once in each of its other blocks, and twice beyond them.
+        before = _key(groups, last[rows]).searchsorted(_key(sender, block), "left")
+        through = _key(groups, first[rows]).searchsorted(_key(sender, block), "right")
+        shift = before + through - (end - begin) - 2 * keys.searchsorted(_key(sender, 0))
+        yield _with_columns(parcels, shift=shift, parcel=_packed([vorp[rows], ws[rows], doubled], begin, end))
+
+
+def rank_by_ws(blocks: pa.Table, block_rows: int, margin: int) -> Iterator[pa.Table]:
+    """Rank each group's members in a win shares block, and deal them out by the sum of both ranks.
+
+    Equal members go on as one with a weight. A block also gets those up to ``margin`` below its first sum.
+    """
+    group, is_probe = _run_numbers(blocks, GROUP_BLOCK), _has_role(blocks, "probe")
+    (shifts,), (groups, vorp, ws, by_vorp) = _totals(blocks, group, "shift"), _unpacked(blocks, group, 3)
+    keys, groups, vorp, ws, by_vorp = _sorted(_key(groups, ws), groups, vorp, ws, by_vorp)
+    located = _located(blocks.filter(is_probe), "ws", keys, group[is_probe], shifts)
+    yield _with_columns(located, block=_rank_sums(located) // (2 * block_rows))
 
-SHARE = ("league_id", "season", "share")
-STANDINGS = ("group_size", "local_vorp_rank", "local_ws_rank", "local_value_rank")
+    by_ws = _doubled(keys, keys) + shifts[groups]
+    keys, *members = _sorted(_key(groups, by_vorp // 2 + by_ws // 2), vorp, ws, by_vorp, by_ws, kind="stable")
+    distinct = _run_starts(keys, members[1])
+    keys, seen = keys[distinct], np.append(distinct, len(keys))
+    sender, block, parcels = _addresses(blocks, _run_starts(group), block_rows)
+    edges = (0, np.maximum(2 * block_rows * block - margin, 0), 2 * block_rows * (block + 1), 1 << _VALUE_BITS)
+    start, begin, end, stop = (keys.searchsorted(_key(sender, edge)) for edge in edges)
+    packed = _packed([*(column[distinct] for column in members), np.diff(seen)], begin, end)
+    shift, n_members = 2 * (seen[begin] - seen[start]), seen[stop] - seen[start]
+    yield _with_columns(parcels, shift=shift, n_members=n_members, parcel=packed)
 
-# Bands are ranked together in a matrix of bands by rows with about this many cells.
-_MATRIX_CELLS = 250_000
 
+def rank_by_sum(blocks: pa.Table) -> Iterator[pa.Table]:
+    """Give each probe its group's ``n_members``, and its doubled rank by rank sum among them."""
+    group, is_probe = _run_numbers(blocks, GROUP_BLOCK), _has_role(blocks, "probe")
+    shifts, sizes = _totals(blocks, group, "shift", "n_members")
+    groups, *members = _unpacked(blocks, group, 5)
+    keys, vorp, ws, by_vorp, by_ws, weights = _sorted(_key(groups, members[2] // 2 + members[3] // 2), *members)
+    seen = np.append(0, np.cumsum(weights))
 
-def rank_in_bands(rows: pa.Table) -> pa.Table:
-    """Repeat each row once per entry of its ``deltas``, and append that ``delta`` and its :data:`STANDINGS`.
+    probes, own = blocks.filter(is_probe), group[is_probe]
+    strays, sums = probes["strays"].combine_chunks(), _rank_sums(probes)
+    n_strays, stray_orders = strays.value_lengths().to_numpy(), list(map(np.asarray, strays.flatten().flatten()))
+    edges = (0, np.maximum(sums - 2 * n_strays, 0), sums + 1)
+    start, low, high = (keys.searchsorted(_key(own, edge)) for edge in edges)
+    among_rivals, ends = seen[high] - seen[low], np.cumsum(n_strays)
+    for index in np.flatnonzero(n_strays):
+        rivals, moved = slice(low[index], high[index]), 0
+        for order, doubled, of_strays in zip((vorp, ws), (by_vorp, by_ws), stray_orders):
+            joined = np.sort(of_strays[ends[index] - n_strays[index] : ends[index]])
+            moved += (doubled[rivals] + _doubled(joined, order[rivals]) - 1) // 2
+        among_rivals[index] = weights[rivals] @ (np.sign(sums[index] - moved) + 1)
+    doubled = shifts[own] + 2 * (seen[low] - seen[start]) + among_rivals + 1
+    yield _with_columns(probes, n_members=sizes[own], sum_doubled=doubled)
 
-    ``rows`` hold any number of shares. Each includes every member of the peer groups wanted in it.
-    """
-    rows = rows.sort_by([(name, "ascending") for name in (*SHARE, "min")])
-    wanted = rows["deltas"].combine_chunks()
-    anchors, deltas = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
-    minutes = rows["min"].to_numpy()
-    values = -np.stack([rows["vorp_per_dollar"].to_numpy(), rows["ws_per_dollar"].to_numpy()])
-    owners = rows["player"].combine_chunks().dictionary_encode().indices.to_numpy()
-    share_starts = np.flatnonzero(np.any([np.diff(rows[name].to_numpy()) for name in SHARE], axis=0)) + 1
-
-    standings = np.empty((len(STANDINGS), len(anchors)), np.int64)
-    for first, end in pairwise([0, *share_starts, len(rows)]):
-        share, asked = slice(first, end), slice(*np.searchsorted(anchors, [first, end]))
-        starts = np.searchsorted(minutes[share], minutes[anchors[asked]] - deltas[asked], "left")
-        stops = np.searchsorted(minutes[share], minutes[anchors[asked]] + deltas[asked], "right")
-        if len(starts):
-            standings[:, asked] = _standings(values[:, share], owners[share], anchors[asked] - first, starts, stops)
-
-    leads = rows.drop_columns(["share", "deltas"]).take(anchors)
-    return pa.table([*leads.columns, deltas, *standings], [*leads.column_names, "delta", *STANDINGS])
-
-
-def _standings(
-    values: np.ndarray, owners: np.ndarray, anchors: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> np.ndarray:
-    """Group size and three ranks for each anchor row, whose band is the rows ``start:stop``."""
-    n = len(owners)
-    by_owner = np.argsort(owners, kind="stable")
-    own_start, own_stop = _run_ends(owners[by_owner], owners[anchors])
-    has_strays = (by_owner[own_start] < starts) | (by_owner[own_stop - 1] >= stops)
-    orders = [(order, *_run_ends(value[order], value)) for value, order in zip(values, np.argsort(values))]
-
-    bands, band_of = np.unique(starts * (n + 1) + stops, return_inverse=True)
-    by_band = np.argsort(band_of)
-    sorted_bands = band_of[by_band]
-    result = np.empty((len(STANDINGS), len(anchors)), np.int64)
-    result[0] = stops - starts
-    step = _MATRIX_CELLS // n + 1
-    for first in range(0, len(bands), step):
-        ranked = _RankedBands(orders, *np.divmod(bands[first : first + step], n + 1))
-        picked = by_band[slice(*np.searchsorted(sorted_bands, [first, first + step]))]
-        result[1:, picked] = ranked.ranks(band_of[picked] - first, anchors[picked])
-        for index in picked[has_strays[picked]]:
-            own = by_owner[own_start[index] : own_stop[index]]
-            strays = own[(own < starts[index]) | (own >= stops[index])]
-            result[0, index] += len(strays)
-            result[1:, index] = ranked.ranks_with_strays(band_of[index] - first, anchors[index], strays, values)
-    return result
-
-
-class _RankedBands:
-    """Some bands of the same rows, each ranked by both values and by the sum of those ranks."""
-
-    def __init__(self, orders: list[tuple[np.ndarray, ...]], starts: np.ndarray, stops: np.ndarray):
-        """For each value, ``orders`` has the rows in its order, and where each row's ties start and end in that."""
-        n = len(orders[0][0])
-        rows = np.arange(n)
-        inside = (rows >= starts[:, None]) & (rows < stops[:, None])
-        # Twice the mean position that each row's value has, or would have, in each band.
-        self._doubled = np.empty((2, *inside.shape), np.int32)
-        for which, (order, before, through) in enumerate(orders):
-            seen = np.zeros((len(inside), n + 1), np.int32)
-            np.cumsum(inside.take(order, axis=1), axis=1, out=seen[:, 1:])
-            self._doubled[which] = seen.take(before, axis=1) + seen.take(through, axis=1) + 1
-
-        # All members in one list, sorted by a key of band and rank sum. The bands lie so far
-        # apart in it that no search around a rank sum reaches into the next one.
-        band_bases = np.arange(len(inside)) * (4 * n + 4)
-        self._keys = band_bases[:, None] + ((self._doubled[0] >> 1) + (self._doubled[1] >> 1))
-        self._member_keys, self._members = np.divmod(np.sort((self._keys * n + rows)[inside]), n)
-        self._band_starts = np.searchsorted(self._member_keys, band_bases)
-
-    def ranks(self, bands: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        """The three ranks of rows in their bands."""
-        before, through = _run_ends(self._member_keys, self._keys[bands, rows])
-        return [*(self._doubled[:, bands, rows] // 2), (before + through + 1) // 2 - self._band_starts[bands]]
-
-    def ranks_with_strays(self, band: int, row: int, strays: np.ndarray, values: np.ndarray) -> list[int]:
-        """The three ranks of one row once ``strays`` have joined its band."""
-        key, slack = self._keys[band, row], 2 * len(strays)
-        low, high = self._member_keys.searchsorted([key - slack, key + slack + 1])
-        rivals = np.concatenate([[row], self._members[low:high], strays])
-        shifts = [sum(_run_ends(np.sort(value[strays]), value[rivals])) for value in values]
-        moved = (self._doubled[:, band, rivals] + shifts) // 2
-        before, through = _run_ends(np.sort(moved[0, 1:] + moved[1, 1:]), moved[0, 0] + moved[1, 0])
-        return [*moved[:, 0], low - self._band_starts[band] + (before + through + 1) // 2]
-
-
-def _run_ends(ascending: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of ``ascending`` are below each probe, and how many are at or below it."""
-    return ascending.searchsorted(probes, "left"), ascending.searchsorted(probes, "right")
+
+def _key(groups: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    return (groups << _VALUE_BITS) + values
+
+
+def _sorted(keys: np.ndarray, *columns: np.ndarray, kind: str | None = None) -> list[np.ndarray]:
+    order = np.argsort(keys, kind=kind)
+    return [column[order] for column in (keys, *columns)]
+
+
+def _doubled(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """The doubled rank that each probe has, or would have, among the sorted keys of its group."""
+    earlier_groups = keys.searchsorted(_key(probes >> _VALUE_BITS, 0))
+    return keys.searchsorted(probes, "left") + keys.searchsorted(probes, "right") + 1 - 2 * earlier_groups
+
+
+def _located(probes: pa.Table, ratio: str, keys: np.ndarray, groups: np.ndarray, shifts: np.ndarray) -> pa.Table:
+    """Add to the probes' doubled ranks by one ratio what their groups' members contribute."""
+    order, doubled = _integers(probes, f"{ratio}_order", f"{ratio}_doubled")
+    return _with_columns(probes, **{f"{ratio}_doubled": doubled + shifts[groups] + _doubled(keys, _key(groups, order))})
+
+
+def _rank_sums(probes: pa.Table) -> np.ndarray:
+    return sum(doubled // 2 for doubled in _integers(probes, "vorp_doubled", "ws_doubled"))
+
+
+def _addresses(rows: pa.Table, heads: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """One parcel from each group, given by its first row, to every block of its league-season."""
+    sender, block = _repeat(rows["league_rows"].take(heads).to_numpy() // block_rows + 1)
+    return sender, block, _with_columns(rows.select([*GROUP, "league_rows"]).take(heads[sender]), block=block)
+
+
+def _packed(columns: Sequence[np.ndarray], begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+    matrix = np.stack(columns, axis=1).astype("<u4")
+    return pa.array([matrix[begin:end].tobytes() for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+
+
+def _unpacked(rows: pa.Table, group: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """The group of each member in the parcels, and the members' columns."""
+    parcels = rows["parcel"].fill_null(b"")
+    matrix = np.frombuffer(b"".join(parcels.to_pylist()), "<u4").reshape(-1, n_columns)
+    groups = np.repeat(group, pc.binary_length(parcels).to_numpy() // (4 * n_columns))
+    return [groups, *(column.astype(np.int64) for column in matrix.T)]
+
+
+def _repeat(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count, and the number of each repeat from 0."""
+    indices = np.repeat(np.arange(len(counts)), counts)
+    return indices, np.arange(len(indices)) - (np.cumsum(counts) - counts)[indices]
+
+
+def _run_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    changes = np.any([pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in keys], axis=0)
+    return np.append(0, np.cumsum(changes, dtype=np.int64))[: len(rows)]
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.any([np.diff(column, prepend=-1) for column in columns], axis=0))
+
+
+def _totals(rows: pa.Table, group: np.ndarray, *names: str) -> list[np.ndarray]:
+    return [np.add.reduceat(column, _run_starts(group)) for column in _integers(rows, *names)]
+
+
+def _integers(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].fill_null(0).to_numpy().astype(np.int64) for name in names]
+
+
+def _has_role(rows: pa.Table, role: str) -> np.ndarray:
+    return pc.equal(rows["role"], role).fill_null(False).to_numpy()
+
+
+def _with_columns(rows: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)

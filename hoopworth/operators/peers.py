@@ -1,68 +1,20 @@
-"""Ranking players again among those who play similar minutes.
-
-A player's peer group holds all the player's own rows, and every other row in the band around
-the minutes of the player's lead row. Own rows outside that band are called *strays*.
-
-Ranking each player's group separately would take time quadratic in the league. Instead each
-distinct band is ranked once. A player's ``k`` strays then move each of a member's two ranks by
-at most ``k``, so only members whose rank sum lies within ``2k`` of the player's are looked at again.
-"""
+"""Whole peer groups, member by member. :mod:`hoopworth.operators.standings` says who belongs to one."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopworth.operators.band_ranks import SHARE, STANDINGS, rank_in_bands
-from hoopworth.operators.bands import band_join, in_band, minute_bucket
-from hoopworth.operators.groups import Groups, tie_rank
-from hoopworth.operators.ranking import LEAD_ORDER, RATIOS, lead_rows, with_value_ranks
-from hoopworth.operators.relational import ascending, broadcast_if_small, splittable_join, union_all
+from hoopworth.operators.bands import band_join, in_band
+from hoopworth.operators.groups import Groups
+from hoopworth.operators.ranking import LEAD_ORDER, with_value_ranks
+from hoopworth.operators.relational import broadcast_if_small, splittable_join
+from hoopworth.operators.standings import LOCAL_RANKS
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.scratch import materialize, materialize_counted
-from hoopworth.session import group_row_limit, task_count
-
-LOCAL_RANKS = ("local_vorp_rank", "local_ws_rank", "local_value_rank")
-SELECTION = (*PLAYER, "delta")
+from hoopworth.session import task_count
 
 _BAND = (*LEAGUE_SEASON, "centre", "delta")
-_POINT = (*_BAND, *RATIOS)
-# As narrow Arrow columns, a task can hold this many times the group row limit.
-_IN_MEMORY_FACTOR = 4
-# A league-season whose rows times selections exceed this is shared among several tasks.
-_WORK_PER_TASK = 50_000_000
-# About how many shares a row of such a league-season is sent to at the widest band.
-_SHARES_PER_ROW = 12
-# Small league-seasons go to Python in bundles of about so many rows, because each call has a fixed cost.
-_BUNDLE_ROWS = 20_000
-_SEQUENCE_STEP = 1_024
-
-
-def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
-    """Rank lead rows in their peer groups, once for each of the player's ``deltas``.
-
-    ``ranking`` holds ranked rows with an array column ``deltas`` that is equal for all rows of a
-    player, and null for a player who is only a peer. The result has ``min``, both ratios and the
-    ``carried`` columns of the lead row, then ``delta``, ``group_size`` and the three local ranks.
-    """
-    columns = [*PLAYER, "min", *RATIOS, *carried]
-    sized = ranking.with_totals(
-        league_rows=F.count("*"), n_wanted=F.sum(F.array_size("deltas")), reach=F.max(F.array_max("deltas"))
-    )
-    wanted = sized.map(lambda rows: rows.where("n_wanted > 0"))
-    fits = F.col("league_rows") <= _IN_MEMORY_FACTOR * group_row_limit(wanted.rows.sparkSession)
-    parts = [_standings_in_memory(wanted.rows.where(fits), columns, ranking.n_rows)]
-    if wanted.large is not None and not wanted.large.where(~fits).isEmpty():
-        parts.append(_standings_by_joins(wanted.large.where(~fits), columns, ranking.n_rows))
-    ranks = (f"int({name}) AS {name}" for name in LOCAL_RANKS)
-    return union_all(parts).selectExpr(*columns, "delta", "group_size", *ranks)
-
-
-def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
-    """Add the ``deltas`` for which each player was selected."""
-    wanted = selections.groupBy(*PLAYER).agg(F.collect_set("delta").alias("deltas"))
-    return ranking.map(lambda rows: splittable_join(rows, wanted, PLAYER, "left"))
 
 
 def peer_groups(ranking: Groups, selections: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -89,118 +41,3 @@ def peer_groups(ranking: Groups, selections: DataFrame, order: Sequence[Column])
     measured = Groups(key, members, None, ranking.n_rows) if ranking.large is None else Groups.of(members, key)
     ranked = with_value_ranks(measured, LOCAL_RANKS).with_position("position", order)
     return splittable_join(ranked.rows, broadcast_if_small(anchors, n_anchors), key)
-
-
-def _standings_in_memory(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
-    """For league-seasons known to fit a task: rank their bands with NumPy.
-
-    A busy league-season is cut into shares by its anchors' minutes. A share receives the rows
-    within reach of its bands, and its anchors' strays. Any other league-season is one share.
-    """
-    own = Window.partitionBy(*PLAYER).orderBy(*ascending(*LEAD_ORDER))
-    is_busy = F.expr(f"league_rows * n_wanted > {_WORK_PER_TASK}")
-    # The margin covers rounding at the edges of a band.
-    in_reach = F.sequence(*(minute_bucket(F.expr(edge)) for edge in ("min - reach - 0.01", "min + reach + 0.01")))
-    home = F.array("home")
-    n_tasks = task_count(rows.sparkSession, _SHARES_PER_ROW * n_rows)
-    n_bundles = max(16 * n_tasks, n_rows // _BUNDLE_ROWS)
-    shares = (
-        rows.withColumn("home", F.when(is_busy, minute_bucket(F.first("min").over(own))).otherwise(0))
-        .withColumn("is_lead", F.row_number().over(own) == 1)
-        .withColumn("share", F.explode(F.when(is_busy, F.array_union(in_reach, home)).otherwise(home)))
-        .withColumn("bundle", F.xxhash64(*SHARE))
-        .selectExpr(
-            *columns,
-            "share",
-            "if(is_lead AND share = home, deltas, NULL) AS deltas",
-            f"if(league_rows < {_BUNDLE_ROWS // 10}, pmod(bundle, {n_bundles}), bundle) AS bundle",
-        )
-    )
-
-    def rank_bundle(bundle: pa.Table) -> pa.Table:
-        return rank_in_bands(bundle.drop_columns("bundle"))
-
-    schema = shares.selectExpr(*columns, "0 AS delta", *(f"0L AS {name}" for name in STANDINGS)).schema
-    # An explicit partition count, because the few bytes of a share say little about its work.
-    return shares.repartition(n_tasks, "bundle").groupBy("bundle").applyInArrow(rank_bundle, schema)
-
-
-def _standings_by_joins(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
-    """For league-seasons of any size: no task holds a whole league, band or player."""
-    anchors = materialize(lead_rows(rows).selectExpr(*columns, "min AS centre", "explode(deltas) AS delta"))
-    strays = materialize(
-        splittable_join(rows.select(*PLAYER, "min", *RATIOS), anchors.select(*SELECTION, "centre"), PLAYER)
-        .where(~in_band())
-        .groupBy(*SELECTION, "centre", *RATIOS)
-        .agg(F.count("*").alias("n_strays"))
-    )
-    points = materialize(_ranked_band_points(rows, anchors, strays, task_count(rows.sparkSession, n_rows)))
-    slack = strays.groupBy(*SELECTION).agg(F.expr("2 * sum(n_strays) AS slack"))
-    located = materialize(
-        splittable_join(splittable_join(anchors, points.where("is_sought"), _POINT), slack, SELECTION, "left")
-    )
-
-    in_band_ranks = {name: tie_rank(span) for name, span in zip(LOCAL_RANKS, ("vorp_span", "ws_span", "sum_span"))}
-    plain = located.where("slack IS NULL").withColumns(in_band_ranks)
-    straying = located.where("slack IS NOT NULL")
-    ranked_again = straying.join(_rank_among_rivals(_close_rivals(straying, strays, points)), list(SELECTION))
-    band_sizes = points.groupBy(*_BAND).agg(F.sum("n").alias("band_size"))
-    standings = splittable_join(union_all([plain, ranked_again]), band_sizes, _BAND)
-    return standings.withColumn("group_size", F.expr("band_size + coalesce(slack div 2, 0)"))
-
-
-def _ranked_band_points(rows: DataFrame, anchors: DataFrame, strays: DataFrame, n_salts: int) -> DataFrame:
-    """Rank the distinct pairs of ratios in each band. Strays are located too, but weigh nothing.
-
-    ``is_sought`` marks the few points at which an anchor or a stray can stand.
-    """
-    alike = rows.groupBy(*LEAGUE_SEASON, "min", *RATIOS).agg(F.count("*").alias("n"))
-    members = band_join(anchors.select(*_BAND).distinct(), alike, n_salts)
-    points = (
-        members.selectExpr(*_POINT, "n", "min = centre AS is_sought")
-        .unionByName(strays.selectExpr(*_POINT, "0 AS n", "true AS is_sought"))
-        .groupBy(*_POINT)
-        .agg(F.sum("n").alias("n"), F.bool_or("is_sought").alias("is_sought"))
-    )
-    return (
-        Groups.of(points, _BAND)
-        .with_spans("n", vorp_span=-F.col("vorp_per_dollar"), ws_span=-F.col("ws_per_dollar"))
-        .with_columns(rank_sum=tie_rank("vorp_span") + tie_rank("ws_span"))
-        .with_spans("n", sum_span=F.col("rank_sum"))
-        .rows
-    )
-
-
-def _close_rivals(anchors: DataFrame, strays: DataFrame, points: DataFrame) -> DataFrame:
-    """Per selection, its strays and the band's points that the strays could move past the anchor."""
-    # Two explodes keep each array short, however many strays a player has.
-    close_sums = anchors.selectExpr(
-        "*", f"explode(sequence(rank_sum - slack, rank_sum + slack, {_SEQUENCE_STEP})) AS first_sum"
-    ).selectExpr(
-        *SELECTION,
-        "centre",
-        "struct(vorp_per_dollar, ws_per_dollar) AS own",
-        f"explode(sequence(first_sum, least(first_sum + {_SEQUENCE_STEP - 1}, rank_sum + slack))) AS rank_sum",
-    )
-    close = close_sums.join(points.hint("merge"), ["rank_sum", *_BAND]).withColumns(
-        {"is_anchor": F.expr("own = struct(vorp_per_dollar, ws_per_dollar)"), "n_strays": F.lit(0)}
-    )
-    located_strays = splittable_join(strays, points.where("is_sought").drop("n", "sum_span"), _POINT)
-    return union_all([close.drop("own"), located_strays.withColumn("n", F.col("n_strays"))])
-
-
-def _rank_among_rivals(rivals: DataFrame) -> DataFrame:
-    """Let the strays join each selection's rivals. Whoever was ahead of all rivals stays ahead."""
-    ranked = (
-        Groups.of(rivals, SELECTION)
-        .with_spans("n_strays", vorp_shift=-F.col("vorp_per_dollar"), ws_shift=-F.col("ws_per_dollar"))
-        .with_columns(vorp_rank=tie_rank("vorp_span", "vorp_shift"), ws_rank=tie_rank("ws_span", "ws_shift"))
-        .with_spans("n", rival_span=F.expr("vorp_rank + ws_rank"))
-        .with_columns(rank_among_rivals=tie_rank("rival_span"))
-    )
-    figures = (
-        "max(vorp_rank) FILTER (WHERE is_anchor) AS local_vorp_rank",
-        "max(ws_rank) FILTER (WHERE is_anchor) AS local_ws_rank",
-        "min(sum_span.before) + max(rank_among_rivals) FILTER (WHERE is_anchor) AS local_value_rank",
-    )
-    return ranked.rows.groupBy(*SELECTION).agg(*map(F.expr, figures))

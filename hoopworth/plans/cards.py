@@ -22,9 +22,9 @@ from hoopworth.operators.cards import (
     with_rank_labels,
 )
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.peers import SELECTION, peer_standings, with_selected_deltas
 from hoopworth.operators.ranking import LEAGUE_RANKS, RATIOS, lead_rows
 from hoopworth.operators.relational import ascending
+from hoopworth.operators.standings import SELECTION, peer_standings, with_selected_deltas
 from hoopworth.plans.metrics import ranked_names, ranked_players, stored_ranking
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import read_input

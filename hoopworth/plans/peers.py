@@ -19,9 +19,10 @@ from hoopworth.operators.cards import (
     with_peer_labels,
 )
 from hoopworth.operators.groups import Groups
-from hoopworth.operators.peers import LOCAL_RANKS, SELECTION, peer_groups, peer_standings, with_selected_deltas
+from hoopworth.operators.peers import peer_groups
 from hoopworth.operators.ranking import RATIOS
 from hoopworth.operators.relational import ascending
+from hoopworth.operators.standings import LOCAL_RANKS, SELECTION, peer_standings, with_selected_deltas
 from hoopworth.plans.metrics import paid_players, ranked_players, stored_ranking
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.sources.inputs import read_input

@@ -10,14 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hoopworth.operators import band_ranks, peers
+from hoopworth.operators import band_ranks, standings
 from hoopworth.operators.components import connected_components
 from hoopworth.operators.groups import Groups
 from hoopworth.operators.multiway import multiway_join
 from hoopworth.operators.ranges import range_best, range_order_statistics, range_sums
+from hoopworth.operators.ranking import LEAD_ORDER, LEAGUE_RANKS, RATIOS, with_value_ranks
 from hoopworth.operators.roster import pick_roster
 from hoopworth.operators.similar_names import near_keys
 from hoopworth.plans.peers import peer_band_sweep
+from hoopworth.schemas import LEAGUE_SEASON, PLAYER
+from hoopworth.session import GROUP_ROW_LIMIT
 from tests.support.by_hand import grouped, tie_ranks
 from tests.support.tables import assert_same_rows, rows_of, run_sql
 
@@ -71,46 +74,56 @@ def test_positions_survive_the_loss_of_shuffle_output(spark, tiny_group_limit):
     assert sorted(numbered.collect()) == before
 
 
-RANKED_ROWS = st.fixed_dictionaries(
-    {
-        "league_id": st.sampled_from([1, 1, 1, 2]),
-        "season": st.just(2026),
-        "share": st.just(0),
-        "player": st.sampled_from("abcdefgh"),
-        "min": st.sampled_from([10.0, 11.5, 13.1, 16.1, 19.1, 30.0]),
-        "vorp_per_dollar": st.integers(-4, 4).map(float),
-        "ws_per_dollar": st.integers(-4, 4).map(float),
-        "deltas": st.sampled_from([None, [3], [1, 3, 10]]),
-    }
-)
+def random_leagues(n_leagues):
+    """Small leagues with many strays, from all rows tied to hardly any. A player's first row is the lead row."""
+    pick, rows = random.Random(4), []
+    for league in range(n_leagues):
+        players = {name: pick.choice([None, [3], [1, 3, 10]]) for name in ["", *"abcdefghijk"][: pick.randint(1, 12)]}
+        spreads = pick.choices([0, 1, 4, 50], k=2)
+        for number, name in enumerate(pick.choices(list(players), k=pick.randint(1, 45))):
+            rows.append(
+                dict.fromkeys(LEAD_ORDER, number)
+                | {"league_id": league, "season": 2026, "player": name, "deltas": players[name]}
+                | {"min": pick.choice([10.0, 11.5, 13.1, 16.1, 19.1, 30.0])}
+                | {ratio: float(pick.randint(-spread, spread)) for ratio, spread in zip(RATIOS, spreads)}
+            )
+    return rows
+
 
+@pytest.fixture
+def short_batches(spark, monkeypatch):
+    """Let blocks straddle Arrow batches, and a block's groups take several turns."""
+    monkeypatch.setattr(band_ranks, "_PAIRS_AT_ONCE", 70)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.unset(GROUP_ROW_LIMIT)
 
-@settings(deadline=None, database=None, max_examples=150)
-@given(st.lists(RANKED_ROWS, min_size=1, max_size=30), st.sampled_from([1, 70, 10_000]))
-def test_band_ranks_equal_ranking_each_peer_group(rows, matrix_cells):
-    expected = []
-    for row in rows:
+
+@pytest.mark.parametrize(("row_limit", "listed_rows"), [(500_000, 256), (21, 256), (9, 3)])
+def test_standings_equal_ranking_each_peer_group(spark, monkeypatch, short_batches, row_limit, listed_rows):
+    rows, expected = random_leagues(200), []
+    leagues = grouped(rows, "league_id")
+    for row, *_ in grouped(rows, *PLAYER).values():
         for delta in row["deltas"] or []:
             group = [
                 peer
-                for peer in grouped(rows, "league_id")[row["league_id"],]
+                for peer in leagues[row["league_id"],]
                 if peer["player"] == row["player"] or row["min"] - delta <= peer["min"] <= row["min"] + delta
             ]
-            by_vorp, by_ws = (
-                tie_ranks(-peer[ratio] for peer in group) for ratio in ("vorp_per_dollar", "ws_per_dollar")
-            )
+            by_vorp, by_ws = (tie_ranks(-peer[ratio] for peer in group) for ratio in RATIOS)
             ranks = [ranks[group.index(row)] for ranks in (by_vorp, by_ws, tie_ranks(np.add(by_vorp, by_ws)))]
-            own = {name: value for name, value in row.items() if name not in ("share", "deltas")}
-            expected.append({**own, "delta": delta, "group_size": len(group), **dict(zip(peers.LOCAL_RANKS, ranks))})
-    table = pa.Table.from_pylist(rows).drop_columns("deltas")
-    table = table.append_column("deltas", pa.array([row["deltas"] for row in rows], pa.list_(pa.int32())))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(band_ranks, "_MATRIX_CELLS", matrix_cells)
-        assert_same_rows(band_ranks.rank_in_bands(table).to_pylist(), expected)
+            own = {name: row[name] for name in (*PLAYER, "min", *RATIOS)} | dict(zip(standings.LOCAL_RANKS, ranks))
+            expected.append(own | {"delta": delta, "group_size": len(group)})
+    ranking = with_value_ranks(Groups.of(frame(spark, rows), LEAGUE_SEASON), [*LEAGUE_RANKS[:2], "unused"])
+    monkeypatch.setattr(standings, "_LISTED_ROWS", listed_rows)
+    monkeypatch.setattr(standings, "task_count", lambda *_: 8)
+    spark.conf.set(GROUP_ROW_LIMIT, row_limit)
+    assert_same_rows(standings.peer_standings(ranking), expected)
 
 
 def test_a_busy_league_is_shared_among_tasks_without_changing_a_rank(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(peers, "_WORK_PER_TASK", 1_000)
+    monkeypatch.setattr(standings, "_CELLS_PER_TILE", 10_000)
     assert_same_rows(peer_band_sweep(spark, odd_dir), run_sql("peer_band_sweep", odd_dir).to_pylist())
 
 
