@@ -36,8 +36,6 @@ SELECTION = (*PLAYER, "delta")
 _LISTED_ROWS = 256
 # A block's groups are cut into parts, so that rows times groups come to about this in each.
 _CELLS_PER_TILE = 25_000_000
-# So many such cells cost a task about as much as one ordinary row.
-_CELLS_PER_ROW = 16
 _RATIO_NAMES = ("vorp", "ws")
 _POINT = ("min", "vorp_order", "ws_order", "block", "ws_place")
 _IN_TRANSIT = (
@@ -57,7 +55,7 @@ def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
 def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     """Rank lead rows in their peer groups, once for each of the player's ``deltas``.
 
-    ``ranking`` holds ranked rows with an array column ``deltas`` that is equal for all rows of a
+    ``ranking`` holds whole ranked league-seasons with an array ``deltas`` that is equal for all rows of a
     player, and null for a player who is only a peer. The result has ``min``, both ratios and the
     ``carried`` columns of the lead row, then ``delta``, ``group_size`` and the three local ranks.
     """
@@ -81,7 +79,7 @@ def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     members = members.drop("player").selectExpr("*", "'member' AS role", "explode(sequence(0, n_parts - 1)) AS part")
     tiles = union_all([members, union_all(asked).withColumn("part", part)]).drop("n_parts", "vorp_first")
 
-    on_blocks = partial(_on_blocks, n_tasks=task_count(spark, ranking.n_rows + n_cells // _CELLS_PER_ROW))
+    on_blocks = partial(_on_blocks, n_tasks=task_count(spark, ranking.n_rows) + n_cells // _CELLS_PER_TILE)
     probes = (
         tiles.transform(on_blocks, TILE, partial(rank_by_vorp, block_rows=block_rows), ["centre", "delta", "owner"])
         .transform(on_blocks, GROUP_BLOCK, partial(rank_by_ws, block_rows=block_rows, margin=2 * _LISTED_ROWS))
@@ -210,8 +208,8 @@ def _on_blocks(
                 yield from pa.table(columns, schema=fields).to_batches()
 
     # An explicit partition count, because the few bytes of a tile say little about its work.
-    gathered = rows.repartition(n_tasks, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys, *order)
-    return gathered.mapInArrow(apply, schema)
+    gathered = rows.repartition(n_tasks, *keys).withColumn("_hash", F.xxhash64(*keys))
+    return gathered.sortWithinPartitions("_hash", *keys, *order).mapInArrow(apply, schema)
 
 
 def _stored_with(rows: DataFrame, *figures: str) -> tuple[DataFrame, *tuple[int, ...]]:
