@@ -71,4 +71,5 @@ def selected_player_cards(
     selections = most_requested(read_input(spark, data_dir, "card_requests"), metrics).collect()
     if not selections:
         return whole_cards(metrics, box, F.lit(False), modes)
-    return union_all(visit(spark, warehouse.location, *selection, modes) for selection in selections)
+    visits = (partial(visit, spark, warehouse.location, *selection, modes) for selection in selections)
+    return union_all(in_parallel(spark, *visits))
