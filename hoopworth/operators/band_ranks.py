@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 GROUP = ("league_id", "season", "centre", "delta", "owner")
 GROUP_BLOCK = (*GROUP, "block")
 TILE = ("league_id", "season", "part", "block")
+SELECTION = ("league_id", "season", "player", "delta")
 
 # About so many pairs of a group and a member are formed at a time.
 _PAIRS_AT_ONCE = 250_000
@@ -36,8 +37,21 @@ def whole_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         yield held.combine_chunks()
 
 
-def rank_by_vorp(tiles: pa.Table, block_rows: int) -> Iterator[pa.Table]:
-    """Pair each group with its members in a VORP block, rank them there, and deal them out by win shares."""
+def rank_in_place(tiles: pa.Table, block_rows: int) -> Iterator[pa.Table]:
+    """Take all steps for league-seasons of a single block, where each parcel is addressed to its own sender."""
+    turns = rank_by_vorp(tiles, block_rows, compressed=False)
+    for sent in zip(turns, turns):
+        sent = list(rank_by_ws(_in_order(sent, GROUP), block_rows, margin=0, compressed=False))
+        sent = list(rank_by_sum(_in_order(sent, GROUP), compressed=False))
+        yield from rank_among_own(_in_order(sent, SELECTION))
+
+
+def rank_by_vorp(tiles: pa.Table, block_rows: int, compressed: bool = True) -> Iterator[pa.Table]:
+    """Pair each group with its members in a VORP block, rank them there, and deal them out by win shares.
+
+    The groups take turns, each of which yields its probes and then its parcels.
+    """
+    tiles = _in_order([tiles], [*TILE, "centre", "delta", "owner"])
     tile, is_member = _run_numbers(tiles, TILE), _has_role(tiles, "member")
     members, others = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     group = _run_numbers(tiles.select(GROUP_BLOCK).take(others), GROUP_BLOCK)
@@ -68,16 +82,17 @@ def rank_by_vorp(tiles: pa.Table, block_rows: int) -> Iterator[pa.Table]:
         before = _key(groups, last[rows]).searchsorted(_key(sender, block), "left")
         through = _key(groups, first[rows]).searchsorted(_key(sender, block), "right")
         shift = before + through - (end - begin) - 2 * keys.searchsorted(_key(sender, 0))
-        yield _with_columns(parcels, shift=shift, parcel=_packed([vorp[rows], ws[rows], doubled], begin, end))
+        packed = _packed([vorp[rows], ws[rows], doubled], begin, end, compressed)
+        yield _with_columns(parcels, shift=shift, parcel=packed)
 
 
-def rank_by_ws(blocks: pa.Table, block_rows: int, margin: int) -> Iterator[pa.Table]:
+def rank_by_ws(blocks: pa.Table, block_rows: int, margin: int, compressed: bool = True) -> Iterator[pa.Table]:
     """Rank each group's members in a win shares block, and deal them out by the sum of both ranks.
 
     Equal members go on as one with a weight. A block also gets those up to ``margin`` below its first sum.
     """
     group, is_probe = _run_numbers(blocks, GROUP_BLOCK), _has_role(blocks, "probe")
-    (shifts,), (groups, vorp, ws, by_vorp) = _totals(blocks, group, "shift"), _unpacked(blocks, group, 3)
+    (shifts,), (groups, vorp, ws, by_vorp) = _totals(blocks, group, "shift"), _unpacked(blocks, group, 3, compressed)
     keys, groups, vorp, ws, by_vorp = _sorted(_key(groups, ws), groups, vorp, ws, by_vorp)
     located = _located(blocks.filter(is_probe), "ws", keys, group[is_probe], shifts)
     yield _with_columns(located, block=_rank_sums(located) // (2 * block_rows))
@@ -89,16 +104,16 @@ def rank_by_ws(blocks: pa.Table, block_rows: int, margin: int) -> Iterator[pa.Ta
     sender, block, parcels = _addresses(blocks, _run_starts(group), block_rows)
     edges = (0, np.maximum(2 * block_rows * block - margin, 0), 2 * block_rows * (block + 1), 1 << _VALUE_BITS)
     start, begin, end, stop = (keys.searchsorted(_key(sender, edge)) for edge in edges)
-    packed = _packed([*(column[distinct] for column in members), np.diff(seen)], begin, end)
+    packed = _packed([*(column[distinct] for column in members), np.diff(seen)], begin, end, compressed)
     shift, n_members = 2 * (seen[begin] - seen[start]), seen[stop] - seen[start]
     yield _with_columns(parcels, shift=shift, n_members=n_members, parcel=packed)
 
 
-def rank_by_sum(blocks: pa.Table) -> Iterator[pa.Table]:
+def rank_by_sum(blocks: pa.Table, compressed: bool = True) -> Iterator[pa.Table]:
     """Give each probe its group's ``n_members``, and its doubled rank by rank sum among them."""
     group, is_probe = _run_numbers(blocks, GROUP_BLOCK), _has_role(blocks, "probe")
     shifts, sizes = _totals(blocks, group, "shift", "n_members")
-    groups, *members = _unpacked(blocks, group, 5)
+    groups, *members = _unpacked(blocks, group, 5, compressed)
     keys, vorp, ws, by_vorp, by_ws, weights = _sorted(_key(groups, members[2] // 2 + members[3] // 2), *members)
     seen = np.append(0, np.cumsum(weights))
 
@@ -118,6 +133,20 @@ def rank_by_sum(blocks: pa.Table) -> Iterator[pa.Table]:
     yield _with_columns(probes, n_members=sizes[own], sum_doubled=doubled)
 
 
+def rank_among_own(probes: pa.Table) -> Iterator[pa.Table]:
+    """Keep each selection's lead row, and let its listed strays count in ``group_size`` and the rank by rank sum."""
+    selection = _run_numbers(probes, SELECTION)
+    keys, (doubled, n_members) = _key(selection, _rank_sums(probes)), _integers(probes, "sum_doubled", "n_members")
+    # The lead row is a member, and must not count a second time among the probes.
+    doubled, sizes = doubled + _doubled(np.sort(keys), keys) - 2, n_members + np.bincount(selection)[selection] - 1
+    yield _with_columns(probes, sum_doubled=doubled, group_size=sizes).filter(probes["lead"].is_valid())
+
+
+def _in_order(tables: Sequence[pa.Table], keys: Sequence[str]) -> pa.Table:
+    rows = pa.concat_tables(tables, promote_options="default").combine_chunks()
+    return rows.sort_by([(name, "ascending") for name in keys])
+
+
 def _key(groups: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     return (groups << _VALUE_BITS) + values
 
@@ -149,19 +178,51 @@ def _addresses(rows: pa.Table, heads: np.ndarray, block_rows: int) -> tuple[np.n
     return sender, block, _with_columns(rows.select([*GROUP, "league_rows"]).take(heads[sender]), block=block)
 
 
-def _packed(columns: Sequence[np.ndarray], begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    matrix = np.stack(columns, axis=1).astype("<u4")
-    return pa.array([matrix[begin:end].tobytes() for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+def _packed(columns: Sequence[np.ndarray], begins: np.ndarray, ends: np.ndarray, compressed: bool) -> pa.Array:
+    matrix, pack = np.stack(columns, axis=1).astype("<u4"), _compressed if compressed else np.ndarray.tobytes
+    return pa.array([pack(matrix[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
 
 
-def _unpacked(rows: pa.Table, group: np.ndarray, n_columns: int) -> list[np.ndarray]:
+def _unpacked(rows: pa.Table, group: np.ndarray, n_columns: int, compressed: bool) -> list[np.ndarray]:
     """The group of each member in the parcels, and the members' columns."""
-    parcels = rows["parcel"].fill_null(b"")
-    matrix = np.frombuffer(b"".join(parcels.to_pylist()), "<u4").reshape(-1, n_columns)
-    groups = np.repeat(group, pc.binary_length(parcels).to_numpy() // (4 * n_columns))
+    parcels = rows["parcel"].fill_null(b"").to_pylist()
+    if compressed:
+        parcels = [parcel and _expanded(parcel, n_columns).tobytes() for parcel in parcels]
+    matrix = np.frombuffer(b"".join(parcels), "<u4").reshape(-1, n_columns)
+    groups = np.repeat(group, np.fromiter(map(len, parcels), np.int64) // (4 * n_columns))
     return [groups, *(column.astype(np.int64) for column in matrix.T)]
 
 
+def _compressed(members: np.ndarray) -> bytes:
+    """Pack members of one group: their orders by both ratios, the doubled ranks known so far, and any weight.
+
+    A rank rises with its order, so ranks can travel sorted, as small differences, and be matched again on arrival.
+    """
+    if not len(members):
+        return b""
+    columns = members[np.argsort(members[:, 0])].T.copy()
+    columns[3:4].sort()
+    for rising in (columns[:1], columns[2:4]):
+        rising[:, 1:] = np.diff(rising)
+    # The bytes of one column and place value are alike, and get a code of their own if there are enough of them.
+    planes = columns.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    frames = planes.reshape(-1, len(members)) if len(members) >= 256 else [planes]
+    packed = (pa.compress(frame.tobytes(), "zstd", asbytes=True) for frame in frames)
+    return b"".join([len(members).to_bytes(4, "little"), *packed])
+
+
+def _expanded(parcel: bytes, n_columns: int) -> np.ndarray:
+    """The members that :func:`_compressed` packed, in order of VORP."""
+    n_members = int.from_bytes(parcel[:4], "little")
+    planes = np.frombuffer(pa.decompress(parcel[4:], 4 * n_columns * n_members, "zstd"), np.uint8)
+    columns = planes.reshape(n_columns, 4, -1).transpose(0, 2, 1).copy().view("<u4")[:, :, 0]
+    for rising in (columns[:1], columns[2:4]):
+        rising[:] = np.cumsum(rising, axis=1)
+    if n_columns > 3:
+        columns[3, np.argsort(columns[1])] = columns[3].copy()
+    return columns.T
+
+
 def _repeat(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count, and the number of each repeat from 0."""
     indices = np.repeat(np.arange(len(counts)), counts)

@@ -6,10 +6,13 @@ time quadratic in the league, so each distinct band is ranked once. A player's `
 member's rank sum by at most ``2k``, and only members that close to the player are looked at again.
 A player with too many rows to list gets a group of their own instead, which the strays simply join.
 
-No task holds a league or a band. Rows are cut into *blocks* of bounded size by value, and three shuffles
-gather each group's blocks: by VORP, by win shares, and by the sum of both ranks. Between them the members
-travel packed in *parcels*, each with a ``shift`` that counts the sender's members in earlier blocks.
+No task holds more of a league than the group row limit. Rows are cut into *blocks* of bounded size by value,
+and three steps gather each group's blocks: by VORP, by win shares, and by the sum of both ranks. Between them
+the members travel packed in *parcels*, each with a ``shift`` that counts the sender's members in earlier blocks.
 Lead rows and listed strays travel beside them as *probes*, which are ranked but weigh nothing.
+
+A row is a member of up to a thousand groups, so parcels are far larger than the ranking. A league-season within
+the limit is a single block, whose parcels never leave their task. Those of larger ones are shuffled compressed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,7 +23,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hoopworth.operators.band_ranks import GROUP, GROUP_BLOCK, TILE, rank_by_sum, rank_by_vorp, rank_by_ws, whole_runs
+from hoopworth.operators.band_ranks import (
+    GROUP,
+    GROUP_BLOCK,
+    SELECTION,
+    TILE,
+    rank_among_own,
+    rank_by_sum,
+    rank_by_vorp,
+    rank_by_ws,
+    rank_in_place,
+    whole_runs,
+)
 from hoopworth.operators.bands import band_join, in_band
 from hoopworth.operators.groups import Groups
 from hoopworth.operators.ranking import LEAD_ORDER, RATIOS
@@ -30,7 +44,6 @@ from hoopworth.scratch import materialize, materialize_counted
 from hoopworth.session import group_row_limit, task_count
 
 LOCAL_RANKS = ("local_vorp_rank", "local_ws_rank", "local_value_rank")
-SELECTION = (*PLAYER, "delta")
 
 # The most rows of one player that are gathered in a list.
 _LISTED_ROWS = 256
@@ -38,12 +51,14 @@ _LISTED_ROWS = 256
 _CELLS_PER_TILE = 25_000_000
 _RATIO_NAMES = ("vorp", "ws")
 _POINT = ("min", "vorp_order", "ws_order", "block", "ws_place")
+_AS_POINT = f"struct(position, {', '.join(_POINT)})"
 _IN_TRANSIT = (
     *GROUP_BLOCK,
     *("league_rows", "role", "player", "lead", "strays", "vorp_order", "ws_order", "vorp_doubled", "ws_doubled"),
     *(f"bigint(NULL) AS {name}" for name in ("shift", "n_members", "sum_doubled")),
     "binary(NULL) AS parcel",
 )
+_RANKED = (*SELECTION, "lead", "vorp_doubled", "ws_doubled", "0L AS sum_doubled", "0L AS group_size")
 
 
 def with_selected_deltas(ranking: Groups, selections: DataFrame) -> Groups:
@@ -60,37 +75,35 @@ def peer_standings(ranking: Groups, carried: Sequence[str] = ()) -> DataFrame:
     ``carried`` columns of the lead row, then ``delta``, ``group_size`` and the three local ranks.
     """
     spark = ranking.rows.sparkSession
-    block_rows, shown = max(group_row_limit(spark) // 3, 1), ["min", *RATIOS, *carried]
+    limit, shown = group_row_limit(spark), ["min", *RATIOS, *carried]
+    block_rows = max(limit // 3, 1)
     figures = ("sum(n_bands)", "max(league_rows)", f"count_if(position = {_LISTED_ROWS + 1} AND deltas IS NOT NULL)")
     rows, n_cells, largest, n_crowded = _stored_with(_numbered(ranking, block_rows, shown), *figures)
-    # Ties that cover a block, crowded players and shifts are looked for only where the counts allow any.
-    rows = _placed(rows, _wide_ties(rows, block_rows) if largest > block_rows else None, block_rows)
-    selections = _selections(rows, shown)
-
-    part = F.expr("pmod(xxhash64(centre, delta, owner), n_parts)")
-    members = rows.select(*LEAGUE_SEASON, *_POINT, "ws_first", "ws_last", "vorp_first", "n_parts", "player")
-    asked, joiners = [_probes(selections)], None
-    if n_crowded:
-        crowded = materialize_counted(selections.where("owner != ''").select(*GROUP, "league_rows", "player"))
-        joiners = splittable_join(members, broadcast_if_small(*crowded), PLAYER).where(~in_band())
-        asked.append(joiners.withColumn("role", F.lit("joiner")))
-    if largest > block_rows:
-        asked.append(_vorp_shifts(rows, selections, joiners, block_rows))
-    members = members.drop("player").selectExpr("*", "'member' AS role", "explode(sequence(0, n_parts - 1)) AS part")
-    tiles = union_all([members, union_all(asked).withColumn("part", part)]).drop("n_parts", "vorp_first")
-
-    on_blocks = partial(_on_blocks, n_tasks=task_count(spark, ranking.n_rows) + n_cells // _CELLS_PER_TILE)
-    probes = (
-        tiles.transform(on_blocks, TILE, partial(rank_by_vorp, block_rows=block_rows), ["centre", "delta", "owner"])
-        .transform(on_blocks, GROUP_BLOCK, partial(rank_by_ws, block_rows=block_rows, margin=2 * _LISTED_ROWS))
-        .transform(on_blocks, GROUP_BLOCK, rank_by_sum)
-    )
-    # A selection's probes are few, and the lead row must not count itself a second time among them.
-    own = Groups(("player", "delta", *LEAGUE_SEASON), probes, None, ranking.n_rows)
-    leads = own.with_spans(own=F.expr("vorp_doubled div 2 + ws_doubled div 2")).rows.where("lead IS NOT NULL")
-    doubled = ("vorp_doubled", "ws_doubled", "(sum_doubled + own.before + own.through - 1)")
-    ranks = (f"int({rank} div 2) AS {name}" for rank, name in zip(doubled, LOCAL_RANKS))
-    return leads.selectExpr(*PLAYER, "lead.*", "delta", "n_members + size(strays) AS group_size", *ranks)
+    gather = partial(_gathered, n_tasks=task_count(spark, ranking.n_rows) + n_cells // _CELLS_PER_TILE)
+
+    whole = _placed(rows.where(f"league_rows <= {limit}"), None, limit + 1)
+    leads = _leads(whole, shown)
+    # Here a player's probes all belong to one tile, so they are made only after the shuffle.
+    tiles = _probes(gather(_tiled(whole, leads, _joiners(whole, leads) if n_crowded else None), TILE))
+    ranked = _on_blocks(tiles, TILE, partial(rank_in_place, block_rows=limit + 1), _RANKED)
+
+    if largest > limit:
+        cut = rows.where(f"league_rows > {limit}")
+        cut = _placed(cut, _wide_ties(cut, block_rows), block_rows)
+        leads = _leads(cut, shown)
+        joiners = _joiners(cut, leads) if n_crowded else None
+        moving = union_all([_probes(_tiled(cut, leads, joiners)), _vorp_shifts(cut, leads, joiners)])
+        for keys, step, columns in (
+            (TILE, partial(rank_by_vorp, block_rows=block_rows), _IN_TRANSIT),
+            (GROUP_BLOCK, partial(rank_by_ws, block_rows=block_rows, margin=2 * _LISTED_ROWS), _IN_TRANSIT),
+            (GROUP_BLOCK, rank_by_sum, _IN_TRANSIT),
+            (SELECTION, rank_among_own, _RANKED),
+        ):
+            moving = _on_blocks(gather(moving, keys), keys, step, columns)
+        ranked = ranked.unionByName(moving)
+
+    ranks = (f"int({rank}_doubled div 2) AS {name}" for rank, name in zip((*_RATIO_NAMES, "sum"), LOCAL_RANKS))
+    return ranked.selectExpr(*PLAYER, "lead.*", "delta", "group_size", *ranks)
 
 
 def _numbered(ranking: Groups, block_rows: int, shown: Sequence[str]) -> DataFrame:
@@ -110,8 +123,7 @@ def _numbered(ranking: Groups, block_rows: int, shown: Sequence[str]) -> DataFra
 def _wide_ties(rows: DataFrame, block_rows: int) -> DataFrame:
     """The ties in either ratio whose positions cover whole blocks, and the ``first`` and ``last`` of those."""
     ties = (
-        rows.where(f"league_rows > {block_rows}")
-        .unpivot(list(LEAGUE_SEASON), [f"{ratio}_order" for ratio in _RATIO_NAMES], "ratio", "tied_order")
+        rows.unpivot(list(LEAGUE_SEASON), [f"{ratio}_order" for ratio in _RATIO_NAMES], "ratio", "tied_order")
         .groupBy(*LEAGUE_SEASON, "ratio", "tied_order")
         .agg(F.expr("count(*) AS n"), F.expr("tied_order + 1 - (count(*) + 1) div 2 AS before"))
         .withColumn("first", F.expr(f"(before + {block_rows - 1}) div {block_rows}"))
@@ -139,65 +151,94 @@ def _placed(rows: DataFrame, wide_ties: DataFrame | None, block_rows: int) -> Da
     return rows.withColumn("block", F.expr(f"vorp_place div {block_rows}"))
 
 
-def _selections(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
-    """Per player and delta, the group, the ``lead`` row with its ``point``, and the listed ``strays``."""
-    point, wanted = f"struct(position, {', '.join(_POINT)})", rows.where("deltas IS NOT NULL")
+def _leads(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """Per selected player, the ``lead`` row with its ``point``, and the listed ``further`` rows."""
+    wanted = rows.where("deltas IS NOT NULL")
     further = wanted.where(f"position BETWEEN 2 AND {_LISTED_ROWS + 1}")
-    listed = further.groupBy(*PLAYER).agg(F.expr(f"collect_list({point}) AS further"))
-    outside = "filter(further, other -> other.min < min - delta OR other.min > min + delta)"
+    listed = further.groupBy(*PLAYER).agg(F.expr(f"collect_list({_AS_POINT}) AS further"))
     return (
         wanted.where("position = 1")
         .join(listed, list(PLAYER), "left")
-        .withColumn("delta", F.explode("deltas"))
         .selectExpr(
-            *(*SELECTION, "league_rows", "n_parts", "min AS centre", f"{point} AS point"),
+            *(*PLAYER, "deltas", "league_rows", "n_parts", "block", "min AS centre", f"{_AS_POINT} AS point"),
             f"struct({', '.join(shown)}) AS lead",
             f"if(array_size(further) = {_LISTED_ROWS}, concat('of ', player), '') AS owner",
-            f"if(array_size(further) < {_LISTED_ROWS}, {outside}, array()) AS strays",
+            f"if(array_size(further) < {_LISTED_ROWS}, further, NULL) AS further",
         )
     )
 
 
-def _probes(selections: DataFrame) -> DataFrame:
-    """Each lead row and listed stray, with what the selection's strays add to its doubled ranks."""
+def _joiners(rows: DataFrame, leads: DataFrame) -> DataFrame:
+    """The strays of the players who have groups of their own, once for each group that they join."""
+    owners = leads.where("owner != ''").selectExpr(*PLAYER, "centre", "owner", "explode(deltas) AS delta")
+    return splittable_join(rows, broadcast_if_small(*materialize_counted(owners)), PLAYER).where(~in_band())
+
+
+def _with_part(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("part", F.expr("pmod(xxhash64(centre, owner), n_parts)")).drop("n_parts")
+
+
+def _tiled(rows: DataFrame, leads: DataFrame, joiners: DataFrame | None) -> DataFrame:
+    """The rows as members of every ``part`` of their block, beside the leads and joiners of that part."""
+    placed = (*LEAGUE_SEASON, "block", "ws_first", "ws_last", f"{_AS_POINT} AS point")
+    members = rows.selectExpr(*placed, "'member' AS role", "explode(sequence(0, n_parts - 1)) AS part")
+    asked = [leads.withColumn("role", F.lit("probe"))]
+    if joiners is not None:
+        group = ("centre", "array(delta) AS deltas", "owner", "league_rows", "n_parts")
+        asked.append(joiners.selectExpr(*placed, "'joiner' AS role", *group))
+    return union_all([members, *map(_with_part, asked)])
+
+
+def _probes(tiled: DataFrame) -> DataFrame:
+    """Per delta, each lead row and listed stray, with what the selection's strays add to its doubled ranks.
+
+    Members and joiners stay one row each.
+    """
+    outside = "filter(further, other -> other.min < centre - delta OR other.min > centre + delta)"
     added = "aggregate(strays, 0L, (n, s) -> n + bigint(sign(probe.{0}_order - s.{0}_order)) + 1) AS {0}_doubled"
-    return selections.selectExpr("*", "explode(array_prepend(strays, point)) AS probe").selectExpr(
-        *(*GROUP, "player", "league_rows", "n_parts", "'probe' AS role", "0L AS shift"),
-        *(f"probe.{name}" for name in _POINT),
-        *map(added.format, _RATIO_NAMES),
-        "if(probe.position = 1, lead, NULL) AS lead",
-        "transform(if(probe.position = 1, strays, array()), s -> struct(s.vorp_order, s.ws_order)) AS strays",
+    return (
+        tiled.withColumn("delta", F.explode_outer("deltas"))
+        .withColumn("strays", F.expr(f"coalesce({outside}, array())"))
+        .selectExpr("*", "explode(array_prepend(strays, point)) AS probe")
+        .selectExpr(
+            *(*GROUP, "part", "player", "league_rows", "role", "ws_first", "ws_last", "0L AS shift"),
+            *(f"probe.{name}" for name in _POINT),
+            *map(added.format, _RATIO_NAMES),
+            "if(probe.position = 1, lead, NULL) AS lead",
+            "transform(if(probe.position = 1, strays, array()), s -> struct(s.vorp_order, s.ws_order)) AS strays",
+        )
     )
 
 
-def _vorp_shifts(rows: DataFrame, selections: DataFrame, joiners: DataFrame | None, block_rows: int) -> DataFrame:
+def _vorp_shifts(rows: DataFrame, leads: DataFrame, joiners: DataFrame | None) -> DataFrame:
     """For each group and VORP block, what the group's members in other blocks add to a doubled rank in it.
 
-    Only counts per block and minute value meet the bands. A league-season of one block needs no shift.
+    Only counts per block and minute value meet the bands.
     """
-    has_blocks, block = f"league_rows > {block_rows}", ["block", "vorp_first"]
-    groups = materialize(selections.where(has_blocks).select(*GROUP, "league_rows", "n_parts").distinct())
-    counts = rows.where(has_blocks).groupBy(*LEAGUE_SEASON, *block, "min").agg(F.count("*").alias("n"))
+    block, selections = ["block", "vorp_first"], leads.withColumn("delta", F.explode("deltas"))
+    groups = materialize(selections.select(*GROUP, "league_rows", "n_parts").distinct())
+    counts = rows.groupBy(*LEAGUE_SEASON, *block, "min").agg(F.count("*").alias("n"))
     # A stray may lie in a block where its group has no member.
     every_block = splittable_join(groups, counts.select(*LEAGUE_SEASON, *block).distinct(), LEAGUE_SEASON)
     tallies = [band_join(groups, counts), every_block.withColumn("n", F.lit(0))]
     if joiners is not None:
-        tallies.append(joiners.where(has_blocks).withColumn("n", F.lit(1)))
+        tallies.append(joiners.withColumn("n", F.lit(1)))
     sizes = union_all(tallies).groupBy(*groups.columns, *block).agg(F.sum("n").alias("n"))
     spanned = Groups(GROUP, sizes, None, 0).with_spans("n", span=F.col("vorp_first")).rows
-    return spanned.selectExpr(*groups.columns, "block", "span.before + span.through - n AS shift")
+    return _with_part(spanned.selectExpr(*groups.columns, "block", "span.before + span.through - n AS shift"))
+
+
+def _gathered(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    # An explicit partition count, because the few bytes of a tile say little about its work.
+    dealt = rows.repartition(n_tasks, *keys).withColumn("_hash", F.xxhash64(*keys))
+    return dealt.sortWithinPartitions("_hash", *keys)
 
 
 def _on_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    step: Callable[[pa.Table], Iterator[pa.Table]],
-    order: Sequence[str] = (),
-    *,
-    n_tasks: int,
+    rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Iterator[pa.Table]], returned: Sequence[str]
 ) -> DataFrame:
-    """Gather rows by ``keys`` and apply ``step``, to many small blocks at once because each call has a fixed cost."""
-    schema = rows.selectExpr(*_IN_TRANSIT).schema.toNullable()
+    """Apply ``step`` to rows gathered by ``keys``, to many small blocks at once because each call has a fixed cost."""
+    schema = rows.selectExpr(*returned).schema.toNullable()
     fields = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,9 +248,7 @@ def _on_blocks(
                 columns = [given.get(field.name, pa.nulls(len(result))).cast(field.type) for field in fields]
                 yield from pa.table(columns, schema=fields).to_batches()
 
-    # An explicit partition count, because the few bytes of a tile say little about its work.
-    gathered = rows.repartition(n_tasks, *keys).withColumn("_hash", F.xxhash64(*keys))
-    return gathered.sortWithinPartitions("_hash", *keys, *order).mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def _stored_with(rows: DataFrame, *figures: str) -> tuple[DataFrame, *tuple[int, ...]]:

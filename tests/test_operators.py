@@ -127,6 +127,26 @@ def test_a_busy_league_is_shared_among_tasks_without_changing_a_rank(spark, odd_
     assert_same_rows(peer_band_sweep(spark, odd_dir), run_sql("peer_band_sweep", odd_dir).to_pylist())
 
 
+def test_the_groups_of_a_league_that_fits_a_task_are_never_shuffled(spark, odd_dir, capsys):
+    peer_band_sweep(spark, odd_dir).explain()
+    after_the_deltas_multiply, found, _ = capsys.readouterr().out.partition("Generate explode(deltas")
+    assert found and "Exchange" not in after_the_deltas_multiply
+
+
+@pytest.mark.parametrize("n_columns", [3, 5])
+def test_shuffled_parcels_lose_nothing_and_take_under_five_bytes_a_member(n_columns):
+    pick, size = np.random.default_rng(5), 10_000
+    orders = pick.integers(3_000_000_000, 3_000_160_000, (2, size))
+    ranks = [2 * np.sort(order).searchsorted(order) + 2 for order in orders]
+    columns = [*orders, *ranks, pick.integers(1, 3, size)][:n_columns]
+    edges = np.array([0, 0, 1, 20, size])
+    parcels = band_ranks._packed(columns, edges[:-1], edges[1:], compressed=True)
+    assert parcels.nbytes < 5 * size
+
+    unpacked = band_ranks._unpacked(pa.table({"parcel": parcels}), np.arange(4), n_columns, compressed=True)
+    assert sorted(zip(*unpacked)) == sorted(zip(np.repeat(range(4), np.diff(edges)), *columns))
+
+
 @pytest.mark.parametrize("hot", ["", "bo vex"])
 def test_the_product_of_a_crowded_key_is_spread_over_tasks(spark, hot):
     def table(name, *sizes):
