@@ -65,13 +65,14 @@ def clean_box(rows: DataFrame, keys: Sequence[str] = LEAGUE_SEASON, grouped: boo
 
     ``grouped`` allows thousands commas, which pages have in their season totals.
     """
-    kept = prefer_totals(rows.where(names_a_player()), [*keys, "mode"])
-    return (
-        parse_numbers(kept, BOX_HEADERS, grouped)
+    # Numbers first, because they take less room than their text in the join's shuffle.
+    typed = (
+        parse_numbers(rows.where(names_a_player()), BOX_HEADERS, grouped)
         .withColumn("fg2_pct", two_point_pct(F.col("fg"), F.col("fga"), F.col("fg3"), F.col("fg3a")))
         .withColumnsRenamed({"mp": "min", "trb": "reb"})
-        .select(*(name for name in kept.columns if name not in BOX_HEADERS), *BOX_FIGURES)
+        .select(*(name for name in rows.columns if name not in BOX_HEADERS), *BOX_FIGURES)
     )
+    return prefer_totals(typed, [*keys, "mode"])
 
 
 def minutes_per_game(box: DataFrame) -> DataFrame:

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopworth.functions.numbers import finite_figures
-from hoopworth.operators.relational import splittable_join, union_all
+from hoopworth.operators.relational import broadcast_if_small, splittable_join, union_all
 from hoopworth.plans.cleaning import clean_advanced_rows, clean_box_rows, clean_contract_rows
 from hoopworth.plans.ingest import seed_tables
 from hoopworth.schemas import ADVANCED_FIGURES, LEAGUE_SEASON, PLAYER
-from hoopworth.scratch import materialize
+from hoopworth.scratch import materialize, materialize_counted
 from hoopworth.sources.inputs import read_input
 from hoopworth.sources.tables import BOX_STATS, SALARIES
-from hoopworth.sources.warehouse import Warehouse
+from hoopworth.sources.warehouse import SLICE_BYTES, Warehouse
 
 
 def replace_box_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the delivered slices of ``box_stats``, also those whose delivery holds only headers."""
     warehouse = Warehouse(spark, warehouse_dir)
     seed_tables(warehouse, data_dir, [BOX_STATS])
-    delivered = read_input(spark, data_dir, "raw_box").select(*BOX_STATS.slice_keys).distinct()
+    raw = read_input(spark, data_dir, "raw_box")
+    delivered, n_slices = materialize_counted(raw.select(*BOX_STATS.slice_keys).distinct())
     warehouse[BOX_STATS].replace(delivered, clean_box_rows(spark, data_dir))
 
-    marked = delivered.withColumn("refreshed", F.lit(True))
+    marked = broadcast_if_small(delivered.withColumn("refreshed", F.lit(True)), n_slices, SLICE_BYTES)
     box = warehouse[BOX_STATS].read().drop("updated_at")
     return splittable_join(box, marked, BOX_STATS.slice_keys, "left").fillna(False, ["refreshed"])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopworth.operators.relational import splittable_join, union_all
+from hoopworth.operators.relational import broadcast_if_small, splittable_join, union_all
 from hoopworth.scratch import scratch_location, write_counted
 from hoopworth.session import in_parallel
 from hoopworth.storage import Folder
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 MAX_LOADS = 16
 # Up to this many wanted slices are also named to the scans, so that these can skip files.
 MAX_PUSHED_SLICES = 1_000
+# About the size of one slice's keys, by which a list of slices is judged for broadcast.
+SLICE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -191,8 +193,8 @@ class Table:
             load["slices"] = load["rows"]
         elif slices is not None:
             load["slices"] = f"{folder}/slices"
-            writes.append(lambda: slices.select(*self._spec.slice_keys).distinct().write.parquet(f"{location}/slices"))
-        return load | {"n_rows": in_parallel(self._spark, *writes)[0]}
+            writes.append(lambda: write_counted(slices.select(*self._spec.slice_keys).distinct(), f"{location}/slices"))
+        return load | dict(zip(["n_rows", "n_slices"], in_parallel(self._spark, *writes)))
 
     def _combined(self, loads: list[dict], where: Column | None = None, over: DataFrame | None = None) -> DataFrame:
         """The rows of ``over`` and of the loads, less those in slices that a later load replaces."""
@@ -210,6 +212,9 @@ class Table:
             for number, (_, slices) in enumerate(layers[1:], 1)
             if slices
         )
+        counts = [load.get("n_slices") for load in loads[1 - len(layers) :] if load["slices"]]
+        if None not in counts:
+            replaced = broadcast_if_small(replaced, sum(counts), SLICE_BYTES)
         in_force = older.join(replaced, F.expr(f"{slice_key} = _slice AND _load < _replaced_by"), "left_anti")
         return layers[-1][0].unionByName(in_force.drop("_load"))
 
