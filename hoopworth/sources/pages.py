@@ -36,6 +36,8 @@ FETCH_ORDER = ("fetched_at", "page_id")
 PAGE_IDENTITY = ("page_id", *PAGE_ADDRESS, "fetched_at")
 
 _CELLS_AT_ONCE = 100_000
+# An Arrow batch holds thousands of rows, so a page reaches Python in rows of at most this many characters.
+_PIECE_CHARS = 512
 _CELL = pa.struct({"stat": pa.string(), "cell_text": pa.string(), "append_id": pa.string(), "has_link": pa.bool_()})
 _OUTLINE = {"n_rows": pa.int64(), "headers": pa.list_(pa.string())}
 _CONTENT = {
@@ -69,7 +71,7 @@ def parse_pages(pages: DataFrame, with_rows: bool = True) -> DataFrame:
     """
     added = pa.schema({**_OUTLINE, **_CONTENT} if with_rows else _OUTLINE)
 
-    def read_table(kind: str, html: str | None) -> dict:
+    def read_table(kind: str, html: str) -> dict:
         if html and kind == "advanced" and (rows := attribute_rows(html, ADVANCED_TABLE_ID)) is not None:
             return {"n_rows": len(rows), "attribute_rows": rows}
         with suppress(OversizedTable):
@@ -77,24 +79,41 @@ def parse_pages(pages: DataFrame, with_rows: bool = True) -> DataFrame:
                 return {"n_rows": len(table[1]), "headers": table[0], "header_rows": table[1]}
         return {}
 
+    def with_tables(ends: pa.RecordBatch, tables: list[dict]) -> pa.RecordBatch:
+        kept, new = ends.drop_columns("piece"), pa.RecordBatch.from_pylist(tables, added)
+        return pa.RecordBatch.from_arrays(kept.columns + new.columns, kept.schema.names + added.names)
+
     def read_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = []
         for batch in batches:
-            tables, n_cells = [], 0
-            for done, (kind, html) in enumerate(zip(batch["kind"], batch["html"]), 1):
-                tables.append(table := read_table(kind.as_py(), html.as_py()))
+            tables, ends, n_cells = [], [], 0
+            for index, piece in enumerate(batch["piece"].to_numpy(zero_copy_only=False)):
+                if piece is not None:
+                    pieces.append(piece)
+                    continue
+                tables.append(table := read_table(batch["kind"][index].as_py(), "".join(pieces)))
+                ends.append(index)
+                pieces.clear()
                 n_cells += (table.get("n_rows", 0) + 1) * len(table.get("headers", ADVANCED_FIGURES))
                 # A few pages at a time, because their cells are many small Python objects.
-                if n_cells > _CELLS_AT_ONCE or done == batch.num_rows:
-                    kept = batch[done - len(tables) : done].drop_columns("html")
-                    new = pa.RecordBatch.from_pylist(tables, added)
-                    yield pa.RecordBatch.from_arrays(kept.columns + new.columns, kept.schema.names + added.names)
-                    tables, n_cells = [], 0
-
-    pages = pages.selectExpr(*PAGE_IDENTITY, "html IS NOT NULL AS has_html", "html")
-    schema = StructType([*pages.drop("html").schema, *from_arrow_schema(added)])
+                if n_cells > _CELLS_AT_ONCE:
+                    yield with_tables(batch.take(ends), tables)
+                    tables, ends, n_cells = [], [], 0
+            if tables:
+                yield with_tables(batch.take(ends), tables)
+
+    pages = _in_pieces(pages)
+    schema = StructType([*pages.drop("piece").schema, *from_arrow_schema(added)])
     return with_status(pages.mapInArrow(read_tables, schema))
 
 
+def _in_pieces(pages: DataFrame) -> DataFrame:
+    """Each page as consecutive rows with a ``piece`` of its HTML, closed by a row with none."""
+    pieces = f"regexp_extract_all(coalesce(html, ''), '(?s).{{1,{_PIECE_CHARS}}}', 0)"
+    marked = pages.withColumn("has_html", F.col("html").isNotNull())
+    return marked.selectExpr(*PAGE_IDENTITY, "has_html", f"explode(concat({pieces}, array(string(NULL)))) AS piece")
+
+
 def missing_headers() -> Column:
     """The required headers that a parsed page lacks; null for a page without headers."""
     for_contracts = F.array(F.lit("Player"), season_label(F.col("season")))

@@ -9,7 +9,8 @@ import pytest
 from hoopworth.catalog import JOBS
 from hoopworth.plans import cards, history, ingest, ledger, pages, refresh
 from hoopworth.schemas import RANKING_KINDS
-from hoopworth.sources.inputs import STORED_SOURCES
+from hoopworth.sources.inputs import STORED_SOURCES, read_input
+from hoopworth.sources.pages import parse_pages
 from hoopworth.sources.stored import stored_table
 from hoopworth.sources.tables import PLAYER_METRICS, QUARANTINED_PAGES, SALARIES, UNMATCHED_NAMES
 from hoopworth.sources.warehouse import Warehouse
@@ -28,6 +29,28 @@ def best_ranks(metrics):
     }
 
 
+def test_large_pages_reach_python_in_small_batches_and_are_read_whole(spark, tmp_path, monkeypatch):
+    # Made-up pages, whose long cell has characters of every UTF-8 length.
+    cell = "aé€\N{BASKETBALL AND HOOP}z" * 300
+    html = f"<!--{'filler ' * 100_000}\r\n--><table><tr><th>Player</th></tr>\n<tr><td>{cell}</td></tr></table>"
+    texts = [None, "", *[html] * 40]
+    archive = [{"page_id": number, "kind": "per_game", "html": text} for number, text in enumerate(texts)]
+    fetched = read_input(spark, write_tables(tmp_path, stat_pages=archive), "stat_pages")
+    n_oversized, map_in_arrow = spark.sparkContext.accumulator(0), type(fetched).mapInArrow
+
+    def weighed(batch):
+        n_oversized.add(batch.nbytes > 10_000_000)
+        return batch
+
+    def watched(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(fetched), "mapInArrow", watched)
+    parsed = sorted(parse_pages(fetched).select("page_id", "has_html", "header_rows").collect())
+    assert parsed == [(number, text is not None, [[cell]] if text else None) for number, text in enumerate(texts)]
+    assert n_oversized.value == 0
+
+
 def test_attribute_cells(spark, data_dir):
     expected = [
         {"page_id": page["page_id"], "row_no": row_no, "stat": stat, **cell}
