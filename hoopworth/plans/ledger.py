daily_refresh_restart: don't read again what the stopped run has read

Symptom: A restarted refresh parsed all new pages a second time, and the drill scanned every table three times to count it.
Evidence: On 0.08 GB it read 12,918,874 rows; the two parsing stages were its costliest, and the final count alone read 7,304,988 rows in 295 tasks.
Fix: Parsed pages go to an arrived_pages table under the run's id instead of scratch, so a restart finds them in storage; the drill scans each published table version once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1930 -> 1447 s, shuffle 4.70 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.99 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 8037 -> 6032 s, shuffle 28.79 -> 23.83 GB, spill 0.00 -> 0.00 GB, read 22.53 -> 20.14 GB, longest task 86 -> 88 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 18857 -> 20057 s, shuffle 66.34 -> 65.17 GB, spill 28.59 -> 28.99 GB, read 8.62 -> 8.19 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from hoopworth.operators.relational import broadcast_if_small
 from hoopworth.scratch import materialize, materialize_counted
-from hoopworth.sources.pages import parse_pages, spread_pages, usable, without_superseded
+from hoopworth.sources.pages import PARSED_COLUMNS, parse_pages, spread_pages, usable, without_superseded
 from hoopworth.sources.tables import held_pages
 from hoopworth.sources.warehouse import TableSpec, Warehouse
 from hoopworth.storage import Folder
 
 SEEN_PAGES = TableSpec("seen_pages", "page_id bigint")
 HELD_PAGES = held_pages("current_pages")
+ARRIVED_PAGES = TableSpec("arrived_pages", PARSED_COLUMNS)
 
 
 class Ledger:
@@ -25,7 +26,7 @@ class Ledger:
     """
 
     def __init__(self, warehouse: Warehouse, tables: Sequence[TableSpec], **options: bool):
-        self._seen, self._held = warehouse[SEEN_PAGES], warehouse[HELD_PAGES]
+        self._seen, self._held, self._arrived = warehouse[SEEN_PAGES], warehouse[HELD_PAGES], warehouse[ARRIVED_PAGES]
         self._tables = {table.name: warehouse[table] for table in [*tables, SEEN_PAGES, HELD_PAGES]}
         self._options = options
         self._entries = Folder(warehouse.spark, f"{warehouse.location}/_checkpoints/refresh")
@@ -43,13 +44,17 @@ class Ledger:
         """A name for the run that takes in these pages. A restart derives the same one from storage."""
         return f"refresh-{self._last['number'] + 1}-{unseen.agg(F.bit_xor(F.xxhash64('page_id'))).first()[0]}"
 
-    def parse(self, fetched: DataFrame, unseen: DataFrame, n_unseen: int) -> DataFrame:
-        """Parse only the unseen pages, and keep each address's newest usable one and all unusable ones."""
+    def parse(self, fetched: DataFrame, unseen: DataFrame, n_unseen: int, run_id: str) -> DataFrame:
+        """Parse only the unseen pages, and keep each address's newest usable one and all unusable ones.
+
+        They are published under the ``run_id``, so a restart with the same unseen pages reads no HTML.
+        """
         if self._seen.exists():
             # New ids are mostly the highest, so their least lets the scan skip the older files.
             recent = fetched.where(F.col("page_id") >= unseen.agg(F.min("page_id")).first()[0])
             fetched = recent.join(broadcast_if_small(unseen, n_unseen, row_bytes=32), "page_id", "left_semi")
-        return materialize(without_superseded(parse_pages(spread_pages(fetched))))
+        self._arrived.overwrite(without_superseded(parse_pages(spread_pages(fetched))), run_id)
+        return self._arrived.read().drop("updated_at")
 
     def current(self, arrived: DataFrame, slices: DataFrame | None) -> DataFrame:
         """The arrived pages, sifted together with those held for some league-seasons or for all."""

@@ -44,7 +44,8 @@ def refresh(warehouse: Warehouse, data_dir: str, strict: bool = False, recover_d
 
     Only pages that no earlier run has seen are parsed, and only their league-seasons are loaded and ranked.
     After another job has written the tables, or a run has stopped halfway, all league-seasons are; a restart
-    skips the loads that were already published. ``recover_drift`` compares fetches, so it parses them all.
+    skips the parsing and the loads that were already published. ``recover_drift`` compares fetches, so it
+    parses them all.
     """
     with scratch_scope(warehouse.spark):
         if recover_drift:
@@ -63,10 +64,10 @@ def _take_in_new_pages(warehouse: Warehouse, data_dir: str, strict: bool) -> dic
     if not n_unseen and ledger.is_in_step():
         return {table.name: 0 for table in (*REFRESHED, QUARANTINED_PAGES)}
 
-    arrived, run_id, _ = in_parallel(
+    run_id = ledger.run_id(unseen)
+    arrived, _ = in_parallel(
         spark,
-        partial(ledger.parse, fetched, unseen, n_unseen),
-        partial(ledger.run_id, unseen),
+        partial(ledger.parse, fetched, unseen, n_unseen, run_id),
         partial(seed_tables, warehouse, data_dir),
     )
     touched = usable(arrived).select(*LEAGUE_SEASON) if ledger.is_in_step() else None
@@ -104,17 +105,27 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str
             raise DrillStop
 
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = [*LOADED_FROM, PLAYER_METRICS]
+    snapshots: dict[tuple[str, int], DataFrame] = {}
+
+    def read_tables(moment: str) -> None:
+        # A published version never changes, so one scan serves all the moments at which readers saw it.
+        for table in (*LOADED_FROM, PLAYER_METRICS):
+            version = (table.name, warehouse[table].version())
+            if version in snapshots:
+                snapshots[version] = snapshots[version].withColumn(moment, F.lit(True))
+            else:
+                snapshots[version] = rows_by_load(warehouse, [table], moment)
+
     seed_tables(warehouse, data_dir)
-    before = rows_by_load(warehouse, tables, "before")
+    read_tables("before")
     with suppress(DrillStop):
         refresh(Warehouse(spark, warehouse.location, before_publish=stop_at_minutes), data_dir)
-    at_stop = rows_by_load(warehouse, tables, "at_stop")
+    read_tables("at_stop")
     daily_refresh(spark, data_dir, warehouse.location)
-    after = rows_by_load(warehouse, tables, "after")
+    read_tables("after")
 
     counts = (F.count(moment).alias(f"rows_{moment}") for moment in ("before", "at_stop", "after"))
-    return union_all([before, at_stop, after]).groupBy("load_name", *LEAGUE_SEASON).agg(*counts)
+    return union_all(snapshots.values()).groupBy("load_name", *LEAGUE_SEASON).agg(*counts)
 
 
 def refresh_rank_moves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -231,6 +231,36 @@ def test_restart_after_a_stop_in_the_minutes_load(spark, data_dir, tmp_path):
     assert_same_rows(Warehouse(spark, str(tmp_path))[PLAYER_METRICS].read().drop("updated_at"), metrics)
 
 
+def test_the_restart_drill_parses_each_page_and_scans_each_table_version_once(spark, odd_dir, monkeypatch, capsys):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    def count_pages(batches):
+        for batch in batches:
+            n_parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(ledger, "parse_pages", lambda rows: parse_pages(rows.mapInArrow(count_pages, rows.schema)))
+    refresh.daily_refresh_restart(spark, odd_dir).explain()
+    assert n_parsed.value == len(read_rows(odd_dir, "stat_pages"))
+    # Four tables as seeded; each again as its seed, a load's rows and that load's slices; and the metrics.
+    assert capsys.readouterr().out.count("FileScan") == 4 + 4 * 3 + 1
+
+
+def test_a_restart_takes_in_pages_that_arrived_after_the_stop(spark, odd_dir, tmp_path):
+    def stop_at_minutes(table, _):
+        if table == "minutes":
+            raise refresh.DrillStop
+
+    data_dir, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    fetched = read_rows(odd_dir, "stat_pages")
+    add_file(data_dir, "stat_pages", fetched[::2])
+    with pytest.raises(refresh.DrillStop):
+        refresh.refresh(Warehouse(spark, warehouse_dir, before_publish=stop_at_minutes), data_dir)
+    add_file(data_dir, "stat_pages", fetched)
+    expected = by_hand.page_metrics(by_hand.pages(odd_dir))
+    assert_same_rows(refresh.daily_refresh(spark, data_dir, warehouse_dir), expected)
+
+
 def test_refresh_rank_moves(spark, data_dir):
     before = best_ranks(by_hand.metrics(*(read_rows(data_dir, name) for name in STORED_SOURCES)))
     after = best_ranks(by_hand.refreshed_metrics(data_dir))
