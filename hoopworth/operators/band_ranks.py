@@ -51,7 +51,7 @@ def rank_by_vorp(tiles: pa.Table, block_rows: int, compressed: bool = True) -> I
 
     The groups take turns, each of which yields its probes and then its parcels.
     """
-    tiles = _in_order([tiles], [*TILE, "centre", "delta", "owner"])
+    tiles = _in_order([_per_delta(tiles)], [*TILE, "centre", "delta", "owner"])
     tile, is_member = _run_numbers(tiles, TILE), _has_role(tiles, "member")
     members, others = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     group = _run_numbers(tiles.select(GROUP_BLOCK).take(others), GROUP_BLOCK)
@@ -75,7 +75,7 @@ def rank_by_vorp(tiles: pa.Table, block_rows: int, compressed: bool = True) -> I
         located = _located(tiles.take(others[probes]), "vorp", keys, group[probes] - low, shifts[low:])
         yield _with_columns(located, block=place[others[probes]] // block_rows)
 
-        keys, rows, doubled = _sorted(_key(groups, place[rows]), rows, _doubled(keys, keys) + shifts[low + groups])
+        keys, rows, doubled = _sorted(_key(groups, place[rows]), rows, _own_doubled(keys) + shifts[low + groups])
         sender, block, parcels = _addresses(tiles, heads[low:high], block_rows)
         begin, end = (keys.searchsorted(_key(sender, edge * block_rows)) for edge in (block, block + 1))
         # A tie that fills several blocks counts once in each of its other blocks, and twice beyond them.
@@ -94,11 +94,13 @@ def rank_by_ws(blocks: pa.Table, block_rows: int, margin: int, compressed: bool
     group, is_probe = _run_numbers(blocks, GROUP_BLOCK), _has_role(blocks, "probe")
     (shifts,), (groups, vorp, ws, by_vorp) = _totals(blocks, group, "shift"), _unpacked(blocks, group, 3, compressed)
     keys, groups, vorp, ws, by_vorp = _sorted(_key(groups, ws), groups, vorp, ws, by_vorp)
-    located = _located(blocks.filter(is_probe), "ws", keys, group[is_probe], shifts)
+    located = _located(blocks.drop_columns("parcel").filter(is_probe), "ws", keys, group[is_probe], shifts)
     yield _with_columns(located, block=_rank_sums(located) // (2 * block_rows))
 
-    by_ws = _doubled(keys, keys) + shifts[groups]
-    keys, *members = _sorted(_key(groups, by_vorp // 2 + by_ws // 2), vorp, ws, by_vorp, by_ws, kind="stable")
+    by_ws = _own_doubled(keys) + shifts[groups]
+    # The slower stable sort brings all equal members together, which only parcels that are shuffled need.
+    kind = "stable" if compressed else None
+    keys, *members = _sorted(_key(groups, by_vorp // 2 + by_ws // 2), vorp, ws, by_vorp, by_ws, kind=kind)
     distinct = _run_starts(keys, members[1])
     keys, seen = keys[distinct], np.append(distinct, len(keys))
     sender, block, parcels = _addresses(blocks, _run_starts(group), block_rows)
@@ -117,7 +119,7 @@ def rank_by_sum(blocks: pa.Table, compressed: bool = True) -> Iterator[pa.Table]
     keys, vorp, ws, by_vorp, by_ws, weights = _sorted(_key(groups, members[2] // 2 + members[3] // 2), *members)
     seen = np.append(0, np.cumsum(weights))
 
-    probes, own = blocks.filter(is_probe), group[is_probe]
+    probes, own = blocks.drop_columns("parcel").filter(is_probe), group[is_probe]
     strays, sums = probes["strays"].combine_chunks(), _rank_sums(probes)
     n_strays, stray_orders = strays.value_lengths().to_numpy(), list(map(np.asarray, strays.flatten().flatten()))
     edges = (0, np.maximum(sums - 2 * n_strays, 0), sums + 1)
@@ -142,6 +144,13 @@ def rank_among_own(probes: pa.Table) -> Iterator[pa.Table]:
     yield _with_columns(probes, sum_doubled=doubled, group_size=sizes).filter(probes["lead"].is_valid())
 
 
+def _per_delta(rows: pa.Table) -> pa.Table:
+    """Each row once per ``delta`` of its ``deltas``. A member has none, and stays one row."""
+    deltas = rows["deltas"].fill_null([0])
+    repeated = rows.drop_columns("deltas").take(pc.list_parent_indices(deltas))
+    return _with_columns(repeated, delta=pc.list_flatten(deltas))
+
+
 def _in_order(tables: Sequence[pa.Table], keys: Sequence[str]) -> pa.Table:
     rows = pa.concat_tables(tables, promote_options="default").combine_chunks()
     return rows.sort_by([(name, "ascending") for name in keys])
@@ -152,6 +161,9 @@ def _key(groups: np.ndarray, values: np.ndarray | int) -> np.ndarray:
 
 
 def _sorted(keys: np.ndarray, *columns: np.ndarray, kind: str | None = None) -> list[np.ndarray]:
+    # The members that a single sender packed arrive in order.
+    if np.all(keys[:-1] <= keys[1:]):
+        return [keys, *columns]
     order = np.argsort(keys, kind=kind)
     return [column[order] for column in (keys, *columns)]
 
@@ -162,6 +174,14 @@ def _doubled(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
     return keys.searchsorted(probes, "left") + keys.searchsorted(probes, "right") + 1 - 2 * earlier_groups
 
 
+def _own_doubled(keys: np.ndarray) -> np.ndarray:
+    """The doubled rank of each sorted key in its group. The ends of its run of ties give it without a search."""
+    edges = np.append(_run_starts(keys), len(keys))
+    groups = keys[edges[:-1]] >> _VALUE_BITS
+    earlier_groups = keys.searchsorted(_key(np.arange(groups.max(initial=0) + 1), 0))
+    return np.repeat(edges[:-1] + edges[1:] + (1 - 2 * earlier_groups)[groups], np.diff(edges))
+
+
 def _located(probes: pa.Table, ratio: str, keys: np.ndarray, groups: np.ndarray, shifts: np.ndarray) -> pa.Table:
     """Add to the probes' doubled ranks by one ratio what their groups' members contribute."""
     order, doubled = _integers(probes, f"{ratio}_order", f"{ratio}_doubled")
@@ -179,15 +199,21 @@ def _addresses(rows: pa.Table, heads: np.ndarray, block_rows: int) -> tuple[np.n
 
 
 def _packed(columns: Sequence[np.ndarray], begins: np.ndarray, ends: np.ndarray, compressed: bool) -> pa.Array:
-    matrix, pack = np.stack(columns, axis=1).astype("<u4"), _compressed if compressed else np.ndarray.tobytes
-    return pa.array([pack(matrix[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist())], pa.binary())
+    """One parcel per range of members. Those that stay in their task are Arrow views of the columns."""
+    if not compressed:
+        members = pa.StructArray.from_arrays(columns, [str(number) for number in range(len(columns))])
+        return pa.LargeListViewArray.from_arrays(begins, ends - begins, members)
+    matrix, ranges = np.stack(columns, axis=1).astype("<u4"), zip(begins.tolist(), ends.tolist())
+    return pa.array([_compressed(matrix[begin:end]) for begin, end in ranges], pa.binary())
 
 
 def _unpacked(rows: pa.Table, group: np.ndarray, n_columns: int, compressed: bool) -> list[np.ndarray]:
     """The group of each member in the parcels, and the members' columns."""
+    if not compressed:
+        views = rows["parcel"].chunk(0)
+        return [np.repeat(group, views.value_lengths().fill_null(0)), *map(np.asarray, views.flatten().flatten())]
     parcels = rows["parcel"].fill_null(b"").to_pylist()
-    if compressed:
-        parcels = [parcel and _expanded(parcel, n_columns).tobytes() for parcel in parcels]
+    parcels = [parcel and _expanded(parcel, n_columns).tobytes() for parcel in parcels]
     matrix = np.frombuffer(b"".join(parcels), "<u4").reshape(-1, n_columns)
     groups = np.repeat(group, np.fromiter(map(len, parcels), np.int64) // (4 * n_columns))
     return [groups, *(column.astype(np.int64) for column in matrix.T)]
@@ -235,7 +261,9 @@ def _run_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.any([np.diff(column, prepend=-1) for column in columns], axis=0))
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_start)
 
 
 def _totals(rows: pa.Table, group: np.ndarray, *names: str) -> list[np.ndarray]:

@@ -190,18 +190,21 @@ def _tiled(rows: DataFrame, leads: DataFrame, joiners: DataFrame | None) -> Data
 
 
 def _probes(tiled: DataFrame) -> DataFrame:
-    """Per delta, each lead row and listed stray, with what the selection's strays add to its doubled ranks.
+    """Each lead row and listed stray, with its ``deltas`` and what the selection's strays add to its doubled ranks.
 
-    Members and joiners stay one row each.
+    Strays depend on the delta, so a player with further rows gets rows per delta. All other rows stay
+    single, because handing a row to Python costs far more than repeating it there.
     """
     outside = "filter(further, other -> other.min < centre - delta OR other.min > centre + delta)"
     added = "aggregate(strays, 0L, (n, s) -> n + bigint(sign(probe.{0}_order - s.{0}_order)) + 1) AS {0}_doubled"
     return (
-        tiled.withColumn("delta", F.explode_outer("deltas"))
+        tiled.withColumn("deltas_apart", F.expr("if(further IS NULL, NULL, deltas)"))
+        .withColumn("delta", F.explode_outer("deltas_apart"))
         .withColumn("strays", F.expr(f"coalesce({outside}, array())"))
         .selectExpr("*", "explode(array_prepend(strays, point)) AS probe")
         .selectExpr(
             *(*GROUP, "part", "player", "league_rows", "role", "ws_first", "ws_last", "0L AS shift"),
+            "if(delta IS NULL, deltas, array(delta)) AS deltas",
             *(f"probe.{name}" for name in _POINT),
             *map(added.format, _RATIO_NAMES),
             "if(probe.position = 1, lead, NULL) AS lead",
@@ -225,7 +228,8 @@ def _vorp_shifts(rows: DataFrame, leads: DataFrame, joiners: DataFrame | None) -
         tallies.append(joiners.withColumn("n", F.lit(1)))
     sizes = union_all(tallies).groupBy(*groups.columns, *block).agg(F.sum("n").alias("n"))
     spanned = Groups(GROUP, sizes, None, 0).with_spans("n", span=F.col("vorp_first")).rows
-    return _with_part(spanned.selectExpr(*groups.columns, "block", "span.before + span.through - n AS shift"))
+    shift = "span.before + span.through - n AS shift"
+    return _with_part(spanned.selectExpr(*groups.columns, "array(delta) AS deltas", "block", shift))
 
 
 def _gathered(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:

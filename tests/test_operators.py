@@ -22,7 +22,7 @@ from hoopworth.plans.peers import peer_band_sweep
 from hoopworth.schemas import LEAGUE_SEASON, PLAYER
 from hoopworth.session import GROUP_ROW_LIMIT
 from tests.support.by_hand import grouped, tie_ranks
-from tests.support.tables import assert_same_rows, rows_of, run_sql
+from tests.support.tables import assert_same_rows, rows_of, run_sql, write_tables
 
 
 def frame(spark, rows):
@@ -133,6 +133,40 @@ def test_the_groups_of_a_league_that_fits_a_task_are_never_shuffled(spark, odd_d
     assert found and "Exchange" not in after_the_deltas_multiply
 
 
+def league_tables(names):
+    """The stored tables of a made-up league with one row per name."""
+    rows = [{"id": number, "league_id": 1, "season": 2026, "player": name} for number, name in enumerate(names)]
+    return {
+        "stored_advanced": [row | {"vorp": row["id"] % 3, "ws": row["id"] % 4} for row in rows],
+        "stored_salaries": [row | {"salary": 1e6} for row in rows],
+        "stored_minutes": [row | {"player_name": row["player"], "min": 10 + 2.5 * row["id"]} for row in rows],
+    }
+
+
+def test_a_player_with_one_row_reaches_python_once_for_all_widths(spark, tmp_path, monkeypatch):
+    sent, on_blocks = [], standings._on_blocks
+    monkeypatch.setattr(standings, "_on_blocks", lambda rows, *rest: sent.append(rows) or on_blocks(rows, *rest))
+    assert peer_band_sweep(spark, write_tables(tmp_path, **league_tables("abcdefg"))).count() == 70
+    assert sent[0].where("role = 'probe'").count() == 7
+
+
+def test_the_sweep_with_nulls_repeated_rows_an_empty_name_and_no_rows(spark, tmp_path, empty_dir):
+    tables = league_tables(["", *"abcdefg"])
+    advanced, salaries, minutes = tables.values()
+    advanced[1]["vorp"] = salaries[2]["player"] = minutes[3]["min"] = None
+    advanced.append(advanced[4])
+    minutes.append(minutes[5] | {"min": minutes[5]["min"] + 4.5})
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(peer_band_sweep(spark, data_dir), run_sql("peer_band_sweep", data_dir).to_pylist())
+    assert not peer_band_sweep(spark, empty_dir).collect()
+
+
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5))))
+def test_runs_of_ties_give_the_same_ranks_as_searching(members):
+    keys = np.sort(np.array([band_ranks._key(*member) for member in members], np.int64))
+    assert band_ranks._own_doubled(keys).tolist() == band_ranks._doubled(keys, keys).tolist()
+
+
 @pytest.mark.parametrize("n_columns", [3, 5])
 def test_shuffled_parcels_lose_nothing_and_take_under_five_bytes_a_member(n_columns):
     pick, size = np.random.default_rng(5), 10_000
