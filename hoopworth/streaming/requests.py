@@ -43,10 +43,10 @@ def stream_card_requests(
     """Answer each request exactly once as it arrives, from the ranking as it stands when the stream starts."""
     contracts = contract_card(spark, data_dir, warehouse_dir).select(*PLAYER, "salary_label", "overall_rank_label")
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse[LIVE_CARDS].overwrite(box_cards(contracts, stored_box(spark, data_dir, warehouse_dir)))
+    warehouse[LIVE_CARDS].overwrite(box_cards(contracts, stored_box(spark, data_dir, warehouse_dir), last_figure="ast"))
 
     def apply(requests: DataFrame, run_id: str) -> None:
-        cards = warehouse[LIVE_CARDS].read_slices(requests.select(*LEAGUE_SEASON)).drop("updated_at")
+        cards = warehouse[LIVE_CARDS].read_slices(requests.select(*LEAGUE_SEASON), exact=False).drop("updated_at")
         warehouse[LIVE_ANSWERS].append(answer_requests(check_requests(requests), cards), run_id)
 
     run_stream(LIVE_ANSWERS.name, _distinct_requests(spark, data_dir, pace), warehouse, pace, apply)

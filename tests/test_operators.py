@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hoopworth.operators import band_ranks, standings
+from hoopworth.operators.cards import box_cards
 from hoopworth.operators.components import connected_components
 from hoopworth.operators.groups import Groups
 from hoopworth.operators.multiway import multiway_join
@@ -19,7 +20,7 @@ from hoopworth.operators.ranking import LEAD_ORDER, LEAGUE_RANKS, RATIOS, with_v
 from hoopworth.operators.roster import pick_roster
 from hoopworth.operators.similar_names import near_keys
 from hoopworth.plans.peers import peer_band_sweep
-from hoopworth.schemas import LEAGUE_SEASON, PLAYER
+from hoopworth.schemas import BOX_FIGURES, LEAGUE_SEASON, PLAYER
 from hoopworth.session import GROUP_ROW_LIMIT
 from tests.support.by_hand import grouped, tie_ranks
 from tests.support.tables import assert_same_rows, rows_of, run_sql, write_tables
@@ -181,6 +182,31 @@ def test_shuffled_parcels_lose_nothing_and_take_under_five_bytes_a_member(n_colu
     assert sorted(zip(*unpacked)) == sorted(zip(np.repeat(range(4), np.diff(edges)), *columns))
 
 
+@pytest.mark.parametrize("options", [{}, {"last_figure": "ast"}])
+def test_box_lines_match_null_keys_and_take_the_first_of_repeated_rows(spark, options):
+    lines = [
+        (1, "a", 20.0, 1.0, 1.0, 1.0, 0.1, 0.1, 0.1),
+        (1, "a", 10.0, 9.0, 2.0, None, 0.1, 0.1, 0.1),
+        *[(1, "a", 10.0, 9.0, 2.0, 3.0, 0.9, 0.9, 0.9)] * 2,
+        (1, "a", float("nan"), 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+        (1, None, 5.0, 4.0, 5.0, 6.0, None, None, None),
+        (None, "a", 5.0, 7.0, 8.0, 9.0, None, None, None),
+        (1, "", *[None] * 7),
+    ]
+    box = [dict(zip(("league_id", "player", *BOX_FIGURES), line), season=2026, mode="per_36") for line in lines]
+    expected = [
+        (1, "a", True, 9.0, 2.0, 3.0),
+        (1, None, True, 4.0, 5.0, 6.0),
+        (None, "a", True, 7.0, 8.0, 9.0),
+        (1, "", True, None, None, None),
+        *[(1, "b", False, None, None, None)] * 2,
+    ]
+    players = [{"league_id": league, "season": 2026, "player": name} for league, name, *_ in expected]
+    cards = box_cards(frame(spark, players), frame(spark, box), ["per_36"], **options)
+    shown = ("league_id", "player", "has_stats", "pts", "reb", "ast")
+    assert_same_rows(cards.select(*shown), [dict(zip(shown, card)) for card in expected])
+
+
 @pytest.mark.parametrize("hot", ["", "bo vex"])
 def test_the_product_of_a_crowded_key_is_spread_over_tasks(spark, hot):
     def table(name, *sizes):
